@@ -1,6 +1,8 @@
 """Profiles of what is inside a cell: the leaves of nested types, and the keys of JSON text."""
 
 from collections.abc import Iterator
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -15,6 +17,14 @@ from colscope.plans.staging import stage
 
 # Makes Spark's JSON parser keep the last value of a repeated key, where it would reject the text.
 REPEATED_KEYS = {"spark.sql.variant.allowDuplicateKeys": "true"}
+# The counts of a key's values, each with the variant types that it covers.
+VALUE_KINDS = {
+    "null_count": ("VOID",),
+    "number_count": ("BIGINT", "DECIMAL", "DOUBLE"),
+    "string_count": ("STRING",),
+    "boolean_count": ("BOOLEAN",),
+    "nested_count": ("OBJECT", "ARRAY"),
+}
 
 _Node = tuple[str, Column, T.DataType]
 
@@ -60,8 +70,8 @@ def with_json_object(df: DataFrame, column: str, name: str) -> DataFrame:
     """Add a variant column with the JSON object in a text column, or null where there is none.
 
     Spark's parser stops at the end of the first value and ignores the rest. So the text is parsed as the
-    head of a list that ends in its own hash, which comes out second only if nothing else follows. Run
-    the plan under ``REPEATED_KEYS``.
+    head of a list that ends in its own hash, which comes out second only if nothing else follows. Build
+    and run the plan under ``REPEATED_KEYS``.
     """
     text, pair = col(column), F.col("_pair")
     seal = F.xxhash64(text)
@@ -77,36 +87,31 @@ def json_key_profile(df: DataFrame, column: str) -> DataFrame:
     Only valid JSON objects count. Keys compare exactly, and strings are never parsed as numbers.
     """
     fields_of(df, [column], Kind.CATEGORICAL)
-    spark = df.sparkSession
-    objects = with_json_object(df.select(col(column).alias("text")), "text", "object")
-    entries = objects.lateralJoin(spark.tvf.variant_explode_outer(F.col("object").outer())).select(
-        "key",
-        (F.col("object").isNotNull() & (F.coalesce("pos", F.lit(0)) == 0)).alias("opens_object"),
-        F.schema_of_variant("value").alias("type"),
-        "value",
-    )
-    value_type = F.col("type")
-    kinds = {
-        "null_count": value_type == "VOID",
-        "number_count": value_type.isin("BIGINT", "DOUBLE") | value_type.startswith("DECIMAL"),
-        "string_count": value_type == "STRING",
-        "boolean_count": value_type == "BOOLEAN",
-        "nested_count": value_type.startswith("OBJECT") | value_type.startswith("ARRAY"),
-    }
-    number = F.when(kinds["number_count"], F.try_variant_get("value", "$", "double"))
-    counts = entries.groupBy("key").agg(
-        F.count_if("opens_object").alias("objects"),
-        F.count(F.lit(1)).alias("occurrences"),
-        *(F.count_if(is_kind).alias(name) for name, is_kind in kinds.items()),
-        defined(F.avg(number)).alias("mean"),
-    )
-    with session_options(spark, REPEATED_KEYS):
-        keys = stage(counts, objects=F.sum("objects"))
+    with session_options(df.sparkSession, REPEATED_KEYS):
+        keys = stage(_count_keys(df.select(col(column).alias("text"))), objects=F.sum("objects"))
     object_count = F.lit(keys.measured["objects"]).cast("long")
     return keys.table.where(F.col("key").isNotNull()).select(
         F.col("key").alias("json_key"),
         object_count.alias("object_count"),
         (object_count - F.col("occurrences")).alias("absent_count"),
-        *kinds,
+        *VALUE_KINDS,
         "mean",
     )
+
+
+def _count_keys(texts: DataFrame) -> DataFrame:
+    """Figures per key. Each object is also counted once, under its first key or under null if it has none."""
+    objects = with_json_object(texts, "text", "object")
+    entries = objects.lateralJoin(texts.sparkSession.tvf.variant_explode_outer(F.col("object").outer())).select(
+        "key",
+        "value",
+        F.schema_of_variant("value").alias("type"),
+        (F.col("object").isNotNull() & (F.coalesce("pos", F.lit(0)) == 0)).alias("opens_object"),
+    )
+    kinds = {name: reduce(or_, map(F.col("type").startswith, types)) for name, types in VALUE_KINDS.items()}
+    return entries.groupBy("key").agg(
+        F.count_if("opens_object").alias("objects"),
+        F.count(F.lit(1)).alias("occurrences"),
+        *(F.count_if(is_kind).alias(name) for name, is_kind in kinds.items()),
+        defined(F.avg(F.when(kinds["number_count"], F.try_variant_get("value", "$", "double")))).alias("mean"),
+    )

@@ -4,8 +4,31 @@ They fix the tables and columns and leave the work to the general operators and
 take an ``output_dir``, and use a new folder under ``spark.checkpoint.dir`` without one.
 """
 
+import inspect
+from collections.abc import Callable
+from importlib import import_module
 from importlib.resources import files
 
+from pyspark.sql import DataFrame
+
+TOPICS = ("profiles", "numbers", "values", "gaps", "fences", "intake", "monitoring", "streams", "estimates", "learned")
+
+
+def ready_made() -> dict[str, Callable[..., DataFrame]]:
+    """All queries by name: the public functions of the topic modules."""
+    modules = [import_module(f"{__name__}.{topic}") for topic in TOPICS]
+    return {
+        name: member
+        for module in modules
+        for name, member in vars(module).items()
+        if inspect.isfunction(member) and member.__module__ == module.__name__ and not name.startswith("_")
+    }
+
+
+def has_equivalent_sql(name: str) -> bool:
+    """Whether SQL can state the named query's result. It cannot for estimates and models."""
+    return files(__name__).joinpath("sql", f"{name}.sql").is_file()
+
 
 def equivalent_sql(name: str) -> str:
     """DuckDB SQL with the same result as the named query, over views named like the tables."""
