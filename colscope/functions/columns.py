@@ -8,8 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from colscope.functions.numbers import defined
-from colscope.functions.times import utc_wall_time
+from colscope.functions.times import EPOCH
 
 Names = Sequence[str]
 
@@ -78,31 +77,74 @@ def _reject_repeats(names: Names) -> None:
         raise ValueError(f"repeated column names: {repeated}")
 
 
-def _is_floating(field: T.StructField) -> bool:
-    return isinstance(field.dataType, (T.FloatType, T.DoubleType))
+def require_groups(by: Names) -> None:
+    """Raise unless there is a column to group by."""
+    if not by:
+        raise ValueError("expected at least one group column")
+
+
+def group_aliases(by: Names) -> list[str]:
+    """Working names for the caller's group columns, which cannot clash with an operator's own."""
+    return [f"_group{number}" for number in range(len(by))]
+
+
+def aliased_groups(df: DataFrame, by: Names) -> list[Column]:
+    """The caller's group columns under their ``group_aliases``."""
+    return [col(field.name).alias(alias) for field, alias in zip(fields_of(df, by), group_aliases(by))]
+
+
+def present_sql(field: T.StructField) -> str:
+    """SQL for a cell in its own type, with NaN as null. Empty text and infinities are values."""
+    cell = quoted(field.name)
+    return f"if(isnan({cell}), NULL, {cell})" if isinstance(field.dataType, (T.FloatType, T.DoubleType)) else cell
+
+
+def number_sql(field: T.StructField) -> str:
+    """SQL for a numeric cell as a double, null when missing."""
+    return f"CAST({present_sql(field)} AS DOUBLE)"
+
+
+def finite_sql(field: T.StructField) -> str:
+    """SQL for a numeric cell as a double, null when missing or infinite."""
+    number = f"CAST({quoted(field.name)} AS DOUBLE)"
+    return f"if(abs({number}) < double('Infinity'), {number}, NULL)"
+
+
+def moment_sql(field: T.StructField) -> str:
+    """SQL for a temporal cell as a time without zone: a date is its midnight, an instant its UTC time."""
+    cell = quoted(field.name)
+    if isinstance(field.dataType, T.TimestampType):
+        return f"({EPOCH} + INTERVAL '0.000001' SECOND * unix_micros({cell}))"
+    return f"CAST({cell} AS TIMESTAMP_NTZ)"
+
+
+def text_sql(field: T.StructField) -> str:
+    """SQL for a cell as text, null when missing. Bytes are written in hexadecimal."""
+    if isinstance(field.dataType, T.BinaryType):
+        return f"hex({quoted(field.name)})"
+    return f"CAST({present_sql(field)} AS STRING)"
 
 
 def is_missing(field: T.StructField) -> Column:
-    """Null and NaN are missing. Empty text and infinities are values."""
-    cell = col(field.name)
-    return F.isnull(cell) | F.isnan(cell) if _is_floating(field) else F.isnull(cell)
+    """Whether a cell is null or NaN."""
+    return F.expr(f"{present_sql(field)} IS NULL")
 
 
 def as_number(field: T.StructField) -> Column:
-    """A numeric cell as a double, null when missing."""
-    number = col(field.name).cast("double")
-    return defined(number) if _is_floating(field) else number
+    """``number_sql`` as a column."""
+    return F.expr(number_sql(field))
+
+
+def as_finite(field: T.StructField) -> Column:
+    """``finite_sql`` as a column."""
+    return F.expr(finite_sql(field))
 
 
 def as_moment(field: T.StructField) -> Column:
-    """A temporal cell as a time without zone: a date is its midnight, an instant its UTC time."""
-    cell = col(field.name)
-    return utc_wall_time(cell) if isinstance(field.dataType, T.TimestampType) else cell.cast("timestamp_ntz")
+    """``moment_sql`` as a column."""
+    return F.expr(moment_sql(field))
 
 
 def as_text(field: T.StructField) -> Column:
-    """A cell as text, null when missing. Bytes are written in hexadecimal."""
-    cell = col(field.name)
-    if isinstance(field.dataType, T.BinaryType):
-        return F.hex(cell)
-    return (F.when(~F.isnan(cell), cell) if _is_floating(field) else cell).cast("string")
+    """``text_sql`` as a column."""
+    return F.expr(text_sql(field))

@@ -1,7 +1,7 @@
 """Mean, variance, skewness and kurtosis, by way of a summary that can be merged.
 
 A summary is the columns ``value_count``, ``min_value``, ``max_value``, ``mean`` and ``m2`` to ``m4``,
-the sums of the second to fourth powers of the deviations from the mean.
+the sums of the second to fourth powers of the deviations from the mean. Arguments are SQL expressions.
 """
 
 from pyspark.sql import Column
@@ -10,78 +10,67 @@ from pyspark.sql import functions as F
 from colscope.functions.numbers import defined, denoised
 
 
-def bounded_mean(number: Column) -> Column:
+def bounded_mean(number: str) -> Column:
     """The aggregate mean, held between the extremes so that it is exact for constant data."""
-    return F.greatest(F.min(number), F.least(F.avg(number), F.max(number)))
+    return F.expr(f"greatest(min({number}), least(avg({number}), max({number})))")
 
 
-def summarize(number: Column) -> list[Column]:
+def _count_and_extremes(count: str, number: str) -> list[Column]:
+    figures = {"value_count": count, "min_value": f"min({number})", "max_value": f"max({number})"}
+    return [F.expr(f"{figure} AS {name}") for name, figure in figures.items()]
+
+
+def summarize(number: str) -> list[Column]:
     """Aggregates that give the summary of finite numbers in one pass, in batch or over a stream."""
-    count = F.count(number)
-    variance = F.var_pop(number)
-    # Merging partial means leaves rounding dust in the variance of constant data.
-    varies = F.min(number) < F.max(number)
     moments = {
-        "m2": variance,
-        "m3": F.skewness(number) * variance**1.5,
-        "m4": (F.kurtosis(number) + 3) * variance**2,
+        "m2": f"var_pop({number})",
+        "m3": f"skewness({number}) * pow(var_pop({number}), 1.5D)",
+        "m4": f"(kurtosis({number}) + 3) * pow(var_pop({number}), 2D)",
     }
+    # Merging partial means leaves rounding dust in the variance of constant data.
+    varies = f"min({number}) < max({number})"
     return [
-        count.alias("value_count"),
-        F.min(number).alias("min_value"),
-        F.max(number).alias("max_value"),
+        *_count_and_extremes(f"count({number})", number),
         bounded_mean(number).alias("mean"),
-        *(F.when(varies, count * moment).otherwise(0.0).alias(name) for name, moment in moments.items()),
+        *(F.expr(f"if({varies}, count({number}) * {moment}, 0D) AS {name}") for name, moment in moments.items()),
     ]
 
 
-def summarize_weighted(number: Column, weight: Column, centre: Column) -> list[Column]:
+def summarize_weighted(number: str, weight: str, centre: str) -> list[Column]:
     """Aggregates that give the summary of numbers that each stand for ``weight`` observations.
 
     ``centre`` is the same in all rows of a group and near its mean; the median will do. Powers are
     taken of the distance to it, so a large offset costs no precision.
     """
-    distance = number - centre
-    terms = [F.when(number.isNotNull(), weight)]
-    for _ in range(4):
-        terms.append(terms[-1] * distance)
-    count, s1, s2, s3, s4 = (F.sum(term) for term in terms)
-    shift = F.try_divide(s1, count)
-    return [
-        F.coalesce(count, F.lit(0)).alias("value_count"),
-        F.min(number).alias("min_value"),
-        F.max(number).alias("max_value"),
-        defined(F.max(centre) + shift).alias("mean"),
-        defined(s2 - shift * s1).alias("m2"),
-        defined(s3 - shift * (3 * s2 - 2 * shift * s1)).alias("m3"),
-        defined(s4 - shift * (4 * s3 - shift * (6 * s2 - 3 * shift * s1))).alias("m4"),
-    ]
+    count = f"sum(if({number} IS NULL, 0L, {weight}))"
+    s1, s2, s3, s4 = (f"sum({weight}{f' * ({number} - {centre})' * power})" for power in (1, 2, 3, 4))
+    shift = f"try_divide({s1}, {count})"
+    figures = {
+        "mean": f"max({centre}) + {shift}",
+        "m2": f"{s2} - {shift} * {s1}",
+        "m3": f"{s3} - {shift} * (3D * {s2} - 2D * {shift} * {s1})",
+        "m4": f"{s4} - {shift} * (4D * {s3} - {shift} * (6D * {s2} - 3D * {shift} * {s1}))",
+    }
+    return [*_count_and_extremes(count, number), *(defined(F.expr(sql)).alias(name) for name, sql in figures.items())]
 
 
-def merge_summaries(summaries: Column) -> Column:
+def merge_summaries(summaries: str) -> Column:
     """Fold an array of summary structs into the summary of all their numbers (Pébay, 2008)."""
-
-    def merge(a: Column, b: Column) -> Column:
-        count = a["value_count"] + b["value_count"]
-        share_a, share_b = (F.try_divide(part["value_count"], count) for part in (a, b))
-        gap = b["mean"] - a["mean"]
-        mixing = count * share_a * share_b * gap**2
-        m3 = mixing * gap * (share_a - share_b) + 3 * gap * (share_a * b["m2"] - share_b * a["m2"])
-        m4 = (
-            mixing * gap**2 * (1 - 3 * share_a * share_b)
-            + 6 * gap**2 * (share_a**2 * b["m2"] + share_b**2 * a["m2"])
-            + 4 * gap * (share_a * b["m3"] - share_b * a["m3"])
-        )
-        merged = F.struct(
-            count.alias("value_count"),
-            F.least(a["min_value"], b["min_value"]).alias("min_value"),
-            F.greatest(a["max_value"], b["max_value"]).alias("max_value"),
-            (a["mean"] + share_b * gap).alias("mean"),
-            *((a[name] + b[name] + extra).alias(name) for name, extra in (("m2", mixing), ("m3", m3), ("m4", m4))),
-        )
-        return F.when(a["value_count"] == 0, b).when(b["value_count"] == 0, a).otherwise(merged)
-
-    return F.aggregate(F.slice(summaries, 2, F.size(summaries)), F.get(summaries, 0), merge)
+    count, gap = "(a.value_count + b.value_count)", "(b.mean - a.mean)"
+    p, q = f"(a.value_count / {count})", f"(b.value_count / {count})"
+    mixing = f"{count} * {p} * {q}"
+    merged = f"""named_struct(
+        'value_count', {count},
+        'min_value', least(a.min_value, b.min_value),
+        'max_value', greatest(a.max_value, b.max_value),
+        'mean', a.mean + {q} * {gap},
+        'm2', a.m2 + b.m2 + {mixing} * pow({gap}, 2),
+        'm3', a.m3 + b.m3 + {mixing} * pow({gap}, 3) * ({p} - {q}) + 3 * {gap} * ({p} * b.m2 - {q} * a.m2),
+        'm4', a.m4 + b.m4 + {mixing} * pow({gap}, 4) * (1 - 3 * {p} * {q})
+            + 6 * pow({gap}, 2) * ({p} * {p} * b.m2 + {q} * {q} * a.m2) + 4 * {gap} * ({p} * b.m3 - {q} * a.m3)
+    )"""
+    merge = f"(a, b) -> CASE WHEN a.value_count = 0 THEN b WHEN b.value_count = 0 THEN a ELSE {merged} END"
+    return F.expr(f"aggregate(slice({summaries}, 2, size({summaries})), {summaries}[0], {merge})")
 
 
 def shape_columns() -> dict[str, Column]:
@@ -90,17 +79,16 @@ def shape_columns() -> dict[str, Column]:
     Variance divides by n - 1. Skewness and excess kurtosis are the bias-corrected G1 and G2 of Joanes
     and Gill (1998); they are left uncorrected below 3 and 4 values, and are null for constant data.
     """
-    n = F.col("value_count").cast("double")
-    spread = F.try_divide(F.col("m2"), n)
-    g1 = F.try_divide(F.col("m3"), n * spread**1.5)
-    g2 = F.try_divide(F.col("m4"), n * spread**2) - 3
-    skewness = F.when(n > 2, g1 * F.try_divide(F.sqrt(n * (n - 1)), n - 2)).otherwise(g1)
-    kurtosis = F.when(n > 3, ((n + 1) * g2 + 6) * F.try_divide(n - 1, (n - 2) * (n - 3))).otherwise(g2)
-    variance = F.when(n > 1, F.try_divide(F.col("m2"), n - 1))
+    n = "double(value_count)"
+    variance = f"if({n} > 1, try_divide(m2, {n} - 1), NULL)"
+    g1 = f"try_divide(sqrt({n}) * m3, pow(m2, 1.5D))"
+    g2 = f"(try_divide({n} * m4, m2 * m2) - 3)"
+    skewness = f"if({n} > 2, {g1} * try_divide(sqrt({n} * ({n} - 1)), {n} - 2), {g1})"
+    kurtosis = f"if({n} > 3, (({n} + 1) * {g2} + 6) * try_divide({n} - 1, ({n} - 2) * ({n} - 3)), {g2})"
     return {
-        "value_range": defined(F.col("max_value") - F.col("min_value")),
-        "variance": variance,
-        "stddev": F.sqrt(variance),
-        "skewness": denoised(defined(skewness)),
-        "kurtosis": denoised(defined(kurtosis)),
+        "value_range": defined(F.expr("max_value - min_value")),
+        "variance": F.expr(variance),
+        "stddev": F.expr(f"sqrt({variance})"),
+        "skewness": denoised(defined(F.expr(skewness))),
+        "kurtosis": denoised(defined(F.expr(kurtosis))),
     }

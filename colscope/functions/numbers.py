@@ -56,25 +56,25 @@ def round_columns(*names: str) -> dict[str, Column]:
     return {name: rounded(F.col(name)) for name in names}
 
 
-def interpolate(low: Column, high: Column, fraction: Column) -> Column:
-    """The point ``fraction`` of the way from ``low`` to ``high``.
+def interpolate(low: str, high: str, fraction: str) -> Column:
+    """The point ``fraction`` of the way from the column ``low`` to the column ``high``.
 
     It is measured from the nearer end, which keeps it between the two and rising with ``fraction``.
     """
-    gap = high - low
-    return (
-        F.when(low == high, low)
-        .when(~is_finite(gap), defined(low * (1 - fraction) + high * fraction))
-        .when(fraction < 0.5, low + gap * fraction)
-        .otherwise(high - gap * (1 - fraction))
+    gap, ahead, behind = f"({high} - {low})", f"({fraction})", f"(1 - {fraction})"
+    return F.expr(
+        f"""CASE WHEN {low} = {high} THEN {low}
+            WHEN {gap} = double('Infinity') THEN nanvl({low} * {behind} + {high} * {ahead}, NULL)
+            WHEN {ahead} < 0.5D THEN {low} + {gap} * {ahead}
+            ELSE {high} - {gap} * {behind} END"""
     )
 
 
 def fence_columns() -> dict[str, Column]:
     """``iqr``, ``low_fence`` and ``high_fence`` from the columns ``q1`` and ``q3``."""
-    q1, q3 = F.col("q1"), F.col("q3")
-    reach = FENCE_REACH * (q3 - q1)
-    return {"iqr": defined(q3 - q1), "low_fence": defined(q1 - reach), "high_fence": defined(q3 + reach)}
+    reach = f"{FENCE_REACH}D * (q3 - q1)"
+    figures = {"iqr": "q3 - q1", "low_fence": f"q1 - {reach}", "high_fence": f"q3 + {reach}"}
+    return {name: defined(F.expr(figure)) for name, figure in figures.items()}
 
 
 def outlier_side(

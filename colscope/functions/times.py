@@ -7,15 +7,7 @@ moves times that fall in a daylight-saving gap. Interval arithmetic and casts do
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-
-def epoch() -> Column:
-    """The start of 1970, without zone."""
-    return F.expr("TIMESTAMP_NTZ '1970-01-01 00:00:00'")
-
-
-def utc_wall_time(instant: Column) -> Column:
-    """What a UTC clock shows at a zoned timestamp. Distinct instants stay distinct."""
-    return epoch() + F.expr("INTERVAL '0.000001' SECOND") * F.unix_micros(instant)
+EPOCH = "TIMESTAMP_NTZ '1970-01-01 00:00:00'"
 
 
 def seconds_between(earlier: Column, later: Column) -> Column:
@@ -31,7 +23,7 @@ def render_time(moment: Column) -> Column:
 
 def render_span(earlier: Column, later: Column) -> Column:
     """``3 days 04:05:06``, followed by six fraction digits unless they are all zero."""
-    since_epoch = epoch() + (later - earlier)
+    since_epoch = F.expr(EPOCH) + (later - earlier)
     days = F.unix_date(since_epoch.cast("date")).cast("string")
     return F.concat(days, F.lit(" days "), F.substring_index(render_time(since_epoch), " ", -1))
 

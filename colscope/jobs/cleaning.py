@@ -6,10 +6,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from colscope.functions.columns import Kind, Names, as_number, col, cols, fields_of, is_missing, kind_of
+from colscope.functions.columns import Kind, Names, as_finite, as_number, col, cols, fields_of, is_missing, kind_of
 from colscope.functions.labels import HIGH_MISSING_PCT
-from colscope.functions.numbers import finite, is_finite, outlier_side
-from colscope.operators.frequencies import per_column
+from colscope.functions.numbers import is_finite, outlier_side
+from colscope.operators.cells import per_column
 from colscope.operators.imputation import apply_fills, fill_values
 from colscope.operators.missing import count_missing, graded, scan_columns
 from colscope.operators.outliers import Fences, collect_fences, fence_crossing
@@ -75,7 +75,7 @@ def cap_outliers(df: DataFrame, columns: Names, output_dir: str) -> DataFrame:
     capped = publish(apply_caps(df, columns, fences), output_dir, "capped")
 
     def of_finite(aggregate, field: T.StructField) -> Column:
-        return aggregate(finite(as_number(field)))
+        return aggregate(as_finite(field))
 
     def count_capped(side: str, field: T.StructField) -> Column:
         return F.count_if(is_finite(as_number(field)) & (fence_crossing(field, fences)[0] == side))
@@ -117,7 +117,8 @@ def quarantine_outliers(
     )
     rows = stage(latest.select("_row.*", "_superseded")).table
 
-    fences = quartile_summary(rows, [column], by).select(*cols(by), F.struct("low_fence", "high_fence").alias("_fences"))
+    fences = quartile_summary(rows, [column], by)
+    fences = fences.select(*cols(by), F.struct("low_fence", "high_fence").alias("_fences"))
     side = outlier_side(value, F.col("_fences.low_fence"), F.col("_fences.high_fence"))
     verdict = F.when(value.isNull(), "missing").when(~is_finite(value) | side.isNotNull(), "outlier")
     judged = attach(rows, fences, by).withColumn("_reason", verdict)

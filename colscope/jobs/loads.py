@@ -7,9 +7,9 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from colscope.functions.columns import Kind, Names, as_moment, as_number, col, cols, fields_of
+from colscope.functions.columns import Kind, Names, as_moment, col, cols, fields_of, finite_sql
 from colscope.functions.moments import merge_summaries, shape_columns, summarize
-from colscope.functions.numbers import finite, round_columns
+from colscope.functions.numbers import round_columns
 from colscope.functions.times import period_start
 from colscope.operators.missing import scan_columns
 from colscope.operators.profile import brief_profile
@@ -95,7 +95,7 @@ class RunningMoments:
         if start.isoformat() in self.summaries.labels():
             return
         fields = fields_of(load, self.columns, Kind.NUMERIC)
-        figures = scan_columns(load, fields, summary=lambda field: F.struct(*summarize(finite(as_number(field)))))
+        figures = scan_columns(load, fields, summary=lambda field: F.struct(*summarize(finite_sql(field))))
         rows = figures.where(F.col("row_count") > 0).select(F.lit(start).alias("load_start"), "column_name", "summary")
         self.summaries.append(rows, start.isoformat())
 
@@ -105,7 +105,7 @@ class RunningMoments:
         return (
             self.summaries.read(schema=LOAD_SUMMARIES)
             .withColumn("loads", loads_so_far)
-            .withColumn("summary", merge_summaries(F.col("loads")))
+            .withColumn("summary", merge_summaries("loads"))
             .select("load_start", "column_name", "summary.*")
             .withColumns(shape_columns())
             .withColumns(round_columns("skewness", "kurtosis"))

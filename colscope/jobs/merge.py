@@ -4,6 +4,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame
 
+from colscope.functions.columns import cols
 from colscope.operators.changes import ChangeFeed
 from colscope.operators.profile import brief_profile
 from colscope.plans.parallel import for_each_table
@@ -16,7 +17,7 @@ def merge_changes(table: DataFrame, changes: DataFrame, feed: ChangeFeed, output
     Rows of ``table`` with the same key are copies. The result has the brief profile of the feed's
     columns at the ``stage`` before and after.
     """
-    before = table.dropDuplicates([feed.key])
-    written = publish_all(output_dir, merged=feed.apply(before, changes), rejected_changes=feed.rejected(changes))
-    stages = {"before": before, "after": written["merged"]}
+    merged = feed.apply(table.dropDuplicates([feed.key]), changes)
+    written = publish_all(output_dir, merged=merged, rejected_changes=feed.rejected(changes))
+    stages = {"before": table.select(*cols([feed.key, *feed.values])).distinct(), "after": written["merged"]}
     return for_each_table(stages, partial(brief_profile, columns=feed.values), label="stage")

@@ -3,9 +3,10 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from colscope.functions.columns import Kind, Names, as_moment, cols, fields_of, kind_of
+from colscope.functions.columns import Kind, Names, as_moment, cols, fields_of
 from colscope.functions.labels import is_worse
 from colscope.functions.numbers import outlier_side
+from colscope.operators.cells import column_kind
 from colscope.operators.frequencies import Frequencies, base_counts, frequencies
 from colscope.operators.missing import graded
 from colscope.operators.quantiles import quartiles
@@ -17,7 +18,7 @@ ONE_UNUSUAL_IN = 10
 
 
 def _categories(freq: Frequencies) -> DataFrame:
-    is_categorical = freq.describe_column(lambda field: kind_of(field).value) == Kind.CATEGORICAL.value
+    is_categorical = column_kind(freq.fields) == Kind.CATEGORICAL.value
     return freq.table.where(is_categorical & F.col("text").isNotNull())
 
 

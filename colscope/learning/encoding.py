@@ -12,8 +12,9 @@ from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from colscope.functions.columns import Kind, Names, fields_of, kind_of, quoted
+from colscope.functions.columns import Kind, Names, fields_of, kind_of, moment_sql, number_sql, quoted
 from colscope.functions.text import NUMBER_PLACEHOLDER, TEXT_PLACEHOLDERS
+from colscope.functions.times import EPOCH
 from colscope.operators.frequencies import frequencies
 from colscope.operators.quantiles import quartiles
 from colscope.plans.ordered import first_rows
@@ -24,8 +25,6 @@ LEVEL_SHARE = 0.02
 # The interquartile range of a standard normal distribution.
 NORMAL_IQR = 1.349
 
-_EPOCH = "TIMESTAMP_NTZ '1970-01-01 00:00:00'"
-
 
 def sql_text(text: str) -> str:
     """Text as a SQL literal, whatever it holds and however the session treats escapes."""
@@ -41,11 +40,9 @@ def _usable(field: T.StructField) -> str:
     """A cell as a double or as text, and null if it is missing or a placeholder. Times become seconds."""
     cell = quoted(field.name)
     if kind_of(field) is Kind.NUMERIC:
-        return f"nullif(nanvl(CAST({cell} AS DOUBLE), NULL), {sql_number(NUMBER_PLACEHOLDER)})"
-    if isinstance(field.dataType, T.TimestampType):
-        return f"CAST({cell} AS DOUBLE)"
+        return f"nullif({number_sql(field)}, {sql_number(NUMBER_PLACEHOLDER)})"
     if kind_of(field) is Kind.TEMPORAL:
-        return f"CAST(CAST(CAST({cell} AS TIMESTAMP_NTZ) - {_EPOCH} AS BIGINT) AS DOUBLE)"
+        return f"double(bigint({moment_sql(field)} - {EPOCH}))"
     placeholders = ", ".join(map(sql_text, TEXT_PLACEHOLDERS))
     return f"if(lower(trim({cell})) IN ({placeholders}), NULL, {cell})"
 
@@ -100,7 +97,7 @@ class Scale:
         """The nearest value of the column's own type."""
         number, data_type = self.number(features[0]), self.field.dataType
         if isinstance(data_type, (T.DateType, T.TimestampNTZType)):
-            number = f"{_EPOCH} + INTERVAL '1' SECOND * rint({number})"
+            number = f"{EPOCH} + INTERVAL '1' SECOND * rint({number})"
         elif isinstance(data_type, (T.IntegralType, T.BooleanType)):
             number = f"rint({number})"
         return f"CAST({number} AS {data_type.simpleString()})"

@@ -4,8 +4,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from colscope.functions.columns import Kind, as_number, fields_of
-from colscope.functions.numbers import finite
+from colscope.functions.columns import Kind, as_finite, fields_of
 from colscope.sources.tables import small_table
 
 # No hump is narrower than this, or a single repeated value could have unbounded likelihood.
@@ -29,7 +28,7 @@ def mixture_modes(df: DataFrame, column: str) -> DataFrame:
     row per ``component``, the lower first, or none with fewer than ten distinct values.
     """
     (field,) = fields_of(df, [column], Kind.NUMERIC)
-    values = df.select(finite(as_number(field)).alias("value")).where(F.col("value") > 0)
+    values = df.select(as_finite(field).alias("value")).where(F.col("value") > 0)
     log_value = F.log("value")
     bins = values.groupBy(F.floor(log_value / BIN_WIDTH)).agg(F.count("value"), F.avg(log_value), F.var_pop(log_value))
     histogram = np.array(sorted(bins.collect()), dtype=float)

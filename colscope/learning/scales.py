@@ -1,15 +1,12 @@
 """The order of an ordinal column's levels, learned from related numeric answers instead of a word list."""
 
-from collections import defaultdict
-
 import numpy as np
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from colscope.functions.columns import Kind, Names, as_number, as_text, fields_of
-from colscope.functions.numbers import finite
+from colscope.functions.columns import Kind, Names, as_finite, fields_of
 from colscope.functions.text import NUMBER_PLACEHOLDER, meaningful
-from colscope.operators.frequencies import per_column
+from colscope.operators.cells import cells, column_name
 from colscope.plans.staging import stage
 from colscope.sources.tables import small_table
 
@@ -29,42 +26,32 @@ def order_levels(df: DataFrame, columns: Names, related: Names) -> DataFrame:
     order it stays well below 1. Case and outer spaces are ignored, and placeholders are not levels.
     """
     fields = fields_of(df, columns, Kind.CATEGORICAL)
-    answers = [
-        F.nullif(finite(as_number(field)), F.lit(NUMBER_PLACEHOLDER)).alias(f"answer{index}")
-        for index, field in enumerate(fields_of(df, related, Kind.NUMERIC))
-    ]
+    answers = [as_finite(field) for field in fields_of(df, related, Kind.NUMERIC)]
     if not fields or not answers:
         raise ValueError("expected at least one column to order and one related answer")
 
-    ratings = F.array(*(meaningful(as_text(field)) for field in fields))
-    moments = {"counts": F.count, "means": F.avg, "variances": F.var_pop}
+    moments = {"count": F.count, "mean": F.avg, "variance": F.var_pop}
     levels = stage(
-        df.select(*answers, F.posexplode(ratings).alias("index", "level"))
+        cells(df, fields, F.array(*answers).alias("answers"))
+        .withColumn("level", meaningful(F.col("text")))
         .where(F.col("level").isNotNull())
-        .groupBy((F.col("index") + 1).alias("column_no"), "level")
-        .agg(
-            F.count(F.lit(1)).alias("freq"),
-            *(
-                F.array(*(moment(f"answer{index}") for index in range(len(answers)))).alias(name)
-                for name, moment in moments.items()
-            ),
-        )
+        .select("column_no", "level", F.posexplode("answers").alias("question", "answer"))
+        .withColumn("answer", F.when(F.col("answer") != NUMBER_PLACEHOLDER, F.col("answer")))
+        .groupBy("column_no", "level", "question")
+        .agg(F.count(F.lit(1)).alias("freq"), *(moment("answer").alias(name) for name, moment in moments.items()))
     )
-    if levels.size > MOST_LEVELS:
-        raise ValueError(f"{levels.size} distinct levels are too many for rating scales")
+    if (level_count := levels.size // len(answers)) > MOST_LEVELS:
+        raise ValueError(f"{level_count} distinct levels are too many for rating scales")
 
-    by_column = defaultdict(list)
-    for row in levels.table.collect():
-        by_column[row.column_no].append(row)
     placed = []
-    for number, rows in by_column.items():
-        scores, fit = _place(*(np.nan_to_num(np.array([row[name] for row in rows], float)) for name in moments))
-        placed += [(number, row.level, row.freq, float(score), fit) for row, score in zip(rows, scores)]
+    for number, rows in levels.table.toArrow().to_pandas().groupby("column_no"):
+        grid = rows.pivot(index=["level", "freq"], columns="question").fillna(0.0)
+        scores, fit = _place(*(grid[name].to_numpy(float) for name in moments))
+        placed += [(number, level, freq, score, fit) for (level, freq), score in zip(grid.index, scores)]
 
     table = small_table(df.sparkSession, placed, "column_no int, level string, freq bigint, score double, fit double")
     level_no = F.row_number().over(Window.partitionBy("column_no").orderBy("score", "level"))
-    name = per_column([field.name for field in fields])
-    return table.select(name.alias("column_name"), level_no.alias("level_no"), "level", "freq", "score", "fit")
+    return table.select(column_name(fields), level_no.alias("level_no"), "level", "freq", "score", "fit")
 
 
 def _place(counts: np.ndarray, means: np.ndarray, variances: np.ndarray) -> tuple[np.ndarray, float]:

@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 
 from colscope.functions.columns import Kind, Names, as_text, cols, fields_of
 from colscope.functions.text import ORDINAL_KEYWORDS, composed, is_ascii, tidied
-from colscope.operators.frequencies import Frequencies, cells, frequencies, is_present, with_every_column
+from colscope.operators.cells import cells, is_present, with_every_column
+from colscope.operators.frequencies import Frequencies, frequencies
 from colscope.operators.quantiles import quartiles
 from colscope.plans.joins import join_groups
 from colscope.plans.staging import stage

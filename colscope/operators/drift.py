@@ -9,7 +9,7 @@ from pyspark.sql import types as T
 from colscope.functions.columns import Kind, Names, as_moment, fields_of
 from colscope.functions.numbers import is_finite, percentage
 from colscope.functions.times import period_start
-from colscope.operators.frequencies import cells, per_column, with_every_column
+from colscope.operators.cells import cells, column_name, with_every_column
 from colscope.operators.profile import brief_profile
 from colscope.plans.joins import attach
 from colscope.plans.ordered import running_totals
@@ -71,7 +71,7 @@ def category_drift(df: DataFrame, in_baseline: Column, columns: Names | None = N
     distances = shares.groupBy("column_no").agg(distance.alias("column_distance"))
     status = F.when(F.col("base") == 0, "new").when(F.col("current") == 0, "gone").otherwise("kept")
     return attach(shares, distances, ["column_no"], at_most=len(fields)).select(
-        per_column([field.name for field in fields]).alias("column_name"),
+        column_name(fields),
         F.col("text").alias("value"),
         *(F.col(period).alias(f"{period}_freq") for period in PERIODS),
         status.alias("status"),
@@ -89,5 +89,4 @@ def distribution_distance(df: DataFrame, in_baseline: Column, columns: Names | N
         *(F.coalesce(F.max(f"{period}_total"), F.lit(0)).alias(f"{period}_count") for period in PERIODS),
         F.max(F.abs(base - current)).alias("distance"),
     )
-    name = per_column([field.name for field in fields]).alias("column_name")
-    return distances.select(name, "base_count", "current_count", "distance")
+    return distances.select(column_name(fields), "base_count", "current_count", "distance")

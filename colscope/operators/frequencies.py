@@ -7,70 +7,20 @@ before the shuffle, so a value that fills a third of the table costs one row per
 from __future__ import annotations
 
 from collections import defaultdict
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from colscope.functions.columns import Kind, Names, as_moment, as_number, as_text, col, fields_of, kind_of
+from colscope.functions.columns import Kind, Names, aliased_groups, col, fields_of, group_aliases, kind_of
 from colscope.functions.numbers import finite
 from colscope.functions.times import render_time
+from colscope.operators.cells import SLOTS, cells, column_name, is_present, with_every_column
 from colscope.plans.joins import attach
 from colscope.plans.staging import stage
 
-# A cell is held in the slots that suit its type; a missing cell has null in all of them.
-SLOTS = {"value": "double", "moment": "timestamp_ntz", "text": "string"}
-
-# A double tells apart all integers up to this size, and all decimals up to this many digits.
-EXACT_INTEGER, EXACT_DIGITS = 2**53, 15
-
-
-def _slots_of(field: T.StructField) -> dict[str, Column]:
-    """Numbers that a double would blur also carry their digits, which keeps them distinct."""
-    kind, cell = kind_of(field), col(field.name)
-    if kind is Kind.TEMPORAL:
-        return {"moment": as_moment(field)}
-    if kind is Kind.CATEGORICAL:
-        return {"text": as_text(field)}
-    if kind is Kind.NESTED:
-        return {"text": F.when(cell.isNotNull(), "")}
-    slots = {"value": as_number(field)}
-    if isinstance(field.dataType, T.LongType):
-        slots["text"] = F.when(~cell.between(-EXACT_INTEGER, EXACT_INTEGER), cell.cast("string"))
-    elif isinstance(field.dataType, T.DecimalType) and field.dataType.precision > EXACT_DIGITS:
-        slots["text"] = cell.cast("string")
-    return slots
-
-
-def cells(df: DataFrame, fields: Sequence[T.StructField], *carried: Column) -> DataFrame:
-    """One row per cell: the ``carried`` columns of its row, ``column_no`` from 1, and the slots."""
-    blank = {slot: F.lit(None).cast(data_type) for slot, data_type in SLOTS.items()}
-    filled = [_slots_of(field) for field in fields]
-    if len(fields) <= 1:
-        slots = blank | (filled[0] if filled else {})
-        single = [slot.alias(name) for name, slot in slots.items()]
-        return df.select(*carried, F.lit(1).alias("column_no"), *single).where(F.lit(bool(fields)))
-
-    used = [slot for slot in SLOTS if any(slot in slots for slots in filled)]
-    records = [
-        F.struct(F.lit(number), *(slots.get(slot, blank[slot]).alias(slot) for slot in used))
-        for number, slots in enumerate(filled, 1)
-    ]
-    unused = [blank[slot].alias(slot) for slot in SLOTS if slot not in used]
-    return df.select(*carried, F.inline(F.array(*records)).alias("column_no", *used), *unused)
-
-
-def is_present() -> Column:
-    """Whether a row of ``cells`` or of a frequency table stands for a value."""
-    return F.expr(" OR ".join(f"{slot} IS NOT NULL" for slot in SLOTS))
-
-
-def per_column(values: Sequence, data_type: str = "string") -> Column:
-    """The entry of ``values`` that belongs to a row's ``column_no``."""
-    return F.element_at(F.lit(list(values)).cast(f"array<{data_type}>"), F.col("column_no"))
-
 
 @dataclass(frozen=True)
 class Frequencies:
@@ -99,7 +49,7 @@ class Frequencies:
         """The same frequencies, computed once for an operator that reads them several times."""
         if self.size is not None:
             return self
-        stored = stage(self.table)
+        stored = stage(self.table, columnar=True)
         return replace(self, table=stored.table, size=stored.size)
 
     def with_table(self, table: DataFrame) -> Frequencies:
@@ -127,10 +77,6 @@ class Frequencies:
         """The table, with each row given its group's ``figures``."""
         return attach(self.table, figures, self.keys, at_most=self.most_groups)
 
-    def describe_column(self, attribute: Callable[[T.StructField], str]) -> Column:
-        """An attribute of the field that a row belongs to."""
-        return per_column([attribute(field) for field in self.fields])
-
     def rendered(self, booleans_as: str = "int") -> Column:
         """A row's value as text, in the form of its column's own type."""
         numbers = defaultdict(list)
@@ -147,17 +93,7 @@ class Frequencies:
     def named(self, figures: DataFrame, *columns: str | Column) -> DataFrame:
         """Select from keyed figures: the group columns by their own names, ``column_name``, ``columns``."""
         groups = [F.col(alias).alias(name) for alias, name in zip(self.keys, self.by)]
-        return figures.select(*groups, self.describe_column(lambda field: field.name).alias("column_name"), *columns)
-
-
-def group_aliases(by: Names) -> list[str]:
-    """Plain working names for the caller's group columns."""
-    return [f"_group{number}" for number in range(len(by))]
-
-
-def aliased_groups(df: DataFrame, by: Names) -> list[Column]:
-    """The caller's group columns under their ``group_aliases``."""
-    return [col(field.name).alias(alias) for field, alias in zip(fields_of(df, by), group_aliases(by))]
+        return figures.select(*groups, column_name(self.fields), *columns)
 
 
 def frequencies(
@@ -186,13 +122,6 @@ def frequencies(
     return Frequencies(counted if by else with_every_column(counted, fields), fields, by)
 
 
-def with_every_column(counted: DataFrame, fields: Sequence[T.StructField]) -> DataFrame:
-    """Add a row of frequency 0 per column, so that a table without rows still has its columns reported."""
-    numbers = counted.sparkSession.range(1, len(fields) + 1, numPartitions=1)
-    blanks = numbers.select(F.col("id").cast("int").alias("column_no"), F.lit(0).cast("long").alias("freq"))
-    return counted.unionByName(blanks, allowMissingColumns=True)
-
-
 def base_counts() -> list[Column]:
     """Aggregates over a frequency table: counts of rows, present and missing cells, values and the mode."""
     present = F.when(is_present(), F.col("freq")).otherwise(0)

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from colscope.functions.columns import Kind, Names, as_number, col, cols, fields_of, is_missing, kind_of
+from colscope.functions.columns import Kind, Names, as_number, col, cols, fields_of, is_missing, kind_of, require_groups
 from colscope.operators.frequencies import Frequencies, frequencies
 from colscope.operators.modes import tally
 from colscope.operators.quantiles import quartiles
@@ -20,8 +20,7 @@ def fill_values(
     with a null group column belong to no group. The input is scanned once.
     """
     fields = fields_of(df, columns)
-    if not by:
-        raise ValueError("expected at least one group column")
+    require_groups(by)
     if other := [f.simpleString() for f in fields if kind_of(f) is not Kind.NUMERIC and f.dataType != T.StringType()]:
         raise TypeError(f"only numbers and text can be filled, got {other}")
     grouped = frequencies(df, fields, by, order_by).finite().staged()

@@ -9,11 +9,19 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from colscope.functions.columns import Kind, Names, as_number, col, cols, fields_of, is_missing, kind_of
+from colscope.functions.columns import Names, aliased_groups, col, fields_of, group_aliases, present_sql
 from colscope.functions.labels import is_worse, severity, variable_type
-from colscope.functions.numbers import is_whole, percentage, rounded_percentage
+from colscope.functions.numbers import percentage, rounded_percentage
 from colscope.functions.text import NUMBER_PLACEHOLDER, TEXT_PLACEHOLDERS, has_ordinal_keyword, tidied
-from colscope.operators.frequencies import aliased_groups, group_aliases, per_column
+from colscope.operators.cells import (
+    all_whole,
+    cells,
+    column_kind,
+    column_name,
+    is_present,
+    per_column,
+    with_every_column,
+)
 from colscope.plans.joins import attach
 from colscope.plans.staging import stage
 
@@ -34,7 +42,7 @@ def scan_columns(
     return wide.withColumn("column_no", F.explode(F.sequence(F.lit(1), F.lit(len(fields))))).select(
         *(F.col(alias).alias(name) for alias, name in zip(group_aliases(by), by)),
         "column_no",
-        per_column([field.name for field in fields]).alias("column_name"),
+        column_name(fields),
         "row_count",
         *(F.element_at(name, F.col("column_no")).alias(name) for name in figures),
     )
@@ -42,7 +50,7 @@ def scan_columns(
 
 def count_missing(field: T.StructField) -> Column:
     """The aggregate that counts a column's missing cells."""
-    return F.count_if(is_missing(field))
+    return F.expr(f"count(*) - count({present_sql(field)})")
 
 
 def graded(counts: DataFrame) -> DataFrame:
@@ -74,22 +82,22 @@ def missing_overview(df: DataFrame) -> DataFrame:
     return totals.withColumn("missing_pct", rounded_percentage(F.col("missing_cells"), F.col("cell_count")))
 
 
-def diagnose(df: DataFrame, columns: Names | None = None) -> DataFrame:
-    """Each column's variable type and the grade of its missingness. Works on streams too."""
+def _scan_cells(df: DataFrame, fields: Sequence[T.StructField], *figures: Column) -> DataFrame:
+    """Per column: ``row_count``, ``missing_count`` and further aggregates over the slots of its cells."""
+    rows = cells(df, fields, F.lit(1).alias("freq"))
+    rows = rows if df.isStreaming else with_every_column(rows, fields)
+    missing_count = (F.sum("freq") - F.count_if(is_present())).alias("missing_count")
+    return rows.groupBy("column_no").agg(F.sum("freq").alias("row_count"), missing_count, *figures)
 
-    def type_evidence(field: T.StructField) -> Column:
-        if kind_of(field) is Kind.NUMERIC:
-            return F.bool_and(is_whole(as_number(field)))
-        if isinstance(field.dataType, T.StringType):
-            return F.bool_or(has_ordinal_keyword(field.name))
-        return F.lit(False)
 
+def diagnose(df: DataFrame, columns: Names | None = None) -> DataFrame:
+    """Each column's variable type and the grade of its missingness. Works on streams too."""
     fields = fields_of(df, columns)
-    counts = graded(scan_columns(df, fields, missing_count=count_missing, evidence=type_evidence))
-    kind = per_column([kind_of(field).value for field in fields])
-    label = variable_type(kind, all_whole=F.col("evidence"), ordinal=F.col("evidence"))
-    return counts.select(
-        "column_name", "row_count", "missing_count", "missing_pct", "severity", label.alias("variable_type")
+    ordinal = F.bool_or(has_ordinal_keyword("text")).alias("ordinal")
+    counts = _scan_cells(df, fields, all_whole().alias("all_whole"), ordinal)
+    label = variable_type(column_kind(fields), F.col("all_whole"), F.col("ordinal"))
+    return graded(counts).select(
+        column_name(fields), "row_count", "missing_count", "missing_pct", "severity", label.alias("variable_type")
     )
 
 
@@ -103,35 +111,23 @@ def diagnose_groups(df: DataFrame, by: Names, columns: Names | None = None) -> D
     return compared.withColumn("worse", is_worse(F.col("severity"), F.col("table_severity"))).drop("column_no")
 
 
-def is_disguised(field: T.StructField) -> Column:
-    """Whether a present cell holds nothing but a placeholder for a missing value."""
-    if isinstance(field.dataType, T.StringType):
-        return tidied(col(field.name)).isin(*TEXT_PLACEHOLDERS)
-    if isinstance(field.dataType, T.NumericType):
-        return col(field.name) == NUMBER_PLACEHOLDER
-    return F.lit(False)
-
-
 def disguised_missing(df: DataFrame, columns: Names | None = None) -> DataFrame:
-    """Count each column's placeholders, and grade it before and after they count as missing."""
-    counts = scan_columns(
-        df,
-        fields_of(df, columns),
-        missing_count=count_missing,
-        disguised_count=lambda field: F.count_if(is_disguised(field)),
-    )
+    """Count the cells that hold only a placeholder, and grade each column before and after they count as missing."""
+    fields = fields_of(df, columns)
+    is_text = per_column([isinstance(field.dataType, T.StringType) for field in fields], "boolean")
+    disguised = (F.col("value") == NUMBER_PLACEHOLDER) | (tidied(F.col("text")).isin(*TEXT_PLACEHOLDERS) & is_text)
     missing, rows = F.col("missing_count"), F.col("row_count")
-    return counts.drop("column_no").withColumns(
-        {
-            "severity_before": severity(rounded_percentage(missing, rows)),
-            "severity_after": severity(rounded_percentage(missing + F.col("disguised_count"), rows)),
-        }
+    return _scan_cells(df, fields, F.count_if(disguised).alias("disguised_count")).select(
+        column_name(fields),
+        *("row_count", "missing_count", "disguised_count"),
+        severity(rounded_percentage(missing, rows)).alias("severity_before"),
+        severity(rounded_percentage(missing + F.col("disguised_count"), rows)).alias("severity_after"),
     )
 
 
 def missing_pattern(fields: Sequence[T.StructField]) -> Column:
     """One character per field: ``1`` where the row's cell is missing, else ``0``."""
-    return F.concat(*(F.call_function("if", is_missing(field), F.lit("1"), F.lit("0")) for field in fields))
+    return F.concat(*(F.expr(f"if({present_sql(field)} IS NULL, '1', '0')") for field in fields))
 
 
 def gaps_in(pattern: Column) -> Column:

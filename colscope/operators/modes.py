@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from colscope.functions.columns import Kind, Names, fields_of, kind_of
 from colscope.functions.labels import MOST_LISTED_MODES, mode_label
 from colscope.functions.numbers import rounded_percentage
-from colscope.operators.frequencies import SLOTS, Frequencies, base_counts, frequencies, is_present
+from colscope.operators.cells import SLOTS, is_present
+from colscope.operators.frequencies import Frequencies, base_counts, frequencies
 from colscope.plans.joins import attach, join_groups
 from colscope.plans.ordered import first_rows
 

@@ -7,8 +7,8 @@ from pyspark.sql import types as T
 from colscope.functions.columns import Kind, Names, col, fields_of
 from colscope.functions.labels import shape_labels, variable_type
 from colscope.functions.moments import shape_columns, summarize_weighted
-from colscope.functions.numbers import FENCE_TOLERANCE, finite, is_whole, outlier_side, round_columns
-from colscope.functions.text import has_fraction
+from colscope.functions.numbers import FENCE_TOLERANCE, finite, outlier_side, round_columns
+from colscope.operators.cells import all_whole
 from colscope.operators.frequencies import Frequencies, frequencies
 from colscope.operators.quantiles import quartiles
 
@@ -34,15 +34,15 @@ def statistics(freq: Frequencies, *extra: Column, tolerance: float = FENCE_TOLER
     value, weight = F.col("value"), F.col("freq")
     side = outlier_side(value, tolerance=tolerance)
     inside = F.when(side.isNull(), value)
-    whole = F.when(value.isNotNull(), F.coalesce(~has_fraction(F.col("text")), is_whole(value)))
-    rows = freq.beside(quartiles(freq).select(*freq.keys, *_ORDER_STATISTICS))
+    centre = F.coalesce(finite(F.col("median")), F.lit(0.0)).alias("centre")
+    rows = freq.beside(quartiles(freq).select(*freq.keys, *_ORDER_STATISTICS, centre))
     groups = rows.groupBy(*freq.keys).agg(
-        *summarize_weighted(value, weight, F.coalesce(finite(F.col("median")), F.lit(0.0))),
+        *summarize_weighted("value", "freq", "centre"),
         *(F.max(name).alias(name) for name in _ORDER_STATISTICS),
         *(F.sum(F.when(side == end, weight).otherwise(0)).alias(f"{end}_outliers") for end in ("low", "high")),
         F.min(inside).alias("low_whisker"),
         F.max(inside).alias("high_whisker"),
-        F.bool_and(whole).alias("all_whole"),
+        all_whole().alias("all_whole"),
         *extra,
     )
     outliers = F.col("low_outliers") + F.col("high_outliers")

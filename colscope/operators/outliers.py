@@ -20,7 +20,7 @@ from colscope.plans.ordered import log_axis
 from colscope.plans.staging import stage
 
 # Trailing windows are first ranked on this many bands of values per unit of their logarithm.
-BANDS_PER_LOG_UNIT = 16
+BANDS_PER_LOG_UNIT = 32
 
 Fences = Mapping[str, tuple[float, float]]
 
@@ -164,8 +164,7 @@ def _trailing_windows(daily: Frequencies, days: int) -> Frequencies:
         .agg(*merged)
     )
     bands = ranked(Frequencies(bands, daily.fields, daily.by), carried=["band"])
-    decisive = touches_cut(4)(F.col("freq_before"), F.col("freq"), F.col("freq_total"))
-    bands = stage(bands.select(*keys, "band", "value", "freq", decisive.alias("decisive"))).table
+    bands = stage(bands.select(*keys, "band", "value", "freq", touches_cut(4).alias("decisive"))).table
 
     requests = (
         bands.where("decisive")

@@ -10,7 +10,8 @@ from colscope.functions.labels import variable_type
 from colscope.functions.numbers import finite, rounded_percentage
 from colscope.functions.text import has_ordinal_keyword
 from colscope.functions.times import render_span, render_time
-from colscope.operators.frequencies import Frequencies, base_counts, frequencies, per_column
+from colscope.operators.cells import column_kind, per_column
+from colscope.operators.frequencies import Frequencies, base_counts, frequencies
 from colscope.operators.missing import scan_columns
 from colscope.operators.modes import modes, tally
 from colscope.operators.numeric import reported_statistics
@@ -68,7 +69,7 @@ def profile(
     )
     figures = join_groups(figures, modes(freq).drop("top_count"), freq.keys)
 
-    kind = freq.describe_column(lambda field: kind_of(field).value)
+    kind = column_kind(fields)
     is_numeric, is_nested = kind == Kind.NUMERIC.value, kind == Kind.NESTED.value
     has_top = ~is_nested if top_for_numbers else ~is_nested & ~is_numeric
     figures = figures.withColumns(
@@ -91,7 +92,7 @@ def _schema_columns(df: DataFrame, freq: Frequencies) -> dict[str, Column]:
     comparable = per_column([kind_of(field) is not Kind.NESTED for field in freq.fields], "boolean")
     return {
         "position": per_column([positions[field.name] for field in freq.fields], "int"),
-        "storage_type": freq.describe_column(lambda field: field.dataType.simpleString()),
+        "storage_type": per_column([field.dataType.simpleString() for field in freq.fields]),
         "missing_pct": rounded_percentage(F.col("missing_count"), F.col("row_count")),
         "distinct_count": F.when(comparable, F.col("distinct_count")),
     }

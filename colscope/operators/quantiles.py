@@ -7,58 +7,51 @@ from colscope.functions.columns import Kind, Names, as_number, fields_of
 from colscope.functions.numbers import fence_columns, interpolate, is_finite
 from colscope.operators.frequencies import Frequencies, frequencies
 from colscope.plans.joins import attach
-from colscope.plans.ordered import Wanted, running_totals
+from colscope.plans.ordered import running_totals
 
 FIVE_NUMBERS = ("min_value", "q1", "median", "q3", "max_value")
 
 
-def ranked(freq: Frequencies, wanted: Wanted | None = None, carried: Names = ()) -> DataFrame:
+def ranked(freq: Frequencies, wanted: Column | None = None, carried: Names = ()) -> DataFrame:
     """The rows that hold numbers, with the observations below each (``freq_before``) and ``freq_total``."""
     freq = freq.staged()
     numbers = freq.table.where(F.col("value").isNotNull()).select(*freq.keys, "value", "freq", *carried)
     return running_totals(numbers, freq.size, freq.keys, "value", ["freq"], wanted)
 
 
-def _cuts_touched(before: Column, count: Column, total: Column, parts: int) -> tuple[Column, Column]:
-    """The first and last cut that lean on any of ``count`` observations starting at rank ``before``.
+def _cuts_touched(parts: int) -> tuple[Column, Column]:
+    """The first and last of the cuts into equal parts that lean on a ``ranked`` row.
 
-    Cut ``i`` lies at rank ``(total - 1) * i / parts`` and leans on the observations less than one rank
+    Cut ``i`` lies at rank ``(freq_total - 1) * i / parts`` and leans on the observations less than one rank
     away. Integer arithmetic keeps this exact for any number of rows.
     """
-    top_rank = F.greatest(total - 1, F.lit(1))
-    end = before + count
-    first = F.when(before == 0, 0).otherwise(F.call_function("div", (before - 1) * parts, top_rank) + 1)
-    last = F.when(end == total, parts).otherwise(F.call_function("div", end * parts - 1, top_rank))
-    return first, last
+    top_rank, end = "greatest(freq_total - 1, 1)", "(freq_before + freq)"
+    first = f"if(freq_before = 0, 0, (freq_before - 1) * {parts} DIV {top_rank} + 1)"
+    last = f"if({end} = freq_total, {parts}, ({end} * {parts} - 1) DIV {top_rank})"
+    return F.expr(first), F.expr(last)
 
 
-def touches_cut(parts: int) -> Wanted:
-    """The test for whether a stretch of observations decides any of the cuts into equal parts."""
-
-    def test(before: Column, count: Column, total: Column) -> Column:
-        first, last = _cuts_touched(before, count, total, parts)
-        return first <= last
-
-    return test
+def touches_cut(parts: int) -> Column:
+    """Whether a ``ranked`` row, or a stretch of them, decides any of the cuts into equal parts."""
+    first, last = _cuts_touched(parts)
+    return first <= last
 
 
 def cut_points(freq: Frequencies, parts: int) -> DataFrame:
     """The values that cut each group into equal parts: its keys, ``cut`` from 0 to ``parts``, ``value``."""
-    cuts = F.sequence(*_cuts_touched(F.col("freq_before"), F.col("freq"), F.col("freq_total"), parts))
     neighbours = (
         ranked(freq, touches_cut(parts))
-        .withColumn("cut", F.explode(cuts))
+        .withColumn("cut", F.explode(F.sequence(*_cuts_touched(parts))))
         .groupBy(*freq.keys, "cut")
         .agg(F.min("value").alias("low"), F.max("value").alias("high"), F.max("freq_total").alias("value_count"))
     )
-    fraction = (F.col("value_count") - 1) * F.col("cut") % parts / parts
-    value = interpolate(F.col("low"), F.col("high"), fraction)
+    value = interpolate("low", "high", f"(value_count - 1) * cut % {parts} / {parts}")
     return neighbours.select(*freq.keys, "value_count", "cut", value.alias("value"))
 
 
 def quartiles(freq: Frequencies) -> DataFrame:
     """``value_count``, the five-number summary, ``iqr`` and the fences of each group that has numbers."""
-    picks = [F.max(F.when(F.col("cut") == cut, F.col("value"))).alias(name) for cut, name in enumerate(FIVE_NUMBERS)]
+    picks = [F.expr(f"max(if(cut = {cut}, value, NULL)) AS {name}") for cut, name in enumerate(FIVE_NUMBERS)]
     summary = cut_points(freq, 4).groupBy(*freq.keys).agg(F.max("value_count").alias("value_count"), *picks)
     return summary.withColumns(fence_columns())
 

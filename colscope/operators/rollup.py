@@ -3,10 +3,12 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from colscope.functions.columns import Kind, Names, fields_of
-from colscope.operators.frequencies import SLOTS, Frequencies, frequencies, with_every_column
+from colscope.functions.columns import Kind, Names, fields_of, group_aliases, require_groups
+from colscope.operators.cells import SLOTS, with_every_column
+from colscope.operators.frequencies import Frequencies, frequencies
 from colscope.operators.profile import brief_statistics
 from colscope.plans.joins import join_groups
+from colscope.plans.staging import stage
 
 
 def rollup_summary(df: DataFrame, column: str, distinct: str, hierarchy: Names) -> DataFrame:
@@ -15,19 +17,19 @@ def rollup_summary(df: DataFrame, column: str, distinct: str, hierarchy: Names)
     ``hierarchy`` runs from coarse to fine. ``level`` is the finest column that a row is grouped by, or
     ``all``. The input is counted once at the finest level, and the counts are added up from there.
     """
+    require_groups(hierarchy)
     fields = [*fields_of(df, [column], Kind.NUMERIC), *fields_of(df, [distinct])]
-    finest = frequencies(df, fields, hierarchy)
-    groups = finest.keys[:-1]
-    depths = F.explode(F.sequence(F.lit(0), F.lit(len(groups))))
-    rolled = (
-        finest.table.withColumn("depth", depths)
-        .withColumns({key: F.when(F.col("depth") > index, F.col(key)) for index, key in enumerate(groups)})
-        .groupBy(*finest.keys, "depth", *SLOTS)
+    finest = frequencies(df, fields, hierarchy).staged()
+    *groups, depth = group_aliases([*hierarchy, "level"])
+    coarser = (
+        finest.table.withColumn(depth, F.explode(F.sequence(F.lit(0), F.lit(len(groups) - 1))))
+        .withColumns({key: F.when(F.col(depth) > index, F.col(key)) for index, key in enumerate(groups)})
+        .groupBy(*finest.keys, depth, *SLOTS)
         .agg(F.sum("freq").alias("freq"))
     )
-    levels = Frequencies(with_every_column(rolled, fields).fillna({"depth": 0}), fields, [*hierarchy, "level"])
-    depth = levels.keys[len(groups)]
-    levels = levels.with_table(levels.table.withColumnRenamed("depth", depth)).staged()
+    coarser = stage(with_every_column(coarser, fields).fillna({depth: 0}), columnar=True)
+    table = finest.table.drop("first_seen").withColumn(depth, F.lit(len(groups))).unionByName(coarser.table)
+    levels = Frequencies(table, fields, [*hierarchy, "level"], finest.size + coarser.size)
 
     summary = brief_statistics(levels.where(F.col("column_no") == 1)).drop("distinct_count")
     counts = brief_statistics(levels.where(F.col("column_no") == 2), with_quartiles=False)

@@ -6,9 +6,17 @@ Both operators go through ``running_totals``, so a series of any length is sprea
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from colscope.functions.columns import Kind, Names, as_moment, fields_of, is_missing
+from colscope.functions.columns import (
+    Kind,
+    Names,
+    aliased_groups,
+    as_moment,
+    fields_of,
+    group_aliases,
+    is_missing,
+    require_groups,
+)
 from colscope.functions.times import seconds_between
-from colscope.operators.frequencies import aliased_groups, group_aliases
 from colscope.plans.joins import attach
 from colscope.plans.ordered import running_totals
 from colscope.plans.staging import stage
@@ -16,8 +24,7 @@ from colscope.plans.staging import stage
 
 def _timed_rows(df: DataFrame, time: str, by: Names, *columns: Column) -> DataFrame:
     (field,) = fields_of(df, [time], Kind.TEMPORAL)
-    if not by:
-        raise ValueError("expected at least one column that names the series")
+    require_groups(by)
     rows = df.select(*aliased_groups(df, by), as_moment(field).alias("moment"), *columns)
     return rows.where(F.col("moment").isNotNull())
 

@@ -4,19 +4,12 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from colscope.functions.columns import Kind, Names, as_number, fields_of
+from colscope.functions.columns import Kind, Names, aliased_groups, as_finite, fields_of, group_aliases, require_groups
 from colscope.functions.labels import shape_labels, skew_label
 from colscope.functions.moments import bounded_mean, shape_columns, summarize, summarize_weighted
 from colscope.functions.numbers import finite, round_columns, rounded
-from colscope.operators.frequencies import (
-    Frequencies,
-    aliased_groups,
-    cells,
-    frequencies,
-    group_aliases,
-    per_column,
-    with_every_column,
-)
+from colscope.operators.cells import cells, column_name, per_column, with_every_column
+from colscope.operators.frequencies import Frequencies, frequencies
 from colscope.plans.joins import attach
 
 TRANSFORMS = {"none": lambda number: number, "sqrt": F.sqrt, "log1p": F.log1p}
@@ -34,12 +27,13 @@ def moment_profile(df: DataFrame, columns: Names | None = None) -> DataFrame:
     figures = ("min_value", "max_value", "mean", *shape_columns())
     return (
         with_every_column(cells(df, fields), fields)
+        .withColumn("value", finite(F.col("value")))
         .groupBy("column_no")
-        .agg(*summarize(finite(F.col("value"))))
-        .withColumns({"column_name": per_column([field.name for field in fields]), **shape_columns()})
+        .agg(*summarize("value"))
+        .withColumns(shape_columns())
         .withColumns(shape_labels())
         .withColumns(round_columns(*figures))
-        .select("column_name", "value_count", *figures, "skew_label", "kurtosis_label")
+        .select(column_name(fields), "value_count", *figures, "skew_label", "kurtosis_label")
     )
 
 
@@ -50,15 +44,14 @@ def shape_by_group(df: DataFrame, column: str, by: Names) -> DataFrame:
     billion is described as precisely as one near zero. Neither pass sorts or counts values.
     """
     (field,) = fields_of(df, [column], Kind.NUMERIC)
-    if not by:
-        raise ValueError("expected at least one group column")
-    keys, value = group_aliases(by), F.col("value")
-    rows = df.select(*aliased_groups(df, by), finite(as_number(field)).alias("value"))
-    centres = rows.groupBy(*keys).agg(bounded_mean(value).alias("centre"))
+    require_groups(by)
+    keys = group_aliases(by)
+    rows = df.select(*aliased_groups(df, by), as_finite(field).alias("value"))
+    centres = rows.groupBy(*keys).agg(bounded_mean("value").alias("centre"))
     return (
         attach(rows, centres, keys)
         .groupBy(*keys)
-        .agg(*summarize_weighted(value, F.lit(1), F.col("centre")))
+        .agg(*summarize_weighted("value", "1", "centre"))
         .withColumns(shape_columns())
         .withColumns(shape_labels())
         .withColumns(round_columns("skewness", "kurtosis"))
@@ -82,12 +75,12 @@ def skew_transforms(df: DataFrame, columns: Names | None = None) -> DataFrame:
         with_every_column(cells(df, fields), fields)
         .select("column_no", F.posexplode(scales).alias("scale", "value"))
         .groupBy("column_no", "scale")
-        .agg(*summarize(F.col("value")))
+        .agg(*summarize("value"))
         .withColumns(shape_columns())
     )
     least_skewed = Window.partitionBy("column_no").orderBy(F.abs("skewness").asc_nulls_last(), "scale")
     return shapes.select(
-        per_column([field.name for field in fields]).alias("column_name"),
+        column_name(fields),
         F.get(F.lit(list(TRANSFORMS)), F.col("scale")).alias("transform"),
         "value_count",
         rounded(F.col("skewness")).alias("skewness"),
@@ -145,13 +138,13 @@ def _skewness_at(logs: Frequencies, powers: np.ndarray) -> DataFrame:
 
     The logarithms are centred, which leaves skewness as it is and keeps the transformed values near 0.
     """
-    trials = F.from_json(F.lit(str(powers.tolist())), "array<array<double>>")
+    trials = per_column(powers.tolist(), "array<double>")
     power, log_value = F.col("power"), F.col("log_value")
     transformed = F.coalesce(F.try_divide(F.expm1(power * log_value), power), log_value)
     return (
-        logs.table.select("*", F.posexplode(F.element_at(trials, F.col("column_no"))).alias("trial", "power"))
+        logs.table.select("*", F.posexplode(trials).alias("trial", "power"))
         .withColumn("value", transformed)
         .groupBy("column_no", "trial")
-        .agg(F.max(power).alias("power"), *summarize_weighted(F.col("value"), F.col("freq"), F.lit(0.0)))
+        .agg(F.max(power).alias("power"), *summarize_weighted("value", "freq", "0"))
         .select("column_no", "trial", "power", shape_columns()["skewness"].alias("skewness"))
     )

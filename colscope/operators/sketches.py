@@ -9,9 +9,21 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from colscope.functions.columns import Kind, Names, as_number, as_text, col, cols, fields_of, is_missing, kind_of
-from colscope.functions.numbers import fence_columns, finite, outlier_side
-from colscope.operators.frequencies import aliased_groups, group_aliases
+from colscope.functions.columns import (
+    Kind,
+    Names,
+    aliased_groups,
+    as_finite,
+    as_text,
+    col,
+    cols,
+    fields_of,
+    group_aliases,
+    is_missing,
+    kind_of,
+    require_groups,
+)
+from colscope.functions.numbers import fence_columns, outlier_side
 from colscope.operators.missing import count_missing, scan_columns
 from colscope.plans.joins import attach
 
@@ -43,7 +55,7 @@ def approx_profile(df: DataFrame, columns: Names | None = None) -> DataFrame:
 
     def of_numbers(aggregate, data_type: str = "double"):
         nothing = F.lit(None).cast(data_type)
-        return lambda field: aggregate(finite(as_number(field))) if kind_of(field) is Kind.NUMERIC else nothing
+        return lambda field: aggregate(as_finite(field)) if kind_of(field) is Kind.NUMERIC else nothing
 
     figures = scan_columns(
         df,
@@ -61,7 +73,7 @@ def approx_profile(df: DataFrame, columns: Names | None = None) -> DataFrame:
 
 def _finite_values(df: DataFrame, column: str, by: Names) -> DataFrame:
     (field,) = fields_of(df, [column], Kind.NUMERIC)
-    rows = df.select(*aliased_groups(df, by), finite(as_number(field)).alias("value"))
+    rows = df.select(*aliased_groups(df, by), as_finite(field).alias("value"))
     return rows.where(F.col("value").isNotNull())
 
 
@@ -85,8 +97,7 @@ def approx_fences(df: DataFrame, column: str, by: Names = ()) -> DataFrame:
 
 def approx_outlier_summary(df: DataFrame, column: str, by: Names) -> DataFrame:
     """Each group's estimated fences, and the exact number of its finite values strictly outside them."""
-    if not by:
-        raise ValueError("expected at least one group column")
+    require_groups(by)
     keys, values = group_aliases(by), _finite_values(df, column, by)
     figures = ("value_count", "q1", "q3", "low_fence", "high_fence")
     outliers = F.count(outlier_side(F.col("value"), tolerance=0.0)).alias("outlier_count")

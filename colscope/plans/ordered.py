@@ -5,14 +5,14 @@ neighbouring values, and slices that are still too large are cut again. Each sli
 before it from the totals of its siblings, so a window over one slice is enough to finish the job.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from colscope.functions.columns import Names, cols
-from colscope.functions.times import epoch, seconds_between
+from colscope.functions.times import EPOCH, seconds_between
 from colscope.plans.joins import attach
 from colscope.plans.settings import slice_rows
 from colscope.plans.staging import stage
@@ -24,11 +24,9 @@ WIDEST_PART = 1 / 32
 # The logarithm of every positive finite double lies strictly between minus and plus this.
 LOG_BOUND = 746.0
 
-Wanted = Callable[[Column, Column, Column], Column]
-
 
 def running_totals(
-    table: DataFrame, size: int, keys: Names, order: str, weights: Names = (), wanted: Wanted | None = None
+    table: DataFrame, size: int, keys: Names, order: str, weights: Names = (), wanted: Column | None = None
 ) -> DataFrame:
     """Tell each row what comes before it in its group.
 
@@ -38,8 +36,8 @@ def running_totals(
     ``table`` is read several times, so it should be staged, and has at most ``size`` rows. ``order`` is
     a number or a time without zone; it is never missing and does not repeat within a group.
 
-    ``wanted(before, weight, total)`` says, by the first weight, whether a stretch of neighbouring rows
-    holds anything of interest. Stretches that do not are dropped before they are shuffled or sorted.
+    ``wanted`` filters the result by the weights and their sums. It must also hold for any stretch of
+    neighbouring rows, taken as one, that has a wanted row: other stretches are dropped before any sorting.
     """
     rows = table.withColumns(
         {
@@ -55,7 +53,7 @@ def running_totals(
     return rows.drop("_slice")
 
 
-def _accumulate(rows: DataFrame, keys: Names, order: str, weights: Names, wanted: Wanted | None) -> DataFrame:
+def _accumulate(rows: DataFrame, keys: Names, order: str, weights: Names, wanted: Column | None) -> DataFrame:
     """Turn what is known about the start of each slice into the same about each row in it."""
     ordered = Window.partitionBy(*keys, "_slice").orderBy(order)
     earlier = ordered.rowsBetween(Window.unboundedPreceding, -1)
@@ -66,13 +64,11 @@ def _accumulate(rows: DataFrame, keys: Names, order: str, weights: Names, wanted
         updates[before] = F.col(before) + F.coalesce(F.sum(weight).over(earlier), F.lit(0))
         updates[total] = F.coalesce(total, F.sum(weight).over(whole))
     rows = rows.withColumns(updates)
-    if wanted is None:
-        return rows
-    return rows.where(wanted(F.col(f"{weights[0]}_before"), F.col(weights[0]), F.col(f"{weights[0]}_total")))
+    return rows if wanted is None else rows.where(wanted)
 
 
 def _slice_large_groups(
-    rows: DataFrame, keys: Names, order: str, weights: Names, wanted: Wanted | None
+    rows: DataFrame, keys: Names, order: str, weights: Names, wanted: Column | None
 ) -> DataFrame:
     """Cut until every slice fits a task. A slice's number is the count of rows before it in its group."""
     limit = slice_rows(rows.sparkSession)
@@ -85,7 +81,7 @@ def _slice_large_groups(
     part = F.when(too_large, F.floor(F.try_divide(F.col("_at") - F.col("_low"), part_width)))
 
     is_time = isinstance(rows.schema[order].dataType, T.TimestampNTZType)
-    number = seconds_between(epoch(), F.col(order)) if is_time else F.col(order)
+    number = seconds_between(F.expr(EPOCH), F.col(order)) if is_time else F.col(order)
     placed = rows.withColumn("_at", log_axis(number.cast("double")))
     groups = stage(placed.groupBy(*keys).agg(*measure_extent).where(too_large))
     if groups.size == 0:

@@ -16,7 +16,7 @@ def slice_rows(spark: SparkSession) -> int:
 
 def broadcast_rows(spark: SparkSession) -> int:
     """The most rows of per-group figures that may be sent to every executor."""
-    return int(spark.conf.get(BROADCAST_ROWS, "250000"))
+    return int(spark.conf.get(BROADCAST_ROWS, "500000"))
 
 
 @contextmanager

@@ -10,6 +10,8 @@ from typing import Any
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from colscope.sources.files import escape_glob, hadoop_path
+
 CHECKPOINT_DIR = "spark.checkpoint.dir"
 
 _folder_lock = threading.Lock()
@@ -44,11 +46,24 @@ def new_workspace(spark: SparkSession, name: str) -> str:
     return f"{shared_folder(spark).rstrip('/')}/{name}-{uuid.uuid4().hex}"
 
 
-def stage(df: DataFrame, **measures: Column) -> Staged:
-    """Compute a table once, for several readers. Its size and ``measures`` cost no further pass."""
-    shared_folder(df.sparkSession)
+def stage(df: DataFrame, *, columnar: bool = False, **measures: Column) -> Staged:
+    """Compute a table once, for several readers. Its size and ``measures`` cost no further pass.
+
+    It becomes a checkpoint, or with ``columnar`` a Parquet table, which pays off when a large table is read
+    many times in part. That table is in a new folder of its own, which goes when the application ends.
+    """
+    spark = df.sparkSession
+    shared_folder(spark)
     observation = Observation()
     aggregates = [aggregate.alias(name) for name, aggregate in measures.items()]
-    table = df.observe(observation, F.count(F.lit(1)).alias("_size"), *aggregates).checkpoint()
+    observed = df.observe(observation, F.count(F.lit(1)).alias("_size"), *aggregates)
+    if columnar:
+        folder = new_workspace(spark, "staged")
+        observed.write.parquet(folder)
+        path, file_system = hadoop_path(spark, folder)
+        file_system.deleteOnExit(path)
+        table = spark.read.schema(df.schema).parquet(escape_glob(folder))
+    else:
+        table = observed.checkpoint()
     measured = dict(observation.get)
     return Staged(table, measured.pop("_size"), measured)

@@ -2,6 +2,7 @@
 
 import re
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
 
@@ -10,8 +11,13 @@ def escape_glob(path: str) -> str:
     return re.sub(r"([\\*?\[\]{}])", r"\\\1", path)
 
 
+def hadoop_path(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
+    """A path and its file system, as Hadoop objects."""
+    java_path = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return java_path, java_path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
+
+
 def find_paths(spark: SparkSession, folder: str, pattern: str) -> list[str]:
     """The sorted paths below ``folder`` that match a glob pattern; none if the folder does not exist."""
-    glob = spark._jvm.org.apache.hadoop.fs.Path(f"{escape_glob(folder.rstrip('/'))}/{pattern}")
-    file_system = glob.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
+    glob, file_system = hadoop_path(spark, f"{escape_glob(str(folder).rstrip('/'))}/{pattern}")
     return sorted(status.getPath().toString() for status in file_system.globStatus(glob) or [])

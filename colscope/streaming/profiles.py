@@ -3,9 +3,19 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from colscope.functions.columns import Kind, Names, as_moment, as_number, col, cols, fields_of
+from colscope.functions.columns import (
+    Kind,
+    Names,
+    as_finite,
+    as_moment,
+    as_number,
+    col,
+    cols,
+    fields_of,
+    require_groups,
+)
 from colscope.functions.moments import shape_columns, summarize
-from colscope.functions.numbers import finite, is_finite, round_columns
+from colscope.functions.numbers import is_finite, round_columns
 from colscope.operators.frequencies import frequencies
 from colscope.operators.missing import count_missing, diagnose, graded
 from colscope.operators.modes import tally
@@ -15,8 +25,7 @@ from colscope.streaming.job import StreamJob
 
 
 def _upserting(updates: DataFrame, output_dir: str, name: str, keys: Names, large_state: bool = False) -> StreamJob:
-    if not keys:
-        raise ValueError("expected at least one group column")
+    require_groups(keys)
     table = output_table(updates.sparkSession, output_dir, name, keys)
     return StreamJob(updates, "update", table, table.upsert, large_state)
 
@@ -35,10 +44,10 @@ def running_moments(rows: DataFrame, key: str, column: str, by: Names, output_di
     (field,) = fields_of(rows, [column], Kind.NUMERIC)
     fields_of(rows, [key, *by])
     figures = (
-        rows.select(col(key), *cols(by), finite(as_number(field)).alias("_value"))
+        rows.select(col(key), *cols(by), as_finite(field).alias("_value"))
         .dropDuplicates([key])
         .groupBy(*cols(by))
-        .agg(F.count(F.lit(1)).alias("row_count"), *summarize(F.col("_value")))
+        .agg(F.count(F.lit(1)).alias("row_count"), *summarize("_value"))
         .withColumns(shape_columns())
         .withColumns(round_columns("skewness", "kurtosis"))
         .drop("m2", "m3", "m4", "value_range", "stddev")
@@ -51,8 +60,7 @@ def running_top_values(rows: DataFrame, columns: Names, by: Names, order_by: str
 
     The state is one count per group, column and value. Ties go to the value first seen by ``order_by``.
     """
-    if not by:
-        raise ValueError("expected at least one group column")
+    require_groups(by)
     freq = frequencies(rows, fields_of(rows, columns, Kind.CATEGORICAL), by, order_by)
     table = output_table(rows.sparkSession, output_dir, "top_values")
 
@@ -67,7 +75,7 @@ def running_daily_profile(rows: DataFrame, column: str, time: str, by: Names, ou
     """Upsert the profile of each group's days of event time. A late row revises its day, however late."""
     (field,) = fields_of(rows, [column], Kind.NUMERIC)
     (time_field,) = fields_of(rows, [time], Kind.TEMPORAL)
-    number = finite(as_number(field))
+    number = as_finite(field)
     days = rows.groupBy(*cols(by), as_moment(time_field).cast("date").alias("day")).agg(
         F.count(F.lit(1)).alias("row_count"),
         count_missing(field).alias("missing_count"),
