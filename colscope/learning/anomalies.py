@@ -7,16 +7,18 @@ from pyspark.sql import functions as F
 from colscope.functions.columns import Kind, Names, cols, fields_of, kind_of
 from colscope.functions.numbers import FENCE_REACH
 from colscope.learning.encoding import learn_encodings
-from colscope.learning.matrix import FeatureMatrix
+from colscope.learning.matrix import BlockFunction, FeatureMatrix
 from colscope.operators.outliers import collect_fences, fence_crossing
 from colscope.operators.quantiles import quartile_summary
 from colscope.plans.parallel import in_parallel
+from colscope.plans.settings import with_short_methods
 from colscope.plans.staging import stage
 
 # Variance added to every feature, so that one rare level or gap cannot dominate a score.
 NOISE_FLOOR = 0.05
 
 
+@with_short_methods
 def anomaly_scores(df: DataFrame, keep: Names, columns: Names) -> DataFrame:
     """Score how badly each row's numbers, categories and gaps fit together.
 
@@ -49,7 +51,7 @@ def anomaly_scores(df: DataFrame, keep: Names, columns: Names) -> DataFrame:
     return scored.withColumn("is_unusual", side.eqNullSafe("high"))
 
 
-def _score_shares(matrix: FeatureMatrix):
+def _score_shares(matrix: FeatureMatrix) -> BlockFunction:
     """Learn the covariance in one pass; return the function that splits a block's scores by column."""
     firsts = [span[0] for span in matrix.spans]
     owners = np.r_[np.repeat(np.arange(len(firsts)), list(map(len, matrix.spans))), np.arange(len(firsts))]

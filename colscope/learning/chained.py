@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from colscope.functions.columns import Names, col, is_missing
 from colscope.learning.encoding import learn_encodings
 from colscope.learning.matrix import BlockFunction, FeatureMatrix
+from colscope.plans.settings import with_short_methods
 from colscope.plans.staging import stage
 
 # Each column is regressed on this many features of other columns: those most correlated with it.
@@ -31,6 +32,7 @@ class ChainedFills:
     changes: list[float]
 
 
+@with_short_methods
 def chained_imputation(
     df: DataFrame, columns: Names, tolerance: float = 0.02, max_sweeps: int = 25
 ) -> ChainedFills:
@@ -72,7 +74,7 @@ def chained_imputation(
         ).otherwise(col(encoding.field.name))
         for encoding, span in zip(encodings, matrix.spans)
     }
-    return ChainedFills(completed.withColumns(fills).drop("_features"), changes)
+    return ChainedFills(stage(completed.withColumns(fills).drop("_features")).table, changes)
 
 
 def _best_predictors(span: np.ndarray, covariance: np.ndarray) -> np.ndarray:

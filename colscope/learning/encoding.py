@@ -40,7 +40,7 @@ def _usable(field: T.StructField) -> str:
     """A cell as a double or as text, and null if it is missing or a placeholder. Times become seconds."""
     cell = quoted(field.name)
     if kind_of(field) is Kind.NUMERIC:
-        return f"nullif({number_sql(field)}, {sql_number(NUMBER_PLACEHOLDER)})"
+        return f"if(double({cell}) = {NUMBER_PLACEHOLDER}, NULL, {number_sql(field)})"
     if kind_of(field) is Kind.TEMPORAL:
         return f"double(bigint({moment_sql(field)} - {EPOCH}))"
     placeholders = ", ".join(map(sql_text, TEXT_PLACEHOLDERS))
@@ -79,14 +79,15 @@ class Scale:
 
     @property
     def prepared(self) -> str:
-        """The cell in the form that ``features`` works on; null if it is missing."""
-        return _usable(self.field)
-
-    def features(self, cell: str) -> list[str]:
-        """The feature of a ``prepared`` cell; null if that is null."""
+        """The standardised cell; null if it is missing."""
+        cell = _usable(self.field)
         scaled = f"log1p(greatest({cell}, 0D))" if self.logarithmic else cell
         standard = f"({self._bounded(scaled)} - {sql_number(self.centre)}) / {sql_number(self.spread)}"
-        return [f"if({cell} IS NULL, NULL, {standard})"]
+        return f"if({cell} IS NULL, NULL, {standard})"
+
+    def features(self, cell: str) -> list[str]:
+        """The one feature of a ``prepared`` cell."""
+        return [cell]
 
     def number(self, feature: str) -> str:
         """The double that a feature stands for."""
@@ -166,5 +167,5 @@ def learn_encodings(df: DataFrame, columns: Names, reach: float = 3.0) -> list[E
 
 
 def prepared_cells(encodings: list[Encoding]) -> dict[str, str]:
-    """A working name for each encoding's ``prepared`` cell, with its expression."""
-    return {f"_cell{index}": encoding.prepared for index, encoding in enumerate(encodings)}
+    """A working name for each encoding's ``prepared`` cell, with the select item that defines it."""
+    return {f"_cell{index}": f"{encoding.prepared} AS _cell{index}" for index, encoding in enumerate(encodings)}

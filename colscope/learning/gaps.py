@@ -8,10 +8,11 @@ from pyspark.sql import functions as F
 from colscope.functions.columns import Kind, Names, as_number, col, fields_of, is_missing
 from colscope.functions.numbers import finite, is_finite
 from colscope.learning.encoding import learn_encodings
-from colscope.learning.lasso import as_pipeline, fit_lasso
+from colscope.learning.lasso import fit_lasso
 from colscope.learning.models import publish_model
 from colscope.plans.ordered import running_totals
 from colscope.plans.parallel import in_parallel
+from colscope.plans.settings import with_short_methods
 from colscope.plans.staging import stage
 from colscope.sources.store import publish
 from colscope.sources.tables import small_table
@@ -32,6 +33,7 @@ def area_under_curve(scored: DataFrame, outcome: Column, score: Column) -> DataF
     )
 
 
+@with_short_methods
 def learn_missingness(
     df: DataFrame, key: str, target: str, predictors: Names, in_training: Column, output_dir: str
 ) -> DataFrame:
@@ -46,30 +48,29 @@ def learn_missingness(
     trains, missing = in_training.eqNullSafe(True), is_missing(field)
     training = df.where(trains)
     formula = fit_lasso(training, learn_encodings(training, predictors), missing.cast("double"), logistic=True)
-    probability = f"1 / (1 + exp(-{formula.sql}))" if formula else "CAST(NULL AS DOUBLE)"
-    effects = formula.effects if formula else {}
+    if formula is None:
+        model, effects = None, {}
+        rows = df.withColumns({"probability": F.lit(None).cast("double"), "_effects": F.array()})
+    else:
+        probability, effects = f"1 / (1 + exp(-{formula.sql}))", formula.effects
+        model = formula.pipeline(probability=probability)
+        rows = formula.pipeline(probability=probability, _effects=f"array({', '.join(effects.values())})").transform(df)
 
     scored = stage(
-        df.select(
-            col(key),
-            trains.alias("in_training"),
-            missing.alias("is_missing"),
-            F.expr(probability).alias("probability"),
-            F.expr(f"CAST(array({', '.join(effects.values())}) AS ARRAY<DOUBLE>)").alias("_effects"),
-        ),
+        rows.select(col(key), trains.alias("in_training"), missing.alias("is_missing"), "probability", "_effects"),
         **{f"effect{index}": F.stddev_pop(F.get("_effects", index)) for index in range(len(effects))},
     )
     strengths = sorted(((scored.measured[f"effect{index}"], name) for index, name in enumerate(effects)), reverse=True)
     ranks = [(rank, name, effect) for rank, (effect, name) in enumerate(strengths, 1)]
     ranking = small_table(spark, ranks, "effect_rank int, column_name string, effect double")
     report = area_under_curve(scored.table.where("NOT in_training"), F.col("is_missing"), F.col("probability"))
-    model = as_pipeline(probability, "probability") if formula else None
     in_parallel(
         spark, partial(publish_model, model, report, output_dir), partial(publish, ranking, output_dir, "predictors")
     )
     return scored.table.drop("_effects")
 
 
+@with_short_methods
 def learn_imputation(
     df: DataFrame, target: str, predictors: Names, in_training: Column, output_dir: str
 ) -> DataFrame:
@@ -86,20 +87,22 @@ def learn_imputation(
     trains = (in_training & is_finite(actual)).eqNullSafe(True)
     encodings = learn_encodings(df.where(trains), [target, *predictors])
 
-    model, prediction, median = None, "CAST(NULL AS DOUBLE)", "CAST(NULL AS DOUBLE)"
+    rows = df.withColumns({"in_training": trains, "was_missing": actual.isNull()})
     if encodings and encodings[0].field == field:
         scale, *others = encodings
-        formula = fit_lasso(df.where(trains), others, F.expr(scale.features(scale.prepared)[0]), logistic=False)
-        prediction, median = scale.number(formula.sql), scale.number("0D")
-        model = as_pipeline(prediction, "prediction")
+        formula = fit_lasso(df.where(trains), others, F.expr(scale.prepared), logistic=False)
+        model, median = formula.pipeline(prediction=scale.number(formula.sql)), F.expr(scale.number("0D"))
+        rows = model.transform(rows)
+    else:
+        model, median = None, F.lit(None).cast("double")
+        rows = rows.withColumn("prediction", median)
 
-    rows = df.withColumns({"in_training": trains, "was_missing": actual.isNull(), "prediction": F.expr(prediction)})
     filled = publish(rows.withColumn(target, F.coalesce(actual, "prediction")), output_dir, "filled")
     known = finite(col(target))
     report = filled.where("NOT in_training AND NOT was_missing").agg(
         F.count(known).alias("row_count"),
         F.avg(F.abs(known - F.col("prediction"))).alias("model_error"),
-        F.avg(F.abs(known - F.expr(median))).alias("median_error"),
+        F.avg(F.abs(known - median)).alias("median_error"),
     )
     publish_model(model, report, output_dir)
     return filled

@@ -5,7 +5,6 @@ to zero. What is left is a short formula, so a fitted model is plain SQL that re
 """
 
 import math
-from collections import defaultdict
 from dataclasses import dataclass
 
 from pyspark.ml import PipelineModel
@@ -21,12 +20,15 @@ from colscope.plans.staging import stage
 
 # The penalty, as a share of the level that would silence every feature that is pure noise.
 PENALTY_SHARE = 0.6
+# The most passes that a logistic fit makes over its rows.
+PASSES = 30
 
 
 @dataclass(frozen=True)
 class LinearFormula:
-    """An intercept, and for each column that matters the SQL of what it adds."""
+    """An intercept and, for each column that matters, the SQL of what it adds, in terms of ``prepared_cells``."""
 
+    cells: dict[str, str]
     intercept: float
     effects: dict[str, str]
 
@@ -35,6 +37,13 @@ class LinearFormula:
         """The whole sum. It is never null, whatever a row lacks."""
         return f"({' + '.join([sql_number(self.intercept), *self.effects.values()])})"
 
+    def pipeline(self, **outputs: str) -> PipelineModel:
+        """A model that adds columns written in terms of this formula, and that Spark alone can save and load."""
+        own = f"* EXCEPT ({', '.join(self.cells)})" if self.cells else "*"
+        added = ", ".join(f"{sql} AS {name}" for name, sql in outputs.items())
+        prepared = f"SELECT {', '.join(['*', *self.cells.values()])} FROM __THIS__"
+        return PipelineModel([SQLTransformer(statement=f"SELECT {own}, {added} FROM ({prepared})")])
+
 
 def _terms(encoding: Encoding, cell: str) -> list[str]:
     """A column's features, flags for a number's lowest and highest quarter, and a flag for a gap."""
@@ -51,7 +60,7 @@ def fit_lasso(training: DataFrame, encodings: list[Encoding], label: Column, log
     label and fades as the rows grow, so it needs no tuning.
     """
     cells = prepared_cells(encodings)
-    prepared = training.select(label.alias("label"), *(F.expr(f"{sql} AS {cell}") for cell, sql in cells.items()))
+    prepared = training.select(label.alias("label"), *map(F.expr, cells.values()))
     rows = stage(prepared.dropna(subset="label"), noise=F.stddev_pop("label"))
     if rows.size == 0:
         return None
@@ -60,20 +69,16 @@ def fit_lasso(training: DataFrame, encodings: list[Encoding], label: Column, log
     examples = rows.table.select("label", array_to_vector(F.expr(f"array({', '.join(terms)})")).alias("features"))
     penalty = PENALTY_SHARE * rows.measured["noise"] * math.sqrt(2 * math.log(len(terms) + 1) / rows.size)
     if logistic:
-        model = LogisticRegression(family="binomial", elasticNetParam=1.0, regParam=penalty, tol=1e-4).fit(examples)
+        estimator = LogisticRegression(family="binomial", elasticNetParam=1.0, regParam=penalty, maxIter=PASSES)
     else:
         # A regression worth having leaves no more than about half of the label's spread as noise.
-        model = LinearRegression(elasticNetParam=1.0, regParam=penalty / 2).fit(examples)
+        estimator = LinearRegression(elasticNetParam=1.0, regParam=penalty / 2)
+    model = estimator.fit(examples)
 
     weights = iter(model.coefficients.toArray())
-    products = defaultdict(list)
-    for encoding in encodings:
-        for term, weight in zip(_terms(encoding, f"({encoding.prepared})"), weights):
-            if weight:
-                products[encoding.field.name].append(f"{sql_number(weight)} * {term}")
-    return LinearFormula(model.intercept, {name: f"({' + '.join(parts)})" for name, parts in products.items()})
-
-
-def as_pipeline(expression: str, name: str) -> PipelineModel:
-    """A model that adds the column ``name``, and can be saved and loaded with Spark alone."""
-    return PipelineModel([SQLTransformer(statement=f"SELECT *, {expression} AS {name} FROM __THIS__")])
+    used, effects = {}, {}
+    for encoding, cell in zip(encodings, cells):
+        weighted = zip(_terms(encoding, cell), weights)
+        if products := [f"{sql_number(weight)} * {term}" for term, weight in weighted if weight]:
+            used[cell], effects[encoding.field.name] = cells[cell], f"({' + '.join(products)})"
+    return LinearFormula(used, model.intercept, effects)

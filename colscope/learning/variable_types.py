@@ -28,7 +28,10 @@ CELL_FORMS = {
     "date": r"[0-9]{1,4}[-/.][0-9]{1,2}[-/.][0-9]{1,4}([ t][0-9:.]+)?",
     "words": r"[^0-9]+",
 }
+# A column's commonest words and those of its heading are hashed into further features.
 COMMON_VALUES, HASHED_FEATURES = 5, 4096
+# The most passes that the fit makes over the training columns.
+PASSES = 40
 
 
 def _measures() -> dict[str, Column]:
@@ -80,7 +83,7 @@ def _fit(training: DataFrame, rows: int) -> PipelineModel:
     stages = [
         HashingTF(inputCol="tokens", outputCol="hashed", numFeatures=HASHED_FEATURES, binary=True),
         VectorAssembler(inputCols=[*_measures(), "hashed"], outputCol="features"),
-        LogisticRegression(family="multinomial", regParam=1 / rows, standardization=False, tol=1e-4),
+        LogisticRegression(family="multinomial", regParam=1 / rows, standardization=False, maxIter=PASSES),
         IndexToString(inputCol="prediction", outputCol="predicted_type", labels=list(TYPES)),
     ]
     return Pipeline(stages=stages).fit(training)

@@ -81,28 +81,19 @@ def trim_outliers(df: DataFrame, column: str, by: Names = ()) -> DataFrame:
     freq = frequencies(df, fields_of(df, [column], Kind.NUMERIC), by).finite()
     freq = freq.where(F.col("value").isNotNull()).staged()
     value, weight = F.col("value"), F.col("freq")
-    kept = outlier_side(value, F.col("low_bound"), F.col("high_bound")).isNull()
-    trims = F.coalesce(outlier_side(F.col("min_value")), outlier_side(F.col("max_value"))).isNotNull()
-    next_state = {
-        "trimming": trims,
-        "rounds": F.col("rounds") + trims.cast("int"),
-        "low_bound": F.greatest("low_bound", "low_fence"),
-        "high_bound": F.least("high_bound", "high_fence"),
-    }
-    carried = [*freq.keys, "rounds", "low_bound", "high_bound"]
-
-    def advance(summary: DataFrame) -> DataFrame:
-        return summary.withColumns(next_state).select(*carried, "trimming", "low_fence", "high_fence")
-
-    unbounded = F.lit(None).cast("double")
-    start = quartiles(freq).withColumns({"rounds": F.lit(0), "low_bound": unbounded, "high_bound": unbounded})
-    state = stage(advance(start), trimming=F.count_if("trimming"))
-    while still_trimming := state.measured["trimming"]:
-        active = state.table.where("trimming").select(*carried)
-        remaining = attach(freq.table, active, freq.keys, "inner", at_most=still_trimming).where(kept)
-        summary = attach(quartiles(freq.with_table(remaining)), active, freq.keys, "inner", at_most=still_trimming)
-        settled = state.table.where("NOT trimming")
-        state = stage(advance(summary).unionByName(settled), trimming=F.count_if("trimming"))
+    kept = value.between(F.col("min_value"), F.col("max_value")) & outlier_side(value).isNull()
+    has_outliers = F.coalesce(outlier_side(F.col("min_value")), outlier_side(F.col("max_value"))).isNotNull()
+
+    def limits(remaining: Frequencies, rounds: int) -> DataFrame:
+        figures = ("min_value", "max_value", "low_fence", "high_fence", F.lit(rounds).alias("rounds"))
+        return quartiles(remaining).select(*freq.keys, *figures)
+
+    state, rounds = stage(limits(freq, 0), unsettled=F.count_if(has_outliers)), 0
+    while unsettled := state.measured["unsettled"]:
+        rounds += 1
+        remaining = attach(freq.table, state.table.where(has_outliers), freq.keys, "inner", at_most=unsettled)
+        moved = limits(freq.with_table(remaining.where(kept)), rounds)
+        state = stage(moved.unionByName(state.table.where(~has_outliers)), unsettled=F.count_if(has_outliers))
 
     kept_count = F.sum(F.when(kept, weight))
     outcome = attach(freq.table, state.table, freq.keys, at_most=state.size).groupBy(*freq.keys).agg(

@@ -1,13 +1,18 @@
 """Session settings that size the work. They change plans, never results."""
 
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
+from functools import wraps
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 SLICE_ROWS = "spark.colscope.sliceRows"
 BROADCAST_ROWS = "spark.colscope.broadcastRows"
 
+# The JVM interprets a method of over 8,000 bytes instead of compiling it. With this option Spark splits the
+# code of a projection that is too long for that, as those with an expression per column of a wide table are.
+SHORT_METHODS = {"spark.sql.codegen.hugeMethodLimit": "8000"}
+
 
 def slice_rows(spark: SparkSession) -> int:
     """The most distinct values of one group that a single task may put in order."""
@@ -33,3 +38,14 @@ def session_options(spark: SparkSession, options: Mapping[str, str]) -> Iterator
                 spark.conf.unset(name)
             else:
                 spark.conf.set(name, value)
+
+
+def with_short_methods(job: Callable) -> Callable:
+    """Decorate a function of a DataFrame so that the Spark jobs it starts run under ``SHORT_METHODS``."""
+
+    @wraps(job)
+    def run(df: DataFrame, *args, **kwargs):
+        with session_options(df.sparkSession, SHORT_METHODS):
+            return job(df, *args, **kwargs)
+
+    return run

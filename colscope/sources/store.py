@@ -23,7 +23,8 @@ from colscope.sources.tables import small_table
 # An upsert that would leave more live commits than this rewrites the table as one.
 MOST_LIVE_COMMITS = 16
 
-_COMMIT_NAME = re.compile(r"/(?P<number>\d{10})-(?P<scope>full|part)-(?P<label>[^/]*)$")
+# A commit's folder is named by its number, its scope, its label and, after a plus each, the table's keys.
+_COMMIT_NAME = re.compile(r"/(?P<number>\d{10})-(?P<scope>full|part)-(?P<words>[^/]*)$")
 
 
 @dataclass(frozen=True)
@@ -33,6 +34,13 @@ class Commit:
     folder: str
     is_full: bool
     label: str
+    keys: Names
+
+    @classmethod
+    def from_name(cls, name: re.Match) -> "Commit":
+        """Read a folder name that matches ``_COMMIT_NAME``."""
+        label, *keys = map(unquote, name["words"].split("+"))
+        return cls(name.string, name["scope"] == "full", label, keys)
 
 
 @dataclass(frozen=True)
@@ -49,43 +57,48 @@ class StoredTable:
 
     def commits(self) -> list[Commit]:
         """All finished writes, oldest first."""
-        folders = [marker.removesuffix("/_SUCCESS") for marker in find_paths(self.spark, self.path, "*/_SUCCESS")]
-        names = [(folder, _COMMIT_NAME.search(folder)) for folder in folders]
-        return [Commit(folder, name["scope"] == "full", unquote(name["label"])) for folder, name in names if name]
+        markers = find_paths(self.spark, self.path, "*/_SUCCESS")
+        names = (_COMMIT_NAME.search(marker.removesuffix("/_SUCCESS")) for marker in markers)
+        return [Commit.from_name(name) for name in names if name]
 
     def labels(self) -> set[str]:
         """The labels that have been written."""
         return {commit.label for commit in self.commits()}
 
-    def folders(self, before: str | None = None) -> list[str]:
-        """The Parquet folders that make up the table now, or did before a label was first written."""
-        live: dict[str | None, str] = {}
+    def live_commits(self, before: str | None = None) -> list[Commit]:
+        """The writes that make up the table now, or did before a label was first written."""
+        live: dict[str | None, Commit] = {}
         for commit in takewhile(lambda commit: commit.label != before, self.commits()):
             if commit.is_full:
-                live = {None: commit.folder}
+                live = {None: commit}
             else:
-                live[commit.label] = commit.folder
-        return sorted(live.values())
+                live[commit.label] = commit
+        return list(live.values())
+
+    def folders(self) -> list[str]:
+        """The Parquet folders that hold the table now, oldest first."""
+        return sorted(commit.folder for commit in self.live_commits())
 
     def read(self, before: str | None = None, schema: T.StructType | str | None = None) -> DataFrame:
         """The table's rows now, or as they were before a label was first written.
 
         A table that has not been written is an error, unless its ``schema`` is given; then it is empty.
         """
-        folders = self.folders(before)
-        if not folders:
+        commits = self.live_commits(before)
+        if not commits:
             if schema is None:
                 raise FileNotFoundError(f"no finished write under {self.path}")
             return small_table(self.spark, [], schema)
         reader = self.spark.read if schema is None else self.spark.read.schema(schema)
-        rows = reader.parquet(*map(escape_glob, folders))
-        if not self.keys or len(folders) == 1:
+        rows = reader.parquet(*(escape_glob(commit.folder) for commit in commits))
+        keys = commits[-1].keys
+        if not keys or len(commits) == 1:
             return rows
-        newest_first = Window.partitionBy(*cols(self.keys)).orderBy(F.desc("_file"))
+        newest_first = Window.partitionBy(*cols(keys)).orderBy(F.desc("_file"))
         versions = rows.withColumn("_file", F.col("_metadata.file_path"))
         return versions.withColumn("_age", F.row_number().over(newest_first)).where("_age = 1").drop("_file", "_age")
 
-    def replace(self, df: DataFrame, label: str = "") -> DataFrame:
+    def replace(self, df: DataFrame, label: str = "all") -> DataFrame:
         """Make these rows the whole table, and return them as written."""
         return self._commit(df, "full", label)
 
@@ -104,7 +117,8 @@ class StoredTable:
     def _commit(self, df: DataFrame, scope: str, label: str) -> DataFrame:
         started = map(_COMMIT_NAME.search, find_paths(self.spark, self.path, "*"))
         number = max((int(name["number"]) for name in started if name), default=0) + 1
-        folder = f"{self.path.rstrip('/')}/{number:010d}-{scope}-{quote(label, safe='')}"
+        words = "+".join(quote(word, safe="") for word in (label, *self.keys))
+        folder = f"{self.path.rstrip('/')}/{number:010d}-{scope}-{words}"
         df.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true").parquet(folder)
         return self.spark.read.schema(df.schema).parquet(escape_glob(folder))
 
@@ -127,5 +141,5 @@ def publish_all(output_dir: str, **tables: DataFrame) -> dict[str, DataFrame]:
 
 
 def read_output(spark: SparkSession, output_dir: str, name: str) -> DataFrame:
-    """Read a table that a job has published or appended to."""
+    """Read the current rows of any table that a job or a stream has written."""
     return output_table(spark, output_dir, name).read()

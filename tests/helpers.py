@@ -1,10 +1,14 @@
 """Comparing results, whatever their row order and floating-point noise."""
 
 import math
+from collections.abc import Iterable
+from itertools import zip_longest
 from pathlib import Path
 
 import duckdb
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+
+from colscope.sources.tables import small_table
 
 
 def records(df: DataFrame) -> list[dict]:
@@ -53,6 +57,13 @@ def assert_same_rows(actual: list[dict], expected: list[dict]) -> None:
         assert_has(found, **wanted)
 
 
+def assert_near_quantile(values: list[float], estimates: dict[float, float], slack: float = 0.002) -> None:
+    """Check that each estimate's rank among the values is within ``slack`` of its probability."""
+    for probability, estimate in estimates.items():
+        assert sum(value < estimate for value in values) <= (probability + slack) * len(values) + 1
+        assert sum(value <= estimate for value in values) >= (probability - slack) * len(values) - 1
+
+
 def run_sql(sql: str, data_dir: Path) -> list[dict]:
     """Run SQL in DuckDB, with a view for each table of a data folder."""
     with duckdb.connect() as connection:
@@ -62,3 +73,19 @@ def run_sql(sql: str, data_dir: Path) -> list[dict]:
         result = connection.execute(sql)
         names = [column[0] for column in result.description]
         return [dict(zip(names, row)) for row in result.fetchall()]
+
+
+def table(spark: SparkSession, schema: str, rows: Iterable[tuple], partitions: int = 3) -> DataFrame:
+    """A small table, spread over several partitions so that partial results have to be merged."""
+    return small_table(spark, list(rows), schema).repartition(partitions)
+
+
+def columns_table(spark: SparkSession, columns: dict[str, Iterable]) -> DataFrame:
+    """A table from ``"name type": values``; shorter columns are padded with nulls."""
+    return table(spark, ", ".join(columns), zip_longest(*columns.values()))
+
+
+def final_plan(df: DataFrame) -> str:
+    """Run a query, and return the physical plan that it ended up with."""
+    df.collect()
+    return df._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
