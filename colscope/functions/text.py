@@ -29,8 +29,7 @@ CLOCK_PATTERN = r" [0-9]{2}:[0-9]{2}:[0-9]{2}"
 
 def has_ordinal_keyword(name: str) -> Column:
     """Whether the named column's lower-cased text contains a keyword anywhere; null for null."""
-    lowered = f"lower(CAST({quoted(name)} AS STRING))"
-    return F.expr(" OR ".join(f"contains({lowered}, '{keyword}')" for keyword in ORDINAL_KEYWORDS))
+    return F.expr(" OR ".join(f"contains(lower({quoted(name)}), '{keyword}')" for keyword in ORDINAL_KEYWORDS))
 
 
 def tidied(text: Column) -> Column:

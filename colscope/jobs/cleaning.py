@@ -52,7 +52,7 @@ def impute(df: DataFrame, key: str, columns: Names, by: Names, output_dir: str)
     ``apply_fills`` can use on later data, and the ``filled`` table, which is returned.
     """
     fields_of(df, [key, *columns, *by])
-    rows = stage(df.dropDuplicates([key])).table
+    rows = stage(df.dropDuplicates([key]), columnar=True).table
     group_fills, overall_fills = fill_values(rows, columns, by, order_by=key)
     fills = publish_all(output_dir, group_fills=group_fills, overall_fills=overall_fills)
     return publish(apply_fills(rows, fills["group_fills"], fills["overall_fills"]), output_dir, "filled")
@@ -94,8 +94,8 @@ def cap_outliers(df: DataFrame, columns: Names, output_dir: str) -> DataFrame:
     )
     after = scan_columns(capped, fields_of(capped, columns), mean_after=mean, stddev_after=stddev)
     return before.join(after, "column_name").select(
-        *("column_name", "value_count", "low_fence", "high_fence", "capped_low", "capped_high"),
-        *("mean_before", "mean_after", "stddev_before", "stddev_after"),
+        "column_name", "value_count", "low_fence", "high_fence", "capped_low", "capped_high",
+        "mean_before", "mean_after", "stddev_before", "stddev_after",
     )
 
 
@@ -115,7 +115,7 @@ def quarantine_outliers(
         F.max_by(F.struct(*cols(df.columns)), F.struct(col(arrival), value)).alias("_row"),
         (F.count(F.lit(1)) - 1).alias("_superseded"),
     )
-    rows = stage(latest.select("_row.*", "_superseded")).table
+    rows = stage(latest.select("_row.*", "_superseded"), columnar=True).table
 
     fences = quartile_summary(rows, [column], by)
     fences = fences.select(*cols(by), F.struct("low_fence", "high_fence").alias("_fences"))

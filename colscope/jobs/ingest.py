@@ -19,7 +19,7 @@ def _parse(spark: SparkSession, source: DataFrame | str, layout: ExportLayout) -
     """Parse a table of lines or a folder of files once, counting the lines of each status."""
     lines = source if isinstance(source, DataFrame) else read_export_files(spark, str(source))
     counts = {f"{status}_lines": F.count_if(F.col("status") == status) for status in (GOOD, BAD, SKIPPED)}
-    return stage(parse_lines(lines.select(*LINE_COLUMNS), layout), **counts)
+    return stage(parse_lines(lines.select(*LINE_COLUMNS), layout), columnar=True, **counts)
 
 
 def _typed_rows(lines: DataFrame, layout: ExportLayout) -> DataFrame:

@@ -68,7 +68,7 @@ def validate_days(df: DataFrame, time: str, baseline_dir: str, output_dir: str)
     fails = is_worse(F.col("severity"), F.col("usual_severity")) | (unusual * ONE_UNUSUAL_IN > F.col("present_count"))
     verdicts = attach(graded(counts), unseen, ["_day", "column_name"], at_most=freq.most_groups).select(
         F.col("_day").alias("day"),
-        *("column_name", "row_count", "present_count", "severity"),
+        "column_name", "row_count", "present_count", "severity",
         unusual.alias("unusual_count"),
         (~fails).alias("passed"),
     )

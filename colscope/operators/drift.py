@@ -75,7 +75,7 @@ def category_drift(df: DataFrame, in_baseline: Column, columns: Names | None = N
         F.col("text").alias("value"),
         *(F.col(period).alias(f"{period}_freq") for period in PERIODS),
         status.alias("status"),
-        *("base_share", "current_share", "column_distance"),
+        "base_share", "current_share", "column_distance",
     )
 
 

@@ -18,6 +18,7 @@ from colscope.functions.columns import Kind, Names, aliased_groups, col, fields_
 from colscope.functions.numbers import finite
 from colscope.functions.times import render_time
 from colscope.operators.cells import SLOTS, cells, column_name, is_present, with_every_column
+from colscope.operators.long_text import with_tokens
 from colscope.plans.joins import attach
 from colscope.plans.staging import stage
 
@@ -102,11 +103,13 @@ def frequencies(
     by: Names = (),
     order_by: str | None = None,
     weight: str | None = None,
+    tokens: bool = False,
 ) -> Frequencies:
     """Count the values of ``fields``, within each group of ``by``.
 
     ``first_seen`` is the least ``order_by`` among a value's rows, and breaks ties between values; without
-    it the smaller value wins. With ``weight``, a row counts as that many observations.
+    it the smaller value wins. With ``weight``, a row counts as that many observations. With ``tokens``, long
+    texts are counted under their tokens.
     """
     fields_of(df, [name for name in {order_by, weight} if name is not None])
     rows = cells(
@@ -116,15 +119,22 @@ def frequencies(
         (F.lit(0) if order_by is None else col(order_by)).alias("first_seen"),
         (F.lit(1) if weight is None else col(weight)).cast("long").alias("freq"),
     )
+    if tokens:
+        rows = with_tokens(rows)
     counted = rows.groupBy(*group_aliases(by), "column_no", *SLOTS).agg(
         F.sum("freq").alias("freq"), (F.lit(0) if order_by is None else F.min("first_seen")).alias("first_seen")
     )
     return Frequencies(counted if by else with_every_column(counted, fields), fields, by)
 
 
+def present_freq() -> Column:
+    """A frequency table's ``freq``, but 0 in the row that counts the missing cells."""
+    return F.when(is_present(), F.col("freq")).otherwise(0)
+
+
 def base_counts() -> list[Column]:
     """Aggregates over a frequency table: counts of rows, present and missing cells, values and the mode."""
-    present = F.when(is_present(), F.col("freq")).otherwise(0)
+    present = present_freq()
     return [
         F.sum("freq").alias("row_count"),
         F.sum(present).alias("present_count"),

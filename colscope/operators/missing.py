@@ -119,7 +119,7 @@ def disguised_missing(df: DataFrame, columns: Names | None = None) -> DataFrame:
     missing, rows = F.col("missing_count"), F.col("row_count")
     return _scan_cells(df, fields, F.count_if(disguised).alias("disguised_count")).select(
         column_name(fields),
-        *("row_count", "missing_count", "disguised_count"),
+        "row_count", "missing_count", "disguised_count",
         severity(rounded_percentage(missing, rows)).alias("severity_before"),
         severity(rounded_percentage(missing + F.col("disguised_count"), rows)).alias("severity_after"),
     )
@@ -180,7 +180,7 @@ def missing_pairs(df: DataFrame, columns: Names | None = None) -> DataFrame:
     return attach(pairs, partners, ["b"], "inner", at_most=len(fields)).select(
         F.get(names, F.col("a")).alias("column_a"),
         F.get(names, F.col("b")).alias("column_b"),
-        *("missing_a", "missing_b", "missing_both"),
+        "missing_a", "missing_b", "missing_both",
         (in_both / (in_a + in_b - in_both)).alias("overlap"),
         (in_both * all_rows / (in_a * in_b)).alias("lift"),
     )

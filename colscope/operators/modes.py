@@ -9,7 +9,7 @@ from colscope.functions.columns import Kind, Names, fields_of, kind_of
 from colscope.functions.labels import MOST_LISTED_MODES, mode_label
 from colscope.functions.numbers import rounded_percentage
 from colscope.operators.cells import SLOTS, is_present
-from colscope.operators.frequencies import Frequencies, base_counts, frequencies
+from colscope.operators.frequencies import Frequencies, base_counts, frequencies, present_freq
 from colscope.plans.joins import attach, join_groups
 from colscope.plans.ordered import first_rows
 
@@ -23,7 +23,7 @@ def tally(freq: Frequencies, **extremes: tuple[Callable[[Column], Column], Colum
     Values are grouped by their frequency first, which counts the ties for the top without a join.
     ``extremes`` adds figures, each given as ``F.min`` or ``F.max`` and the expression to apply it to.
     """
-    tiers = freq.table.groupBy(*freq.keys, F.when(is_present(), F.col("freq")).otherwise(0).alias("tier")).agg(
+    tiers = freq.table.groupBy(*freq.keys, present_freq().alias("tier")).agg(
         F.sum("freq").alias("cells"),
         F.count_if(is_present()).alias("members"),
         F.min(F.struct(*TIE_ORDER)).alias("leader"),
@@ -49,17 +49,26 @@ def modes(freq: Frequencies) -> DataFrame:
     Every value of a key column is a mode, so ties are counted first and listed only if they are few.
     """
     freq = freq.staged()
-    peaks = tally(freq).select(*freq.keys, "top_count", "mode_count")
-    tied = freq.beside(peaks).where(F.when(is_present(), F.col("freq")).otherwise(0) == F.col("top_count"))
+    tier = present_freq()
+    tiers = freq.table.groupBy(*freq.keys, tier.alias("top_count")).agg(
+        F.count_if(is_present()).alias("mode_count"), F.min("first_seen").alias("first_mode_seen")
+    )
+    peaks = tiers.groupBy(*freq.keys).agg(
+        *(F.max_by(name, "top_count").alias(name) for name in ("top_count", "mode_count", "first_mode_seen"))
+    )
+    few = F.col("mode_count") <= MOST_LISTED_MODES
+    may_lead = F.col("first_seen").eqNullSafe(F.col("first_mode_seen"))
+    tied = freq.beside(peaks).where((tier == F.col("top_count")) & (few | may_lead))
     entry = F.struct(*TIE_ORDER, freq.rendered().alias("label"))
     groups = tied.groupBy(*freq.keys, "top_count", "mode_count").agg(
         F.min(F.struct(*TIE_ORDER)).alias("leader"),
-        F.sort_array(F.collect_list(F.when(F.col("mode_count") <= MOST_LISTED_MODES, entry))).alias("listed"),
+        F.sort_array(F.collect_list(F.when(few, entry))).alias("listed"),
     )
     return groups.select("*", "leader.*").select(
         *freq.keys,
         "top_count",
         "mode_count",
+        "first_seen",
         freq.rendered().alias("top_value"),
         mode_label(F.col("mode_count"), F.col("listed.label")).alias("mode_label"),
     )

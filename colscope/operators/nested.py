@@ -62,7 +62,7 @@ def nested_profile(df: DataFrame, columns: Names | None = None) -> DataFrame:
     return for_each_table({str(number): table for number, table in enumerate(tables)}, brief_profile).select(
         F.col("column_name").alias("field_path"),
         F.col("row_count").alias("slot_count"),
-        *("missing_count", "distinct_count", "top_count", "min_value", "median", "max_value"),
+        "missing_count", "distinct_count", "top_count", "min_value", "median", "max_value",
     )
 
 

@@ -1,6 +1,6 @@
 """Exact summaries of numeric columns: centre, spread, shape and outliers, whole or by group."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -24,8 +24,8 @@ _ORDER_STATISTICS = ("q1", "median", "q3", "iqr", "low_fence", "high_fence")
 _MOMENT_STATISTICS = ("min_value", "mean", "max_value", "value_range", "variance", "stddev", "skewness", "kurtosis")
 
 
-def statistics(freq: Frequencies, *extra: Column, tolerance: float = FENCE_TOLERANCE) -> DataFrame:
-    """Every numeric figure of each group, unrounded, plus the ``extra`` aggregates of the table.
+def statistics(freq: Frequencies, tolerance: float = FENCE_TOLERANCE) -> DataFrame:
+    """Every numeric figure of each group, unrounded.
 
     The quartiles come first. A second pass takes moments around the median and counts the values
     beyond the fences. A group without numbers keeps its row, with ``value_count`` 0.
@@ -43,18 +43,17 @@ def statistics(freq: Frequencies, *extra: Column, tolerance: float = FENCE_TOLER
         F.min(inside).alias("low_whisker"),
         F.max(inside).alias("high_whisker"),
         all_whole().alias("all_whole"),
-        *extra,
     )
     outliers = F.col("low_outliers") + F.col("high_outliers")
     outlier_pct = F.try_divide(100.0 * outliers, F.col("value_count"))
     return groups.withColumns({**shape_columns(), "outlier_count": outliers, "outlier_pct": outlier_pct})
 
 
-def reported_statistics(freq: Frequencies, *extra: Column) -> DataFrame:
+def reported_statistics(freq: Frequencies) -> DataFrame:
     """``statistics`` as a profile shows them: strict fences, worded shape, and rounding done last."""
     rounding = round_columns(*_ORDER_STATISTICS, *_MOMENT_STATISTICS)
     return (
-        statistics(freq, *extra, tolerance=0.0)
+        statistics(freq, tolerance=0.0)
         .withColumns(shape_labels())
         .withColumns({**rounding, "outlier_pct": F.bround("outlier_pct", 2)})
     )
@@ -108,7 +107,7 @@ def weighted_summary(df: DataFrame, column: str, weight: str, by: Names = ()) ->
     return freq.named(
         statistics(freq).where(F.col("value_count") > 0),
         F.col("value_count").alias("unit_count"),
-        *("mean", "stddev", "q1", "median", "q3"),
+        "mean", "stddev", "q1", "median", "q3",
         F.col("outlier_count").alias("outlier_units"),
     ).drop("column_name")
 

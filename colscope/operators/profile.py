@@ -1,9 +1,11 @@
 """Column profiles: the full one, and the cheaper parts of it that answer narrower questions."""
 
 import logging
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from colscope.functions.columns import Kind, Names, as_moment, cols, fields_of, kind_of
 from colscope.functions.labels import variable_type
@@ -12,11 +14,13 @@ from colscope.functions.text import has_ordinal_keyword
 from colscope.functions.times import render_span, render_time
 from colscope.operators.cells import column_kind, per_column
 from colscope.operators.frequencies import Frequencies, base_counts, frequencies
+from colscope.operators.long_text import restore_top_values
 from colscope.operators.missing import scan_columns
 from colscope.operators.modes import modes, tally
 from colscope.operators.numeric import reported_statistics
 from colscope.operators.quantiles import quartiles
 from colscope.plans.joins import join_groups
+from colscope.plans.parallel import in_parallel
 
 # More columns than this are profiled only with the caller's consent.
 DEFAULT_MAX_COLUMNS = 20
@@ -47,8 +51,8 @@ def profile(
     """Profile each column: type, missingness, centre, spread, shape, outliers, modes and time span.
 
     Returns one row per column, in the table's order, and per group if ``by`` names any. Every figure
-    is exact; those that do not apply are null, and nested columns get only their counts. The input is
-    scanned once, however many columns it has.
+    is exact; those that do not apply are null, and nested columns get only their counts. One scan of the
+    input serves all columns.
 
     Ties between modes go to the value seen first by ``order_by``, or else to the smallest. With more
     than ``max_columns`` columns and no ``allow_wide``, nothing is read and the profile is empty.
@@ -59,15 +63,20 @@ def profile(
         log.warning("not profiling %d columns: the limit is %d without allow_wide", len(fields), max_columns)
         fields = []
 
-    freq = frequencies(df, fields, by, order_by).staged()
-    figures = reported_statistics(
-        freq,
+    tokens = _can_use_tokens(fields, by, order_by)
+    freq = frequencies(df, fields, by, order_by, tokens=tokens).staged()
+    counts = freq.table.groupBy(*freq.keys).agg(
         *base_counts(),
         F.bool_or(has_ordinal_keyword("text")).alias("ordinal"),
         F.min("moment").alias("earliest"),
         F.max("moment").alias("latest"),
     )
-    figures = join_groups(figures, modes(freq).drop("top_count"), freq.keys)
+    numbers, tops = in_parallel(
+        df.sparkSession,
+        lambda: reported_statistics(freq.where(F.col("value").isNotNull())),
+        lambda: restore_top_values(modes(freq), df, fields, order_by) if tokens else modes(freq),
+    )
+    figures = join_groups(join_groups(counts, numbers, freq.keys), tops.drop("top_count"), freq.keys)
 
     kind = column_kind(fields)
     is_numeric, is_nested = kind == Kind.NUMERIC.value, kind == Kind.NESTED.value
@@ -86,6 +95,11 @@ def profile(
     return freq.named(figures, *PROFILE_COLUMNS).orderBy(*cols(by), "position")
 
 
+def _can_use_tokens(fields: Sequence[T.StructField], by: Names, order_by: str | None) -> bool:
+    """Tokens do not sort like their texts, so ties need ``order_by``; and only a few may be looked up again."""
+    return order_by is not None and not by and Kind.CATEGORICAL in map(kind_of, fields)
+
+
 def _schema_columns(df: DataFrame, freq: Frequencies) -> dict[str, Column]:
     """What the schema adds to ``base_counts``. The cells of nested columns are not compared."""
     positions = {name: position for position, name in enumerate(df.columns, 1)}
@@ -123,12 +137,15 @@ def categorical_profile(
     df: DataFrame, columns: Names | None = None, by: Names = (), order_by: str | None = None
 ) -> DataFrame:
     """Type, counts and most frequent value of each categorical column. Text compares whole and exactly."""
-    freq = frequencies(df, fields_of(df, columns, Kind.CATEGORICAL), by, order_by)
+    fields = fields_of(df, columns, Kind.CATEGORICAL)
+    tokens = _can_use_tokens(fields, by, order_by)
+    freq = frequencies(df, fields, by, order_by, tokens=tokens)
+    figures = tally(freq, ordinal=(F.max, has_ordinal_keyword("text")))
     return freq.named(
-        tally(freq, ordinal=(F.max, has_ordinal_keyword("text"))),
-        *("present_count", "missing_count", "distinct_count"),
+        restore_top_values(figures, df, fields, order_by) if tokens else figures,
+        "present_count", "missing_count", "distinct_count",
         variable_type(F.lit(Kind.CATEGORICAL.value), F.lit(False), F.col("ordinal")).alias("variable_type"),
-        *("top_value", "top_count", "mode_count"),
+        "top_value", "top_count", "mode_count",
         _top_pct().alias("top_pct"),
     )
 
@@ -138,7 +155,7 @@ def temporal_profile(df: DataFrame, columns: Names | None = None, by: Names = ()
     freq = frequencies(df, fields_of(df, columns, Kind.TEMPORAL), by)
     return freq.named(
         tally(freq, min_time=(F.min, F.col("moment")), max_time=(F.max, F.col("moment"))),
-        *("present_count", "distinct_count", "min_time", "max_time"),
+        "present_count", "distinct_count", "min_time", "max_time",
         render_span(F.col("min_time"), F.col("max_time")).alias("time_span"),
         F.col("moment").alias("top_time"),
         "top_count",

@@ -36,5 +36,5 @@ def rollup_summary(df: DataFrame, column: str, distinct: str, hierarchy: Names)
     return join_groups(summary, counts.select(*groups, depth, "distinct_count"), [*groups, depth]).select(
         F.get(F.lit(["all", *hierarchy]), F.col(depth)).alias("level"),
         *(F.col(key).alias(name) for key, name in zip(groups, hierarchy)),
-        *("row_count", "distinct_count", "value_count", "q1", "median", "q3", "mean"),
+        "row_count", "distinct_count", "value_count", "q1", "median", "q3", "mean",
     )

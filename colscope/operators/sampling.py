@@ -19,7 +19,7 @@ def stratified_sample(df: DataFrame, key: str, by: Names, size: int, seed: int)
     fields_of(df, [key, *by])
     if size < 1 or not by:
         raise ValueError("expected a positive size and at least one group column")
-    members = stage(df.select(*cols(by), col(key)).distinct())
+    members = stage(df.select(*cols(by), col(key)).distinct(), columnar=True)
     populations = members.table.groupBy(*cols(by)).agg(F.count(F.lit(1)).alias("population_count"))
     drawn = first_rows(members.table, by, [F.xxhash64(F.lit(seed), col(key)), col(key)], size, "_draw")
 

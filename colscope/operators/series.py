@@ -35,7 +35,7 @@ def time_coverage(df: DataFrame, time: str, by: Names) -> DataFrame:
     The usual step is the most frequent one, the shortest among ties. A gap is any longer step.
     """
     keys, step = group_aliases(by), F.col("step")
-    times = stage(_timed_rows(df, time, by).distinct())
+    times = stage(_timed_rows(df, time, by).distinct(), columnar=True)
     steps = stage(
         running_totals(times.table, times.size, keys, "moment")
         .groupBy(*keys, seconds_between(F.col("previous"), F.col("moment")).alias("step"))
@@ -63,7 +63,7 @@ def missing_runs(df: DataFrame, column: str, time: str, by: Names) -> DataFrame:
     (field,) = fields_of(df, [column])
     keys = group_aliases(by)
     rows = _timed_rows(df, time, by, (~is_missing(field)).cast("long").alias("saved"))
-    times = stage(rows.groupBy(*keys, "moment").agg(F.max("saved").alias("saved")))
+    times = stage(rows.groupBy(*keys, "moment").agg(F.max("saved").alias("saved")), columnar=True)
     runs = (
         running_totals(times.table, times.size, keys, "moment", ["saved"])
         .where(F.col("saved") == 0)

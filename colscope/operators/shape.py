@@ -57,8 +57,8 @@ def shape_by_group(df: DataFrame, column: str, by: Names) -> DataFrame:
         .withColumns(round_columns("skewness", "kurtosis"))
         .select(
             *(F.col(key).alias(name) for key, name in zip(keys, by)),
-            *("value_count", "mean", "value_range", "variance"),
-            *("skewness", "skew_label", "kurtosis", "kurtosis_label"),
+            "value_count", "mean", "value_range", "variance",
+            "skewness", "skew_label", "kurtosis", "kurtosis_label",
         )
     )
 
@@ -114,10 +114,11 @@ def symmetrizing_power(df: DataFrame, columns: Names | None = None, precision: f
     brackets = np.tile(POWER_RANGE, (len(fields), 1))
     while np.diff(brackets).max(initial=0.0) > precision:
         grid = np.linspace(brackets[:, 0], brackets[:, 1], POWERS_PER_PASS, axis=1)
-        leaning_left = np.zeros(len(fields), dtype=int)
-        for row in _skewness_at(logs, grid).where(F.col("skewness") < 0).collect():
-            leaning_left[row.column_no - 1] += 1
-        steps = np.clip(leaning_left[:, None] + [-1, 0], 0, POWERS_PER_PASS - 1)
+        last_negative = np.full(len(fields), -1)
+        leaning_left = _skewness_at(logs, grid).where(F.col("skewness") < 0)
+        for number, trial in sorted(leaning_left.select("column_no", "trial").collect()):
+            last_negative[number - 1] = trial
+        steps = np.clip(last_negative[:, None] + [0, 1], 0, POWERS_PER_PASS - 1)
         brackets = np.take_along_axis(grid, steps, axis=1)
 
     def at_trial(trial: int, name: str) -> Column:

@@ -54,7 +54,7 @@ def profile_sheets(columns: DataFrame, cells: DataFrame) -> DataFrame:
         .select(
             "sheet_column.*",
             variable_type(kind, F.col("all_whole"), F.col("ordinal")).alias("variable_type"),
-            *("row_count", "missing_count", "distinct_count", "top_value", "top_count"),
+            "row_count", "missing_count", "distinct_count", "top_value", "top_count",
             F.when(F.col("all_numbers"), F.col("median")).alias("median"),
         )
     )

@@ -49,7 +49,7 @@ def learned_imputation(spark: SparkSession, data_dir: str, output_dir: str | Non
     output_dir = output_dir or new_workspace(spark, "income_imputation")
     responses = read_table(spark, data_dir, "survey_responses")
     return gaps.learn_imputation(responses, "income", _income_predictors(responses), _early_waves(), output_dir).select(
-        *("response_id", "in_training", "was_missing"),
+        "response_id", "in_training", "was_missing",
         F.col("prediction").alias("predicted_income"),
         F.col("income").alias("filled_income"),
     )

@@ -7,6 +7,7 @@ from colscope.operators.profile import brief_profile
 from colscope.operators.rollup import rollup_summary
 from colscope.plans.joins import attach
 from colscope.plans.parallel import for_each_table
+from colscope.plans.staging import stage
 from colscope.queries import shop
 from colscope.sources.tables import read_table
 
@@ -60,7 +61,7 @@ def exact_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
 def percentile_ranks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each purchase's place in the distribution of prices."""
     prices = read_table(spark, data_dir, "purchases").select("purchase_id", "precio").distinct()
-    return quantiles.percentile_ranks(prices, "precio")
+    return quantiles.percentile_ranks(stage(prices, columnar=True).table, "precio")
 
 
 def histograms(spark: SparkSession, data_dir: str) -> DataFrame:

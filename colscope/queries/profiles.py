@@ -39,9 +39,9 @@ def profile_wide_table(spark: SparkSession, data_dir: str, output_dir: str | Non
     responses = read_table(spark, data_dir, "survey_responses")
     full = profile.profile(responses, order_by="response_id", allow_wide=True, top_for_numbers=True)
     return publish(full, output_dir or new_workspace(spark, "profile_wide_table"), "profile").select(
-        *("column_name", "position", "row_count", "missing_count", "distinct_count", "top_count"),
-        *("min_value", "q1", "median", "q3", "max_value", "mean", "stddev"),
-        *("low_fence", "high_fence", "outlier_pct", "skewness", "kurtosis"),
+        "column_name", "position", "row_count", "missing_count", "distinct_count", "top_count",
+        "min_value", "q1", "median", "q3", "max_value", "mean", "stddev",
+        "low_fence", "high_fence", "outlier_pct", "skewness", "kurtosis",
     )
 
 

@@ -43,11 +43,12 @@ def maintained_counts(table: DataFrame, changes: DataFrame, feed: ChangeFeed, ou
         counts.replace(start, "start")
 
     def write(batch: DataFrame, label: str) -> None:
-        incoming = stage(feed.deciding(batch))
+        incoming = stage(feed.deciding(batch), first=F.min(col(feed.key)), last=F.max(col(feed.key)))
         keys = incoming.table.select(col(feed.key))
 
         def touched(rows: DataFrame) -> DataFrame:
-            return attach(rows, keys, [feed.key], "left_semi", at_most=incoming.size)
+            in_range = col(feed.key).between(incoming.measured["first"], incoming.measured["last"])
+            return attach(rows.where(in_range), keys, [feed.key], "left_semi", at_most=incoming.size)
 
         state = F.struct("_version", "_deleted", *cols(feed.values))
         earlier = touched(applied.read(before=label, schema=incoming.table.schema)).unionByName(

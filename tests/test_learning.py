@@ -73,7 +73,8 @@ def test_learned_incomes_beat_the_median(spark, data_dir, responses, output_dir)
 @pytest.mark.parametrize("trained", ["true", "false", "id = 0", "y IS NULL"])
 def test_models_cope_with_odd_rows_and_little_to_learn(spark, output_dir, trained):
     odd = {"`a.x` double": [INF, -INF, NAN, -999.0, 1.0, 2.0], "word string": ["it's", "\\", "N/A", "${x}"]}
-    rows = columns_table(spark, {"id int": range(8), "y double": [3.0, -2.0, 0.0, INF, NAN, 8.0], "none int": [], **odd})
+    targets = [3.0, -2.0, 0.0, INF, NAN, 8.0]
+    rows = columns_table(spark, {"id int": range(8), "y double": targets, "none int": [], **odd})
     predictors, in_training = ["a.x", "word", "none"], F.expr(trained)
 
     chances = records(learn_missingness(rows, "id", "y", predictors, in_training, output_dir))

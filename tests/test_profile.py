@@ -125,6 +125,17 @@ def test_ties_go_to_the_value_seen_first(spark):
     assert_has(profiles["number"], mode_label="Bimodal: [9, 5]")
 
 
+@pytest.mark.parametrize("operator", [colscope.profile, colscope.categorical_profile])
+def test_long_texts_are_compared_and_returned_whole(spark, operator):
+    start = "é" * 5000
+    endings = [("b", "x"), ("a", "y"), ("a", "y"), ("b", "z HIGH")]
+    rows = [(GAP_TIME + dt.timedelta(hours=hour), start + a, start + b) for hour, (a, b) in enumerate(endings)]
+    texts = table(spark, "at timestamp_ntz, tied string, graded string", rows)
+    profiles = keyed(operator(texts, order_by="at"), "column_name")
+    assert_has(profiles["tied"], distinct_count=2, top_value=start + "b", variable_type=labels.NOMINAL)
+    assert_has(profiles["graded"], distinct_count=3, top_value=start + "y", variable_type=labels.ORDINAL)
+
+
 def test_any_column_name_will_do(spark):
     names = ["a.b", "% x", "value", "freq", "column_no", "first_seen", "it's `odd`", "text"]
     rows = spark.range(4).select(*((F.col("id") % 2).alias(name) for name in names))
