@@ -31,6 +31,11 @@ def is_whole(number: Column) -> Column:
     return (number == F.rint(number)) & is_finite(number)
 
 
+def array_sum(numbers: Column) -> Column:
+    """The sum of an array of doubles."""
+    return F.aggregate(numbers, F.lit(0.0), lambda total, number: total + number)
+
+
 def percentage(part: Column, whole: Column) -> Column:
     """``100 * part / whole``, and 0 when there is no whole."""
     return F.coalesce(F.try_divide(100.0 * part, whole), F.lit(0.0))

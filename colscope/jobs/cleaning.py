@@ -10,8 +10,9 @@ from colscope.functions.columns import Kind, Names, as_finite, as_number, col, c
 from colscope.functions.labels import HIGH_MISSING_PCT
 from colscope.functions.numbers import is_finite, outlier_side
 from colscope.operators.cells import per_column
+from colscope.operators.columnwise import scan_columns
 from colscope.operators.imputation import apply_fills, fill_values
-from colscope.operators.missing import count_missing, graded, scan_columns
+from colscope.operators.missing import count_missing, graded
 from colscope.operators.outliers import Fences, collect_fences, fence_crossing
 from colscope.operators.quantiles import quartile_summary
 from colscope.plans.joins import attach

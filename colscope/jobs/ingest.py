@@ -10,16 +10,15 @@ from colscope.operators.nested import REPEATED_KEYS, json_key_profile, with_json
 from colscope.operators.profile import brief_profile
 from colscope.plans.joins import attach
 from colscope.plans.settings import session_options
-from colscope.plans.staging import Staged, stage
+from colscope.plans.staging import stage
 from colscope.sources.exports import BAD, GOOD, LINE_COLUMNS, SKIPPED, ExportLayout, parse_lines, read_export_files
 from colscope.sources.store import publish, publish_all
 
 
-def _parse(spark: SparkSession, source: DataFrame | str, layout: ExportLayout) -> Staged:
-    """Parse a table of lines or a folder of files once, counting the lines of each status."""
+def _parse(spark: SparkSession, source: DataFrame | str, layout: ExportLayout) -> DataFrame:
+    """Parse a table of lines or a folder of files, once for all the tables that are written from it."""
     lines = source if isinstance(source, DataFrame) else read_export_files(spark, str(source))
-    counts = {f"{status}_lines": F.count_if(F.col("status") == status) for status in (GOOD, BAD, SKIPPED)}
-    return stage(parse_lines(lines.select(*LINE_COLUMNS), layout), columnar=True, **counts)
+    return stage(parse_lines(lines.select(*LINE_COLUMNS), layout), columnar=True).table
 
 
 def _typed_rows(lines: DataFrame, layout: ExportLayout) -> DataFrame:
@@ -35,10 +34,11 @@ def load_exports(spark: SparkSession, source: DataFrame | str, layout: ExportLay
     lines = _parse(spark, source, layout)
     written = publish_all(
         output_dir,
-        rows=_typed_rows(lines.table, layout),
-        quarantine=lines.table.where(F.col("status") == BAD).select(*LINE_COLUMNS, "reason"),
+        rows=_typed_rows(lines, layout),
+        quarantine=lines.where(F.col("status") == BAD).select(*LINE_COLUMNS, "reason"),
     )
-    counts = {name: F.lit(count).cast("long") for name, count in lines.measured.items()}
+    found = dict(lines.groupBy("status").count().collect())
+    counts = {f"{status}_lines": F.lit(found.get(status, 0)).cast("long") for status in (GOOD, BAD, SKIPPED)}
     return brief_profile(written["rows"], layout.schema.names).withColumns(counts)
 
 
@@ -49,7 +49,7 @@ def gate_exports(spark: SparkSession, source: DataFrame | str, layout: ExportLay
     lines of accepted files as typed ``rows``, their bad lines to ``quarantine``, all lines of the other
     files unchanged to ``held_back``, and the ``verdicts``, which are returned.
     """
-    lines = _parse(spark, source, layout).table
+    lines = _parse(spark, source, layout)
     status, width = F.col("status"), len(layout.schema)
     gaps = sum(cell.isNull().cast("int") for cell in cols(layout.schema.names))
     good, bad, lost_pct = F.col("good_lines"), F.col("bad_lines"), F.col("lost_pct")

@@ -11,7 +11,7 @@ from colscope.functions.columns import Kind, Names, as_moment, col, cols, fields
 from colscope.functions.moments import merge_summaries, shape_columns, summarize
 from colscope.functions.numbers import round_columns
 from colscope.functions.times import period_start
-from colscope.operators.missing import scan_columns
+from colscope.operators.columnwise import scan_columns
 from colscope.operators.profile import brief_profile
 from colscope.sources.store import StoredTable, output_table
 

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from colscope.functions.columns import Kind, Names, cols, fields_of, kind_of
-from colscope.functions.numbers import FENCE_REACH
+from colscope.functions.numbers import FENCE_REACH, array_sum
 from colscope.learning.encoding import learn_encodings
 from colscope.learning.matrix import BlockFunction, FeatureMatrix
 from colscope.operators.outliers import collect_fences, fence_crossing
@@ -42,7 +42,7 @@ def anomaly_scores(df: DataFrame, keep: Names, columns: Names) -> DataFrame:
     scored = matrix.table.select(*cols(keep), shares.alias("_shares"), any_side.isNull().alias("inside_fences"))
     scored = scored.select(
         *cols(keep),
-        F.aggregate("_shares", F.lit(0.0), lambda total, share: total + share).alias("score"),
+        array_sum(F.col("_shares")).alias("score"),
         F.get(names, (F.array_position("_shares", F.array_max("_shares")) - 1).cast("int")).alias("main_column"),
         "inside_fences",
     )

@@ -56,11 +56,10 @@ def learn_missingness(
         model = formula.pipeline(probability=probability)
         rows = formula.pipeline(probability=probability, _effects=f"array({', '.join(effects.values())})").transform(df)
 
-    scored = stage(
-        rows.select(col(key), trains.alias("in_training"), missing.alias("is_missing"), "probability", "_effects"),
-        **{f"effect{index}": F.stddev_pop(F.get("_effects", index)) for index in range(len(effects))},
-    )
-    strengths = sorted(((scored.measured[f"effect{index}"], name) for index, name in enumerate(effects)), reverse=True)
+    outcome = (col(key), trains.alias("in_training"), missing.alias("is_missing"), "probability", "_effects")
+    scored = stage(rows.select(*outcome))
+    spreads = scored.measure(F.array(*(F.stddev_pop(F.get("_effects", index)) for index in range(len(effects)))))
+    strengths = sorted(zip(spreads, effects), reverse=True)
     ranks = [(rank, name, effect) for rank, (effect, name) in enumerate(strengths, 1)]
     ranking = small_table(spark, ranks, "effect_rank int, column_name string, effect double")
     report = area_under_curve(scored.table.where("NOT in_training"), F.col("is_missing"), F.col("probability"))

@@ -61,13 +61,14 @@ def fit_lasso(training: DataFrame, encodings: list[Encoding], label: Column, log
     """
     cells = prepared_cells(encodings)
     prepared = training.select(label.alias("label"), *map(F.expr, cells.values()))
-    rows = stage(prepared.dropna(subset="label"), noise=F.stddev_pop("label"))
-    if rows.size == 0:
+    rows = stage(prepared.dropna(subset="label"), columnar=True)
+    count, noise = rows.table.agg(F.count("label"), F.stddev_pop("label")).first()
+    if count == 0:
         return None
 
     terms = [term for encoding, cell in zip(encodings, cells) for term in _terms(encoding, cell)] or ["0D"]
     examples = rows.table.select("label", array_to_vector(F.expr(f"array({', '.join(terms)})")).alias("features"))
-    penalty = PENALTY_SHARE * rows.measured["noise"] * math.sqrt(2 * math.log(len(terms) + 1) / rows.size)
+    penalty = PENALTY_SHARE * noise * math.sqrt(2 * math.log(len(terms) + 1) / count)
     if logistic:
         estimator = LogisticRegression(family="binomial", elasticNetParam=1.0, regParam=penalty, maxIter=PASSES)
     else:

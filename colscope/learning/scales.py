@@ -1,21 +1,23 @@
 """The order of an ordinal column's levels, learned from related numeric answers instead of a word list."""
 
+from collections.abc import Sequence
+
 import numpy as np
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from colscope.functions.columns import Kind, Names, as_finite, fields_of
+from colscope.functions.numbers import array_sum, denoised
 from colscope.functions.text import NUMBER_PLACEHOLDER, meaningful
-from colscope.operators.cells import cells, column_name
-from colscope.plans.staging import stage
-from colscope.sources.tables import small_table
-
-# Columns that have more distinct levels than this between them are not rating scales.
-MOST_LEVELS = 10_000
+from colscope.operators.cells import cells, column_name, per_column
+from colscope.plans.joins import attach
+from colscope.plans.ordered import running_totals
+from colscope.plans.staging import Staged, stage
 
 
 def order_levels(df: DataFrame, columns: Names, related: Names) -> DataFrame:
-    """Number each column's levels from lowest to highest.
+    """Number each column's levels from lowest to highest; levels that cannot be told apart share a number.
 
     One pass gives every level the mean of each ``related`` answer. Levels of a true scale lie along one
     direction in that space, which is found per column, so unrelated answers get no weight and reversed ones
@@ -25,41 +27,71 @@ def order_levels(df: DataFrame, columns: Names, related: Names) -> DataFrame:
     differences between levels that the direction explains; for a column with three or more levels and no
     order it stays well below 1. Case and outer spaces are ignored, and placeholders are not levels.
     """
-    fields = fields_of(df, columns, Kind.CATEGORICAL)
-    answers = [as_finite(field) for field in fields_of(df, related, Kind.NUMERIC)]
-    if not fields or not answers:
+    fields, questions = fields_of(df, columns, Kind.CATEGORICAL), fields_of(df, related, Kind.NUMERIC)
+    if not fields or not questions:
         raise ValueError("expected at least one column to order and one related answer")
+    levels = _level_offsets(df, fields, questions)
+    axes, fits = _main_axes(levels.table, len(fields), len(questions))
+
+    along_axis = F.zip_with("answers.offset", per_column(axes, "array<double>"), lambda offset, weight: offset * weight)
+    scored = levels.table.withColumn("score", denoised(array_sum(along_axis)))
+    scores = scored.groupBy("column_no", "score").agg(F.count(F.lit(1)).alias("levels"))
+    ranks = running_totals(scores, levels.size, ["column_no"], "score", ["levels"])
+    return attach(scored, ranks, ["column_no", "score"], at_most=levels.size).select(
+        column_name(fields),
+        (F.col("levels_before") + 1).cast("int").alias("level_no"),
+        "level", "freq", "score",
+        per_column(fits, "double").alias("fit"),
+    )
+
 
-    moments = {"count": F.count, "mean": F.avg, "variance": F.var_pop}
-    levels = stage(
-        cells(df, fields, F.array(*answers).alias("answers"))
+def _level_offsets(df: DataFrame, fields: Sequence[T.StructField], questions: Sequence[T.StructField]) -> Staged:
+    """Per level and question, its mean answer's standardised ``offset``, and its ``share`` of the answers."""
+    answer, count, mean = F.col("answer"), F.col("count"), F.col("mean")
+    means = stage(
+        cells(df, fields, F.array(*map(as_finite, questions)).alias("answers"))
         .withColumn("level", meaningful(F.col("text")))
         .where(F.col("level").isNotNull())
         .select("column_no", "level", F.posexplode("answers").alias("question", "answer"))
-        .withColumn("answer", F.when(F.col("answer") != NUMBER_PLACEHOLDER, F.col("answer")))
+        .withColumn("answer", F.when(answer != NUMBER_PLACEHOLDER, answer))
         .groupBy("column_no", "level", "question")
-        .agg(F.count(F.lit(1)).alias("freq"), *(moment("answer").alias(name) for name, moment in moments.items()))
+        .agg(
+            F.count(F.lit(1)).alias("freq"),
+            F.count(answer).alias("count"),
+            F.avg(answer).alias("mean"),
+            F.var_pop(answer).alias("variance"),
+        )
+    ).table
+    overall = means.groupBy("column_no", "question").agg(
+        F.sum(count).alias("total"),
+        F.try_divide(F.sum(count * mean), F.sum(count)).alias("centre"),
+        F.try_divide(F.sum(count * (F.col("variance") + mean * mean)), F.sum(count)).alias("mean_square"),
+    )
+    spread = F.sqrt(F.greatest(denoised(F.col("mean_square") - F.col("centre") ** 2), F.lit(0.0)))
+    entry = F.struct(
+        "question",
+        F.coalesce(F.try_divide(mean - F.col("centre"), spread), F.lit(0.0)).alias("offset"),
+        F.coalesce(F.try_divide(count, "total"), F.lit(0.0)).alias("share"),
+    )
+    return stage(
+        attach(means, overall, ["column_no", "question"], at_most=len(fields) * len(questions))
+        .groupBy("column_no", "level", "freq")
+        .agg(F.sort_array(F.collect_list(entry)).alias("answers"))
     )
-    if (level_count := levels.size // len(answers)) > MOST_LEVELS:
-        raise ValueError(f"{level_count} distinct levels are too many for rating scales")
-
-    placed = []
-    for number, rows in levels.table.toArrow().to_pandas().groupby("column_no"):
-        grid = rows.pivot(index=["level", "freq"], columns="question").fillna(0.0)
-        scores, fit = _place(*(grid[name].to_numpy(float) for name in moments))
-        placed += [(number, level, freq, score, fit) for (level, freq), score in zip(grid.index, scores)]
-
-    table = small_table(df.sparkSession, placed, "column_no int, level string, freq bigint, score double, fit double")
-    level_no = F.row_number().over(Window.partitionBy("column_no").orderBy("score", "level"))
-    return table.select(column_name(fields), level_no.alias("level_no"), "level", "freq", "score", "fit")
 
 
-def _place(counts: np.ndarray, means: np.ndarray, variances: np.ndarray) -> tuple[np.ndarray, float]:
-    """Each level's score on the main axis of the level means, and that axis's share of their variance."""
-    shares = counts / np.maximum(counts.sum(axis=0), 1)
-    deviations = np.where(counts > 0, means - (shares * means).sum(axis=0), 0.0)
-    spread = np.sqrt((shares * (variances + deviations**2)).sum(axis=0))
-    standard = np.divide(deviations, spread, out=np.zeros_like(deviations), where=spread > 1e-12)
-    _, strengths, axes = np.linalg.svd(np.sqrt(shares) * standard, full_matrices=False)
-    axis = axes[0] if axes[0].sum() >= 0 else -axes[0]
-    return standard @ axis, float(strengths[0] ** 2 / max((strengths**2).sum(), np.finfo(float).tiny))
+def _main_axes(levels: DataFrame, column_count: int, question_count: int) -> tuple[list[list[float]], list[float]]:
+    """For each column, the direction in which its levels differ most, and that direction's share of it all."""
+    products = (
+        levels.select("column_no", "answers", F.explode("answers").alias("a"))
+        .select("column_no", "a", F.explode("answers").alias("b"))
+        .groupBy("column_no", "a.question", "b.question")
+        .agg(F.expr("sum(sqrt(a.share * b.share) * a.offset * b.offset)"))
+    )
+    scatter = np.zeros((column_count, question_count, question_count))
+    for number, a, b, product in products.collect():
+        scatter[number - 1, a, b] = product
+    strengths, directions = np.linalg.eigh(scatter)
+    axes = directions[:, :, -1]
+    axes = np.where(axes.sum(axis=1, keepdims=True) >= 0, axes, -axes)
+    return axes.tolist(), (strengths[:, -1] / strengths.sum(axis=1).clip(np.finfo(float).tiny)).tolist()

@@ -101,10 +101,10 @@ def learn_variable_types(
     number = F.nullif(F.array_position(F.lit(list(TYPES)), F.col(label)), F.lit(0)) - 1.0
     trains = (in_training & number.isNotNull()).eqNullSafe(True)
     labelled = columns.select("column_id", "heading", number.alias("label"), trains.alias("in_training"))
-    described = stage(describe_sheet_columns(labelled, cells), training=F.count_if("in_training"))
+    described = stage(describe_sheet_columns(labelled, cells))
 
     model = None
-    if rows := described.measured["training"]:
+    if rows := described.measure(F.count_if("in_training")):
         model = _fit(described.table.where("in_training"), rows)
         typed = model.transform(described.table)
     else:

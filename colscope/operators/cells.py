@@ -92,6 +92,7 @@ def all_whole() -> Column:
 
 def per_column(values: Sequence, data_type: str = "string") -> Column:
     """The entry of ``values`` that belongs to a row's ``column_no``."""
+    # As JSON the list reaches the JVM in one call, not one per entry; Spark folds it to a constant.
     return F.element_at(F.from_json(F.lit(json.dumps(list(values))), f"array<{data_type}>"), F.col("column_no"))
 
 

@@ -9,6 +9,7 @@ from colscope.operators.frequencies import Frequencies, frequencies
 from colscope.operators.modes import tally
 from colscope.operators.quantiles import quartiles
 from colscope.plans.joins import attach
+from colscope.plans.parallel import in_parallel
 
 
 def fill_values(
@@ -24,7 +25,10 @@ def fill_values(
     if other := [f.simpleString() for f in fields if kind_of(f) is not Kind.NUMERIC and f.dataType != T.StringType()]:
         raise TypeError(f"only numbers and text can be filled, got {other}")
     grouped = frequencies(df, fields, by, order_by).finite().staged()
-    return _typical(grouped.in_groups()), _typical(grouped.overall())
+    per_group, overall = in_parallel(
+        df.sparkSession, lambda: _typical(grouped.in_groups()), lambda: _typical(grouped.overall())
+    )
+    return per_group, overall
 
 
 def _typical(freq: Frequencies) -> DataFrame:

@@ -11,10 +11,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from colscope.functions.columns import col
 from colscope.functions.text import ORDINAL_KEYWORDS, has_ordinal_keyword
 from colscope.operators.cells import cells
-from colscope.plans.joins import attach
+from colscope.plans.joins import attach, look_up
 from colscope.plans.staging import stage
 
 # Texts of up to this many bytes stand for themselves. Tokens are padded to be longer, so the two never meet.
@@ -39,14 +38,13 @@ def with_tokens(rows: DataFrame) -> DataFrame:
 def restore_top_values(tops: DataFrame, df: DataFrame, fields: Sequence[T.StructField], order_by: str) -> DataFrame:
     """Replace the tokens in ``top_value`` by their texts. ``tops`` has one row per field.
 
-    Each text is fetched from the row where it was ``first_seen``, by a filter that reaches the scan.
+    Each text is fetched from the row where it was ``first_seen``.
     """
-    staged = stage(tops, tokens=F.count_if(_is_long("top_value")))
-    if staged.measured["tokens"] == 0:
+    staged = stage(tops)
+    if staged.measure(F.count_if(_is_long("top_value"))) == 0:
         return staged.table
-    wanted = staged.table.where(_is_long("top_value")).select(F.col("first_seen").cast("string")).collect()
-    places = [F.lit(place).cast(df.schema[order_by].dataType) for (place,) in wanted]
-    sources = df.where(col(order_by).isin(places) | col(order_by).isNull())
+    places = staged.table.where(_is_long("top_value")).select(F.col("first_seen").alias(order_by))
+    sources = look_up(df, places, order_by)
     texts = with_tokens(cells(sources, fields).selectExpr("column_no", "text", "text AS whole"))
     texts = texts.withColumnRenamed("text", "top_value")
 

@@ -3,13 +3,13 @@
 Nothing here needs a frequency table. Counts come from one aggregation with a few figures per column.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from colscope.functions.columns import Names, aliased_groups, col, fields_of, group_aliases, present_sql
+from colscope.functions.columns import Names, col, fields_of, present_sql
 from colscope.functions.labels import is_worse, severity, variable_type
 from colscope.functions.numbers import percentage, rounded_percentage
 from colscope.functions.text import NUMBER_PLACEHOLDER, TEXT_PLACEHOLDERS, has_ordinal_keyword, tidied
@@ -22,32 +22,11 @@ from colscope.operators.cells import (
     per_column,
     with_every_column,
 )
+from colscope.operators.columnwise import scan_columns
 from colscope.plans.joins import attach
 from colscope.plans.staging import stage
 
 
-def scan_columns(
-    df: DataFrame, fields: Sequence[T.StructField], by: Names = (), **figures: Callable[[T.StructField], Column]
-) -> DataFrame:
-    """Aggregate all fields in one pass, then give each a row.
-
-    Each of ``figures`` builds one aggregate for a field. The result holds the group columns,
-    ``column_no`` from 1, ``column_name``, ``row_count`` and the figures.
-    """
-    if not fields:
-        stand_in = df.withColumn("_none", F.lit(0.0))
-        return scan_columns(stand_in, [stand_in.schema["_none"]], by, **figures).where(F.lit(False))
-    arrays = [F.array(*map(figure, fields)).alias(name) for name, figure in figures.items()]
-    wide = df.groupBy(*aliased_groups(df, by)).agg(F.count(F.lit(1)).alias("row_count"), *arrays)
-    return wide.withColumn("column_no", F.explode(F.sequence(F.lit(1), F.lit(len(fields))))).select(
-        *(F.col(alias).alias(name) for alias, name in zip(group_aliases(by), by)),
-        "column_no",
-        column_name(fields),
-        "row_count",
-        *(F.element_at(name, F.col("column_no")).alias(name) for name in figures),
-    )
-
-
 def count_missing(field: T.StructField) -> Column:
     """The aggregate that counts a column's missing cells."""
     return F.expr(f"count(*) - count({present_sql(field)})")
@@ -141,12 +120,12 @@ def missing_patterns(df: DataFrame, key: str, columns: Names | None = None) -> D
     counts = df.groupBy(missing_pattern(fields_of(df, columns)).alias("pattern")).agg(
         F.count(F.lit(1)).alias("row_count"), F.min(col(key)).alias("example")
     )
-    patterns = stage(counts, all_rows=F.sum("row_count"))
+    patterns = stage(counts)
     return patterns.table.select(
         "pattern",
         gaps_in(F.col("pattern")).alias("missing_columns"),
         "row_count",
-        percentage(F.col("row_count"), F.lit(patterns.measured["all_rows"])).alias("row_pct"),
+        percentage(F.col("row_count"), F.lit(patterns.measure(F.sum("row_count")))).alias("row_pct"),
         F.col("example").alias(f"first_{key}"),
     )
 
@@ -160,7 +139,7 @@ def missing_pairs(df: DataFrame, columns: Names | None = None) -> DataFrame:
     """
     fields = fields_of(df, columns)
     names = F.lit([field.name for field in fields]).cast("array<string>")
-    patterns = stage(df.groupBy(missing_pattern(fields).alias("pattern")).count(), all_rows=F.sum("count"))
+    patterns = stage(df.groupBy(missing_pattern(fields).alias("pattern")).count())
     weights = F.transform(F.split("pattern", ""), lambda flag: F.when(flag == "1", F.col("count")).otherwise(0))
     line = F.array(*(F.sum(F.get("weights", index)) for index in range(len(fields)))).cast("array<bigint>")
     matrix = (
@@ -171,7 +150,7 @@ def missing_pairs(df: DataFrame, columns: Names | None = None) -> DataFrame:
         .agg(line.alias("line"))
         .withColumn("missing_a", F.get("line", F.col("a")))
     )
-    all_rows = F.lit(patterns.measured["all_rows"]).cast("long")
+    all_rows = F.lit(patterns.measure(F.sum("count"))).cast("long")
     matrix = stage(matrix.where(F.col("missing_a") < all_rows)).table
 
     pairs = matrix.select("a", "missing_a", F.posexplode("line").alias("b", "missing_both")).where("a < b")

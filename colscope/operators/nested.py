@@ -88,8 +88,8 @@ def json_key_profile(df: DataFrame, column: str) -> DataFrame:
     """
     fields_of(df, [column], Kind.CATEGORICAL)
     with session_options(df.sparkSession, REPEATED_KEYS):
-        keys = stage(_count_keys(df.select(col(column).alias("text"))), objects=F.sum("objects"))
-    object_count = F.lit(keys.measured["objects"]).cast("long")
+        keys = stage(_count_keys(df.select(col(column).alias("text"))))
+    object_count = F.lit(keys.measure(F.sum("objects"))).cast("long")
     return keys.table.where(F.col("key").isNotNull()).select(
         F.col("key").alias("json_key"),
         object_count.alias("object_count"),

@@ -88,15 +88,15 @@ def trim_outliers(df: DataFrame, column: str, by: Names = ()) -> DataFrame:
         figures = ("min_value", "max_value", "low_fence", "high_fence", F.lit(rounds).alias("rounds"))
         return quartiles(remaining).select(*freq.keys, *figures)
 
-    state, rounds = stage(limits(freq, 0), unsettled=F.count_if(has_outliers)), 0
-    while unsettled := state.measured["unsettled"]:
+    state, rounds = stage(limits(freq, 0)), 0
+    while unsettled := state.measure(F.count_if(has_outliers)):
         rounds += 1
         remaining = attach(freq.table, state.table.where(has_outliers), freq.keys, "inner", at_most=unsettled)
         moved = limits(freq.with_table(remaining.where(kept)), rounds)
-        state = stage(moved.unionByName(state.table.where(~has_outliers)), unsettled=F.count_if(has_outliers))
+        state = stage(moved.unionByName(state.table.where(~has_outliers)))
 
     kept_count = F.sum(F.when(kept, weight))
-    outcome = attach(freq.table, state.table, freq.keys, at_most=state.size).groupBy(*freq.keys).agg(
+    outcome = attach(freq.table, state.table, freq.keys, at_most=freq.most_groups).groupBy(*freq.keys).agg(
         *(F.max(name).alias(name) for name in ("rounds", "low_fence", "high_fence")),
         kept_count.alias("kept_count"),
         (F.sum(weight) - kept_count).alias("removed_count"),

@@ -13,9 +13,9 @@ from colscope.functions.numbers import finite, rounded_percentage
 from colscope.functions.text import has_ordinal_keyword
 from colscope.functions.times import render_span, render_time
 from colscope.operators.cells import column_kind, per_column
+from colscope.operators.columnwise import scan_columns
 from colscope.operators.frequencies import Frequencies, base_counts, frequencies
 from colscope.operators.long_text import restore_top_values
-from colscope.operators.missing import scan_columns
 from colscope.operators.modes import modes, tally
 from colscope.operators.numeric import reported_statistics
 from colscope.operators.quantiles import quartiles

@@ -24,7 +24,8 @@ from colscope.functions.columns import (
     require_groups,
 )
 from colscope.functions.numbers import fence_columns, outlier_side
-from colscope.operators.missing import count_missing, scan_columns
+from colscope.operators.columnwise import scan_columns
+from colscope.operators.missing import count_missing
 from colscope.plans.joins import attach
 
 # Distinct counts use 2^14 HyperLogLog registers, for a standard error of 0.8%.

@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from colscope.functions.columns import Names, col
 from colscope.plans.settings import broadcast_rows
@@ -30,3 +31,15 @@ def attach(
         staged = stage(figures)
         figures, at_most = staged.table, staged.size
     return join_groups(rows, figures.hint("broadcast" if at_most <= limit else "merge"), keys, how)
+
+
+def look_up(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
+    """The rows whose ``key`` occurs in the staged table ``wanted``.
+
+    Whole-number keys also bound the scan by their range, so that files outside it are skipped.
+    """
+    keys = wanted.select(col(key))
+    count, first, last = keys.agg(F.count(F.lit(1)), F.min(col(key)), F.max(col(key))).first()
+    if isinstance(rows.schema[key].dataType, T.IntegralType):
+        rows = rows.where(col(key).between(first, last) | col(key).isNull())
+    return attach(rows, keys, [key], "left_semi", at_most=count)

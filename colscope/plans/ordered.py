@@ -6,6 +6,7 @@ before it from the totals of its siblings, so a window over one slice is enough
 """
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -15,7 +16,7 @@ from colscope.functions.columns import Names, cols
 from colscope.functions.times import EPOCH, seconds_between
 from colscope.plans.joins import attach
 from colscope.plans.settings import slice_rows
-from colscope.plans.staging import stage
+from colscope.plans.staging import Staged, stage
 
 # A slice is cut into this many times more parts than evenly spread values would need, up to a most.
 OVERCUT, MOST_PARTS = 64, 65_536
@@ -33,88 +34,112 @@ def running_totals(
     Adds ``previous``, the preceding value of ``order``, and for each weight column ``<weight>_before``
     and ``<weight>_total``: its sums over the earlier rows and over the whole group.
 
-    ``table`` is read several times, so it should be staged, and has at most ``size`` rows. ``order`` is
-    a number or a time without zone; it is never missing and does not repeat within a group.
+    ``table`` is read several times, so it should be staged, and has at most ``size`` rows. ``order`` is a
+    number or a time without zone and is never missing. Equal values stay together, so merge them first.
 
     ``wanted`` filters the result by the weights and their sums. It must also hold for any stretch of
     neighbouring rows, taken as one, that has a wanted row: other stretches are dropped before any sorting.
     """
-    rows = table.withColumns(
-        {
-            "_slice": F.lit(0).cast("long"),
-            "previous": F.lit(None).cast(table.schema[order].dataType),
-            **{f"{weight}_before": F.lit(0).cast("long") for weight in weights},
-            **{f"{weight}_total": F.lit(None).cast("long") for weight in weights},
-        }
-    )
-    if size > slice_rows(table.sparkSession):
-        rows = _slice_large_groups(rows, keys, order, weights, wanted)
-    rows = _accumulate(rows, keys, order, weights, wanted)
-    return rows.drop("_slice")
-
-
-def _accumulate(rows: DataFrame, keys: Names, order: str, weights: Names, wanted: Column | None) -> DataFrame:
-    """Turn what is known about the start of each slice into the same about each row in it."""
-    ordered = Window.partitionBy(*keys, "_slice").orderBy(order)
-    earlier = ordered.rowsBetween(Window.unboundedPreceding, -1)
-    whole = ordered.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    updates = {"previous": F.coalesce(F.lag(order).over(ordered), "previous")}
-    for weight in weights:
-        before, total = f"{weight}_before", f"{weight}_total"
-        updates[before] = F.col(before) + F.coalesce(F.sum(weight).over(earlier), F.lit(0))
-        updates[total] = F.coalesce(total, F.sum(weight).over(whole))
-    rows = rows.withColumns(updates)
-    return rows if wanted is None else rows.where(wanted)
-
-
-def _slice_large_groups(
-    rows: DataFrame, keys: Names, order: str, weights: Names, wanted: Column | None
-) -> DataFrame:
-    """Cut until every slice fits a task. A slice's number is the count of rows before it in its group."""
-    limit = slice_rows(rows.sparkSession)
-    carried = ["previous", *(f"{weight}_{suffix}" for weight in weights for suffix in ("before", "total"))]
-    extent = ["_rows", "_low", "_high"]
-    measure_extent = [F.count(F.lit(1)).alias("_rows"), F.min("_at").alias("_low"), F.max("_at").alias("_high")]
-    too_large = (F.col("_rows") > limit) & (F.col("_low") < F.col("_high"))
-    part_count = F.least(OVERCUT * F.col("_rows") / limit, F.lit(MOST_PARTS))
-    part_width = F.least((F.col("_high") - F.col("_low")) / part_count, F.lit(WIDEST_PART))
-    part = F.when(too_large, F.floor(F.try_divide(F.col("_at") - F.col("_low"), part_width)))
-
-    is_time = isinstance(rows.schema[order].dataType, T.TimestampNTZType)
-    number = seconds_between(F.expr(EPOCH), F.col(order)) if is_time else F.col(order)
-    placed = rows.withColumn("_at", log_axis(number.cast("double")))
-    groups = stage(placed.groupBy(*keys).agg(*measure_extent).where(too_large))
-    if groups.size == 0:
+    slices = _Slices(keys, order, weights, wanted, slice_rows(table.sparkSession))
+    rows = slices.one_per_group(table)
+    if size > slices.limit:
+        rows = slices.cut_to_fit(rows)
+    return slices.accumulate(rows).select(*table.columns, *slices.context)
+
+
+@dataclass(frozen=True)
+class _Slices:
+    """The steps of ``running_totals``.
+
+    Until the last step, each row carries what is true at the start of its slice: ``_slice``, the number of
+    rows before it in the group, and the ``context`` columns.
+    """
+
+    keys: Names
+    order: str
+    weights: Names
+    wanted: Column | None
+    limit: int
+
+    @property
+    def context(self) -> list[str]:
+        return ["previous", *(f"{weight}_{suffix}" for weight in self.weights for suffix in ("before", "total"))]
+
+    def one_per_group(self, table: DataFrame) -> DataFrame:
+        """Start with whole groups as slices: nothing lies before them, and their totals are not known yet."""
+        return table.withColumns(
+            {
+                "_slice": F.lit(0).cast("long"),
+                "previous": F.lit(None).cast(table.schema[self.order].dataType),
+                **{f"{weight}_before": F.lit(0).cast("long") for weight in self.weights},
+                **{f"{weight}_total": F.lit(None).cast("long") for weight in self.weights},
+            }
+        )
+
+    def accumulate(self, members: DataFrame) -> DataFrame:
+        """Turn each slice's context into that of its members, which are rows or parts, and keep the wanted."""
+        ordered = Window.partitionBy(*self.keys, "_slice").orderBy(self.order)
+        earlier = ordered.rowsBetween(Window.unboundedPreceding, -1)
+        whole = ordered.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+        updates = {"previous": F.coalesce(F.lag(self.order).over(ordered), "previous")}
+        for weight in self.weights:
+            before, total = f"{weight}_before", f"{weight}_total"
+            updates[before] = F.col(before) + F.coalesce(F.sum(weight).over(earlier), F.lit(0))
+            updates[total] = F.coalesce(total, F.sum(weight).over(whole))
+        members = members.withColumns(updates)
+        return members if self.wanted is None else members.where(self.wanted)
+
+    def cut_to_fit(self, rows: DataFrame) -> DataFrame:
+        """Cut until every slice fits a task. Each level costs one aggregation and one join."""
+        is_time = isinstance(rows.schema[self.order].dataType, T.TimestampNTZType)
+        number = seconds_between(F.expr(EPOCH), F.col(self.order)) if is_time else F.col(self.order)
+        rows = rows.withColumn("_at", log_axis(number.cast("double")))
+        large_groups = stage(rows.groupBy(*self.keys).agg(*self._extent()).where(self._too_large()))
+        if uncut := large_groups.size:
+            rows = attach(rows, large_groups.table, self.keys, at_most=uncut)
+        while uncut:
+            rows = rows.withColumn("_part", self._part_number()).drop("_rows", "_low", "_high")
+            parts = stage(self._describe_parts(rows))
+            rows, uncut = self._adopt_parts(rows, parts), parts.measure(F.count_if(self._too_large()))
         return rows
 
-    rows = attach(placed, groups.table, keys, at_most=groups.size)
-    unfinished = groups.size
-    while unfinished:
-        rows = rows.withColumn("_part", part).drop(*extent)
+    @staticmethod
+    def _extent() -> list[Column]:
+        return [F.count(F.lit(1)).alias("_rows"), F.min("_at").alias("_low"), F.max("_at").alias("_high")]
+
+    def _too_large(self) -> Column:
+        return (F.col("_rows") > self.limit) & (F.col("_low") < F.col("_high"))
+
+    def _part_number(self) -> Column:
+        """Which equally wide part of its slice a row falls in; null if the slice needs no cutting."""
+        part_count = F.least(OVERCUT * F.col("_rows") / self.limit, F.lit(MOST_PARTS))
+        width = F.least((F.col("_high") - F.col("_low")) / part_count, F.lit(WIDEST_PART))
+        return F.when(self._too_large(), F.floor(F.try_divide(F.col("_at") - F.col("_low"), width)))
+
+    def _describe_parts(self, rows: DataFrame) -> DataFrame:
+        """One row per wanted part, with its extent and, in ``_new``, its number and context as a slice."""
         parts = (
             rows.where(F.col("_part").isNotNull())
-            .groupBy(*keys, "_slice", "_part")
+            .groupBy(*self.keys, "_slice", "_part")
             .agg(
-                *measure_extent,
-                *(F.sum(weight).alias(weight) for weight in weights),
-                *(F.max(name).alias(name) for name in (order, *carried)),
+                *self._extent(),
+                *(F.sum(weight).alias(weight) for weight in self.weights),
+                *(F.max(name).alias(name) for name in (self.order, *self.context)),
             )
         )
-        rows_so_far = F.sum("_rows").over(Window.partitionBy(*keys, "_slice").orderBy(order))
-        parts = parts.withColumn("_new_slice", F.col("_slice") + rows_so_far - F.col("_rows"))
-        parts = _accumulate(parts, keys, order, weights, wanted).drop(order, *weights)
-        renamed = {name: f"_new_{name}" for name in carried}
-        staged = stage(parts.withColumnsRenamed(renamed), unfinished=F.count(F.when(too_large, 1)))
-        unfinished = staged.measured["unfinished"]
-
-        renamed["_slice"] = "_new_slice"
-        rows = (
-            attach(rows, staged.table, [*keys, "_slice", "_part"], at_most=staged.size)
-            .where(F.col("_part").isNull() | F.col("_new_slice").isNotNull())
-            .withColumns({name: F.coalesce(new, name) for name, new in renamed.items()})
-            .drop("_part", *renamed.values())
+        rows_so_far = F.sum("_rows").over(Window.partitionBy(*self.keys, "_slice").orderBy(self.order))
+        parts = self.accumulate(parts.withColumn("_start", F.col("_slice") + rows_so_far - F.col("_rows")))
+        new = F.struct(F.col("_start").alias("_slice"), *self.context).alias("_new")
+        return parts.select(*self.keys, "_slice", "_part", "_rows", "_low", "_high", new)
+
+    def _adopt_parts(self, rows: DataFrame, parts: Staged) -> DataFrame:
+        """Make each wanted part its rows' slice, and drop the rows of the other parts."""
+        return (
+            attach(rows, parts.table, [*self.keys, "_slice", "_part"], at_most=parts.size)
+            .where(F.col("_part").isNull() | F.col("_new").isNotNull())
+            .withColumns({name: F.coalesce(f"_new.{name}", name) for name in ("_slice", *self.context)})
+            .drop("_part", "_new")
         )
-    return rows.drop("_at", *extent)
 
 
 def log_axis(number: Column) -> Column:

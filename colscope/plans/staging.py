@@ -5,10 +5,10 @@ import tempfile
 import threading
 import uuid
 from dataclasses import dataclass
+from functools import cached_property
 from typing import Any
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import Column, DataFrame, SparkSession
 
 from colscope.sources.files import escape_glob, hadoop_path
 
@@ -19,11 +19,18 @@ _folder_lock = threading.Lock()
 
 @dataclass(frozen=True)
 class Staged:
-    """A computed table, with its number of rows and whatever else was measured while writing it."""
+    """A table that has been computed and stored, so that reading it again is cheap and gives the same rows."""
 
     table: DataFrame
-    size: int
-    measured: dict[str, Any]
+
+    @cached_property
+    def size(self) -> int:
+        """The number of rows."""
+        return self.table.count()
+
+    def measure(self, aggregate: Column) -> Any:
+        """The value of an aggregate over the whole table."""
+        return self.table.agg(aggregate).first()[0]
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -46,24 +53,18 @@ def new_workspace(spark: SparkSession, name: str) -> str:
     return f"{shared_folder(spark).rstrip('/')}/{name}-{uuid.uuid4().hex}"
 
 
-def stage(df: DataFrame, *, columnar: bool = False, **measures: Column) -> Staged:
-    """Compute a table once, for several readers. Its size and ``measures`` cost no further pass.
+def stage(df: DataFrame, *, columnar: bool = False) -> Staged:
+    """Compute a table once, for several readers.
 
     It becomes a checkpoint, or with ``columnar`` a Parquet table, which pays off when a large table is read
     many times in part. That table is in a new folder of its own, which goes when the application ends.
     """
     spark = df.sparkSession
-    shared_folder(spark)
-    observation = Observation()
-    aggregates = [aggregate.alias(name) for name, aggregate in measures.items()]
-    observed = df.observe(observation, F.count(F.lit(1)).alias("_size"), *aggregates)
-    if columnar:
-        folder = new_workspace(spark, "staged")
-        observed.write.parquet(folder)
-        path, file_system = hadoop_path(spark, folder)
-        file_system.deleteOnExit(path)
-        table = spark.read.schema(df.schema).parquet(escape_glob(folder))
-    else:
-        table = observed.checkpoint()
-    measured = dict(observation.get)
-    return Staged(table, measured.pop("_size"), measured)
+    if not columnar:
+        shared_folder(spark)
+        return Staged(df.checkpoint())
+    folder = new_workspace(spark, "staged")
+    df.write.parquet(folder)
+    path, file_system = hadoop_path(spark, folder)
+    file_system.deleteOnExit(path)
+    return Staged(spark.read.schema(df.schema).parquet(escape_glob(folder)))

@@ -46,12 +46,10 @@ def read_tables(spark: SparkSession, data_dir: str, names: Iterable[str]) -> dic
 
 
 def read_arrivals(
-    spark: SparkSession, path: str, schema: T.StructType | str, files_per_batch: int | None = None
+    spark: SparkSession, path: str, schema: T.StructType | str, files_per_batch: int = 1000
 ) -> DataFrame:
     """Stream the Parquet files that arrive at a path, against a declared schema."""
-    reader = spark.readStream.schema(schema)
-    if files_per_batch is not None:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch)
     # Spark streams from a folder or a pattern but not from a single file, so the path becomes a pattern.
     folder, separator, name = path.rstrip("/").rpartition("/")
     return reader.parquet(f"{folder}{separator}{{{name}}}")

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from colscope.functions.columns import as_text, col, cols, fields_of
 from colscope.operators.changes import ChangeFeed
-from colscope.plans.joins import attach
+from colscope.plans.joins import look_up
 from colscope.plans.parallel import in_parallel
 from colscope.plans.staging import stage
 from colscope.sources.store import output_table
@@ -43,19 +43,16 @@ def maintained_counts(table: DataFrame, changes: DataFrame, feed: ChangeFeed, ou
         counts.replace(start, "start")
 
     def write(batch: DataFrame, label: str) -> None:
-        incoming = stage(feed.deciding(batch), first=F.min(col(feed.key)), last=F.max(col(feed.key)))
-        keys = incoming.table.select(col(feed.key))
-
-        def touched(rows: DataFrame) -> DataFrame:
-            in_range = col(feed.key).between(incoming.measured["first"], incoming.measured["last"])
-            return attach(rows.where(in_range), keys, [feed.key], "left_semi", at_most=incoming.size)
+        incoming = stage(feed.deciding(batch)).table
+        known = applied.read(before=label, schema=incoming.schema).unionByName(
+            original.withColumn("_deleted", F.lit(False)), allowMissingColumns=True
+        )
+        earlier = look_up(known, incoming, feed.key)
 
+        # An original row has no version, so its state sorts before that of any change.
         state = F.struct("_version", "_deleted", *cols(feed.values))
-        earlier = touched(applied.read(before=label, schema=incoming.table.schema)).unionByName(
-            touched(original).withColumn("_deleted", F.lit(False)), allowMissingColumns=True
-        )
         versions = earlier.select(col(feed.key), state.alias("_old")).unionByName(
-            incoming.table.select(col(feed.key), state.alias("_new")), allowMissingColumns=True
+            incoming.select(col(feed.key), state.alias("_new")), allowMissingColumns=True
         )
         pairs = versions.groupBy(col(feed.key)).agg(F.max("_old").alias("_old"), F.max("_new").alias("_new"))
         old_version = F.col("_old._version")

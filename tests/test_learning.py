@@ -12,6 +12,7 @@ from colscope.learning.chained import chained_imputation
 from colscope.learning.gaps import learn_imputation, learn_missingness
 from colscope.learning.mixture import mixture_modes
 from colscope.learning.models import load_model
+from colscope.learning.scales import order_levels
 from colscope.learning.variable_types import describe_sheet_columns, learn_variable_types
 from colscope.queries import learned
 from colscope.sources.store import read_output
@@ -103,6 +104,14 @@ def test_variable_types_are_learned_without_the_later_labels(spark, data_dir, ou
     assert keyed(learn_variable_types(relabelled, cells, "reviewed_type", early, output_dir), "column_id") == typed
 
 
+@pytest.mark.parametrize("labels", [["discrete"], ["temporal", "Nominal"], []])
+def test_types_are_predicted_from_one_label_or_none(spark, output_dir, labels):
+    columns = columns_table(spark, {"column_id bigint": range(3), "heading string": ["año"], "kind string": labels})
+    cells = table(spark, "column_id bigint, cell string", [(0, "1"), (1, "?"), (9, "x")])
+    typed = records(learn_variable_types(columns, cells, "kind", F.lit(True), output_dir))
+    assert [row["predicted_type"] for row in typed] == 3 * (labels[:1] or [None])
+
+
 def test_planted_humps_are_recovered(spark):
     chance = np.random.default_rng(0)
     logs = np.r_[chance.normal(1, 0.3, 3000), chance.normal(2.5, 0.6, 7000)]
@@ -164,6 +173,15 @@ def test_levels_are_put_in_their_natural_order(spark, data_dir):
     assert scales["r07"] == ["bronce", "plata", "oro"]
 
 
+def test_reversed_constant_and_missing_answers_do_not_upset_the_order(spark):
+    steps = {"cold": 1.0, " COLD": 1.0, "mild": 2.0, "hot": 3.0, "n/a": 9.0}
+    rows = [(word, step, step, -step, 0.1, None) for word, step in steps.items()]
+    rows += [("cold", INF, -999.0, NAN, 0.1, None), *((word, None, None, None, None, None) for word in "xy")]
+    answers = table(spark, "word string, a double, b double, reversed double, same double, none double", rows)
+    levels = keyed(order_levels(answers, ["word"], answers.columns[1:]), "level")
+    assert {level: row["level_no"] for level, row in levels.items()} == {"cold": 1, "x": 2, "y": 2, "mild": 4, "hot": 5}
+
+
 def test_odd_combinations_of_ordinary_values_score_highest(spark):
     chance = np.random.default_rng(4)
     heights = chance.uniform(100, 200, 1000)

@@ -135,8 +135,8 @@ def test_intermediate_results_go_to_the_shared_folder(spark):
     folder = spark.conf.get("spark.checkpoint.dir")
     assert new_workspace(spark, "job").startswith(folder)
     assert all(folder in path for path in stage(spark.range(5), columnar=True).table.inputFiles())
-    staged = stage(spark.range(5), total=F.sum("id"))
-    assert (staged.size, staged.measured) == (5, {"total": 10})
+    staged = stage(spark.range(5))
+    assert (staged.size, staged.measure(F.sum("id"))) == (5, 10)
     assert any(Path(folder).glob("*/rdd-*/part-*"))
 
 

@@ -146,6 +146,21 @@ def test_any_column_name_will_do(spark):
         assert set(keyed(operator(rows), "column_name")) == set(names)
 
 
+def test_rarer_storage_types(spark):
+    rows = spark.range(4).selectExpr(
+        "if(id < 3, 'a', 'A') COLLATE UTF8_LCASE AS collated",
+        "NULL AS void",
+        "make_ym_interval(0, int(id)) AS months",
+        "parse_json(string(id)) AS variant",
+        "map(id, id) AS pairs",
+    )
+    profiles = keyed(colscope.profile(rows), "column_name")
+    assert [row["distinct_count"] for row in profiles.values()] == [2, 0, 4, None, None]
+    assert [row["missing_count"] for row in profiles.values()] == [0, 4, 0, 0, 0]
+    estimates = keyed(colscope.approx_profile(rows), "column_name")
+    assert [estimates[name]["distinct_estimate"] for name in profiles] == [2, 0, 4, 4, 4]
+
+
 def test_a_table_without_rows_still_has_its_columns(cases):
     empty = cases.select("long_tail", "tied", "clock").where("false")
     profiles = keyed(colscope.profile(empty), "column_name")
