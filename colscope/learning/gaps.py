@@ -53,8 +53,8 @@ def learn_missingness(
         rows = df.withColumns({"probability": F.lit(None).cast("double"), "_effects": F.array()})
     else:
         probability, effects = f"1 / (1 + exp(-{formula.sql}))", formula.effects
-        model = formula.pipeline(probability=probability)
-        rows = formula.pipeline(probability=probability, _effects=f"array({', '.join(effects.values())})").transform(df)
+        model = formula.as_model(probability=probability)
+        rows = formula.as_model(probability=probability, _effects=f"array({', '.join(effects.values())})").transform(df)
 
     outcome = (col(key), trains.alias("in_training"), missing.alias("is_missing"), "probability", "_effects")
     scored = stage(rows.select(*outcome))
@@ -90,7 +90,7 @@ def learn_imputation(
     if encodings and encodings[0].field == field:
         scale, *others = encodings
         formula = fit_lasso(df.where(trains), others, F.expr(scale.prepared), logistic=False)
-        model, median = formula.pipeline(prediction=scale.number(formula.sql)), F.expr(scale.number("0D"))
+        model, median = formula.as_model(prediction=scale.number(formula.sql)), F.expr(scale.number("0D"))
         rows = model.transform(rows)
     else:
         model, median = None, F.lit(None).cast("double")

@@ -37,7 +37,7 @@ class LinearFormula:
         """The whole sum. It is never null, whatever a row lacks."""
         return f"({' + '.join([sql_number(self.intercept), *self.effects.values()])})"
 
-    def pipeline(self, **outputs: str) -> PipelineModel:
+    def as_model(self, **outputs: str) -> PipelineModel:
         """A model that adds columns written in terms of this formula, and that Spark alone can save and load."""
         own = f"* EXCEPT ({', '.join(self.cells)})" if self.cells else "*"
         added = ", ".join(f"{sql} AS {name}" for name, sql in outputs.items())

@@ -3,6 +3,7 @@
 Only finite values set fences. An infinity is beyond any fence, and a missing cell is never an outlier.
 """
 
+import math
 from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame
@@ -14,13 +15,14 @@ from colscope.functions.labels import severity
 from colscope.functions.numbers import outlier_side, rounded_percentage
 from colscope.operators.frequencies import Frequencies, frequencies
 from colscope.operators.missing import gaps_in, missing_pattern
-from colscope.operators.quantiles import quartile_summary, quartiles, ranked, touches_cut
+from colscope.operators.quantiles import cuts_touched, quartile_summary, quartiles, ranked
 from colscope.plans.joins import attach, join_groups
 from colscope.plans.ordered import log_axis
+from colscope.plans.parallel import union_all
 from colscope.plans.staging import stage
 
-# Trailing windows are first ranked on this many bands of values per unit of their logarithm.
-BANDS_PER_LOG_UNIT = 32
+# Trailing windows are first ranked on at least this many bands of values per unit of their logarithm.
+FEWEST_BANDS = 16
 
 Fences = Mapping[str, tuple[float, float]]
 
@@ -75,7 +77,7 @@ def trim_outliers(df: DataFrame, column: str, by: Names = ()) -> DataFrame:
     """Remove each group's outliers and set its fences anew, until none is left.
 
     This uncovers outliers that larger ones masked. What remains is always one range of values, so a pass
-    only moves two bounds per group over a frequency table that is computed once. ``rounds`` counts the
+    only narrows each group's view of a frequency table that is computed once. ``rounds`` counts the
     passes that removed something; the fences and the mean describe the kept values.
     """
     freq = frequencies(df, fields_of(df, [column], Kind.NUMERIC), by).finite()
@@ -84,19 +86,16 @@ def trim_outliers(df: DataFrame, column: str, by: Names = ()) -> DataFrame:
     kept = value.between(F.col("min_value"), F.col("max_value")) & outlier_side(value).isNull()
     has_outliers = F.coalesce(outlier_side(F.col("min_value")), outlier_side(F.col("max_value"))).isNotNull()
 
-    def limits(remaining: Frequencies, rounds: int) -> DataFrame:
-        figures = ("min_value", "max_value", "low_fence", "high_fence", F.lit(rounds).alias("rounds"))
-        return quartiles(remaining).select(*freq.keys, *figures)
-
-    state, rounds = stage(limits(freq, 0)), 0
-    while unsettled := state.measure(F.count_if(has_outliers)):
-        rounds += 1
-        remaining = attach(freq.table, state.table.where(has_outliers), freq.keys, "inner", at_most=unsettled)
-        moved = limits(freq.with_table(remaining.where(kept)), rounds)
-        state = stage(moved.unionByName(state.table.where(~has_outliers)))
+    passes = [stage(quartiles(freq))]
+    while unsettled := passes[-1].measure(F.count_if(has_outliers)):
+        remaining = attach(freq.table, passes[-1].table.where(has_outliers), freq.keys, "inner", at_most=unsettled)
+        passes.append(stage(quartiles(freq.with_table(remaining.where(kept)))))
+    settled = union_all(
+        summary.table.where(~has_outliers).withColumn("rounds", F.lit(number)) for number, summary in enumerate(passes)
+    )
 
     kept_count = F.sum(F.when(kept, weight))
-    outcome = attach(freq.table, state.table, freq.keys, at_most=freq.most_groups).groupBy(*freq.keys).agg(
+    outcome = freq.beside(settled).groupBy(*freq.keys).agg(
         *(F.max(name).alias(name) for name in ("rounds", "low_fence", "high_fence")),
         kept_count.alias("kept_count"),
         (F.sum(weight) - kept_count).alias("removed_count"),
@@ -136,15 +135,18 @@ def trailing_outliers(df: DataFrame, column: str, time: str, by: Names = (), day
 
 
 def _trailing_windows(daily: Frequencies, days: int) -> Frequencies:
-    """A small frequency table per day with exactly the quartiles of the window before that day.
+    """A small frequency table per day with exactly the fences of the window before that day.
 
     Copying every value into each of its windows would multiply the data by ``days``. Only the counts of
     coarse bands are copied. They show which few bands hold a window's quartiles; those are filled with
-    their values, and every other band is represented by its least value.
+    their values, and every other band is represented by its least value. Finer bands mean more counts and
+    fewer values to copy, and the two balance near the square root of the values per day.
     """
     keys, day = daily.keys, daily.keys[len(daily.by) - 1]
     lag = F.explode(F.sequence(F.lit(1), F.lit(days)))
-    values = daily.table.withColumn("band", F.floor(log_axis(F.col("value")) * BANDS_PER_LOG_UNIT))
+    values_per_day = daily.size // max(daily.table.select(*keys).distinct().count(), 1)
+    fineness = max(FEWEST_BANDS, math.isqrt(values_per_day) // 3)
+    values = daily.table.withColumn("band", F.floor(log_axis(F.col("value")) * fineness))
     merged = [F.min("value").alias("value"), F.sum("freq").alias("freq")]
     bands = (
         values.groupBy(*keys, "band")
@@ -155,7 +157,8 @@ def _trailing_windows(daily: Frequencies, days: int) -> Frequencies:
         .agg(*merged)
     )
     bands = ranked(Frequencies(bands, daily.fields, daily.by), carried=["band"])
-    bands = stage(bands.select(*keys, "band", "value", "freq", touches_cut(4).alias("decisive"))).table
+    decisive = F.lit(1).between(*cuts_touched(4)) | F.lit(3).between(*cuts_touched(4))
+    bands = stage(bands.select(*keys, "band", "value", "freq", decisive.alias("decisive"))).table
 
     requests = (
         bands.where("decisive")

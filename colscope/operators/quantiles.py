@@ -19,8 +19,8 @@ def ranked(freq: Frequencies, wanted: Column | None = None, carried: Names = ())
     return running_totals(numbers, freq.size, freq.keys, "value", ["freq"], wanted)
 
 
-def _cuts_touched(parts: int) -> tuple[Column, Column]:
-    """The first and last of the cuts into equal parts that lean on a ``ranked`` row.
+def cuts_touched(parts: int) -> tuple[Column, Column]:
+    """The first and last of the cuts into equal parts that lean on a ``ranked`` row, or a stretch of them.
 
     Cut ``i`` lies at rank ``(freq_total - 1) * i / parts`` and leans on the observations less than one rank
     away. Integer arithmetic keeps this exact for any number of rows.
@@ -31,17 +31,12 @@ def _cuts_touched(parts: int) -> tuple[Column, Column]:
     return F.expr(first), F.expr(last)
 
 
-def touches_cut(parts: int) -> Column:
-    """Whether a ``ranked`` row, or a stretch of them, decides any of the cuts into equal parts."""
-    first, last = _cuts_touched(parts)
-    return first <= last
-
-
 def cut_points(freq: Frequencies, parts: int) -> DataFrame:
     """The values that cut each group into equal parts: its keys, ``cut`` from 0 to ``parts``, ``value``."""
+    first, last = cuts_touched(parts)
     neighbours = (
-        ranked(freq, touches_cut(parts))
-        .withColumn("cut", F.explode(F.sequence(*_cuts_touched(parts))))
+        ranked(freq, wanted=first <= last)
+        .withColumn("cut", F.explode(F.sequence(first, last)))
         .groupBy(*freq.keys, "cut")
         .agg(F.min("value").alias("low"), F.max("value").alias("high"), F.max("freq_total").alias("value_count"))
     )

@@ -3,28 +3,40 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from colscope.functions.columns import Names, col, cols, fields_of
+from colscope.functions.columns import Names, col, cols, fields_of, require_groups
 from colscope.plans.joins import attach
 from colscope.plans.ordered import first_rows
-from colscope.plans.staging import stage
+from colscope.plans.staging import Staged, stage
+
+# A group's first shortlist is expected to hold twice its sample and this many keys more.
+SPARE_KEYS = 50
 
 
 def stratified_sample(df: DataFrame, key: str, by: Names, size: int, seed: int) -> DataFrame:
     """Draw ``size`` rows from each group without replacement, or all of a smaller group.
 
-    Rows with the same ``key`` are copies and count once. The keys with the smallest seeded hashes are
-    drawn, so the order of rows does not matter; only keys are shuffled until the draw is made. Adds the
-    group's ``population_count`` and the ``sampling_weight``: how many rows each drawn one stands for.
+    Rows with the same ``key`` are copies and count once. Each key gets a lot between 0 and 1 from a seeded
+    hash, and the lowest lots win, so the order of rows does not matter. Only keys with a lot low enough to
+    stand a chance are ranked; should that leave any group short, the bar is raised and the draw repeated.
+
+    Adds the group's ``population_count`` and the ``sampling_weight``: how many rows each drawn one stands for.
     """
     fields_of(df, [key, *by])
-    if size < 1 or not by:
-        raise ValueError("expected a positive size and at least one group column")
-    members = stage(df.select(*cols(by), col(key)).distinct(), columnar=True)
-    populations = members.table.groupBy(*cols(by)).agg(F.count(F.lit(1)).alias("population_count"))
-    drawn = first_rows(members.table, by, [F.xxhash64(F.lit(seed), col(key)), col(key)], size, "_draw")
-
+    require_groups(by)
+    if size < 1:
+        raise ValueError("a sample needs at least one row per group")
     population = F.col("population_count")
-    weights = attach(drawn, populations, by, at_most=members.size).select(
-        col(key), population, (population / F.least(population, F.lit(size))).alias("sampling_weight")
-    )
-    return attach(df, weights, [key], "inner", at_most=members.size).dropDuplicates([key])
+    sample_count = F.least(population, F.lit(size))
+    members = stage(df.select(*cols(by), col(key)).distinct(), columnar=True).table
+    groups = stage(members.groupBy(*cols(by)).agg(F.count(F.lit(1)).alias("population_count")))
+    members = attach(members, groups.table, by, at_most=groups.size)
+    lot = F.xxhash64(F.lit(seed), col(key)) / 2.0**64 + 0.5
+
+    def draw(shortlist: int) -> Staged:
+        return stage(first_rows(members.where(lot * population <= shortlist), by, [lot, col(key)], size, "_rank"))
+
+    shortlist, due = 2 * size + SPARE_KEYS, groups.measure(F.sum(sample_count)) or 0
+    while (drawn := draw(shortlist)).size < due:
+        shortlist *= 2
+    weights = drawn.table.select(col(key), population, (population / sample_count).alias("sampling_weight"))
+    return attach(df, weights, [key], "inner", at_most=drawn.size).dropDuplicates([key])

@@ -5,7 +5,6 @@ from pathlib import Path
 
 import pytest
 
-from colscope.plans.settings import BROADCAST_ROWS, SLICE_ROWS, session_options
 from colscope.session import build_session
 
 
@@ -34,13 +33,6 @@ def data_root() -> Path:
     return Path(os.environ["TEST_DATA_DIR"])
 
 
-@pytest.fixture
-def large_table_plans(spark):
-    """Limits so low that small tables get the plans of huge ones: sliced groups and shuffled joins."""
-    with session_options(spark, {SLICE_ROWS: "40", BROADCAST_ROWS: "3"}):
-        yield
-
-
 @pytest.fixture
 def output_dir(tmp_path) -> str:
     """An output folder that does not exist yet."""

@@ -8,8 +8,12 @@ from pathlib import Path
 import duckdb
 from pyspark.sql import DataFrame, SparkSession
 
+from colscope.plans.settings import BROADCAST_ROWS, SLICE_ROWS
 from colscope.sources.tables import small_table
 
+# Limits so low that small tables get the plans of huge ones: sliced groups and shuffled joins.
+LARGE_TABLE_PLANS = {SLICE_ROWS: "40", BROADCAST_ROWS: "3"}
+
 
 def records(df: DataFrame) -> list[dict]:
     """A result as plain rows."""

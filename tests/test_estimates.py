@@ -89,6 +89,13 @@ def test_a_sample_is_repeatable_even_and_weighted(spark):
     assert all(abs(count - 200) < 40 for count in Counter(key // 1000 for key in sample if key < 3000).values())
 
 
+def test_a_shortlist_that_is_too_short_does_not_change_the_sample(spark, monkeypatch):
+    rows = spark.range(500).selectExpr("id", "id % 3 AS grp")
+    sample = keyed(stratified_sample(rows, "id", ["grp"], 20, seed=1), "id")
+    monkeypatch.setattr("colscope.operators.sampling.SPARE_KEYS", -30)
+    assert keyed(stratified_sample(rows, "id", ["grp"], 20, seed=1), "id") == sample
+
+
 def test_the_sampled_profile(spark, data_dir, output_dir):
     profiles = keyed(estimates.sampled_profile(spark, str(data_dir), output_dir, seed=3), "store_id")
     stores = run_sql(

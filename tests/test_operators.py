@@ -38,6 +38,16 @@ def test_trimming_uncovers_masked_outliers(spark):
     assert_has(outcome, rounds=2, kept_count=6, removed_count=2, low_fence=-1.5, high_fence=8.5, mean=3.5)
 
 
+def test_trimming_goes_on_for_as_long_as_it_takes(spark):
+    kept = values = 1.7 ** np.arange(600.0)
+    passes = 0
+    while (inside := kept <= np.percentile(kept, [25, 75]) @ [-1.5, 2.5]).sum() < len(kept):
+        kept, passes = kept[inside], passes + 1
+    (outcome,) = records(trim_outliers(columns_table(spark, {"x double": values}), "x"))
+    assert passes > 15
+    assert_has(outcome, rounds=passes, kept_count=len(kept), mean=kept.mean())
+
+
 def test_a_trailing_window_leaves_out_the_day_itself(spark):
     prices = [(1, 10.0), (1, 20.0), (3, 100.0), (4, 100.0), (7, 5.0)]
     rows = table(spark, "sold date, x double", ((dt.date(2024, 1, day), x) for day, x in prices))

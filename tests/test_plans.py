@@ -20,7 +20,7 @@ from colscope.plans.joins import attach
 from colscope.plans.ordered import first_rows, running_totals
 from colscope.plans.settings import BROADCAST_ROWS, SLICE_ROWS, session_options
 from colscope.plans.staging import new_workspace, shared_folder, stage
-from tests.helpers import assert_has, final_plan, keyed, records, table
+from tests.helpers import LARGE_TABLE_PLANS, assert_has, final_plan, keyed, records, table
 
 chance = random.Random(7)
 DISTRIBUTIONS = {
@@ -39,9 +39,10 @@ def weighted(spark):
     return rows, stage(table(spark, "name string, value double, weight bigint", rows))
 
 
-def test_running_totals_match_a_sort(weighted, large_table_plans):
+def test_running_totals_match_a_sort(spark, weighted):
     rows, staged = weighted
-    totals = keyed(running_totals(staged.table, staged.size, ["name"], "value", ["weight"]), "name", "value")
+    with session_options(spark, LARGE_TABLE_PLANS):
+        totals = keyed(running_totals(staged.table, staged.size, ["name"], "value", ["weight"]), "name", "value")
     assert len(totals) == len(rows)
     for name in DISTRIBUTIONS:
         values, weights = zip(*sorted(row[1:] for row in rows if row[0] == name))

@@ -1,12 +1,53 @@
 """Every ready-made query that SQL can state must agree with that SQL, as run by DuckDB."""
 
+from concurrent.futures import Future, ThreadPoolExecutor
+from pathlib import Path
+
 import pytest
 
+from colscope.plans.settings import session_options
 from colscope.queries import equivalent_sql, has_equivalent_sql, ready_made
-from tests.awkward_tables import write_awkward_tables
-from tests.helpers import assert_same_rows, records, run_sql
+from tests.awkward_tables import write_awkward_tables, write_empty_tables
+from tests.helpers import LARGE_TABLE_PLANS, assert_same_rows, records, run_sql
+
+QUERIES = ready_made()
+EXACT = [name for name in QUERIES if has_equivalent_sql(name)]
+
+# Queries that describe columns or tables have rows even when the tables have none.
+ROWS_FROM_EMPTY_TABLES = {
+    "profile_table": 13, "profile_column": 1, "profile_report": 5, "profile_wide_table": 69, "profile_numeric": 8,
+    "profile_categorical": 3, "profile_temporal": 7, "temporal_extent": 2, "column_counts": 7,
+    "nested_field_profile": 6, "catalog_profile_resume": 47, "numeric_summary": 1, "central_tendency": 3,
+    "dispersion": 8, "skewness": 7, "kurtosis": 50, "summary_rollup": 1, "skew_transforms": 15,
+    "symmetrizing_power": 5, "top_value": 4, "numeric_modes": 50, "text_length_profile": 21, "missing_values": 69,
+    "missing_overview": 6, "column_diagnosis": 69, "variable_types": 26, "disguised_missing": 82,
+    "prune_columns": 69, "outlier_summary": 3, "cap_outliers": 2, "csv_load_profile": 5, "repeated_rows_audit": 3,
+    "join_key_coverage": 3, "merged_table_profile": 10, "distribution_distance": 3, "approx_profile": 13,
+}
+
+
+def run_selected(request, spark, data_dir: Path) -> dict[str, Future]:
+    """Run the queries of a class's selected tests, several at a time, since each is too small to fill the cores."""
+    names = [item.callspec.params["name"] for item in request.session.items if item.cls is request.cls]
+
+    def run(name: str) -> list[dict]:
+        return records(QUERIES[name](spark, str(data_dir)))
+
+    with ThreadPoolExecutor(4) as pool:
+        return {name: pool.submit(run, name) for name in names}
+
+
+@pytest.mark.parametrize("name", EXACT)
+class TestSampleTables:
+    @pytest.fixture(scope="class")
+    @classmethod
+    def results(cls, request, spark, data_root):
+        return run_selected(request, spark, data_root / "sf0.01")
 
-EXACT_QUERIES = {name: query for name, query in ready_made().items() if has_equivalent_sql(name)}
+    def test_query_agrees_with_sql(self, results, data_root, name):
+        expected = run_sql(equivalent_sql(name), data_root / "sf0.01")
+        assert expected
+        assert_same_rows(results[name].result(), expected)
 
 
 @pytest.fixture(scope="module")
@@ -14,17 +55,26 @@ def awkward_dir(data_root, tmp_path_factory):
     return write_awkward_tables(data_root / "sf0.001", tmp_path_factory.mktemp("awkward"))
 
 
-def check(spark, name, data_dir):
-    expected = run_sql(equivalent_sql(name), data_dir)
-    assert expected
-    assert_same_rows(records(EXACT_QUERIES[name](spark, str(data_dir))), expected)
+@pytest.mark.parametrize("name", EXACT)
+class TestAwkwardTablesWithThePlansOfLargeOnes:
+    @pytest.fixture(scope="class")
+    @classmethod
+    def results(cls, request, spark, awkward_dir):
+        with session_options(spark, LARGE_TABLE_PLANS):
+            return run_selected(request, spark, awkward_dir)
 
+    def test_query_agrees_with_sql(self, results, awkward_dir, name):
+        expected = run_sql(equivalent_sql(name), awkward_dir)
+        assert expected
+        assert_same_rows(results[name].result(), expected)
 
-@pytest.mark.parametrize("name", EXACT_QUERIES)
-def test_on_the_sample_tables(spark, data_root, name):
-    check(spark, name, data_root / "sf0.01")
 
+@pytest.mark.parametrize("name", QUERIES)
+class TestEmptyTables:
+    @pytest.fixture(scope="class")
+    @classmethod
+    def results(cls, request, spark, data_root, tmp_path_factory):
+        return run_selected(request, spark, write_empty_tables(data_root / "sf0.001", tmp_path_factory.mktemp("empty")))
 
-@pytest.mark.parametrize("name", EXACT_QUERIES)
-def test_on_awkward_tables_with_the_plans_of_large_ones(spark, awkward_dir, large_table_plans, name):
-    check(spark, name, awkward_dir)
+    def test_query_runs(self, results, name):
+        assert len(results[name].result()) == ROWS_FROM_EMPTY_TABLES.get(name, 0)
