@@ -1,13 +1,16 @@
 """Joins on group keys, where null is a key like any other."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from colscope.functions.columns import Names, col
-from colscope.plans.settings import broadcast_rows
+from colscope.plans.settings import broadcast_rows, slice_rows
 from colscope.plans.staging import stage
 
+# No more keys than this can each hold a thousandth of the rows.
+MOST_HOT_KEYS = 1000
+
 
 def join_groups(left: DataFrame, right: DataFrame, keys: Names, how: str = "left") -> DataFrame:
     """Join on equal keys, with null equal to null, and keep the left side's key columns."""
@@ -21,16 +24,33 @@ def attach(
 ) -> DataFrame:
     """Give each row the figures of its group; ``figures`` has one row per group.
 
-    The figures are broadcast only when they are known to be few: from the caller's bound
-    ``at_most``, or else by staging and counting them. Otherwise both sides are shuffled, and adaptive
-    execution splits the partitions of hot keys. It is free to do so, because no later aggregation can
-    depend on the partitioning of a null-safe join.
+    The figures are broadcast only when they are known to be few: from the caller's bound ``at_most``, or
+    else by staging and counting them. Otherwise both sides are shuffled, except for the rows of hot groups.
+    Those stay where they are, and only their few figures are broadcast.
     """
     limit = broadcast_rows(rows.sparkSession)
     if at_most is None or at_most > limit:
         staged = stage(figures)
         figures, at_most = staged.table, staged.size
-    return join_groups(rows, figures.hint("broadcast" if at_most <= limit else "merge"), keys, how)
+    if at_most <= limit:
+        return join_groups(rows, F.broadcast(figures), keys, how)
+
+    key_hash = F.xxhash64(*(col(key).try_cast(rows.schema[key].dataType) for key in keys))
+    hot_hashes = [] if rows.isStreaming else _hot_values(rows, key_hash)
+    if not hot_hashes:
+        return join_groups(rows, figures.hint("merge"), keys, how)
+    is_hot = key_hash.isin(hot_hashes)
+    hot = join_groups(rows.where(is_hot), F.broadcast(figures.where(is_hot)), keys, how)
+    return hot.unionByName(join_groups(rows.where(~is_hot), figures.hint("merge"), keys, how))
+
+
+def _hot_values(rows: DataFrame, value: Column) -> list[int]:
+    """The values with more rows than one task's share. A sketch will do, as only balance depends on it."""
+    spark = rows.sparkSession
+    leaders = F.call_function("approx_top_k", value, F.lit(MOST_HOT_KEYS))
+    total, counted = rows.agg(F.count(F.lit(1)), leaders).first()
+    share = max(total / int(spark.conf.get("spark.sql.shuffle.partitions")), slice_rows(spark))
+    return [item for item, count in counted if count > share]
 
 
 def look_up(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:

@@ -4,6 +4,7 @@ import datetime as dt
 import math
 import random
 import sys
+from collections import Counter
 from itertools import accumulate
 from pathlib import Path
 from types import SimpleNamespace
@@ -107,20 +108,20 @@ def test_only_the_chosen_columns_are_read_and_no_python_runs(spark, data_root):
 
 
 def test_figures_are_broadcast_only_when_they_are_few(spark):
-    ids = spark.range(90_000, numPartitions=30)
-    rows = ids.selectExpr("if(id % 3 = 0, NULL, id % 1000) AS grp", "sha2(string(id), 0) AS x")
-    figures = spark.range(1000).selectExpr("nullif(id, 0) AS grp", "id AS figure")
-    assert "BroadcastHashJoin" in final_plan(attach(rows, figures, ["grp"]).groupBy("figure").count())
-
-    small_partitions = {
-        BROADCAST_ROWS: "999",
-        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
-        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "100k",
-        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "100k",
-    }
-    with session_options(spark, small_partitions):
-        plan = final_plan(attach(rows, figures, ["grp"]).groupBy("grp").agg(F.max("x"), F.max("figure")))
-    assert "SortMergeJoin(skew=true)" in plan and "Broadcast" not in plan
+    rows, figures = spark.range(5000).selectExpr("id % 1000 AS grp"), spark.range(1000).selectExpr("id AS grp", "id")
+    assert "BroadcastHashJoin" in final_plan(attach(rows, figures, ["grp"]))
+    with session_options(spark, {BROADCAST_ROWS: "999"}):
+        assert "Broadcast" not in final_plan(attach(rows, figures, ["grp"]))
+
+
+def test_a_hot_key_does_not_gather_in_one_task_of_a_shuffled_join(spark):
+    rows = spark.range(30_000, numPartitions=8).selectExpr("if(id % 3 = 0, NULL, int(id % 1000 + 1)) AS grp")
+    figures = spark.range(1001).selectExpr("nullif(id, 0) AS grp", "id AS figure")
+    with session_options(spark, {**LARGE_TABLE_PLANS, "spark.sql.adaptive.enabled": "false"}):
+        joined = records(attach(rows, figures, ["grp"]).withColumn("task", F.spark_partition_id()))
+    assert len(joined) == 30_000
+    assert all(row["figure"] == (row["grp"] or 0) for row in joined)
+    assert max(Counter(row["task"] for row in joined).values()) < len(joined) / 8
 
 
 @pytest.mark.parametrize("count", [3, 1200])
