@@ -38,7 +38,7 @@ def _catalog(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 
 def _exports(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     layout = ExportLayout(T.StructType.fromDDL(args.schema), args.delimiter)
-    return (gate_exports if args.gate else load_exports)(spark, args.input_dir, layout, args.output_dir)
+    return (gate_exports if args.gate else load_exports)(spark, args.input_dir, layout, args.output_dir, args.load)
 
 
 def _query(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
@@ -78,6 +78,7 @@ def build_parser() -> argparse.ArgumentParser:
     exports.add_argument("output_dir")
     exports.add_argument("--schema", required=True, metavar="DDL", help="like 'price double, sold_at timestamp_ntz'")
     exports.add_argument("--delimiter", default=";")
+    exports.add_argument("--load", metavar="NAME", help="add to the earlier loads under this name")
     exports.add_argument("--gate", action="store_true", help="hold back files that have lost too many cells")
 
     query = commands.add_parser("query", help="run a ready-made query on the shop chain's tables")

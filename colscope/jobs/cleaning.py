@@ -1,5 +1,6 @@
 """Acting on a profile: dropping useless columns, filling gaps, and capping or setting aside outliers."""
 
+from collections.abc import Callable
 from functools import partial
 
 from pyspark.sql import Column, DataFrame
@@ -13,7 +14,7 @@ from colscope.operators.cells import per_column
 from colscope.operators.columnwise import scan_columns
 from colscope.operators.imputation import apply_fills, fill_values
 from colscope.operators.missing import count_missing, graded
-from colscope.operators.outliers import Fences, collect_fences, fence_crossing
+from colscope.operators.outliers import Fences, collect_fences, fence_crossing, fences_of
 from colscope.operators.quantiles import quartile_summary
 from colscope.plans.joins import attach
 from colscope.plans.staging import stage
@@ -75,7 +76,7 @@ def cap_outliers(df: DataFrame, columns: Names, output_dir: str) -> DataFrame:
     fences = collect_fences(publish(quartile_summary(df, columns), output_dir, "fences"))
     capped = publish(apply_caps(df, columns, fences), output_dir, "capped")
 
-    def of_finite(aggregate, field: T.StructField) -> Column:
+    def of_finite(aggregate: Callable[[Column], Column], field: T.StructField) -> Column:
         return aggregate(as_finite(field))
 
     def count_capped(side: str, field: T.StructField) -> Column:
@@ -86,8 +87,8 @@ def cap_outliers(df: DataFrame, columns: Names, output_dir: str) -> DataFrame:
         df,
         fields,
         value_count=partial(of_finite, F.count),
-        low_fence=lambda field: F.lit(fences.get(field.name, (None, None))[0]).cast("double"),
-        high_fence=lambda field: F.lit(fences.get(field.name, (None, None))[1]).cast("double"),
+        low_fence=lambda field: fences_of(field, fences)[0],
+        high_fence=lambda field: fences_of(field, fences)[1],
         capped_low=partial(count_capped, "low"),
         capped_high=partial(count_capped, "high"),
         mean_before=mean,

@@ -1,4 +1,7 @@
-"""Taking in raw text: delimited exports and JSON payloads. What cannot be read is kept, with its origin."""
+"""Taking in raw text: delimited exports and JSON payloads. What cannot be read is kept, with its origin.
+
+A run replaces the tables of the run before, unless it names its ``load``: differently named loads add up.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,14 +21,17 @@ from colscope.sources.store import publish, publish_all
 def _parse(spark: SparkSession, source: DataFrame | str, layout: ExportLayout) -> DataFrame:
     """Parse a table of lines or a folder of files, once for all the tables that are written from it."""
     lines = source if isinstance(source, DataFrame) else read_export_files(spark, str(source))
-    return stage(parse_lines(lines.select(*LINE_COLUMNS), layout), columnar=True).table
+    lines = lines.select(*LINE_COLUMNS).withColumn("line_no", F.col("line_no").cast("long"))
+    return stage(parse_lines(lines, layout), columnar=True).table
 
 
 def _typed_rows(lines: DataFrame, layout: ExportLayout) -> DataFrame:
     return lines.where(F.col("status") == GOOD).select("file_name", "line_no", *cols(layout.schema.names))
 
 
-def load_exports(spark: SparkSession, source: DataFrame | str, layout: ExportLayout, output_dir: str) -> DataFrame:
+def load_exports(
+    spark: SparkSession, source: DataFrame | str, layout: ExportLayout, output_dir: str, load: str | None = None
+) -> DataFrame:
     """Write the good lines as typed ``rows`` and the bad ones to ``quarantine``; profile the former.
 
     ``source`` is a folder of files, or a table of ``file_name``, ``line_no`` and ``raw_line``. The result
@@ -34,6 +40,7 @@ def load_exports(spark: SparkSession, source: DataFrame | str, layout: ExportLay
     lines = _parse(spark, source, layout)
     written = publish_all(
         output_dir,
+        load,
         rows=_typed_rows(lines, layout),
         quarantine=lines.where(F.col("status") == BAD).select(*LINE_COLUMNS, "reason"),
     )
@@ -42,7 +49,9 @@ def load_exports(spark: SparkSession, source: DataFrame | str, layout: ExportLay
     return brief_profile(written["rows"], layout.schema.names).withColumns(counts)
 
 
-def gate_exports(spark: SparkSession, source: DataFrame | str, layout: ExportLayout, output_dir: str) -> DataFrame:
+def gate_exports(
+    spark: SparkSession, source: DataFrame | str, layout: ExportLayout, output_dir: str, load: str | None = None
+) -> DataFrame:
     """Accept or hold back each file by the share of its cells that are missing or on bad lines.
 
     A file is accepted if it has a good line and that share does not get the worst grade. Writes the good
@@ -67,6 +76,7 @@ def gate_exports(spark: SparkSession, source: DataFrame | str, layout: ExportLay
     accepted = judged.where("accepted")
     return publish_all(
         output_dir,
+        load,
         rows=_typed_rows(accepted, layout),
         quarantine=accepted.where(status == BAD).select(*LINE_COLUMNS, "reason"),
         held_back=judged.where("NOT accepted").select(*LINE_COLUMNS),

@@ -34,12 +34,12 @@ def store_baseline(df: DataFrame, columns: Names, baseline_dir: str) -> None:
     )
 
 
-def validate_days(df: DataFrame, time: str, baseline_dir: str, output_dir: str) -> DataFrame:
+def validate_days(df: DataFrame, time: str, baseline_dir: str, output_dir: str, load: str | None = None) -> DataFrame:
     """Judge each day and baseline column, and write the rows to ``accepted`` or ``quarantine`` by whole days.
 
     A column fails if its missingness grade is worse than the baseline's, or too many of its values are
     unusual: numbers outside the baseline's fences, or categories that it never had. A day is accepted if
-    no column fails. The ``verdicts`` are written and returned.
+    no column fails. The ``verdicts`` are written and returned. Runs for differently named loads add up.
     """
     spark = df.sparkSession
     baseline = read_output(spark, baseline_dir, "baseline")
@@ -48,9 +48,7 @@ def validate_days(df: DataFrame, time: str, baseline_dir: str, output_dir: str)
     dated = df.withColumn("_day", as_moment(time_field).cast("date"))
 
     limits = baseline.select("column_name", "low_fence", "high_fence", F.col("severity").alias("usual_severity"))
-    known = read_output(spark, baseline_dir, "known_values").select(
-        "column_name", F.col("value").alias("text"), F.lit(True).alias("known")
-    )
+    known = read_output(spark, baseline_dir, "known_values").select("column_name", F.col("value").alias("text"))
     freq = frequencies(dated, fields, ["_day"]).staged()
     unseen = (
         freq.named(_categories(freq), "text", "freq")
@@ -72,12 +70,13 @@ def validate_days(df: DataFrame, time: str, baseline_dir: str, output_dir: str)
         unusual.alias("unusual_count"),
         (~fails).alias("passed"),
     )
-    verdicts = publish(verdicts, output_dir, "verdicts")
+    verdicts = publish(verdicts, output_dir, "verdicts", load)
 
     days = verdicts.groupBy(F.col("day").alias("_day")).agg(F.bool_and("passed").alias("_passed"))
     judged = attach(dated, days, ["_day"])
     publish_all(
         output_dir,
+        load,
         accepted=judged.where("_passed").select(*cols(df.columns)),
         quarantine=judged.where("NOT _passed").select(*cols(df.columns)),
     )

@@ -9,10 +9,10 @@ from pyspark.sql import types as T
 from colscope.functions.columns import Names, aliased_groups, group_aliases
 from colscope.operators.cells import column_name
 
+FieldFigure = Callable[[T.StructField], Column]
 
-def scan_columns(
-    df: DataFrame, fields: Sequence[T.StructField], by: Names = (), **figures: Callable[[T.StructField], Column]
-) -> DataFrame:
+
+def scan_columns(df: DataFrame, fields: Sequence[T.StructField], by: Names = (), **figures: FieldFigure) -> DataFrame:
     """Aggregate all fields in one pass, then give each a row.
 
     Each of ``figures`` builds one aggregate for a field. The result holds the group columns,

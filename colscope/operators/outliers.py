@@ -1,28 +1,19 @@
-"""Values beyond Tukey's fences: which rows hold them, and fences that move.
+"""Values beyond Tukey's fences: which rows hold them, and in which columns.
 
 Only finite values set fences. An infinity is beyond any fence, and a missing cell is never an outlier.
 """
 
-import math
 from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from colscope.functions.columns import Kind, Names, as_moment, as_number, cols, fields_of
+from colscope.functions.columns import Kind, Names, as_number, cols, fields_of
 from colscope.functions.labels import severity
 from colscope.functions.numbers import outlier_side, rounded_percentage
-from colscope.operators.frequencies import Frequencies, frequencies
 from colscope.operators.missing import gaps_in, missing_pattern
-from colscope.operators.quantiles import cuts_touched, quartile_summary, quartiles, ranked
-from colscope.plans.joins import attach, join_groups
-from colscope.plans.ordered import log_axis
-from colscope.plans.parallel import union_all
-from colscope.plans.staging import stage
-
-# Trailing windows are first ranked on at least this many bands of values per unit of their logarithm.
-FEWEST_BANDS = 16
+from colscope.operators.quantiles import quartile_summary
 
 Fences = Mapping[str, tuple[float, float]]
 
@@ -33,9 +24,14 @@ def collect_fences(summary: DataFrame) -> Fences:
     return {row.column_name: (row.low_fence, row.high_fence) for row in rows}
 
 
+def fences_of(field: T.StructField, fences: Fences) -> list[Column]:
+    """A column's low and high fence as constants; null if it has none."""
+    return [F.lit(fence).cast("double") for fence in fences.get(field.name, (None, None))]
+
+
 def fence_crossing(field: T.StructField, fences: Fences) -> tuple[Column, Column]:
     """The side on which a cell is an outlier and the fence on that side; both null if it is not one."""
-    low, high = (F.lit(fence).cast("double") for fence in fences.get(field.name, (None, None)))
+    low, high = fences_of(field, fences)
     side = outlier_side(as_number(field), low, high)
     return side, F.when(side == "low", low).when(side == "high", high)
 
@@ -71,101 +67,3 @@ def row_quality(df: DataFrame, keep: Names, columns: Names | None = None) -> Dat
     )
     grade = severity(rounded_percentage(F.col("missing_cells"), F.lit(len(df.columns))))
     return rows.select(*cols(keep), "missing_cells", grade.alias("severity"), "outlier_columns")
-
-
-def trim_outliers(df: DataFrame, column: str, by: Names = ()) -> DataFrame:
-    """Remove each group's outliers and set its fences anew, until none is left.
-
-    This uncovers outliers that larger ones masked. What remains is always one range of values, so a pass
-    only narrows each group's view of a frequency table that is computed once. ``rounds`` counts the
-    passes that removed something; the fences and the mean describe the kept values.
-    """
-    freq = frequencies(df, fields_of(df, [column], Kind.NUMERIC), by).finite()
-    freq = freq.where(F.col("value").isNotNull()).staged()
-    value, weight = F.col("value"), F.col("freq")
-    kept = value.between(F.col("min_value"), F.col("max_value")) & outlier_side(value).isNull()
-    has_outliers = F.coalesce(outlier_side(F.col("min_value")), outlier_side(F.col("max_value"))).isNotNull()
-
-    passes = [stage(quartiles(freq))]
-    while unsettled := passes[-1].measure(F.count_if(has_outliers)):
-        remaining = attach(freq.table, passes[-1].table.where(has_outliers), freq.keys, "inner", at_most=unsettled)
-        passes.append(stage(quartiles(freq.with_table(remaining.where(kept)))))
-    settled = union_all(
-        summary.table.where(~has_outliers).withColumn("rounds", F.lit(number)) for number, summary in enumerate(passes)
-    )
-
-    kept_count = F.sum(F.when(kept, weight))
-    outcome = freq.beside(settled).groupBy(*freq.keys).agg(
-        *(F.max(name).alias(name) for name in ("rounds", "low_fence", "high_fence")),
-        kept_count.alias("kept_count"),
-        (F.sum(weight) - kept_count).alias("removed_count"),
-        (F.sum(F.when(kept, weight * value)) / kept_count).alias("mean"),
-    )
-    figures = ("rounds", "kept_count", "removed_count", "low_fence", "high_fence", "mean")
-    return freq.named(outcome, *figures).drop("column_name")
-
-
-def trailing_outliers(df: DataFrame, column: str, time: str, by: Names = (), days: int = 28) -> DataFrame:
-    """Count each day's outliers against exact fences from the ``days`` calendar days before it.
-
-    One row per group and ``day`` with finite values. The fences and ``outlier_count`` are null when the
-    window is empty.
-    """
-    if days < 1:
-        raise ValueError("the window must cover at least one day")
-    (time_field,) = fields_of(df, [time], Kind.TEMPORAL)
-    dated = df.withColumn("_day", as_moment(time_field).cast("date")).where(F.col("_day").isNotNull())
-    daily = frequencies(dated, fields_of(df, [column], Kind.NUMERIC), [*by, "_day"]).finite()
-    daily = daily.where(F.col("value").isNotNull()).staged()
-
-    fences = quartiles(_trailing_windows(daily, days)).withColumnRenamed("value_count", "window_count")
-    is_outlier = outlier_side(F.col("value")).isNotNull()
-    counts = (
-        daily.beside(fences.select(*daily.keys, "window_count", "low_fence", "high_fence"))
-        .groupBy(*daily.keys)
-        .agg(
-            F.sum("freq").alias("value_count"),
-            F.coalesce(F.max("window_count"), F.lit(0)).alias("window_count"),
-            *(F.max(name).alias(name) for name in ("low_fence", "high_fence")),
-            F.sum(F.when(is_outlier, F.col("freq")).when(F.col("window_count") > 0, 0)).alias("outlier_count"),
-        )
-    )
-    figures = ("value_count", "window_count", "low_fence", "high_fence", "outlier_count")
-    return daily.named(counts, *figures).drop("column_name").withColumnRenamed("_day", "day")
-
-
-def _trailing_windows(daily: Frequencies, days: int) -> Frequencies:
-    """A small frequency table per day with exactly the fences of the window before that day.
-
-    Copying every value into each of its windows would multiply the data by ``days``. Only the counts of
-    coarse bands are copied. They show which few bands hold a window's quartiles; those are filled with
-    their values, and every other band is represented by its least value. Finer bands mean more counts and
-    fewer values to copy, and the two balance near the square root of the values per day.
-    """
-    keys, day = daily.keys, daily.keys[len(daily.by) - 1]
-    lag = F.explode(F.sequence(F.lit(1), F.lit(days)))
-    values_per_day = daily.size // max(daily.table.select(*keys).distinct().count(), 1)
-    fineness = max(FEWEST_BANDS, math.isqrt(values_per_day) // 3)
-    values = daily.table.withColumn("band", F.floor(log_axis(F.col("value")) * fineness))
-    merged = [F.min("value").alias("value"), F.sum("freq").alias("freq")]
-    bands = (
-        values.groupBy(*keys, "band")
-        .agg(*merged)
-        .withColumn("lag", lag)
-        .withColumn(day, F.date_add(day, "lag"))
-        .groupBy(*keys, "band")
-        .agg(*merged)
-    )
-    bands = ranked(Frequencies(bands, daily.fields, daily.by), carried=["band"])
-    decisive = F.lit(1).between(*cuts_touched(4)) | F.lit(3).between(*cuts_touched(4))
-    bands = stage(bands.select(*keys, "band", "value", "freq", decisive.alias("decisive"))).table
-
-    requests = (
-        bands.where("decisive")
-        .select(*keys, "band", F.col(day).alias("window_day"), lag.alias("lag"))
-        .withColumn(day, F.date_sub(day, "lag"))
-    )
-    detail = join_groups(values, requests, [*keys, "band"], "inner").withColumn(day, F.col("window_day"))
-    columns = [*keys, "value", "freq"]
-    table = detail.select(*columns).unionByName(bands.where("NOT decisive").select(*columns))
-    return Frequencies(table, daily.fields, daily.by)

@@ -31,26 +31,35 @@ def cuts_touched(parts: int) -> tuple[Column, Column]:
     return F.expr(first), F.expr(last)
 
 
-def cut_points(freq: Frequencies, parts: int) -> DataFrame:
-    """The values that cut each group into equal parts: its keys, ``cut`` from 0 to ``parts``, ``value``."""
+def _touches_a_cut(parts: int) -> Column:
     first, last = cuts_touched(parts)
+    return first <= last
+
+
+def _cut_points(ranks: DataFrame, keys: Names, parts: int) -> DataFrame:
+    """The values that cut each group into equal parts: its keys, ``cut`` from 0 to ``parts``, ``value``."""
     neighbours = (
-        ranked(freq, wanted=first <= last)
-        .withColumn("cut", F.explode(F.sequence(first, last)))
-        .groupBy(*freq.keys, "cut")
+        ranks.where(_touches_a_cut(parts))
+        .withColumn("cut", F.explode(F.sequence(*cuts_touched(parts))))
+        .groupBy(*keys, "cut")
         .agg(F.min("value").alias("low"), F.max("value").alias("high"), F.max("freq_total").alias("value_count"))
     )
     value = interpolate("low", "high", f"(value_count - 1) * cut % {parts} / {parts}")
-    return neighbours.select(*freq.keys, "value_count", "cut", value.alias("value"))
+    return neighbours.select(*keys, "value_count", "cut", value.alias("value"))
 
 
-def quartiles(freq: Frequencies) -> DataFrame:
-    """``value_count``, the five-number summary, ``iqr`` and the fences of each group that has numbers."""
+def quartiles_of_ranked(ranks: DataFrame, keys: Names) -> DataFrame:
+    """``quartiles`` of rows that are already ``ranked``; this needs no sorting."""
     picks = [F.expr(f"max(if(cut = {cut}, value, NULL)) AS {name}") for cut, name in enumerate(FIVE_NUMBERS)]
-    summary = cut_points(freq, 4).groupBy(*freq.keys).agg(F.max("value_count").alias("value_count"), *picks)
+    summary = _cut_points(ranks, keys, 4).groupBy(*keys).agg(F.max("value_count").alias("value_count"), *picks)
     return summary.withColumns(fence_columns())
 
 
+def quartiles(freq: Frequencies) -> DataFrame:
+    """``value_count``, the five-number summary, ``iqr`` and the fences of each group that has numbers."""
+    return quartiles_of_ranked(ranked(freq, _touches_a_cut(4)), freq.keys)
+
+
 def quartile_summary(df: DataFrame, columns: Names | None = None, by: Names = ()) -> DataFrame:
     """Quartiles and Tukey fences of the finite values, for each column and group that has any."""
     freq = frequencies(df, fields_of(df, columns, Kind.NUMERIC), by).finite()
@@ -60,7 +69,8 @@ def quartile_summary(df: DataFrame, columns: Names | None = None, by: Names = ()
 def percentiles(df: DataFrame, columns: Names | None = None, by: Names = ()) -> DataFrame:
     """The finite values' percentile curve: ``value`` at each whole ``percent`` from 0 to 100."""
     freq = frequencies(df, fields_of(df, columns, Kind.NUMERIC), by).finite()
-    return freq.named(cut_points(freq, 100), F.col("cut").cast("int").alias("percent"), "value")
+    curves = _cut_points(ranked(freq, _touches_a_cut(100)), freq.keys, 100)
+    return freq.named(curves, F.col("cut").cast("int").alias("percent"), "value")
 
 
 def percentile_ranks(df: DataFrame, column: str) -> DataFrame:

@@ -4,6 +4,7 @@ No value is shuffled here: each task sends on only a summary of bounded size per
 """
 
 import math
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -24,16 +25,23 @@ from colscope.functions.columns import (
     require_groups,
 )
 from colscope.functions.numbers import fence_columns, outlier_side
-from colscope.operators.columnwise import scan_columns
+from colscope.operators.cells import column_name, with_every_column
+from colscope.operators.columnwise import FieldFigure, scan_columns
 from colscope.operators.missing import count_missing
 from colscope.plans.joins import attach
 
 # Distinct counts use 2^14 HyperLogLog registers, for a standard error of 0.8%.
 REGISTER_BITS = 14
-# A quartile estimate's rank is off by at most the number of values divided by this.
+# A column's quartiles come from a KLL sketch of this size, whose ranks are within 0.15% in 99 cases of 100.
+RANK_SKETCH_SIZE = 2000
+# The rank of a group's quartile estimate is off by at most the number of its values divided by this.
 RANK_ACCURACY = 1000
 # A frequent-items summary with k counters miscounts by at most this many times n / k.
 COUNTER_ERROR = 3.5
+# The tasks' sketches are merged in this many shards first.
+SHARDS = 512
+
+QUARTILES = {"q1": 0.25, "median": 0.5, "q3": 0.75}
 
 
 def distinct_sketch(field: T.StructField) -> Column:
@@ -43,33 +51,53 @@ def distinct_sketch(field: T.StructField) -> Column:
     return F.hll_sketch_agg(F.when(~is_missing(field), F.xxhash64(comparable)), REGISTER_BITS)
 
 
-def _approx_quartiles(number: Column) -> Column:
-    return F.percentile_approx(number, [0.25, 0.5, 0.75], RANK_ACCURACY)
+def _sketch_columns(df: DataFrame, fields: Sequence[T.StructField], **figures: FieldFigure) -> DataFrame:
+    """Partial figures per column and shard of the tasks, to be merged by ``column_no``.
+
+    Without the shards, one task would have to merge the sketches of every other.
+    """
+    sharded = df.withColumn("_shard", F.spark_partition_id() % SHARDS)
+    return scan_columns(sharded, fields, ["_shard"], missing_count=count_missing, **figures)
 
 
 def _quartile_columns() -> list[Column]:
-    return [F.get("quartiles", index).alias(name) for index, name in enumerate(("q1", "median", "q3"))]
+    return [F.get("quartiles", index).alias(name) for index, name in enumerate(QUARTILES)]
 
 
 def approx_profile(df: DataFrame, columns: Names | None = None) -> DataFrame:
     """A one-pass profile with estimated distinct counts and quartiles; its other figures are exact."""
 
-    def of_numbers(aggregate, data_type: str = "double"):
+    def of_numbers(aggregate: Callable[[Column], Column], data_type: str) -> FieldFigure:
         nothing = F.lit(None).cast(data_type)
         return lambda field: aggregate(as_finite(field)) if kind_of(field) is Kind.NUMERIC else nothing
 
-    figures = scan_columns(
+    fields = fields_of(df, columns)
+    shards = _sketch_columns(
         df,
-        fields_of(df, columns),
-        missing_count=count_missing,
-        distinct_estimate=lambda field: F.hll_sketch_estimate(distinct_sketch(field)),
-        min_value=of_numbers(F.min),
-        quartiles=of_numbers(_approx_quartiles, "array<double>"),
-        max_value=of_numbers(F.max),
-        mean=of_numbers(F.avg),
+        fields,
+        distinct=distinct_sketch,
+        ranks=of_numbers(lambda number: F.kll_sketch_agg_double(number, RANK_SKETCH_SIZE), "binary"),
+        value_count=of_numbers(F.count, "bigint"),
+        total=of_numbers(F.sum, "double"),
+        min_value=of_numbers(F.min, "double"),
+        max_value=of_numbers(F.max, "double"),
+    )
+    merged = with_every_column(shards, fields).groupBy("column_no").agg(
+        *(F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in ("row_count", "missing_count", "value_count")),
+        F.sum("total").alias("total"),
+        F.coalesce(F.hll_sketch_estimate(F.hll_union_agg("distinct")), F.lit(0)).alias("distinct_estimate"),
+        F.call_function("kll_merge_agg_double", F.col("ranks"), F.lit(RANK_SKETCH_SIZE)).alias("ranks"),
+        F.min("min_value").alias("min_value"),
+        F.max("max_value").alias("max_value"),
+    )
+    ranks = F.when(F.col("value_count") > 0, F.col("ranks"))
+    return merged.withColumn("quartiles", F.kll_sketch_get_quantile_double(ranks, F.lit([*QUARTILES.values()]))).select(
+        column_name(fields),
+        "row_count", "missing_count", "distinct_estimate", "min_value",
+        *_quartile_columns(),
+        "max_value",
+        F.try_divide("total", "value_count").alias("mean"),
     )
-    counts = ("column_name", "row_count", "missing_count", "distinct_estimate")
-    return figures.select(*counts, "min_value", *_quartile_columns(), "max_value", "mean")
 
 
 def _finite_values(df: DataFrame, column: str, by: Names) -> DataFrame:
@@ -83,7 +111,7 @@ def _estimate_fences(values: DataFrame, keys: Names) -> DataFrame:
     groups = values.groupBy(*keys).agg(
         F.count(value).alias("value_count"),
         F.min(value).alias("min_value"),
-        _approx_quartiles(value).alias("quartiles"),
+        F.percentile_approx(value, [*QUARTILES.values()], RANK_ACCURACY).alias("quartiles"),
         F.max(value).alias("max_value"),
     )
     summary = groups.select(*keys, "value_count", "min_value", *_quartile_columns(), "max_value")
@@ -120,17 +148,24 @@ def frequent_values(
     """
     if not 0 < 2 * error < share <= 1:
         raise ValueError("expected 0 < 2 * error < share <= 1")
-    most_reported = math.ceil(1 / (share - 2 * error))
-    counters = max(math.ceil(COUNTER_ERROR / error), most_reported)
-
-    def leaders(field: T.StructField) -> Column:
-        return F.call_function("approx_top_k", as_text(field), F.lit(most_reported + 1), F.lit(counters + 1))
-
-    summaries = scan_columns(df, fields_of(df, columns), missing_count=count_missing, leaders=leaders)
-    present_count = (F.col("row_count") - F.col("missing_count")).alias("present_count")
-    return summaries.select("column_name", present_count, F.inline("leaders")).select(
-        "column_name", F.col("item").alias("value"), "present_count", F.col("count").alias("freq_estimate")
-    ).where(F.col("value").isNotNull() & (F.col("freq_estimate") >= (share - error) * F.col("present_count")))
+    # One place more than the values can need, because the sketch counts null as an item.
+    most_reported = math.ceil(1 / (share - 2 * error)) + 1
+    counters = F.lit(max(math.ceil(COUNTER_ERROR / error), most_reported))
+
+    def count_items(field: T.StructField) -> Column:
+        return F.call_function("approx_top_k_accumulate", as_text(field), counters)
+
+    fields = fields_of(df, columns)
+    merged = F.call_function("approx_top_k_combine", F.col("items"), counters)
+    summaries = _sketch_columns(df, fields, items=count_items).groupBy("column_no").agg(
+        (F.sum("row_count") - F.sum("missing_count")).alias("present_count"),
+        F.call_function("approx_top_k_estimate", merged, F.lit(most_reported)).alias("leaders"),
+    )
+    return (
+        summaries.select(column_name(fields), "present_count", F.inline("leaders").alias("value", "freq_estimate"))
+        .where(F.col("value").isNotNull() & (F.col("freq_estimate") >= (share - error) * F.col("present_count")))
+        .select("column_name", "value", "present_count", "freq_estimate")
+    )
 
 
 def distinct_summaries(df: DataFrame, column: str, by: Names) -> DataFrame:

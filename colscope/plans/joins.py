@@ -1,6 +1,6 @@
 """Joins on group keys, where null is a key like any other."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -10,6 +10,8 @@ from colscope.plans.staging import stage
 
 # No more keys than this can each hold a thousandth of the rows.
 MOST_HOT_KEYS = 1000
+# Keys are sampled at the rate that shows a barely hot one this many times.
+HOT_KEY_HITS = 100
 
 
 def join_groups(left: DataFrame, right: DataFrame, keys: Names, how: str = "left") -> DataFrame:
@@ -20,13 +22,19 @@ def join_groups(left: DataFrame, right: DataFrame, keys: Names, how: str = "left
 
 
 def attach(
-    rows: DataFrame, figures: DataFrame, keys: Names, how: str = "left", at_most: int | None = None
+    rows: DataFrame,
+    figures: DataFrame,
+    keys: Names,
+    how: str = "left",
+    at_most: int | None = None,
+    weight: str | None = None,
 ) -> DataFrame:
     """Give each row the figures of its group; ``figures`` has one row per group.
 
     The figures are broadcast only when they are known to be few: from the caller's bound ``at_most``, or
     else by staging and counting them. Otherwise both sides are shuffled, except for the rows of hot groups.
-    Those stay where they are, and only their few figures are broadcast.
+    Those stay where they are, and only their few figures are broadcast. The rows of a stream cannot be counted
+    beforehand, so there the groups with the greatest ``weight`` in ``figures`` are taken to be hot.
     """
     limit = broadcast_rows(rows.sparkSession)
     if at_most is None or at_most > limit:
@@ -36,7 +44,11 @@ def attach(
         return join_groups(rows, F.broadcast(figures), keys, how)
 
     key_hash = F.xxhash64(*(col(key).try_cast(rows.schema[key].dataType) for key in keys))
-    hot_hashes = [] if rows.isStreaming else _hot_values(rows, key_hash)
+    if weight is None:
+        loads = _sampled_loads(rows.select(key_hash.alias("key_hash")))
+    else:
+        loads = figures.select(key_hash.alias("key_hash"), col(weight).alias("count"))
+    hot_hashes = [row.key_hash for row in loads.orderBy(F.desc("count")).take(MOST_HOT_KEYS)]
     if not hot_hashes:
         return join_groups(rows, figures.hint("merge"), keys, how)
     is_hot = key_hash.isin(hot_hashes)
@@ -44,13 +56,11 @@ def attach(
     return hot.unionByName(join_groups(rows.where(~is_hot), figures.hint("merge"), keys, how))
 
 
-def _hot_values(rows: DataFrame, value: Column) -> list[int]:
-    """The values with more rows than one task's share. A sketch will do, as only balance depends on it."""
-    spark = rows.sparkSession
-    leaders = F.call_function("approx_top_k", value, F.lit(MOST_HOT_KEYS))
-    total, counted = rows.agg(F.count(F.lit(1)), leaders).first()
-    share = max(total / int(spark.conf.get("spark.sql.shuffle.partitions")), slice_rows(spark))
-    return [item for item, count in counted if count > share]
+def _sampled_loads(hashes: DataFrame) -> DataFrame:
+    """The keys that seem to have more rows than a task should get. Only balance depends on the sample."""
+    limit = slice_rows(hashes.sparkSession)
+    fraction = min(1.0, HOT_KEY_HITS / limit)
+    return hashes.sample(fraction, seed=0).groupBy("key_hash").count().where(F.col("count") > fraction * limit)
 
 
 def look_up(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:

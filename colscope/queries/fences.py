@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from colscope.jobs import cleaning
-from colscope.operators import numeric, outliers
+from colscope.operators import numeric, outliers, trailing, trimming
 from colscope.plans.staging import new_workspace
 from colscope.queries import shop
 from colscope.sources.tables import read_table
@@ -28,12 +28,12 @@ def row_quality_flags(spark: SparkSession, data_dir: str) -> DataFrame:
 def trailing_fence_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each channel's outlying prices per day, by the fences of the four weeks before."""
     purchases = read_table(spark, data_dir, "purchases")
-    return outliers.trailing_outliers(purchases, "precio", "fecha", ["canal"], days=28)
+    return trailing.trailing_outliers(purchases, "precio", "fecha", ["canal"], days=28)
 
 
 def iterative_outlier_trim(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trim each channel's prices until no outlier is left."""
-    return outliers.trim_outliers(read_table(spark, data_dir, "purchases"), "precio", ["canal"])
+    return trimming.trim_outliers(read_table(spark, data_dir, "purchases"), "precio", ["canal"])
 
 
 def cap_outliers(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

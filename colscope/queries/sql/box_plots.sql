@@ -1,3 +1,4 @@
+-- Box-plot figures of the price per product group and channel.
 WITH prices AS (SELECT [categoria, canal] AS grp, precio AS x FROM purchases WHERE isfinite(precio)),
 fences AS (
     SELECT grp, quantile_cont(x, 0.25) AS q1, median(x) AS median, quantile_cont(x, 0.75) AS q3,

@@ -1,3 +1,4 @@
+-- Write the purchases with price and quantity pulled in to their fences, and report the effect.
 WITH numbers AS (
     SELECT unnest(['precio', 'cantidad']) AS column_name,
         nullif(unnest([precio::DOUBLE, cantidad::DOUBLE]), 'NaN') AS x

@@ -1,3 +1,4 @@
+-- The profile store of six tables, from a run that ends after three and one that carries on.
 WITH written AS (
     SELECT 'customer' AS table_name, column_name, written
     FROM (SELECT COLUMNS(*)::VARCHAR FROM customer) UNPIVOT INCLUDE NULLS (written FOR column_name IN (COLUMNS(*)))

@@ -1,3 +1,4 @@
+-- Categories that appeared, vanished or changed their share since the baseline period.
 WITH texts AS (
     SELECT received_at < '2024-07-01' AS in_baseline, unnest(['satisfaccion', 'categoria', 'canal']) AS column_name,
         unnest([satisfaccion, categoria, canal]) AS value

@@ -1,3 +1,4 @@
+-- Mean beside median for the purchase amounts; a wide gap between them points to a long tail.
 WITH numbers AS (
     SELECT unnest(['precio', 'cantidad', 'descuento']) AS column_name,
         nullif(unnest([precio::DOUBLE, cantidad::DOUBLE, descuento::DOUBLE]), 'NaN') AS x

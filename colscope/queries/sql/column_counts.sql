@@ -1,3 +1,4 @@
+-- Storage types and base counts of the deliveries, and which of their columns could be keys.
 WITH cells AS (
     SELECT column_name, (cid + 1)::INT AS position, type,
         CASE WHEN type = 'VARCHAR' THEN 'text' WHEN type IN ('DATE', 'TIMESTAMP') THEN 'time'

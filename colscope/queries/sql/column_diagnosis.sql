@@ -1,3 +1,4 @@
+-- The variable type and missingness grade of each column of the questionnaires.
 WITH cells AS (
     SELECT column_name, (cid + 1)::INT AS position, type,
         CASE WHEN type = 'VARCHAR' THEN 'text' WHEN type IN ('DATE', 'TIMESTAMP') THEN 'time'

@@ -1,3 +1,4 @@
+-- Accept or hold back each of the tills' export files.
 WITH lines AS (
     SELECT file_name, raw_line IN ('', 'precio;cantidad;satisfaccion;categoria;fecha') AS skipped,
         [if(trim(part, ' ') IN ('', 'NA', 'NaN'), NULL, trim(part, ' ')) FOR part IN string_split(raw_line, ';')] AS f

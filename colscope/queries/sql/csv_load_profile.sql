@@ -1,3 +1,4 @@
+-- Load the tills' exports, quarantine their bad lines, and profile the good ones.
 WITH lines AS (
     SELECT file_name, raw_line IN ('', 'precio;cantidad;satisfaccion;categoria;fecha') AS skipped,
         [if(trim(part, ' ') IN ('', 'NA', 'NaN'), NULL, trim(part, ' ')) FOR part IN string_split(raw_line, ';')] AS f

@@ -1,3 +1,4 @@
+-- The stored profile per day of purchase, after taking in the purchases quarter by quarter.
 WITH once AS (SELECT DISTINCT ON (purchase_id) * FROM purchases),
 cells AS (
     SELECT day, column_name, (cid + 1)::INT AS position, type,

@@ -1,3 +1,4 @@
+-- Missingness grades per store, to find the stores behind the gaps in the purchases.
 WITH cells AS (
     SELECT store, column_name, (cid + 1)::INT AS position, type,
         CASE WHEN type = 'VARCHAR' THEN 'text' WHEN type IN ('DATE', 'TIMESTAMP') THEN 'time'

@@ -1,3 +1,4 @@
+-- Placeholders in the purchases and questionnaires, and the grades once they count as missing.
 WITH written AS (
     SELECT 'purchases' AS table_name, column_name, written
     FROM (SELECT COLUMNS(*)::VARCHAR FROM purchases) UNPIVOT INCLUDE NULLS (written FOR column_name IN (COLUMNS(*)))

@@ -1,3 +1,4 @@
+-- Extremes, range, variance and standard deviation of the order lines' numbers, in one pass.
 WITH numbers AS (
     SELECT column_name, if(isnan(x), NULL, x) AS x
     FROM (SELECT COLUMNS(* EXCLUDE (l_returnflag, l_linestatus, l_shipdate))::DOUBLE FROM lineitem)

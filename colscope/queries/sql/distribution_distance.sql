@@ -1,3 +1,4 @@
+-- How far each purchase amount's distribution moved since the baseline period.
 WITH numbers AS (
     SELECT received_at < '2024-07-01' AS in_baseline, unnest(['precio', 'cantidad', 'descuento']) AS column_name,
         nullif(unnest([precio::DOUBLE, cantidad::DOUBLE, descuento::DOUBLE]), 'NaN') AS x

@@ -1,3 +1,4 @@
+-- The exact percentile curves of four money columns in three tables.
 WITH numbers AS (
     SELECT 'purchases' AS table_name, 'precio' AS column_name, precio AS x FROM purchases
     UNION ALL SELECT 'purchases', 'descuento', descuento::DOUBLE FROM purchases

@@ -1,3 +1,4 @@
+-- Twenty equal bins for each purchase amount, with the outliers in bins of their own.
 WITH numbers AS (
     SELECT unnest(['precio', 'cantidad', 'descuento']) AS column_name,
         nullif(unnest([precio::DOUBLE, cantidad::DOUBLE, descuento::DOUBLE]), 'NaN') AS x

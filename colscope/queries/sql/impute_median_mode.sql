@@ -1,3 +1,4 @@
+-- Fill missing prices with the store's median and missing product groups with its mode.
 WITH once AS (SELECT DISTINCT purchase_id, store_id, if(isnan(precio), NULL, precio) AS price, categoria AS category FROM purchases),
 medians AS (
     SELECT store_id, grouping(store_id) = 1 AS overall, median(price) AS middle

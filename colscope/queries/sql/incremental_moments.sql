@@ -1,3 +1,4 @@
+-- The moments of the purchase amounts after each quarter's load, from stored summaries.
 WITH numbers AS (
     SELECT date_trunc('quarter', received_at)::DATE AS arrived, unnest(['precio', 'cantidad', 'descuento']) AS column_name,
         nullif(unnest([precio::DOUBLE, cantidad::DOUBLE, descuento::DOUBLE]), 'NaN') AS x

@@ -1,3 +1,4 @@
+-- Trim each channel's prices until no outlier is left.
 WITH RECURSIVE passes AS (
     SELECT canal, 0 AS rounds, count(*) AS started, list(precio) AS kept
     FROM purchases WHERE isfinite(precio) GROUP BY canal

@@ -1,3 +1,4 @@
+-- How well three links between tables would join.
 WITH children AS (
     SELECT 'purchases' AS child_table, store_id AS child FROM purchases
     UNION ALL SELECT 'deliveries', purchase_id FROM deliveries

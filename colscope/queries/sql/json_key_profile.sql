@@ -1,3 +1,4 @@
+-- Profile the keys in the carriers' payloads, and quarantine the payloads that cannot be read.
 WITH objects AS (
     SELECT delivery_id, payload FROM deliveries WHERE json_type(if(json_valid(payload), payload, NULL)) = 'OBJECT'
 ),

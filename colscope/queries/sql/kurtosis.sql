@@ -1,3 +1,4 @@
+-- How heavy the tails of each numeric column of the questionnaires are, in one pass.
 WITH cells AS (
     SELECT column_name, (cid + 1)::INT AS position, type,
         CASE WHEN type = 'VARCHAR' THEN 'text' WHEN type IN ('DATE', 'TIMESTAMP') THEN 'time'

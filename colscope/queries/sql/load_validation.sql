@@ -1,3 +1,4 @@
+-- Store the baseline period's profile, and check every later day's load against it.
 WITH cells AS (
     SELECT day, column_name, (cid + 1)::INT AS position, type,
         CASE WHEN type = 'VARCHAR' THEN 'text' WHEN type IN ('DATE', 'TIMESTAMP') THEN 'time'

@@ -1,3 +1,4 @@
+-- Merge the corrections into the purchases, and show the profile before and after.
 WITH original AS (SELECT DISTINCT purchase_id, precio, cantidad, satisfaccion, categoria, fecha FROM purchases),
 deciding AS (
     FROM purchase_changes WHERE op IN ('I', 'U', 'D')

@@ -1,3 +1,4 @@
+-- The size and the overall share of missing cells of six tables.
 WITH written AS (
     SELECT 'purchases' AS table_name, column_name, written
     FROM (SELECT COLUMNS(*)::VARCHAR FROM purchases) UNPIVOT INCLUDE NULLS (written FOR column_name IN (COLUMNS(*)))

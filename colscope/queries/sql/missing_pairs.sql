@@ -1,3 +1,4 @@
+-- How strongly the gaps of each two columns of the questionnaires coincide.
 WITH cells AS (
     SELECT response, column_name, (cid + 1)::INT AS position, type,
         CASE WHEN type = 'VARCHAR' THEN 'text' WHEN type IN ('DATE', 'TIMESTAMP') THEN 'time'

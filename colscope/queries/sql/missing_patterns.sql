@@ -1,3 +1,4 @@
+-- Which combinations of questions are left open together, and how often.
 WITH cells AS (
     SELECT response, column_name, (cid + 1)::INT AS position, type,
         CASE WHEN type = 'VARCHAR' THEN 'text' WHEN type IN ('DATE', 'TIMESTAMP') THEN 'time'

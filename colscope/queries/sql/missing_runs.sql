@@ -1,3 +1,4 @@
+-- Every meter's outages.
 WITH times AS (
     SELECT meter_id, read_at, count(if(isnan(reading), NULL, reading)) = 0 AS lost FROM meter_readings GROUP BY ALL
 ),

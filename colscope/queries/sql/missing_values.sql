@@ -1,3 +1,4 @@
+-- The questionnaires' columns by their share of missing cells, worst first.
 WITH cells AS (
     SELECT column_name, (cid + 1)::INT AS position, type,
         CASE WHEN type = 'VARCHAR' THEN 'text' WHEN type IN ('DATE', 'TIMESTAMP') THEN 'time'

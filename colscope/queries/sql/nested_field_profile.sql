@@ -1,3 +1,4 @@
+-- The leaves of the deliveries' structs and lists, profiled as if they were columns.
 WITH slots AS (
     SELECT 'destination.town' AS field_path, destination.town AS text, NULL::DOUBLE AS x FROM deliveries
     UNION ALL SELECT 'destination.storey', NULL, destination.storey FROM deliveries

@@ -1,3 +1,4 @@
+-- All modes of every numeric column of the questionnaires, in words.
 WITH cells AS (
     SELECT seen, column_name, (cid + 1)::INT AS position, type,
         CASE WHEN type = 'VARCHAR' THEN 'text' WHEN type IN ('DATE', 'TIMESTAMP') THEN 'time'

@@ -1,3 +1,4 @@
+-- Fourteen exact statistics of the price.
 WITH numbers AS (SELECT 'precio' AS column_name, if(isnan(precio), NULL, precio) AS x FROM purchases),
 placed AS (
     SELECT column_name, x, quantile_cont(x, 0.25) OVER whole AS q1, nullif(median(x) OVER whole, 'NaN') AS median,

@@ -1,3 +1,4 @@
+-- The exact summary of the price in every store.
 WITH prices AS (SELECT store_id, CASE WHEN isfinite(precio) THEN precio END AS x FROM purchases),
 placed AS (
     SELECT store_id, x, quantile_cont(x, 0.25) OVER whole AS q1, nullif(median(x) OVER whole, 'NaN') AS median,

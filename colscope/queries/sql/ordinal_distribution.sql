@@ -1,3 +1,4 @@
+-- How each store's ratings are spread over the satisfaction scale.
 WITH ratings AS (
     SELECT store_id, ['malo', 'regular', 'bueno', 'excelente'] AS scale,
         list_position(scale, lower(trim(satisfaccion, ' '))) AS rating, unnest([1, 2, 3, 4]) AS level_no

@@ -1,3 +1,4 @@
+-- The keyword hits that make text columns of the purchases and questionnaires ordinal.
 WITH written AS (
     SELECT 'purchases' AS table_name, column_name, written
     FROM (SELECT COLUMNS(*)::VARCHAR FROM purchases) UNPIVOT INCLUDE NULLS (written FOR column_name IN (COLUMNS(*)))

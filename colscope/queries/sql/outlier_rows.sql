@@ -1,3 +1,4 @@
+-- The purchases with an amount outside its column's fences.
 WITH numbers AS (
     SELECT purchase_id, unnest(['precio', 'cantidad', 'descuento']) AS column_name,
         nullif(unnest([precio::DOUBLE, cantidad::DOUBLE, descuento::DOUBLE]), 'NaN') AS x

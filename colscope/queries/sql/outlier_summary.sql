@@ -1,3 +1,4 @@
+-- The fences of each purchase amount, and how many values lie beyond each.
 WITH numbers AS (
     SELECT unnest(['precio', 'cantidad', 'descuento']) AS column_name,
         nullif(unnest([precio::DOUBLE, cantidad::DOUBLE, descuento::DOUBLE]), 'NaN') AS x

@@ -1,3 +1,4 @@
+-- Each purchase's place in the distribution of prices.
 SELECT purchase_id, precio, count(*) OVER (ORDER BY precio) AS at_or_below,
     cume_dist() OVER (ORDER BY precio) AS cumulative_share,
     CASE WHEN precio <= quantile_cont(precio, 0.25) OVER () THEN 1 WHEN precio <= median(precio) OVER () THEN 2

@@ -1,3 +1,4 @@
+-- The full profile of a sale's five columns within each channel, to compare the channels.
 WITH cells AS (
     SELECT seen, grp, column_name, (cid + 1)::INT AS position, type,
         CASE WHEN type = 'VARCHAR' THEN 'text' WHEN type IN ('DATE', 'TIMESTAMP') THEN 'time'

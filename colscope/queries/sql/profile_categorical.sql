@@ -1,3 +1,4 @@
+-- Type, distinct values and most frequent value of the documents' text columns.
 WITH texts AS (
     SELECT doc_id AS seen, unnest(['text', 'lang', 'source']) AS column_name,
         unnest([text, lang, source]) AS value

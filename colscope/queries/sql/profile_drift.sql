@@ -1,3 +1,4 @@
+-- The purchase amounts month by month, with the change since the month before.
 WITH numbers AS (
     SELECT date_trunc('month', received_at)::DATE AS month, unnest(['precio', 'cantidad', 'descuento']) AS column_name,
         nullif(unnest([precio::DOUBLE, cantidad::DOUBLE, descuento::DOUBLE]), 'NaN') AS x

@@ -1,3 +1,4 @@
+-- Write the full profile of the questionnaires, consenting to their width, and return its figures.
 WITH cells AS (
     SELECT column_name, (cid + 1)::INT AS position, type,
         CASE WHEN type = 'VARCHAR' THEN 'text' WHEN type IN ('DATE', 'TIMESTAMP') THEN 'time'

@@ -1,3 +1,4 @@
+-- Write the questionnaires without their too empty and constant columns, and say which those are.
 WITH cells AS (
     SELECT column_name, (cid + 1)::INT AS position, type,
         CASE WHEN type = 'VARCHAR' THEN 'text' WHEN type IN ('DATE', 'TIMESTAMP') THEN 'time'

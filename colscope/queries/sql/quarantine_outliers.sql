@@ -1,3 +1,4 @@
+-- Split the readings into a clean table and a quarantine by each meter's fences, and count both.
 WITH readings AS (
     SELECT meter_id, if(isnan(reading), NULL, reading) AS x,
         row_number() OVER (PARTITION BY meter_id, read_at ORDER BY received_at DESC, x DESC NULLS LAST) = 1 AS stays

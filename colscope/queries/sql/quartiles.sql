@@ -1,3 +1,4 @@
+-- The exact five-number summary, interquartile range and fences of the purchase amounts.
 WITH numbers AS (
     SELECT unnest(['precio', 'cantidad', 'descuento']) AS column_name,
         nullif(unnest([precio::DOUBLE, cantidad::DOUBLE, descuento::DOUBLE]), 'NaN') AS x

@@ -1,3 +1,4 @@
+-- Exact repeats and conflicting rows under the supposed key of three tables.
 WITH keyed AS (
     SELECT 'purchases' AS table_name, count(*) AS copies, count(DISTINCT purchases) AS variants
     FROM purchases GROUP BY purchase_id

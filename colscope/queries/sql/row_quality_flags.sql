@@ -1,3 +1,4 @@
+-- Each questionnaire's missingness grade and the measures in which it is an outlier.
 WITH cells AS (
     SELECT response, column_name, (cid + 1)::INT AS position, type,
         CASE WHEN type = 'VARCHAR' THEN 'text' WHEN type IN ('DATE', 'TIMESTAMP') THEN 'time'

@@ -1,3 +1,4 @@
+-- Spread and worded shape of every meter's readings.
 WITH readings AS (SELECT meter_id, CASE WHEN isfinite(reading) THEN reading END AS x FROM meter_readings),
 placed AS (
     SELECT meter_id, x, quantile_cont(x, 0.25) OVER whole AS q1, nullif(median(x) OVER whole, 'NaN') AS median,

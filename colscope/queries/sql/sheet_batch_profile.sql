@@ -1,3 +1,4 @@
+-- Type and profile the columns of all uploaded spreadsheets in one run.
 WITH texts AS (SELECT column_id, row_no AS seen, nullif(trim(cell, ' '), '') AS value FROM sheet_cells),
 counted AS (
     SELECT column_id, value, count(*) AS cells, count(value) AS freq, min(seen) AS seen,

@@ -1,3 +1,4 @@
+-- Whether a root or a logarithm makes five questionnaire measures more symmetric.
 WITH numbers AS (
     SELECT unnest(['income', 'spend', 'visits', 'duration_s', 'score']) AS column_name,
         nullif(unnest([income::DOUBLE, spend::DOUBLE, visits::DOUBLE, duration_s::DOUBLE, score::DOUBLE]), 'NaN') AS x

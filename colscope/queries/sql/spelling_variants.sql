@@ -1,3 +1,4 @@
+-- Map the variant spellings in the purchases' categories to the commonest one.
 WITH texts AS (
     SELECT unnest(['satisfaccion', 'categoria', 'canal']) AS column_name,
         unnest([satisfaccion, categoria, canal]) AS value

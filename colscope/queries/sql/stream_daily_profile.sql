@@ -1,3 +1,4 @@
+-- The readings' profile per metric and day, revised when late rows come.
 WITH days AS (
     SELECT metric, read_at::DATE AS day, count(*) AS row_count, count(*) - count(if(isnan(reading), NULL, reading)) AS missing_count,
         count(*) FILTER (isinf(reading)) AS infinite_count,

@@ -1,3 +1,4 @@
+-- Each meter's last present reading, and how many readings it has missed since.
 WITH present AS (
     SELECT meter_id, read_at AS last_present_time, reading AS last_reading FROM meter_readings WHERE NOT isnan(reading)
     QUALIFY row_number() OVER (PARTITION BY meter_id ORDER BY read_at DESC, received_at DESC, reading DESC) = 1

@@ -1,3 +1,4 @@
+-- One alert per purchase since the baseline period whose price is outside its store's fences then.
 WITH once AS (
     SELECT DISTINCT purchase_id, store_id, if(isnan(precio), NULL, precio) AS x, received_at < '2024-07-01' AS in_baseline FROM purchases
 ),

@@ -1,3 +1,4 @@
+-- Each store's current most frequent rating, product group and channel.
 WITH texts AS (
     SELECT store_id, purchase_id AS seen, unnest(['satisfaccion', 'categoria', 'canal']) AS column_name,
         unnest([satisfaccion, categoria, canal]) AS value

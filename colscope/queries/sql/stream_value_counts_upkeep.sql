@@ -1,3 +1,4 @@
+-- The frequencies of quantity, rating and product group before and after the stream of corrections.
 WITH original AS (SELECT DISTINCT purchase_id, cantidad, satisfaccion, categoria FROM purchases),
 deciding AS (
     FROM purchase_changes WHERE op IN ('I', 'U', 'D')

@@ -1,3 +1,4 @@
+-- The period that each time column of the meter readings covers, from their extremes alone.
 WITH extents AS (
     SELECT column_name, min(moment) AS earliest, max(moment) AS latest, epoch_us(latest) - epoch_us(earliest) AS micros
     FROM meter_readings UNPIVOT INCLUDE NULLS (moment FOR column_name IN (read_at, received_at))

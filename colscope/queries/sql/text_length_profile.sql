@@ -1,3 +1,4 @@
+-- The lengths of every text column of three tables, to find blank, padded and oversized values.
 WITH written AS (
     SELECT 'purchases' AS table_name, column_name, written
     FROM (SELECT COLUMNS(*)::VARCHAR FROM purchases) UNPIVOT INCLUDE NULLS (written FOR column_name IN (COLUMNS(*)))

@@ -1,3 +1,4 @@
+-- Every meter's period of service, its usual interval and its gaps.
 WITH steps AS (
     SELECT *, (epoch_us(read_at) - epoch_us(lag(read_at) OVER (PARTITION BY meter_id ORDER BY read_at))) / 1e6 AS step
     FROM (SELECT DISTINCT meter_id, read_at FROM meter_readings)

@@ -1,3 +1,4 @@
+-- The most frequent value of each text column of the purchases, with its count, share and ties.
 WITH texts AS (
     SELECT purchase_id AS seen, unnest(['satisfaccion', 'categoria', 'canal', 'comentario']) AS column_name,
         unnest([satisfaccion, categoria, canal, comentario]) AS value

@@ -1,3 +1,4 @@
+-- Each known buyer's favourite product group, and how varied their purchases are.
 WITH texts AS (SELECT buyer_id, purchase_id AS seen, categoria AS value FROM purchases WHERE buyer_id IS NOT NULL),
 counted AS (
     SELECT buyer_id, value, count(*) AS cells, count(value) AS freq, min(seen) AS seen,

@@ -1,3 +1,4 @@
+-- The ten most frequent answers in every text column of the questionnaires.
 WITH cells AS (
     SELECT seen, column_name, (cid + 1)::INT AS position, type,
         CASE WHEN type = 'VARCHAR' THEN 'text' WHEN type IN ('DATE', 'TIMESTAMP') THEN 'time'

@@ -1,3 +1,4 @@
+-- Each channel's outlying prices per day, by the fences of the four weeks before.
 WITH prices AS (
     SELECT [canal] AS grp, fecha::DATE AS day, precio AS x FROM purchases WHERE fecha IS NOT NULL AND isfinite(precio)
 ),

@@ -1,3 +1,4 @@
+-- The complete, ranked frequency tables of seven columns of the purchases.
 WITH texts AS (
     SELECT unnest(['store_id', 'buyer_id', 'cantidad', 'satisfaccion', 'categoria', 'devuelto', 'canal']) AS column_name,
         unnest([store_id::VARCHAR, buyer_id::VARCHAR, cantidad::VARCHAR, satisfaccion, categoria, devuelto::VARCHAR, canal]) AS value

@@ -1,3 +1,4 @@
+-- The variable type of every column of the purchases, stores and deliveries, nested ones included.
 WITH written AS (
     SELECT 'purchases' AS table_name, column_name, written
     FROM (SELECT COLUMNS(*)::VARCHAR FROM purchases) UNPIVOT INCLUDE NULLS (written FOR column_name IN (COLUMNS(*)))

@@ -1,3 +1,4 @@
+-- The price per unit sold in each channel: a purchase counts as often as its quantity.
 WITH units AS (
     SELECT [canal] AS grp, precio AS x, unnest(range(cantidad)) AS unit
     FROM purchases WHERE isfinite(precio) AND cantidad > 0

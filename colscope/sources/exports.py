@@ -62,7 +62,9 @@ def read_export_files(spark: SparkSession, folder: str) -> DataFrame:
     )
     encoded_name = F.replace(F.substring_index("file_path", "/", -1), F.lit("+"), F.lit("%2B"))
     return attach(lines, blocks, ["file_path", "block"]).select(
-        F.url_decode(encoded_name).alias("file_name"), (F.col("serial") + F.col("offset")).alias("line_no"), "raw_line"
+        F.url_decode(encoded_name).alias("file_name"),
+        (F.col("serial") + F.col("offset")).alias("line_no"),
+        "raw_line",
     )
 
 

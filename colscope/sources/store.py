@@ -79,6 +79,12 @@ class StoredTable:
         """The Parquet folders that hold the table now, oldest first."""
         return sorted(commit.folder for commit in self.live_commits())
 
+    def superseded(self) -> list[str]:
+        """The folders that neither the table nor a repeat of its last write needs, and that may be expired."""
+        commits = self.commits()
+        needed = self.live_commits() + self.live_commits(before=commits[-1].label) if commits else []
+        return [commit.folder for commit in commits if commit not in needed]
+
     def read(self, before: str | None = None, schema: T.StructType | str | None = None) -> DataFrame:
         """The table's rows now, or as they were before a label was first written.
 
@@ -128,15 +134,16 @@ def output_table(spark: SparkSession, output_dir: str, name: str, keys: Names =
     return StoredTable(spark, f"{str(output_dir).rstrip('/')}/{name}", keys)
 
 
-def publish(df: DataFrame, output_dir: str, name: str) -> DataFrame:
-    """Replace the named table in a job's output folder, and return its rows as written."""
-    return output_table(df.sparkSession, output_dir, name).replace(df)
+def publish(df: DataFrame, output_dir: str, name: str, load: str | None = None) -> DataFrame:
+    """Replace the named table in a job's output folder, or only the rows of one ``load``; return them as written."""
+    table = output_table(df.sparkSession, output_dir, name)
+    return table.replace(df) if load is None else table.append(df, load)
 
 
-def publish_all(output_dir: str, **tables: DataFrame) -> dict[str, DataFrame]:
+def publish_all(output_dir: str, load: str | None = None, **tables: DataFrame) -> dict[str, DataFrame]:
     """``publish`` several independent tables side by side."""
     spark = next(iter(tables.values())).sparkSession
-    written = in_parallel(spark, *(partial(publish, df, output_dir, name) for name, df in tables.items()))
+    written = in_parallel(spark, *(partial(publish, df, output_dir, name, load) for name, df in tables.items()))
     return dict(zip(tables, written))
 
 

@@ -10,6 +10,7 @@ from colscope.operators.outliers import collect_fences, fence_crossing
 from colscope.operators.quantiles import quartiles
 from colscope.plans.joins import attach
 from colscope.sources.store import output_table, publish_all, read_output
+from colscope.streaming.copies import drop_copies
 from colscope.streaming.job import StreamJob
 
 
@@ -46,12 +47,12 @@ def outlier_alerts(
     spark = rows.sparkSession
     (field,) = fields_of(rows, [column], Kind.NUMERIC)
     stored = read_output(spark, fences_dir, "group_fences")
-    fences = stored.select(*cols(by), F.struct("low_fence", "high_fence").alias("_fences"))
+    fences = stored.select(*cols(by), "value_count", F.struct("low_fence", "high_fence").alias("_fences"))
     overall_side, _ = fence_crossing(field, collect_fences(read_output(spark, fences_dir, "overall_fences")))
     own_side = outlier_side(as_number(field), F.col("_fences.low_fence"), F.col("_fences.high_fence"))
 
     has_history = F.col("_fences").isNotNull()
-    judged = attach(rows, fences, by, at_most=stored.count()).select(
+    judged = attach(rows, fences, by, at_most=stored.count(), weight="value_count").select(
         col(key),
         *cols(by),
         col(column),
@@ -59,5 +60,5 @@ def outlier_alerts(
         F.when(has_history, group_word).otherwise("all").alias("basis"),
     )
     table = output_table(spark, output_dir, "alerts")
-    alerts = judged.where(F.col("side").isNotNull()).dropDuplicates([key])
+    alerts = drop_copies(judged.where(F.col("side").isNotNull()), key)
     return StreamJob(alerts, "append", table, table.append, large_state=True)

@@ -21,6 +21,7 @@ from colscope.operators.missing import count_missing, diagnose, graded
 from colscope.operators.modes import tally
 from colscope.operators.sketches import approx_fences
 from colscope.sources.store import output_table
+from colscope.streaming.copies import drop_copies
 from colscope.streaming.job import StreamJob
 
 
@@ -37,15 +38,11 @@ def running_diagnosis(rows: DataFrame, output_dir: str, columns: Names | None =
 
 
 def running_moments(rows: DataFrame, key: str, column: str, by: Names, output_dir: str) -> StreamJob:
-    """Upsert each changed group's count and the moments of its finite values.
-
-    A ``key`` counts once, however long after the first its copies come, so the state holds every key seen.
-    """
+    """Upsert each changed group's count and the moments of its finite values. Each ``key`` counts once."""
     (field,) = fields_of(rows, [column], Kind.NUMERIC)
     fields_of(rows, [key, *by])
     figures = (
-        rows.select(col(key), *cols(by), as_finite(field).alias("_value"))
-        .dropDuplicates([key])
+        drop_copies(rows.select(col(key), *cols(by), as_finite(field).alias("_value")), key)
         .groupBy(*cols(by))
         .agg(F.count(F.lit(1)).alias("row_count"), *summarize("_value"))
         .withColumns(shape_columns())

@@ -148,6 +148,13 @@ def test_every_export_line_is_accounted_for(spark, tmp_path, layout, output_dir,
     assert written("quarantine", "line_no", "reason") == Counter(reasons.items())
 
 
+def test_named_loads_add_up_and_repeat_without_harm(spark, layout, output_dir, written):
+    for load in ("monday", "tuesday", "monday"):
+        lines = table(spark, "file_name string, line_no int, raw_line string", [(load, 1, "1;2;x")])
+        ingest.gate_exports(spark, lines, layout, output_dir, load)
+    assert written("rows", "file_name") == Counter([("monday",), ("tuesday",)])
+
+
 def test_the_gate_holds_back_whole_files(spark, layout, output_dir, written):
     files = {"good": ["1;1;a"] * 3 + ["?"], "gappy": [layout.header, " 1;;a ", ""], "bare": [layout.header]}
     lines = [(name, *line) for name, texts in files.items() for line in enumerate(texts, 1)]

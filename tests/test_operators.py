@@ -12,10 +12,13 @@ from colscope.operators.drift import category_drift, distribution_distance, mont
 from colscope.operators.keys import audit_repeats
 from colscope.operators.nested import json_key_profile, nested_profile
 from colscope.operators.numeric import histograms, weighted_summary
-from colscope.operators.outliers import outlier_rows, trailing_outliers, trim_outliers
+from colscope.operators.outliers import outlier_rows
 from colscope.operators.series import missing_runs, time_coverage
 from colscope.operators.shape import shape_by_group, skew_transforms, symmetrizing_power
 from colscope.operators.sheets import profile_sheets
+from colscope.operators.trailing import trailing_outliers
+from colscope.operators.trimming import trim_outliers
+from colscope.plans.settings import SLICE_ROWS, session_options
 from tests.helpers import assert_has, columns_table, keyed, records, table
 
 NAN, INF = math.nan, math.inf
@@ -38,12 +41,14 @@ def test_trimming_uncovers_masked_outliers(spark):
     assert_has(outcome, rounds=2, kept_count=6, removed_count=2, low_fence=-1.5, high_fence=8.5, mean=3.5)
 
 
-def test_trimming_goes_on_for_as_long_as_it_takes(spark):
+@pytest.mark.parametrize("task_limit", ["20", "1000"])
+def test_trimming_goes_on_for_as_long_as_it_takes(spark, task_limit):
     kept = values = 1.7 ** np.arange(600.0)
     passes = 0
     while (inside := kept <= np.percentile(kept, [25, 75]) @ [-1.5, 2.5]).sum() < len(kept):
         kept, passes = kept[inside], passes + 1
-    (outcome,) = records(trim_outliers(columns_table(spark, {"x double": values}), "x"))
+    with session_options(spark, {SLICE_ROWS: task_limit}):
+        (outcome,) = records(trim_outliers(columns_table(spark, {"x double": values}), "x"))
     assert passes > 15
     assert_has(outcome, rounds=passes, kept_count=len(kept), mean=kept.mean())
 

@@ -54,6 +54,7 @@ def test_upserts_win_by_key_and_are_compacted(spark, output_dir, monkeypatch):
     assert contents(counts.read()) == [("a", 3), ("b", 4), (None, 2)]
     assert contents(read_output(spark, output_dir, "counts")) == contents(counts.read())
     assert contents(counts.read(before="2")) == [("a", 1), ("b", 2), (None, 2)]
+    assert counts.superseded() == [commit.folder for commit in counts.commits()[:3]]
 
 
 def test_an_unwritten_table_is_empty_only_if_its_schema_is_known(spark, output_dir):
