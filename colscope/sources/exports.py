@@ -34,6 +34,8 @@ class ExportLayout:
         known = ("string", *FIELD_PATTERNS)
         if other := [field.simpleString() for field in self.schema if field.dataType.simpleString() not in known]:
             raise TypeError(f"export fields must be one of {known}, got {other}")
+        if taken := {name.lower() for name in self.schema.names} & {*LINE_COLUMNS, "status", "reason"}:
+            raise ValueError(f"these names describe the lines and cannot be fields: {sorted(taken)}")
 
     @property
     def header(self) -> str:
