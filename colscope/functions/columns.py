@@ -93,6 +93,11 @@ def aliased_groups(df: DataFrame, by: Names) -> list[Column]:
     return [col(field.name).alias(alias) for field, alias in zip(fields_of(df, by), group_aliases(by))]
 
 
+def restored_groups(by: Names) -> list[Column]:
+    """The ``group_aliases`` under the caller's names again."""
+    return [F.col(alias).alias(name) for alias, name in zip(group_aliases(by), by)]
+
+
 def present_sql(field: T.StructField) -> str:
     """SQL for a cell in its own type, with NaN as null. Empty text and infinities are values."""
     cell = quoted(field.name)

@@ -35,7 +35,7 @@ def store_baseline(df: DataFrame, columns: Names, baseline_dir: str) -> None:
 
 
 def validate_days(df: DataFrame, time: str, baseline_dir: str, output_dir: str, load: str | None = None) -> DataFrame:
-    """Judge each day and baseline column, and write the rows to ``accepted`` or ``quarantine`` by whole days.
+    """Check each day and baseline column, and write the rows to ``accepted`` or ``quarantine`` by whole days.
 
     A column fails if its missingness grade is worse than the baseline's, or too many of its values are
     unusual: numbers outside the baseline's fences, or categories that it never had. A day is accepted if

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from colscope.functions.columns import Names, aliased_groups, group_aliases
+from colscope.functions.columns import Names, aliased_groups, restored_groups
 from colscope.operators.cells import column_name
 
 FieldFigure = Callable[[T.StructField], Column]
@@ -24,7 +24,7 @@ def scan_columns(df: DataFrame, fields: Sequence[T.StructField], by: Names = (),
     arrays = [F.array(*map(figure, fields)).alias(name) for name, figure in figures.items()]
     wide = df.groupBy(*aliased_groups(df, by)).agg(F.count(F.lit(1)).alias("row_count"), *arrays)
     return wide.withColumn("column_no", F.explode(F.sequence(F.lit(1), F.lit(len(fields))))).select(
-        *(F.col(alias).alias(name) for alias, name in zip(group_aliases(by), by)),
+        *restored_groups(by),
         "column_no",
         column_name(fields),
         "row_count",

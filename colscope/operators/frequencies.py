@@ -14,7 +14,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from colscope.functions.columns import Kind, Names, aliased_groups, col, fields_of, group_aliases, kind_of
+from colscope.functions.columns import (
+    Kind,
+    Names,
+    aliased_groups,
+    col,
+    fields_of,
+    group_aliases,
+    kind_of,
+    restored_groups,
+)
 from colscope.functions.numbers import finite
 from colscope.functions.times import render_time
 from colscope.operators.cells import SLOTS, cells, column_name, is_present, with_every_column
@@ -93,8 +102,7 @@ class Frequencies:
 
     def named(self, figures: DataFrame, *columns: str | Column) -> DataFrame:
         """Select from keyed figures: the group columns by their own names, ``column_name``, ``columns``."""
-        groups = [F.col(alias).alias(name) for alias, name in zip(self.keys, self.by)]
-        return figures.select(*groups, column_name(self.fields), *columns)
+        return figures.select(*restored_groups(self.by), column_name(self.fields), *columns)
 
 
 def frequencies(

@@ -4,7 +4,18 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from colscope.functions.columns import Kind, Names, as_number, col, cols, fields_of, is_missing, kind_of, require_groups
+from colscope.functions.columns import (
+    Kind,
+    Names,
+    as_number,
+    col,
+    cols,
+    fields_of,
+    is_missing,
+    kind_of,
+    require_groups,
+    restored_groups,
+)
 from colscope.operators.frequencies import Frequencies, frequencies
 from colscope.operators.modes import tally
 from colscope.operators.quantiles import quartiles
@@ -41,7 +52,7 @@ def _typical(freq: Frequencies) -> DataFrame:
         source = F.col("median" if kind_of(field) is Kind.NUMERIC else "top_value")
         return F.max(F.when(F.col("column_no") == number, source)).alias(field.name)
 
-    groups = [F.col(key).alias(name) for key, name in zip(freq.keys, freq.by)]
+    groups = restored_groups(freq.by)
     both = medians.unionByName(modes, allowMissingColumns=True)
     return both.groupBy(*groups).agg(*(fill(number, field) for number, field in enumerate(freq.fields, 1)))
 

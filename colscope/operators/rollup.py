@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from colscope.functions.columns import Kind, Names, fields_of, group_aliases, require_groups
+from colscope.functions.columns import Kind, Names, fields_of, group_aliases, require_groups, restored_groups
 from colscope.operators.cells import SLOTS, with_every_column
 from colscope.operators.frequencies import Frequencies, frequencies
 from colscope.operators.profile import brief_statistics
@@ -35,6 +35,6 @@ def rollup_summary(df: DataFrame, column: str, distinct: str, hierarchy: Names)
     counts = brief_statistics(levels.where(F.col("column_no") == 2), with_quartiles=False)
     return join_groups(summary, counts.select(*groups, depth, "distinct_count"), [*groups, depth]).select(
         F.get(F.lit(["all", *hierarchy]), F.col(depth)).alias("level"),
-        *(F.col(key).alias(name) for key, name in zip(groups, hierarchy)),
+        *restored_groups(hierarchy),
         "row_count", "distinct_count", "value_count", "q1", "median", "q3", "mean",
     )

@@ -4,7 +4,16 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from colscope.functions.columns import Kind, Names, aliased_groups, as_finite, fields_of, group_aliases, require_groups
+from colscope.functions.columns import (
+    Kind,
+    Names,
+    aliased_groups,
+    as_finite,
+    fields_of,
+    group_aliases,
+    require_groups,
+    restored_groups,
+)
 from colscope.functions.labels import shape_labels, skew_label
 from colscope.functions.moments import bounded_mean, shape_columns, summarize, summarize_weighted
 from colscope.functions.numbers import finite, round_columns, rounded
@@ -56,7 +65,7 @@ def shape_by_group(df: DataFrame, column: str, by: Names) -> DataFrame:
         .withColumns(shape_labels())
         .withColumns(round_columns("skewness", "kurtosis"))
         .select(
-            *(F.col(key).alias(name) for key, name in zip(keys, by)),
+            *restored_groups(by),
             "value_count", "mean", "value_range", "variance",
             "skewness", "skew_label", "kurtosis", "kurtosis_label",
         )

@@ -14,6 +14,7 @@ from colscope.sources.tables import read_arrivals, read_table, table_path
 from colscope.streaming import alerts, profiles
 from colscope.streaming.counts import maintained_counts
 from colscope.streaming.status import series_status
+from colscope.streaming.tops import running_top_values
 
 
 def _purchases(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -40,8 +41,8 @@ def stream_moments_by_store(spark: SparkSession, data_dir: str, output_dir: str
 def stream_top_values(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Each store's current most frequent rating, product group and channel."""
     output_dir = output_dir or new_workspace(spark, "stream_top_values")
-    purchases = _purchases(spark, data_dir)
-    return profiles.running_top_values(purchases, shop.CATEGORIES, ["store_id"], "purchase_id", output_dir).catch_up()
+    job = running_top_values(_purchases(spark, data_dir), shop.CATEGORIES, ["store_id"], "purchase_id", output_dir)
+    return job.catch_up().drop("first_seen")
 
 
 def stream_daily_profile(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

@@ -1,5 +1,6 @@
 """A stream together with the table it keeps current."""
 
+import threading
 from collections.abc import Callable
 from dataclasses import dataclass
 
@@ -18,6 +19,9 @@ STATE_OPTIONS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
+# A stream copies the session's options as it starts, so streams start one at a time.
+_start_lock = threading.Lock()
+
 
 @dataclass(frozen=True)
 class StreamJob:
@@ -40,13 +44,10 @@ class StreamJob:
         def on_batch(batch: DataFrame, number: int) -> None:
             self.write(batch, f"batch-{number}")
 
-        writer = (
-            self.stream.writeStream.outputMode(self.output_mode)
-            .option("checkpointLocation", f"{self.table.path}/_progress")
-            .foreachBatch(on_batch)
-        )
-        with session_options(self.stream.sparkSession, STATE_OPTIONS if self.large_state else {}):
-            return (writer.trigger(**trigger) if trigger else writer).start()
+        writer = self.stream.writeStream.outputMode(self.output_mode)
+        writer = writer.trigger(**trigger) if trigger else writer
+        with _start_lock, session_options(self.stream.sparkSession, STATE_OPTIONS if self.large_state else {}):
+            return writer.foreachBatch(on_batch).start(checkpointLocation=f"{self.table.path}/_progress")
 
     def catch_up(self) -> DataFrame:
         """Process whatever has arrived, stop, and return the table."""

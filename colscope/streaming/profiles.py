@@ -16,9 +16,7 @@ from colscope.functions.columns import (
 )
 from colscope.functions.moments import shape_columns, summarize
 from colscope.functions.numbers import is_finite, round_columns
-from colscope.operators.frequencies import frequencies
 from colscope.operators.missing import count_missing, diagnose, graded
-from colscope.operators.modes import tally
 from colscope.operators.sketches import approx_fences
 from colscope.sources.store import output_table
 from colscope.streaming.copies import drop_copies
@@ -52,22 +50,6 @@ def running_moments(rows: DataFrame, key: str, column: str, by: Names, output_di
     return _upserting(figures, output_dir, "moments", by, large_state=True)
 
 
-def running_top_values(rows: DataFrame, columns: Names, by: Names, order_by: str, output_dir: str) -> StreamJob:
-    """Publish each group's exact distinct count and most frequent value per column after every batch.
-
-    The state is one count per group, column and value. Ties go to the value first seen by ``order_by``.
-    """
-    require_groups(by)
-    freq = frequencies(rows, fields_of(rows, columns, Kind.CATEGORICAL), by, order_by)
-    table = output_table(rows.sparkSession, output_dir, "top_values")
-
-    def write(counts: DataFrame, label: str) -> None:
-        tops = tally(freq.with_table(counts)).where(F.col("present_count") > 0)
-        table.replace(freq.named(tops, "present_count", "distinct_count", "top_value", "top_count"), label)
-
-    return StreamJob(freq.table, "complete", table, write, large_state=True)
-
-
 def running_daily_profile(rows: DataFrame, column: str, time: str, by: Names, output_dir: str) -> StreamJob:
     """Upsert the profile of each group's days of event time. A late row revises its day, however late."""
     (field,) = fields_of(rows, [column], Kind.NUMERIC)

@@ -15,6 +15,7 @@ from colscope.sources.store import StoredTable, read_output
 from colscope.sources.tables import read_arrivals
 from colscope.streaming.counts import maintained_counts
 from colscope.streaming.status import series_status
+from colscope.streaming.tops import running_top_values
 from tests.helpers import assert_has, assert_near_quantile, assert_same_rows, keyed, records, run_sql, table
 
 STREAMED_TABLES = {
@@ -97,6 +98,24 @@ def test_a_late_reading_shortens_the_missing_stretch(spark, tmp_path, output_dir
     assert set(keyed(spark.read.parquet(job.table.folders()[-1]), "meter")) == {1}
 
 
+def test_a_live_stream_updates_only_the_groups_that_changed(spark, tmp_path, output_dir):
+    schema, arrivals = "id int, shop int, word string", tmp_path / "arrivals"
+    arrivals.mkdir()
+    job = running_top_values(read_arrivals(spark, str(arrivals), schema), ["word"], ["shop"], "id", output_dir)
+    batches = [[(5, 1, "a"), (6, 1, "a"), (7, 1, "b"), (8, 2, "x")], [(9, 1, "c"), (3, 2, None)], [(1, 1, "b")]]
+    tops, query = [], job.start()
+    try:
+        for batch in batches:
+            table(spark, schema, batch, partitions=1).write.mode("append").parquet(str(arrivals))
+            query.processAllAvailable()
+            row = keyed(job.table.read(), "shop")[1]
+            tops.append((row["present_count"], row["distinct_count"], row["top_value"]))
+    finally:
+        query.stop()
+    assert tops == [(3, 2, "a"), (4, 3, "a"), (5, 3, "b")]
+    assert set(keyed(spark.read.parquet(job.table.folders()[-1]), "shop")) == {1}
+
+
 def test_an_older_change_does_not_undo_a_delete(spark, tmp_path, output_dir):
     schema, arrivals = "id int, op string, at int, word string", str(tmp_path / "arrivals")
     batches = [[(1, "D", 5, None), (2, "U", 1, "b")], [(1, "U", 4, "c"), (2, "U", 2, "d"), (3, "x", 9, "e")]]
