@@ -72,6 +72,11 @@ def fields_of(df: DataFrame, columns: Names | None = None, kind: Kind | None = N
     return fields
 
 
+def require_columns(df: DataFrame, columns: Names, kind: Kind | None = None) -> None:
+    """Raise unless the named columns exist, differ from each other and are of the given kind."""
+    fields_of(df, columns, kind)
+
+
 def _reject_repeats(names: Names) -> None:
     if repeated := [name for name, count in Counter(names).items() if count > 1]:
         raise ValueError(f"repeated column names: {repeated}")

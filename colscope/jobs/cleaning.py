@@ -7,7 +7,18 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from colscope.functions.columns import Kind, Names, as_finite, as_number, col, cols, fields_of, is_missing, kind_of
+from colscope.functions.columns import (
+    Kind,
+    Names,
+    as_finite,
+    as_number,
+    col,
+    cols,
+    fields_of,
+    is_missing,
+    kind_of,
+    require_columns,
+)
 from colscope.functions.labels import HIGH_MISSING_PCT
 from colscope.functions.numbers import is_finite, outlier_side
 from colscope.operators.cells import per_column
@@ -53,7 +64,7 @@ def impute(df: DataFrame, key: str, columns: Names, by: Names, output_dir: str)
     Rows with the same ``key`` are copies and count once. Writes ``group_fills`` and ``overall_fills``, which
     ``apply_fills`` can use on later data, and the ``filled`` table, which is returned.
     """
-    fields_of(df, [key, *columns, *by])
+    require_columns(df, [key, *columns, *by])
     rows = stage(df.dropDuplicates([key]), columnar=True).table
     group_fills, overall_fills = fill_values(rows, columns, by, order_by=key)
     fills = publish_all(output_dir, group_fills=group_fills, overall_fills=overall_fills)
@@ -111,7 +122,7 @@ def quarantine_outliers(
     counts, which add up to its input rows, and the extremes of its clean values.
     """
     (field,) = fields_of(df, [column], Kind.NUMERIC)
-    fields_of(df, [*by, time, arrival])
+    require_columns(df, [*by, time, arrival])
     value = as_number(field)
     latest = df.groupBy(*cols(by), col(time)).agg(
         F.max_by(F.struct(*cols(df.columns)), F.struct(col(arrival), value)).alias("_row"),

@@ -6,7 +6,7 @@ A run replaces the tables of the run before, unless it names its ``load``: diffe
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from colscope.functions.columns import Names, col, cols, fields_of
+from colscope.functions.columns import Names, col, cols, require_columns
 from colscope.functions.labels import HIGH_MISSING_PCT, severity
 from colscope.functions.numbers import rounded_percentage
 from colscope.operators.nested import REPEATED_KEYS, json_key_profile, with_json_object
@@ -86,7 +86,7 @@ def gate_exports(
 
 def profile_payloads(df: DataFrame, column: str, keep: Names, output_dir: str) -> DataFrame:
     """Profile the keys of a JSON column, and write texts that are not JSON objects to ``quarantine``."""
-    fields_of(df, [*keep, column])
+    require_columns(df, [*keep, column])
     payloads = df.select(*cols(keep), col(column)).where(col(column).isNotNull())
     with session_options(df.sparkSession, REPEATED_KEYS):
         unusable = with_json_object(payloads, column, "_object").where(F.col("_object").isNull()).drop("_object")

@@ -7,7 +7,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from colscope.functions.columns import Kind, Names, as_moment, col, cols, fields_of, finite_sql
+from colscope.functions.columns import Kind, Names, as_moment, col, cols, fields_of, finite_sql, require_columns
 from colscope.functions.moments import merge_summaries, shape_columns, summarize
 from colscope.functions.numbers import round_columns
 from colscope.functions.times import period_start
@@ -61,7 +61,7 @@ class DailyProfile:
         if name in self.table.labels():
             return
         (time_field,) = fields_of(load, [self.time], Kind.TEMPORAL)
-        fields_of(load, self.columns)
+        require_columns(load, self.columns)
         day = F.col("_day")
         slim = load.select(
             as_moment(time_field).cast("date").alias("_day"), col(self.key).alias("_key"), *cols(self.columns)

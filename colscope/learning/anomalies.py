@@ -4,7 +4,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from colscope.functions.columns import Kind, Names, cols, fields_of, kind_of
+from colscope.functions.columns import Kind, Names, cols, fields_of, kind_of, require_columns
 from colscope.functions.numbers import FENCE_REACH, array_sum
 from colscope.learning.encoding import learn_encodings
 from colscope.learning.matrix import BlockFunction, FeatureMatrix
@@ -27,7 +27,7 @@ def anomaly_scores(df: DataFrame, keep: Names, columns: Names) -> DataFrame:
     ``main_column`` adds most to it, ``is_unusual`` says that it is above the scores' own high fence, and
     ``inside_fences`` that no check of single columns would have found the row.
     """
-    fields_of(df, keep)
+    require_columns(df, keep)
     numeric = [field for field in fields_of(df, columns) if kind_of(field) is Kind.NUMERIC]
     encodings, fences = in_parallel(
         df.sparkSession,

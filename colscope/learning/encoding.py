@@ -24,6 +24,8 @@ from colscope.plans.parallel import in_parallel
 LEVEL_SHARE = 0.02
 # The interquartile range of a standard normal distribution.
 NORMAL_IQR = 1.349
+# A column clearly leans if its quartile skewness (Bowley's) is beyond this.
+CLEAR_LEAN = 0.1
 
 
 def sql_text(text: str) -> str:
@@ -69,8 +71,10 @@ class Scale:
             return abs(q1 + q3 - 2 * median) / (q3 - q1) if q3 > q1 else 0.0
 
         inner = [summary.q1, summary.median, summary.q3]
-        logarithmic = summary.min_value >= 0 and lean(*map(math.log1p, inner)) < lean(*inner)
-        five = (summary.min_value, *inner, summary.max_value)
+        # A few negative values do not rule out logarithms for a column that clearly leans.
+        can_log = summary.min_value >= 0 or (summary.q1 > 0 and lean(*inner) > CLEAR_LEAN)
+        logarithmic = can_log and lean(*map(math.log1p, inner)) < lean(*inner)
+        five = (max(summary.min_value, 0) if logarithmic else summary.min_value, *inner, summary.max_value)
         least, q1, median, q3, greatest = map(math.log1p, five) if logarithmic else five
         if q3 > q1:
             least, greatest = max(least, q1 - reach * (q3 - q1)), min(greatest, q3 + reach * (q3 - q1))

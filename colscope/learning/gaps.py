@@ -5,7 +5,7 @@ from functools import partial
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from colscope.functions.columns import Kind, Names, as_number, col, fields_of, is_missing
+from colscope.functions.columns import Kind, Names, as_number, col, fields_of, is_missing, require_columns
 from colscope.functions.numbers import finite, is_finite
 from colscope.learning.encoding import learn_encodings
 from colscope.learning.lasso import fit_lasso
@@ -80,7 +80,7 @@ def learn_imputation(
     ``filled`` table, which is returned. That has ``target`` filled, and the columns ``in_training``,
     ``was_missing`` and ``prediction``.
     """
-    fields_of(df, [target, *predictors])
+    require_columns(df, [target, *predictors])
     (field,) = fields_of(df, [target], Kind.NUMERIC)
     actual = as_number(field)
     trains = (in_training & is_finite(actual)).eqNullSafe(True)

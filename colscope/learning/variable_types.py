@@ -10,7 +10,7 @@ from pyspark.ml.feature import HashingTF, IndexToString, VectorAssembler
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from colscope.functions.columns import fields_of
+from colscope.functions.columns import require_columns
 from colscope.functions.numbers import finite
 from colscope.functions.text import NUMBER_PATTERN, has_ordinal_keyword, matches, meaningful, parsed
 from colscope.learning.models import publish_model
@@ -60,8 +60,8 @@ def _measures() -> dict[str, Column]:
 
 def describe_sheet_columns(columns: DataFrame, cells: DataFrame) -> DataFrame:
     """Add to each row of ``columns`` what the classifier sees. A saved model transforms this table."""
-    fields_of(columns, ["column_id", "heading"])
-    fields_of(cells, ["column_id", "cell"])
+    require_columns(columns, ["column_id", "heading"])
+    require_columns(cells, ["column_id", "cell"])
     texts = cells.select("column_id", meaningful(F.col("cell")).alias("text")).dropna(subset="text")
     values = stage(texts.groupBy("column_id", "text").agg(F.count(F.lit(1)).alias("freq"))).table
 
@@ -97,7 +97,7 @@ def learn_variable_types(
     Returns ``column_id``, ``in_training`` and ``predicted_type``. Writes the model and a ``report`` of its
     ``agreement`` with the labels that it was not trained on.
     """
-    fields_of(columns, [label])
+    require_columns(columns, [label])
     number = F.nullif(F.array_position(F.lit(list(TYPES)), F.col(label)), F.lit(0)) - 1.0
     trains = (in_training & number.isNotNull()).eqNullSafe(True)
     labelled = columns.select("column_id", "heading", number.alias("label"), trains.alias("in_training"))

@@ -5,7 +5,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from colscope.functions.columns import Names, col, cols, fields_of
+from colscope.functions.columns import Names, col, cols, require_columns
 
 INSERT, UPDATE, DELETE = "I", "U", "D"
 
@@ -34,7 +34,7 @@ class ChangeFeed:
 
     def deciding(self, changes: DataFrame) -> DataFrame:
         """Each key's last valid change: the key, ``_version``, ``_deleted`` and the values."""
-        fields_of(changes, [self.key, self.operation, *self.order, *self.values])
+        require_columns(changes, [self.key, self.operation, *self.order, *self.values])
         version = F.struct(*cols(self.order))
         deleted = col(self.operation) == DELETE
         change = F.struct(version.alias("_version"), deleted.alias("_deleted"), *cols(self.values))
@@ -43,7 +43,7 @@ class ChangeFeed:
 
     def apply(self, table: DataFrame, changes: DataFrame) -> DataFrame:
         """A table with one row per key, after the changes. Columns outside the feed keep their values."""
-        fields_of(table, [self.key, *self.values])
+        require_columns(table, [self.key, *self.values])
         updates = self.deciding(changes).select(col(self.key), "_deleted", F.struct(*cols(self.values)).alias("_new"))
         unchanged = F.col("_deleted").isNull()
         values = {name: F.when(unchanged, col(name)).otherwise(F.col("_new")[name]) for name in self.values}

@@ -19,9 +19,9 @@ from colscope.functions.columns import (
     Names,
     aliased_groups,
     col,
-    fields_of,
     group_aliases,
     kind_of,
+    require_columns,
     restored_groups,
 )
 from colscope.functions.numbers import finite
@@ -119,7 +119,7 @@ def frequencies(
     it the smaller value wins. With ``weight``, a row counts as that many observations. With ``tokens``, long
     texts are counted under their tokens.
     """
-    fields_of(df, [name for name in {order_by, weight} if name is not None])
+    require_columns(df, [name for name in {order_by, weight} if name is not None])
     rows = cells(
         df,
         fields,

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from colscope.functions.columns import Names, col, cols, fields_of
+from colscope.functions.columns import Names, col, cols, require_columns
 
 
 def _totals(df: DataFrame, **aggregates: Column) -> DataFrame:
@@ -16,7 +16,7 @@ def audit_repeats(df: DataFrame, key: Names) -> DataFrame:
 
     Rows are grouped whole before they are grouped by key, so a heavy key is spread by its other columns.
     """
-    fields_of(df, key)
+    require_columns(df, key)
     variants = df.groupBy(*cols(df.columns)).agg(F.count(F.lit(1)).alias("_copies"))
     keys = variants.groupBy(*cols(key)).agg(F.sum("_copies").alias("_rows"), F.count(F.lit(1)).alias("_variants"))
     return _totals(
@@ -35,8 +35,8 @@ def key_coverage(child: DataFrame, child_key: str, parent: DataFrame, parent_key
 
     The join itself is never run. Both sides are counted per key in one aggregation.
     """
-    fields_of(child, [child_key])
-    fields_of(parent, [parent_key])
+    require_columns(child, [child_key])
+    require_columns(parent, [parent_key])
     children = child.select(col(child_key).alias("key"), F.lit(1).alias("rows"), F.lit(False).alias("in_parent"))
     parents = parent.select(col(parent_key).alias("key"), F.lit(0).alias("rows"), F.lit(True).alias("in_parent"))
     keys = (

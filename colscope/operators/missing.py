@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from colscope.functions.columns import Names, col, fields_of, present_sql
+from colscope.functions.columns import Names, col, fields_of, present_sql, require_columns
 from colscope.functions.labels import is_worse, severity, variable_type
 from colscope.functions.numbers import percentage, rounded_percentage
 from colscope.functions.text import NUMBER_PLACEHOLDER, TEXT_PLACEHOLDERS, has_ordinal_keyword, tidied
@@ -116,7 +116,7 @@ def gaps_in(pattern: Column) -> Column:
 
 def missing_patterns(df: DataFrame, key: str, columns: Names | None = None) -> DataFrame:
     """Count the rows of each combination of missing columns; ``first_<key>`` points to an example."""
-    fields_of(df, [key])
+    require_columns(df, [key])
     counts = df.groupBy(missing_pattern(fields_of(df, columns)).alias("pattern")).agg(
         F.count(F.lit(1)).alias("row_count"), F.min(col(key)).alias("example")
     )

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from colscope.functions.columns import Kind, Names, col, fields_of
+from colscope.functions.columns import Kind, Names, col, fields_of, require_columns
 from colscope.functions.numbers import defined
 from colscope.operators.profile import brief_profile
 from colscope.plans.parallel import for_each_table
@@ -86,7 +86,7 @@ def json_key_profile(df: DataFrame, column: str) -> DataFrame:
 
     Only valid JSON objects count. Keys compare exactly, and strings are never parsed as numbers.
     """
-    fields_of(df, [column], Kind.CATEGORICAL)
+    require_columns(df, [column], Kind.CATEGORICAL)
     with session_options(df.sparkSession, REPEATED_KEYS):
         keys = stage(_count_keys(df.select(col(column).alias("text"))))
     object_count = F.lit(keys.measure(F.sum("objects"))).cast("long")

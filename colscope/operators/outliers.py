@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from colscope.functions.columns import Kind, Names, as_number, cols, fields_of
+from colscope.functions.columns import Kind, Names, as_number, cols, fields_of, require_columns
 from colscope.functions.labels import severity
 from colscope.functions.numbers import outlier_side, rounded_percentage
 from colscope.operators.missing import gaps_in, missing_pattern
@@ -38,7 +38,7 @@ def fence_crossing(field: T.StructField, fences: Fences) -> tuple[Column, Column
 
 def outlier_rows(df: DataFrame, keep: Names, columns: Names | None = None) -> DataFrame:
     """One row per outlying cell: its row's ``keep`` columns, its ``value``, ``side`` and ``fence``."""
-    fields_of(df, keep)
+    require_columns(df, keep)
     fields = fields_of(df, columns, Kind.NUMERIC)
     fences = collect_fences(quartile_summary(df, columns))
     crossings = [fence_crossing(field, fences) for field in fields]
@@ -56,7 +56,7 @@ def outlier_rows(df: DataFrame, keep: Names, columns: Names | None = None) -> Da
 
 def row_quality(df: DataFrame, keep: Names, columns: Names | None = None) -> DataFrame:
     """Grade each row's missingness over all columns, and name those of ``columns`` where it is an outlier."""
-    fields_of(df, keep)
+    require_columns(df, keep)
     checked = fields_of(df, columns, Kind.NUMERIC)
     fences = collect_fences(quartile_summary(df, columns))
     flagged = [F.when(fence_crossing(field, fences)[0].isNotNull(), F.lit(field.name)) for field in checked]

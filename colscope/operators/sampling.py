@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from colscope.functions.columns import Names, col, cols, fields_of, require_groups
+from colscope.functions.columns import Names, col, cols, require_columns, require_groups
 from colscope.plans.joins import attach
 from colscope.plans.ordered import first_rows
 from colscope.plans.staging import Staged, stage
@@ -21,7 +21,7 @@ def stratified_sample(df: DataFrame, key: str, by: Names, size: int, seed: int)
 
     Adds the group's ``population_count`` and the ``sampling_weight``: how many rows each drawn one stands for.
     """
-    fields_of(df, [key, *by])
+    require_columns(df, [key, *by])
     require_groups(by)
     if size < 1:
         raise ValueError("a sample needs at least one row per group")

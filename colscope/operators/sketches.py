@@ -22,6 +22,7 @@ from colscope.functions.columns import (
     group_aliases,
     is_missing,
     kind_of,
+    require_columns,
     require_groups,
 )
 from colscope.functions.numbers import fence_columns, outlier_side
@@ -171,7 +172,7 @@ def frequent_values(
 def distinct_summaries(df: DataFrame, column: str, by: Names) -> DataFrame:
     """Per group with values: ``row_count`` and a mergeable ``sketch`` of the column's distinct values."""
     (field,) = fields_of(df, [column])
-    fields_of(df, by)
+    require_columns(df, by)
     groups = df.where(~is_missing(field)).groupBy(*cols(by))
     return groups.agg(F.count(F.lit(1)).alias("row_count"), distinct_sketch(field).alias("sketch"))
 

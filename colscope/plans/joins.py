@@ -1,5 +1,7 @@
 """Joins on group keys, where null is a key like any other."""
 
+import re
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -12,6 +14,10 @@ from colscope.plans.staging import stage
 MOST_HOT_KEYS = 1000
 # Keys are sampled at the rate that shows a barely hot one this many times.
 HOT_KEY_HITS = 100
+# A count does not bound text. Beyond a few rows it is measured, and broadcast only up to this many bytes.
+FEW_TEXTS, BROADCAST_TEXT_BYTES = 1000, 2**26
+
+_VARIABLE_WIDTH = re.compile("string|binary|array|map|variant")
 
 
 def join_groups(left: DataFrame, right: DataFrame, keys: Names, how: str = "left") -> DataFrame:
@@ -31,16 +37,13 @@ def attach(
 ) -> DataFrame:
     """Give each row the figures of its group; ``figures`` has one row per group.
 
-    The figures are broadcast only when they are known to be few: from the caller's bound ``at_most``, or
-    else by staging and counting them. Otherwise both sides are shuffled, except for the rows of hot groups.
+    The figures are broadcast only when they are known to be small: from the caller's bound ``at_most``, or
+    else by staging and measuring them. Otherwise both sides are shuffled, except for the rows of hot groups.
     Those stay where they are, and only their few figures are broadcast. The rows of a stream cannot be counted
     beforehand, so there the groups with the greatest ``weight`` in ``figures`` are taken to be hot.
     """
-    limit = broadcast_rows(rows.sparkSession)
-    if at_most is None or at_most > limit:
-        staged = stage(figures)
-        figures, at_most = staged.table, staged.size
-    if at_most <= limit:
+    figures, is_small = _check_size(figures, at_most)
+    if is_small:
         return join_groups(rows, F.broadcast(figures), keys, how)
 
     key_hash = F.xxhash64(*(col(key).try_cast(rows.schema[key].dataType) for key in keys))
@@ -56,6 +59,18 @@ def attach(
     return hot.unionByName(join_groups(rows.where(~is_hot), figures.hint("merge"), keys, how))
 
 
+def _check_size(figures: DataFrame, at_most: int | None) -> tuple[DataFrame, bool]:
+    """Whether figures may be broadcast, and the figures themselves, staged if they had to be measured."""
+    limit = broadcast_rows(figures.sparkSession)
+    texts = [field.name for field in figures.schema if _VARIABLE_WIDTH.search(field.dataType.simpleString())]
+    if at_most is not None and at_most <= (min(limit, FEW_TEXTS) if texts else limit):
+        return figures, True
+    staged = stage(figures).table
+    width = sum((F.coalesce(F.octet_length(col(name).cast("string")), F.lit(0)) for name in texts), F.lit(0))
+    count, text_bytes = staged.agg(F.count(F.lit(1)), F.sum(width)).first()
+    return staged, count <= limit and (text_bytes or 0) <= BROADCAST_TEXT_BYTES
+
+
 def _sampled_loads(hashes: DataFrame) -> DataFrame:
     """The keys that seem to have more rows than a task should get. Only balance depends on the sample."""
     limit = slice_rows(hashes.sparkSession)

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from colscope.functions.columns import col, fields_of
+from colscope.functions.columns import col, require_columns
 from colscope.functions.text import CLOCK_PATTERN, DATE_PATTERN, INTEGER_PATTERN, NUMBER_PATTERN, parsed
 from colscope.plans.joins import attach
 from colscope.plans.staging import stage
@@ -75,7 +75,7 @@ def parse_lines(lines: DataFrame, layout: ExportLayout) -> DataFrame:
 
     Empty lines and headers are skipped. Fields are trimmed of spaces, and hold values only in good lines.
     """
-    fields_of(lines, LINE_COLUMNS)
+    require_columns(lines, LINE_COLUMNS)
     raw, parts = F.col("raw_line"), F.col("_parts")
     skipped = raw.isNull() | raw.isin("", layout.header)
     numbered = list(enumerate(layout.schema))

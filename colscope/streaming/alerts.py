@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from colscope.functions.columns import Kind, Names, as_number, col, cols, fields_of
+from colscope.functions.columns import Kind, Names, as_number, col, cols, fields_of, require_columns
 from colscope.functions.numbers import outlier_side
 from colscope.operators.frequencies import frequencies
 from colscope.operators.outliers import collect_fences, fence_crossing
@@ -19,7 +19,7 @@ def store_fences(history: DataFrame, key: str, column: str, by: Names, fences_di
 
     Rows with a null group column belong to no group, and count only overall.
     """
-    fields_of(history, [key, *by])
+    require_columns(history, [key, *by])
     fields = fields_of(history, [column], Kind.NUMERIC)
     grouped = frequencies(history.select(*cols([key, column, *by])).distinct(), fields, by).finite().staged()
     groups, overall = grouped.in_groups(), grouped.overall()

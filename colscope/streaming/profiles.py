@@ -12,6 +12,7 @@ from colscope.functions.columns import (
     col,
     cols,
     fields_of,
+    require_columns,
     require_groups,
 )
 from colscope.functions.moments import shape_columns, summarize
@@ -38,7 +39,7 @@ def running_diagnosis(rows: DataFrame, output_dir: str, columns: Names | None =
 def running_moments(rows: DataFrame, key: str, column: str, by: Names, output_dir: str) -> StreamJob:
     """Upsert each changed group's count and the moments of its finite values. Each ``key`` counts once."""
     (field,) = fields_of(rows, [column], Kind.NUMERIC)
-    fields_of(rows, [key, *by])
+    require_columns(rows, [key, *by])
     figures = (
         drop_copies(rows.select(col(key), *cols(by), as_finite(field).alias("_value")), key)
         .groupBy(*cols(by))

@@ -8,7 +8,7 @@ is spread over tasks like any other data.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from colscope.functions.columns import Kind, Names, as_moment, as_number, col, cols, fields_of
+from colscope.functions.columns import Kind, Names, as_moment, as_number, col, cols, fields_of, require_columns
 from colscope.plans.joins import attach, join_groups
 from colscope.plans.staging import stage
 from colscope.sources.store import output_table
@@ -27,7 +27,7 @@ def series_status(rows: DataFrame, column: str, by: Names, time: str, arrival: s
     spark = rows.sparkSession
     (field,) = fields_of(rows, [column], Kind.NUMERIC)
     (time_field,) = fields_of(rows, [time], Kind.TEMPORAL)
-    fields_of(rows, [*by, arrival])
+    require_columns(rows, [*by, arrival])
     status = output_table(spark, output_dir, "status", by)
     lost_times = output_table(spark, output_dir, "lost_times")
 

@@ -7,7 +7,17 @@ so a group's new top value is its old one or one of those.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from colscope.functions.columns import Kind, Names, aliased_groups, col, cols, fields_of, group_aliases, restored_groups
+from colscope.functions.columns import (
+    Kind,
+    Names,
+    aliased_groups,
+    col,
+    cols,
+    fields_of,
+    group_aliases,
+    require_columns,
+    restored_groups,
+)
 from colscope.operators.cells import cells, column_name, is_present
 from colscope.sources.store import output_table
 from colscope.streaming.job import StreamJob
@@ -19,7 +29,7 @@ def running_top_values(rows: DataFrame, columns: Names, by: Names, order_by: str
     Ties go to the value seen first by ``order_by``; the table keeps that in ``first_seen``.
     """
     fields = fields_of(rows, columns, Kind.CATEGORICAL)
-    fields_of(rows, [order_by])
+    require_columns(rows, [order_by])
     keys = [*by, "column_name"]
     table = output_table(rows.sparkSession, output_dir, "top_values", keys)
 

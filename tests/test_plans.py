@@ -84,6 +84,17 @@ def test_the_profile_does_not_depend_on_partitioning_or_slicing(spark):
     assert_has(split["negated"], skewness=-whole["x"]["skewness"], q1=-whole["x"]["q3"])
 
 
+def test_a_result_outlives_everything_that_executors_hold(spark):
+    with session_options(spark, LARGE_TABLE_PLANS):
+        summary = colscope.numeric_summary(spark.range(1001).repartition(4), "id")
+    before = summary.collect()
+    environment = spark._jvm.org.apache.spark.SparkEnv.get()
+    environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+    for cached in spark.sparkContext._jsc.getPersistentRDDs().values():
+        cached.unpersist(True)
+    assert summary.collect() == before and before[0].median == 500
+
+
 def test_the_profile_reads_its_input_once(spark):
     rows_read = spark.sparkContext.accumulator(0)
 
@@ -114,6 +125,13 @@ def test_figures_are_broadcast_only_when_they_are_few(spark):
         assert "Broadcast" not in final_plan(attach(rows, figures, ["grp"]))
 
 
+def test_few_figures_are_not_broadcast_if_their_text_is_large(spark, monkeypatch):
+    rows, figures = spark.range(5000), spark.range(2000).selectExpr("id", "struct(repeat('x', 100)) AS fill")
+    assert "BroadcastHashJoin" in final_plan(attach(rows, figures, ["id"], at_most=2000))
+    monkeypatch.setattr("colscope.plans.joins.BROADCAST_TEXT_BYTES", 100_000)
+    assert "Broadcast" not in final_plan(attach(rows, figures, ["id"], at_most=2000))
+
+
 def test_a_hot_key_does_not_gather_in_one_task_of_a_shuffled_join(spark):
     rows = spark.range(30_000, numPartitions=8).selectExpr("if(id % 3 = 0, NULL, int(id % 1000 + 1)) AS grp")
     figures = spark.range(1001).selectExpr("nullif(id, 0) AS grp", "id AS figure")
