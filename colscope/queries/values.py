@@ -5,9 +5,11 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from colscope.functions.numbers import percentage
+from colscope.jobs import standardize
 from colscope.operators import categories, modes
 from colscope.operators.profile import categorical_profile
 from colscope.plans.parallel import for_each_table
+from colscope.plans.staging import new_workspace
 from colscope.queries import shop
 from colscope.sources.tables import read_table, read_tables
 
@@ -60,6 +62,13 @@ def spelling_variants(spark: SparkSession, data_dir: str) -> DataFrame:
     return categories.spelling_variants(read_table(spark, data_dir, "purchases"), shop.CATEGORIES)
 
 
+def standardize_values(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Write the purchases without placeholders and variant spellings, and show how their counts moved."""
+    output_dir = output_dir or new_workspace(spark, "standardize_values")
+    purchases = read_table(spark, data_dir, "purchases")
+    return standardize.standardize_values(purchases, ["cantidad", *shop.CATEGORIES], output_dir)
+
+
 def text_length_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """The lengths of every text column of three tables, to find blank, padded and oversized values."""
 

@@ -13,6 +13,7 @@ from colscope.jobs import cleaning, ingest
 from colscope.jobs.loads import DailyProfile, RunningMoments
 from colscope.jobs.merge import merge_changes
 from colscope.jobs.report import profile_catalog, write_report
+from colscope.jobs.standardize import standardize_values
 from colscope.jobs.validation import store_baseline, validate_days
 from colscope.operators.changes import ChangeFeed
 from colscope.operators.imputation import apply_fills
@@ -196,6 +197,14 @@ def test_stored_fills_serve_later_data(spark, output_dir, written):
     assert_has(later[7], x=2, word="a")
 
 
+def test_standardizing_mends_spellings_and_blanks_placeholders(spark, output_dir, written):
+    rows = [("Alto", -999, "N/A"), ("Alto", 1, "x"), (" ALTO", 2, "X"), ("N/A ", 3, "x"), ("bajo", None, "x")]
+    standardize_values(table(spark, "word string, x int, other string", rows), ["word", "x"], output_dir)
+    mended = [("Alto", None, "N/A"), ("Alto", 1, "x"), ("Alto", 2, "X"), (None, 3, "x"), ("bajo", None, "x")]
+    assert written("standardized", "*") == Counter(mended)
+    assert written("spellings", "value", "canonical") == Counter([("Alto", "Alto"), (" ALTO", "Alto")])
+
+
 def test_capping_touches_only_finite_outliers(spark, output_dir, written):
     values = [1.0, 2.0, 3.0, 4.0, 100.0, INF, None]
     cleaning.cap_outliers(table(spark, "id int, x double", enumerate(values)), ["x"], output_dir)
