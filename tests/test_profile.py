@@ -4,7 +4,9 @@ import datetime as dt
 import math
 import random
 from decimal import Decimal
+from fractions import Fraction
 
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -219,6 +221,28 @@ def test_severity_grades_the_rounded_percentage(spark):
     assert worst_first == list(enumerate(["thirty", "nearly_five", "under_five", "tie", "none", "one"], 1))
 
 
+def test_random_groups_match_pandas(spark):
+    chance = random.Random(2)
+    draws = [
+        lambda: round(chance.expovariate(0.1), 2),
+        lambda: chance.randint(0, 6) / 10,
+        lambda: chance.choice([0.0, -0.0, 1.0, NAN, -999.0]),
+    ]
+    groups = [[draw() for _ in range(chance.randint(8, 40))] for draw in draws for _ in range(200)]
+    rows = [(number, position, x) for number, group in enumerate(groups) for position, x in enumerate(group)]
+    numbers = table(spark, "grp int, id int, x double", rows)
+    profiles = keyed(colscope.profile(numbers, ["x"], by=["grp"], order_by="id"), "grp")
+    for number, group in enumerate(groups):
+        values = pd.Series(group).dropna()
+        q1, median, q3 = values.quantile([0.25, 0.5, 0.75])
+        inside = values.between(q1 - 1.5 * (q3 - q1), q3 + 1.5 * (q3 - q1))
+        figures = dict(q1=q1, median=median, q3=q3, mean=values.mean(), variance=values.var())
+        figures |= dict(skewness=values.skew(), kurtosis=values.kurt())
+        assert_has(profiles[number], **{name: round(figure, 4) for name, figure in figures.items()})
+        outlier_pct = float(round(Fraction(100 * int((~inside).sum()), len(values)), 2))
+        assert_has(profiles[number], outlier_pct=outlier_pct, distinct_count=values.nunique())
+
+
 def test_a_typical_sales_table(spark):
     chance = random.Random(1)
     sales = table(
