@@ -113,7 +113,7 @@ def _word_counts(labelled: DataFrame, sizes: dict[str, int], most: int, seed: in
     """How often each ``word`` occurs in the sample of each ``language``, which is now a number."""
     lot = draw(F.col("doc_id"), seed)
     rows = labelled.withColumn("language", F.array_position(F.lit(list(sizes)), F.col("lang")).cast("int") - 1)
-    drawn = rows.where(lot * F.lit(list(sizes.values()))[F.col("language")] < most)
+    drawn = rows.where(lot * F.get(F.lit(list(sizes.values())), "language") < most)
     sample = first_rows(drawn, ["language"], [lot, F.xxhash64("text")], most, "rank").repartition("doc_id")
     word = F.explode(F.regexp_extract_all(F.col("text").cast("string"), F.lit(WORD), 0))
     counts = sample.select("language", word.alias("word")).groupBy("language", "word").count()
