@@ -6,7 +6,6 @@ bidirectional LSTM reads the whole sequence to decide which blocks are the main
 
 from collections.abc import Sequence
 from itertools import compress
-from random import Random
 
 import numpy as np
 import pyarrow as pa
@@ -17,10 +16,12 @@ from colscope.llm.common.batches import Batches, batch_of, longs, pieces
 from colscope.llm.common.inputs import bounded_sample, utf8
 from colscope.llm.common.words import Words
 from colscope.llm.extraction.blocks import STEPS, Block, leaf_blocks
-from colscope.llm.extraction.lessons import Layouts, Lesson, marked_lesson, without_containers, without_marks
+from colscope.llm.extraction.lessons import Lesson, marked_lesson, varied_lessons
 from colscope.llm.extraction.lstm import BiLstm
 
 WORD_BUCKETS = 64
+# Shares of words are taken as if a block had this many more, so that a lone word cannot outweigh the tag path.
+PRIOR_WORDS = 5
 EMBEDDING_WIDTH, LSTM_UNITS = 32, 16
 BATCH_PAGES, LEARNING_RATE = 24, 0.015
 # The texts of the sample are set into this many other layouts.
@@ -38,7 +39,7 @@ def block_vectors(pages: Sequence[Sequence[Block]]) -> list[np.ndarray]:
     counts = np.bincount(cells, minlength=len(blocks) * WORD_BUCKETS).reshape(len(blocks), WORD_BUCKETS)
     columns = [
         np.frombuffer(b"".join(paths[block.path] for block in blocks), bool).reshape(len(blocks), len(STEPS)),
-        counts / np.maximum(words.counts, 1)[:, None],
+        counts / (words.counts[:, None] + PRIOR_WORDS),
         np.tanh(words.counts[:, None] / [3, 12, 50]),
         [block.link_share for block in blocks],
         [block.text[-1] in ".!?" for block in blocks],
@@ -75,10 +76,7 @@ def fit_labeller(
     marked = list(filter(None, (marked_lesson(leaf_blocks(html)) for html in htmls)))
     for lesson in marked:
         del lesson[page_blocks // 2 : -page_blocks // 2]
-    layouts = Layouts([block.text for lesson in marked for block, is_main in lesson if is_main], Random(seed))
-    marked += [layouts.lesson() for _ in range(LAYOUTS)]
-    unmarked = [*map(without_containers, marked[::3]), *map(without_marks, marked[1::6])]
-    return train_labeller(marked + unmarked, seed=seed)
+    return train_labeller(varied_lessons(marked, LAYOUTS, seed), seed=seed)
 
 
 def extract_main_text(pages: DataFrame, labeller: BiLstm) -> DataFrame:

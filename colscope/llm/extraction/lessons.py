@@ -96,7 +96,7 @@ class Layouts:
         usual = choose([("paragraph",)] * 4 + [("division",), ("division", "paragraph"), ()])
         for _ in range(choose([1, 1, 2, 3, 4, 6, 9, 14, 24])):
             steps = usual if self.random.random() < 0.75 else [choose(list(PLAIN_TAGS))]
-            text = self._text(choose([2, 8, 30, 1000, 1000, 1000]))
+            text = self._text(choose([1, 3, 8, 30, 1000, 1000, 1000]))
             if self.random.random() < 0.05:
                 text = choose(STOCK_PHRASES[choose(FURNITURE)])
             blocks.append(Block(text, path.union(steps), choose([0] * 12 + [0.05, 0.1, 0.3, self.random.random()])))
@@ -112,11 +112,12 @@ class Layouts:
         path |= {kind if path.isdisjoint(CONTAINERS) else f"inner {kind}", *choose([(), ("division",)])}
         if kind != "form" and self.random.random() < 0.2:
             path |= {choose(["article", "content", choose(FURNITURE)])}
-        blocks = []
+        blocks, link_steps = [], choose([(), ("item",), ("item",), (self._plain_step(),)])
         for _ in range(choose([2, 3, 6] if kind in LINK_LISTS else [1, 1, 2, 3])):
             is_link = self.random.random() < (0.85 if kind in LINK_LISTS else 0.15)
-            text = choose([choose(STOCK_PHRASES[kind]), self._text(3 if is_link else choose([6, 15, 1000]))])
-            blocks.append(Block(text, path.union(choose([(), [self._plain_step()]])), float(is_link)))
+            text = choose([choose(STOCK_PHRASES[kind]), self._text(choose([1, 1, 2, 6] if is_link else [6, 15, 1000]))])
+            steps = link_steps if is_link else choose([(), (self._plain_step(),)])
+            blocks.append(Block(text, path.union(steps), float(is_link)))
         return blocks
 
     def _plain_step(self) -> str:
@@ -128,3 +129,10 @@ class Layouts:
     def _made_up_text(self) -> str:
         sizes = self.random.choices(range(1, 10), k=self.random.choice([4, 10, 20, 40, 120]))
         return " ".join("".join(self.random.choices(ascii_lowercase, k=size)) for size in sizes).capitalize() + "."
+
+
+def varied_lessons(marked: Sequence[Lesson], layouts: int, seed: int) -> list[Lesson]:
+    """The lessons of marked pages, their texts in so many other layouts, and some of both with fewer marks."""
+    maker = Layouts([block.text for lesson in marked for block, is_main in lesson if is_main], Random(seed))
+    lessons = [*marked, *(maker.lesson() for _ in range(layouts))]
+    return [*lessons, *map(without_containers, lessons[::3]), *map(without_marks, lessons[1::4])]
