@@ -2,11 +2,11 @@
 
 import re
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from colscope.functions.columns import Names, col
+from colscope.functions.columns import Names, col, cols
 from colscope.plans.settings import broadcast_rows, slice_rows
 from colscope.plans.staging import stage
 
@@ -16,6 +16,8 @@ MOST_HOT_KEYS = 1000
 HOT_KEY_HITS = 100
 # A count does not bound text. Beyond a few rows it is measured, and broadcast only up to this many bytes.
 FEW_TEXTS, BROADCAST_TEXT_BYTES = 1000, 2**26
+# A look-up hands up to this many keys to the reader, if none is longer than this many bytes.
+LISTED_KEYS, LISTED_KEY_BYTES = 1000, 256
 
 _VARIABLE_WIDTH = re.compile("string|binary|array|map|variant")
 
@@ -78,13 +80,30 @@ def _sampled_loads(hashes: DataFrame) -> DataFrame:
     return hashes.sample(fraction, seed=0).groupBy("key_hash").count().where(F.col("count") > fraction * limit)
 
 
-def look_up(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
-    """The rows whose ``key`` occurs in the staged table ``wanted``.
+def look_up(rows: DataFrame, wanted: DataFrame, keys: Names) -> DataFrame:
+    """The rows whose ``keys`` occur in the staged table ``wanted``.
 
-    Whole-number keys also bound the scan by their range, so that files outside it are skipped.
+    Keys that are whole numbers or text also become a filter on the scan: their list if they are few, and else their
+    range. A Parquet table that is sorted by them is then read only in the pages that hold them.
     """
-    keys = wanted.select(col(key))
-    count, first, last = keys.agg(F.count(F.lit(1)), F.min(col(key)), F.max(col(key))).first()
-    if isinstance(rows.schema[key].dataType, T.IntegralType):
-        rows = rows.where(col(key).between(first, last) | col(key).isNull())
-    return attach(rows, keys, [key], "left_semi", at_most=count)
+    wanted = wanted.select(*cols(keys))
+    usable = [key for key in keys if isinstance(rows.schema[key].dataType, (T.IntegralType, T.StringType))]
+    count, *extents = wanted.agg(F.count(F.lit(1)), *map(_extent, usable)).first()
+    extents = {key: extent for key, extent in zip(usable, extents) if (extent.bytes or 0) <= LISTED_KEY_BYTES}
+    listed = wanted.select(*cols(list(extents))).collect() if extents and count <= LISTED_KEYS else None
+    for key, extent in extents.items():
+        if listed is None:
+            may_match = col(key).between(extent.first, extent.last)
+        else:
+            may_match = col(key).isin({row[key] for row in listed} - {None})
+        rows = rows.where(may_match | col(key).isNull() if extent.has_null else may_match)
+    return attach(rows, wanted, keys, "left_semi", at_most=count)
+
+
+def _extent(key: str) -> Column:
+    return F.struct(
+        F.min(col(key)).alias("first"),
+        F.max(col(key)).alias("last"),
+        F.max(F.octet_length(col(key).cast("string"))).alias("bytes"),
+        F.bool_or(col(key).isNull()).alias("has_null"),
+    )

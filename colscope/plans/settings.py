@@ -1,5 +1,6 @@
 """Session settings that size the work. They change plans, never results."""
 
+import threading
 from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
 from functools import wraps
@@ -13,6 +14,10 @@ BROADCAST_ROWS = "spark.colscope.broadcastRows"
 # code of a projection that is too long for that, as those with an expression per column of a wide table are.
 SHORT_METHODS = {"spark.sql.codegen.hugeMethodLimit": "8000"}
 
+# For each session and option in use: the value from before, then that of each open block.
+_open_values: dict[tuple[SparkSession, str], list[str | None]] = {}
+_options_lock = threading.Lock()
+
 
 def slice_rows(spark: SparkSession) -> int:
     """The most distinct values of one group that a single task may put in order."""
@@ -26,18 +31,34 @@ def broadcast_rows(spark: SparkSession) -> int:
 
 @contextmanager
 def session_options(spark: SparkSession, options: Mapping[str, str]) -> Iterator[None]:
-    """Set options for the length of a block, and put the earlier ones back afterwards."""
-    earlier = {name: spark.conf.get(name, None) for name in options}
+    """Set options for the length of a block, and put the earlier ones back afterwards.
+
+    Blocks in different threads may overlap. An option stays set until the last block that asked for it ends.
+    """
+    opened = []
     try:
-        for name, value in options.items():
-            spark.conf.set(name, value)
+        with _options_lock:
+            for name, value in options.items():
+                values = _open_values.get((spark, name)) or [spark.conf.get(name, None)]
+                spark.conf.set(name, value)
+                _open_values[spark, name] = [*values, value]
+                opened.append((name, value))
         yield
     finally:
-        for name, value in earlier.items():
-            if value is None:
-                spark.conf.unset(name)
-            else:
-                spark.conf.set(name, value)
+        with _options_lock:
+            for name, value in opened:
+                _close_option(spark, name, value)
+
+
+def _close_option(spark: SparkSession, name: str, value: str) -> None:
+    values = _open_values.pop((spark, name))
+    del values[-1 - values[::-1].index(value)]
+    if len(values) > 1:
+        _open_values[spark, name] = values
+    if values[-1] is None:
+        spark.conf.unset(name)
+    else:
+        spark.conf.set(name, values[-1])
 
 
 def with_short_methods(job: Callable) -> Callable:
