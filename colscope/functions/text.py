@@ -1,6 +1,8 @@
 """Tests and parsers for hand-typed text."""
 
 import unicodedata
+from functools import reduce
+from operator import or_
 
 import pandas as pd
 from pyspark.sql import Column
@@ -21,6 +23,11 @@ ORDINAL_KEYWORDS = (
 TEXT_PLACEHOLDERS = ("", "n/a", "na", "null", "-", "?", "sin dato")
 NUMBER_PLACEHOLDER = -999
 
+# Texts of up to this many bytes stand for themselves. Tokens are padded to be longer, so the two never meet.
+SHORT_TEXT_BYTES = 256
+# A token starts like its text for this many characters.
+TOKEN_START = 32
+
 INTEGER_PATTERN = r"-?[0-9]+"
 NUMBER_PATTERN = INTEGER_PATTERN + r"(\.[0-9]+)?"
 DATE_PATTERN = r"(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}"
@@ -32,6 +39,27 @@ def has_ordinal_keyword(name: str) -> Column:
     return F.expr(" OR ".join(f"contains(lower({quoted(name)}), '{keyword}')" for keyword in ORDINAL_KEYWORDS))
 
 
+def contains_keyword(lowered: Column) -> Column:
+    """``has_ordinal_keyword`` for text that is in lower case already."""
+    return reduce(or_, map(lowered.contains, ORDINAL_KEYWORDS))
+
+
+def is_long(text: Column) -> Column:
+    """Whether a text is too long to stand for itself, or is a token."""
+    return F.octet_length(text) > SHORT_TEXT_BYTES
+
+
+def token_of(name: str) -> Column:
+    """The named text if it is short, and else a stand-in that holds its start and the SHA-256 of all of it.
+
+    A token has an ordinal keyword exactly if its text has one, and sorts like it among texts that start differently.
+    """
+    text = F.col(quoted(name))
+    keyword = F.when(F.exists(F.array(F.lower(text)), contains_keyword), ORDINAL_KEYWORDS[0])
+    token = F.concat_ws("-", F.substring(text, 1, TOKEN_START), F.sha2(text, 256), keyword)
+    return F.when(is_long(text), F.rpad(token, SHORT_TEXT_BYTES + 1, "-")).otherwise(text)
+
+
 def tidied(text: Column) -> Column:
     """Text in lower case, without outer spaces."""
     return F.lower(F.trim(text))

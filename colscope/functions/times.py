@@ -8,6 +8,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 EPOCH = "TIMESTAMP_NTZ '1970-01-01 00:00:00'"
+UTC_OFFSET = "+00:00"
 
 
 def seconds_between(earlier: Column, later: Column) -> Column:

@@ -7,8 +7,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from colscope.functions.columns import Kind, Names, as_text, cols, fields_of
-from colscope.functions.text import ORDINAL_KEYWORDS, composed, is_ascii, tidied
-from colscope.operators.cells import cells, is_present, with_every_column
+from colscope.functions.text import ORDINAL_KEYWORDS, composed, contains_keyword, is_ascii, tidied, token_of
+from colscope.operators.cells import cells, column_name, is_present, with_every_column
 from colscope.operators.frequencies import Frequencies, frequencies
 from colscope.operators.quantiles import quartiles
 from colscope.plans.joins import join_groups
@@ -19,22 +19,22 @@ def ordinal_evidence(df: DataFrame, columns: Names | None = None) -> DataFrame:
     """Show why columns are typed ordinal: one row per column and keyword that any value contains.
 
     ``whole_rows`` counts the hits that are the keyword and nothing else. Where it is 0, as with "yellow"
-    and "low", the column is ordinal by accident.
+    and "low", the column is ordinal by accident. Only the hits are shuffled, and long ones as their tokens.
     """
-    freq = frequencies(df, fields_of(df, columns, Kind.CATEGORICAL))
-    lowered = F.col("lowered")
+    fields, lowered = fields_of(df, columns, Kind.CATEGORICAL), F.col("lowered")
     found = F.filter(F.lit(list(ORDINAL_KEYWORDS)), lambda keyword: lowered.contains(keyword))
-    hits = (
-        freq.table.select("column_no", "freq", F.lower("text").alias("lowered"))
-        .withColumn("keyword", F.explode(found))
-        .groupBy("column_no", "keyword")
-        .agg(
-            F.sum("freq").alias("hit_rows"),
-            F.count(F.lit(1)).alias("hit_values"),
-            F.sum(F.when(F.trim(lowered) == F.col("keyword"), F.col("freq")).otherwise(0)).alias("whole_rows"),
-        )
+    return (
+        cells(df, fields)
+        .withColumn("lowered", F.lower("text"))
+        .withColumn("keywords", F.when(contains_keyword(lowered), found))
+        .withColumn("token", F.when(F.col("keywords").isNotNull(), token_of("text")))
+        .withColumn("keyword", F.explode_outer("keywords"))
+        .where(F.col("keyword").isNotNull())
+        .groupBy("column_no", "keyword", "token")
+        .agg(F.count(F.lit(1)).alias("freq"), F.count_if(F.trim(lowered) == F.col("keyword")).alias("whole"))
+        .groupBy(column_name(fields), "keyword")
+        .agg(F.sum("freq").alias("hit_rows"), F.count(F.lit(1)).alias("hit_values"), F.sum("whole").alias("whole_rows"))
     )
-    return freq.named(hits, "keyword", "hit_rows", "hit_values", "whole_rows")
 
 
 def spelling_variants(df: DataFrame, columns: Names | None = None) -> DataFrame:

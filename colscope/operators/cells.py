@@ -10,6 +10,7 @@ from pyspark.sql import types as T
 from colscope.functions.columns import Kind, kind_of, moment_sql, quoted, text_sql
 from colscope.functions.numbers import is_whole
 from colscope.functions.text import has_fraction
+from colscope.functions.times import UTC_OFFSET, render_time
 
 # A cell is held in the slots that suit its type; a missing cell has null in all of them.
 SLOTS = {"value": "double", "moment": "timestamp_ntz", "text": "string"}
@@ -106,6 +107,12 @@ def column_kind(fields: Sequence[T.StructField]) -> Column:
     return per_column([kind_of(field) for field in fields])
 
 
+def render_moment(moment: Column, fields: Sequence[T.StructField]) -> Column:
+    """A moment of a row's column as text. That of a zoned column is in UTC, and says so."""
+    offsets = [UTC_OFFSET if isinstance(field.dataType, T.TimestampType) else "" for field in fields]
+    return F.concat(render_time(moment), per_column(offsets)) if any(offsets) else render_time(moment)
+
+
 def with_every_column(rows: DataFrame, fields: Sequence[T.StructField]) -> DataFrame:
     """Add a blank row with ``freq`` 0 per field, so that a table without rows still has its columns reported."""
     numbers = rows.sparkSession.range(1, len(fields) + 1, numPartitions=1)

@@ -7,7 +7,7 @@ before the shuffle, so a value that fills a third of the table costs one row per
 from __future__ import annotations
 
 from collections import defaultdict
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame
@@ -25,9 +25,8 @@ from colscope.functions.columns import (
     restored_groups,
 )
 from colscope.functions.numbers import finite
-from colscope.functions.times import render_time
-from colscope.operators.cells import SLOTS, cells, column_name, is_present, with_every_column
-from colscope.operators.long_text import with_tokens
+from colscope.functions.text import token_of
+from colscope.operators.cells import SLOTS, cells, column_name, is_present, render_moment, with_every_column
 from colscope.plans.joins import attach
 from colscope.plans.staging import stage
 
@@ -37,13 +36,18 @@ class Frequencies:
     """How often each value occurs, per column and optionally per group of rows.
 
     ``table`` holds the ``keys``, the slots, ``freq`` and ``first_seen``. Missing cells are counted too,
-    so every group has a row. ``size`` bounds the table's rows, and is known once it is staged.
+    so every group has a row. Once the table is staged, ``count_rows`` bounds its rows.
     """
 
     table: DataFrame
     fields: Sequence[T.StructField]
     by: Names = ()
-    size: int | None = None
+    count_rows: Callable[[], int] | None = None
+
+    @property
+    def size(self) -> int | None:
+        """A bound on the table's rows, if it is staged. They are counted only when this is asked."""
+        return self.count_rows and self.count_rows()
 
     @property
     def keys(self) -> list[str]:
@@ -57,10 +61,10 @@ class Frequencies:
 
     def staged(self) -> Frequencies:
         """The same frequencies, computed once for an operator that reads them several times."""
-        if self.size is not None:
+        if self.count_rows is not None:
             return self
         stored = stage(self.table, columnar=True)
-        return replace(self, table=stored.table, size=stored.size)
+        return replace(self, table=stored.table, count_rows=lambda: stored.size)
 
     def with_table(self, table: DataFrame) -> Frequencies:
         """These frequencies with a table that is derived from theirs and has no more rows."""
@@ -98,7 +102,7 @@ class Frequencies:
             F.when(F.col("column_no").isin(columns), F.col("value").try_cast(data_type).cast("string"))
             for data_type, columns in numbers.items()
         ]
-        return F.coalesce(F.col("text"), render_time(F.col("moment")), *digits)
+        return F.coalesce(F.col("text"), render_moment(F.col("moment"), self.fields), *digits)
 
     def named(self, figures: DataFrame, *columns: str | Column) -> DataFrame:
         """Select from keyed figures: the group columns by their own names, ``column_name``, ``columns``."""
@@ -127,14 +131,22 @@ def frequencies(
         (F.lit(0) if order_by is None else col(order_by)).alias("first_seen"),
         (F.lit(1) if weight is None else col(weight)).cast("long").alias("freq"),
     )
-    if tokens:
-        rows = with_tokens(rows)
+    if tokens and Kind.CATEGORICAL in map(kind_of, fields):
+        rows = rows.withColumn("text", token_of("text"))
     counted = rows.groupBy(*group_aliases(by), "column_no", *SLOTS).agg(
         F.sum("freq").alias("freq"), (F.lit(0) if order_by is None else F.min("first_seen")).alias("first_seen")
     )
     return Frequencies(counted if by else with_every_column(counted, fields), fields, by)
 
 
+def observations(df: DataFrame, fields: Sequence[T.StructField]) -> Frequencies:
+    """The cells of ``fields`` as a frequency table in which equal values are not merged.
+
+    It suits figures that only add up frequencies. Each of them reads the input anew, and nothing is shuffled.
+    """
+    return Frequencies(with_every_column(cells(df, fields, F.lit(1).cast("long").alias("freq")), fields), fields)
+
+
 def present_freq() -> Column:
     """A frequency table's ``freq``, but 0 in the row that counts the missing cells."""
     return F.when(is_present(), F.col("freq")).otherwise(0)

@@ -1,54 +1,44 @@
-"""Counting long texts without shuffling them.
+"""Getting a column's most frequent text back after long texts were counted under their tokens.
 
-A column of documents is nearly unique, so its frequency table would be as large as the column. A long text
-is therefore counted under a token made from the SHA-256 digest of all of it, and only a text that turns out
-to be a column's most frequent is read again.
+A column of documents is nearly unique, so its frequency table would be as large as the column. Tokens keep it
+small, and only a text that may be its column's most frequent is read again.
 """
 
-from collections.abc import Sequence
-
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
-from colscope.functions.text import ORDINAL_KEYWORDS, has_ordinal_keyword
-from colscope.operators.cells import cells
+from colscope.functions.text import TOKEN_START, is_long, token_of
+from colscope.operators.cells import cells, per_column
+from colscope.operators.frequencies import Frequencies
 from colscope.plans.joins import attach, look_up
 from colscope.plans.staging import stage
 
-# Texts of up to this many bytes stand for themselves. Tokens are padded to be longer, so the two never meet.
-SHORT_TEXT_BYTES = 256
-
-
-def _is_long(name: str) -> Column:
-    return F.octet_length(name) > SHORT_TEXT_BYTES
-
 
-def with_tokens(rows: DataFrame) -> DataFrame:
-    """Replace each long ``text`` by its token, which has an ordinal keyword exactly if the text has one."""
-    keyword = F.when(has_ordinal_keyword("_long"), ORDINAL_KEYWORDS[0]).otherwise("")
-    token = F.rpad(F.concat(F.sha2("_long", 256), keyword), SHORT_TEXT_BYTES + 1, "-")
-    return (
-        rows.withColumn("_long", F.when(_is_long("text"), F.col("text")))
-        .withColumn("text", F.coalesce(token, "text"))
-        .drop("_long")
-    )
+def restore_top_values(tops: DataFrame, freq: Frequencies, df: DataFrame, order_by: str | None) -> DataFrame:
+    """Make each ``top_value`` the text that would have won without tokens. ``tops`` has one row per field.
 
-
-def restore_top_values(tops: DataFrame, df: DataFrame, fields: Sequence[T.StructField], order_by: str) -> DataFrame:
-    """Replace the tokens in ``top_value`` by their texts. ``tops`` has one row per field.
-
-    Each text is fetched from the row where it was ``first_seen``.
+    Tokens sort like their texts only by how they start. So the values that tie with the leader and start like it
+    are its rivals, and the smallest of their whole texts wins. With ``order_by``, only the rows in which they were
+    first seen are read.
     """
-    staged = stage(tops)
-    if staged.measure(F.count_if(_is_long("top_value"))) == 0:
-        return staged.table
-    places = staged.table.where(_is_long("top_value")).select(F.col("first_seen").alias(order_by))
-    sources = look_up(df, places, order_by)
-    texts = with_tokens(cells(sources, fields).selectExpr("column_no", "text", "text AS whole"))
-    texts = texts.withColumnRenamed("text", "top_value")
-
-    keys = ["column_no", "top_value"]
-    found = attach(texts, staged.table.select(*keys), keys, "left_semi", at_most=len(fields)).distinct()
-    restored = attach(staged.table, found, keys, at_most=len(fields))
+    columns, start = len(freq.fields), F.substring("text", 1, TOKEN_START)
+    tops = stage(tops).table
+    leaders = sorted(tops.select("column_no", F.substring("top_value", 1, TOKEN_START)).collect())
+    starts = [text if len(text or "") == TOKEN_START else None for _, text in leaders]
+    if not any(starts):
+        return tops
+
+    ranks = tops.select("column_no", F.col("top_count").alias("freq"), "first_seen")
+    rivals = stage(attach(freq.table.where(start == per_column(starts)), ranks, ranks.columns, "left_semi", columns))
+    count, any_long = rivals.measure(F.struct(F.count("text"), F.bool_or(is_long(F.col("text")))))
+    if not any_long:
+        return tops
+    if order_by is not None:
+        places = ranks.where(per_column(starts).isNotNull()).select(F.col("first_seen").alias(order_by))
+        df = look_up(df, places, [order_by])
+    texts = cells(df, freq.fields).where(start == per_column(starts))
+    texts = texts.select("column_no", token_of("text").alias("text"), F.col("text").alias("whole"))
+    found = attach(texts, rivals.table.select("column_no", "text"), ["column_no", "text"], "left_semi", at_most=count)
+    winners = found.groupBy("column_no").agg(F.min("whole").alias("whole"))
+    restored = attach(tops, winners, ["column_no"], at_most=columns)
     return restored.withColumn("top_value", F.coalesce("whole", "top_value")).drop("whole")

@@ -17,16 +17,20 @@ from colscope.plans.ordered import first_rows
 TIE_ORDER = ("first_seen", *SLOTS)
 
 
-def tally(freq: Frequencies, **extremes: tuple[Callable[[Column], Column], Column]) -> DataFrame:
+def tally(
+    freq: Frequencies, leader: Column | None = None, **extremes: tuple[Callable[[Column], Column], Column]
+) -> DataFrame:
     """Each group's counts, ``top_count``, ``mode_count`` and ``top_value``, in one read of the table.
 
     Values are grouped by their frequency first, which counts the ties for the top without a join.
     ``extremes`` adds figures, each given as ``F.min`` or ``F.max`` and the expression to apply it to.
+    The least ``TIE_ORDER`` of equally frequent values takes a sort; ``leader`` is a cheaper aggregate, a struct
+    whose fields then stand in for ``top_value``.
     """
     tiers = freq.table.groupBy(*freq.keys, present_freq().alias("tier")).agg(
         F.sum("freq").alias("cells"),
         F.count_if(is_present()).alias("members"),
-        F.min(F.struct(*TIE_ORDER)).alias("leader"),
+        (F.min(F.struct(*TIE_ORDER)) if leader is None else leader).alias("leader"),
         *(extreme(expression).alias(name) for name, (extreme, expression) in extremes.items()),
     )
     present_count = F.sum(F.col("tier") * F.col("members"))
@@ -40,7 +44,8 @@ def tally(freq: Frequencies, **extremes: tuple[Callable[[Column], Column], Colum
         F.max_by("leader", "tier").alias("leader"),
         *(extreme(F.col(name)).alias(name) for name, (extreme, _) in extremes.items()),
     )
-    return groups.select("*", "leader.*").withColumn("top_value", freq.rendered()).drop("leader")
+    groups = groups.select("*", "leader.*").drop("leader")
+    return groups.withColumn("top_value", freq.rendered()) if leader is None else groups
 
 
 def modes(freq: Frequencies) -> DataFrame:

@@ -1,16 +1,16 @@
 """Exact summaries of numeric columns: centre, spread, shape and outliers, whole or by group."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from colscope.functions.columns import Kind, Names, col, fields_of
 from colscope.functions.labels import shape_labels, variable_type
 from colscope.functions.moments import shape_columns, summarize_weighted
-from colscope.functions.numbers import FENCE_TOLERANCE, finite, outlier_side, round_columns
+from colscope.functions.numbers import FENCE_TOLERANCE, finite, outlier_side, round_columns, rounded_percentage
 from colscope.operators.cells import all_whole
-from colscope.operators.frequencies import Frequencies, frequencies
-from colscope.operators.quantiles import quartiles
+from colscope.operators.frequencies import Frequencies, frequencies, observations
+from colscope.operators.quantiles import beside_quartiles
 
 SUMMARY_COLUMNS = (
     "mean", "median", "stddev", "min_value", "q1", "q3", "max_value", "iqr", "low_fence", "high_fence",
@@ -24,36 +24,40 @@ _ORDER_STATISTICS = ("q1", "median", "q3", "iqr", "low_fence", "high_fence")
 _MOMENT_STATISTICS = ("min_value", "mean", "max_value", "value_range", "variance", "stddev", "skewness", "kurtosis")
 
 
-def statistics(freq: Frequencies, tolerance: float = FENCE_TOLERANCE) -> DataFrame:
-    """Every numeric figure of each group, unrounded.
+def _outlier_counts(side: Column) -> list[Column]:
+    return [F.sum(F.when(side == end, F.col("freq")).otherwise(0)).alias(f"{end}_outliers") for end in ("low", "high")]
+
+
+def statistics(freq: Frequencies, *others: Column, tolerance: float = FENCE_TOLERANCE) -> DataFrame:
+    """Every numeric figure of each group, unrounded, and any ``others`` aggregates of the table.
 
     The quartiles come first. A second pass takes moments around the median and counts the values
-    beyond the fences. A group without numbers keeps its row, with ``value_count`` 0.
+    beyond the fences. A group without numbers keeps its row, with ``value_count`` 0. The table should be staged
+    or cheap to compute.
     """
-    freq = freq.staged()
-    value, weight = F.col("value"), F.col("freq")
+    value = F.col("value")
     side = outlier_side(value, tolerance=tolerance)
     inside = F.when(side.isNull(), value)
-    centre = F.coalesce(finite(F.col("median")), F.lit(0.0)).alias("centre")
-    rows = freq.beside(quartiles(freq).select(*freq.keys, *_ORDER_STATISTICS, centre))
+    rows = beside_quartiles(freq).withColumn("centre", F.coalesce(finite(F.col("median")), F.lit(0.0)))
     groups = rows.groupBy(*freq.keys).agg(
         *summarize_weighted("value", "freq", "centre"),
         *(F.max(name).alias(name) for name in _ORDER_STATISTICS),
-        *(F.sum(F.when(side == end, weight).otherwise(0)).alias(f"{end}_outliers") for end in ("low", "high")),
+        *_outlier_counts(side),
         F.min(inside).alias("low_whisker"),
         F.max(inside).alias("high_whisker"),
         all_whole().alias("all_whole"),
+        *others,
     )
     outliers = F.col("low_outliers") + F.col("high_outliers")
     outlier_pct = F.try_divide(100.0 * outliers, F.col("value_count"))
     return groups.withColumns({**shape_columns(), "outlier_count": outliers, "outlier_pct": outlier_pct})
 
 
-def reported_statistics(freq: Frequencies) -> DataFrame:
+def reported_statistics(freq: Frequencies, *others: Column) -> DataFrame:
     """``statistics`` as a profile shows them: strict fences, worded shape, and rounding done last."""
     rounding = round_columns(*_ORDER_STATISTICS, *_MOMENT_STATISTICS)
     return (
-        statistics(freq, tolerance=0.0)
+        statistics(freq, *others, tolerance=0.0)
         .withColumns(shape_labels())
         .withColumns({**rounding, "outlier_pct": F.bround("outlier_pct", 2)})
     )
@@ -61,13 +65,17 @@ def reported_statistics(freq: Frequencies) -> DataFrame:
 
 def numeric_summary(df: DataFrame, column: str) -> DataFrame:
     """One row of fourteen exact, rounded statistics for a numeric column. Infinities count as values."""
-    freq = frequencies(df, fields_of(df, [column], Kind.NUMERIC))
+    freq = frequencies(df, fields_of(df, [column], Kind.NUMERIC)).staged()
     return reported_statistics(freq).select(F.col("value_count").alias("present_count"), *SUMMARY_COLUMNS)
 
 
 def numeric_profile(df: DataFrame, columns: Names | None = None) -> DataFrame:
-    """The numeric part of the profile, without modes, for all numeric columns at once."""
-    freq = frequencies(df, fields_of(df, columns, Kind.NUMERIC))
+    """The numeric part of the profile, without modes, for all numeric columns at once.
+
+    No figure here needs distinct values, so none are shuffled. The columns are read a few times instead; store an
+    input that is costly to compute.
+    """
+    freq = observations(df, fields_of(df, columns, Kind.NUMERIC))
     label = variable_type(F.lit(Kind.NUMERIC.value), F.col("all_whole"), F.lit(False))
     figures = reported_statistics(freq).withColumn("variable_type", label)
     return freq.named(figures, F.col("value_count").alias("present_count"), *NUMERIC_PROFILE_COLUMNS)
@@ -75,21 +83,29 @@ def numeric_profile(df: DataFrame, columns: Names | None = None) -> DataFrame:
 
 def grouped_summary(df: DataFrame, column: str, by: Names) -> DataFrame:
     """The numeric summary of a column's finite values in each group. Only the shape is rounded."""
-    freq = frequencies(df, fields_of(df, [column], Kind.NUMERIC), by).finite()
+    freq = frequencies(df, fields_of(df, [column], Kind.NUMERIC), by).finite().staged()
     figures = statistics(freq).withColumns(round_columns("skewness", "kurtosis"))
     return freq.named(figures, "value_count", *SUMMARY_COLUMNS).drop("column_name")
 
 
 def outlier_summary(df: DataFrame, columns: Names | None = None, by: Names = ()) -> DataFrame:
-    """The fences of each column's finite values, and how many of those lie beyond each fence."""
-    freq = frequencies(df, fields_of(df, columns, Kind.NUMERIC), by).finite()
-    figures = ("value_count", "low_fence", "high_fence", "low_outliers", "high_outliers", "outlier_pct")
-    return freq.named(statistics(freq), *figures)
+    """The fences of each column's finite values, and how many values lie beyond each; infinities do."""
+    freq = frequencies(df, fields_of(df, columns, Kind.NUMERIC), by).staged()
+    number = F.col("number")
+    rows = beside_quartiles(freq.with_table(freq.table.withColumn("number", F.col("value"))).finite())
+    counts = rows.groupBy(*freq.keys).agg(
+        F.sum(F.when(number.isNotNull(), F.col("freq")).otherwise(0)).alias("value_count"),
+        *(F.max(name).alias(name) for name in ("low_fence", "high_fence")),
+        *_outlier_counts(outlier_side(number)),
+    )
+    share = rounded_percentage(F.col("low_outliers") + F.col("high_outliers"), F.col("value_count"))
+    figures = ("value_count", "low_fence", "high_fence", "low_outliers", "high_outliers")
+    return freq.named(counts, *figures, share.alias("outlier_pct"))
 
 
 def box_plots(df: DataFrame, column: str, by: Names = ()) -> DataFrame:
     """Box, whiskers and outlier counts of each group that has finite values. Whiskers occur in the data."""
-    freq = frequencies(df, fields_of(df, [column], Kind.NUMERIC), by).finite()
+    freq = frequencies(df, fields_of(df, [column], Kind.NUMERIC), by).finite().staged()
     boxes = statistics(freq).where(F.col("value_count") > 0)
     figures = ("value_count", "low_whisker", "q1", "median", "q3", "high_whisker", "low_outliers", "high_outliers")
     return freq.named(boxes, *figures).drop("column_name")
@@ -103,7 +119,7 @@ def weighted_summary(df: DataFrame, column: str, weight: str, by: Names = ()) ->
     if not isinstance(fields_of(df, [weight])[0].dataType, T.IntegralType):
         raise TypeError(f"the weight {weight!r} must be an integer column")
     weighted = df.where(col(weight) > 0)
-    freq = frequencies(weighted, fields_of(df, [column], Kind.NUMERIC), by, weight=weight).finite()
+    freq = frequencies(weighted, fields_of(df, [column], Kind.NUMERIC), by, weight=weight).finite().staged()
     return freq.named(
         statistics(freq).where(F.col("value_count") > 0),
         F.col("value_count").alias("unit_count"),

@@ -11,15 +11,15 @@ from colscope.functions.columns import Kind, Names, as_moment, cols, fields_of,
 from colscope.functions.labels import variable_type
 from colscope.functions.numbers import finite, rounded_percentage
 from colscope.functions.text import has_ordinal_keyword
-from colscope.functions.times import render_span, render_time
-from colscope.operators.cells import column_kind, per_column
+from colscope.functions.times import render_span
+from colscope.operators.cells import column_kind, per_column, render_moment
 from colscope.operators.columnwise import scan_columns
 from colscope.operators.frequencies import Frequencies, base_counts, frequencies
 from colscope.operators.long_text import restore_top_values
 from colscope.operators.modes import modes, tally
 from colscope.operators.numeric import reported_statistics
 from colscope.operators.quantiles import quartiles
-from colscope.plans.joins import join_groups
+from colscope.plans.joins import attach, join_groups
 from colscope.plans.parallel import in_parallel
 
 # More columns than this are profiled only with the caller's consent.
@@ -47,12 +47,14 @@ def profile(
     max_columns: int = DEFAULT_MAX_COLUMNS,
     allow_wide: bool = False,
     top_for_numbers: bool = False,
+    read_once: bool = False,
 ) -> DataFrame:
     """Profile each column: type, missingness, centre, spread, shape, outliers, modes and time span.
 
     Returns one row per column, in the table's order, and per group if ``by`` names any. Every figure
     is exact; those that do not apply are null, and nested columns get only their counts. One scan of the
-    input serves all columns.
+    input serves all columns. Without groups, long texts are counted under their digests, and one that turns out
+    to be a top value is read again; ``read_once`` shuffles them whole instead.
 
     Ties between modes go to the value seen first by ``order_by``, or else to the smallest. With more
     than ``max_columns`` columns and no ``allow_wide``, nothing is read and the profile is empty.
@@ -63,20 +65,15 @@ def profile(
         log.warning("not profiling %d columns: the limit is %d without allow_wide", len(fields), max_columns)
         fields = []
 
-    tokens = _can_use_tokens(fields, by, order_by)
+    tokens = not (read_once or by) and Kind.CATEGORICAL in map(kind_of, fields)
     freq = frequencies(df, fields, by, order_by, tokens=tokens).staged()
-    counts = freq.table.groupBy(*freq.keys).agg(
-        *base_counts(),
-        F.bool_or(has_ordinal_keyword("text")).alias("ordinal"),
-        F.min("moment").alias("earliest"),
-        F.max("moment").alias("latest"),
-    )
-    numbers, tops = in_parallel(
+    extent = F.min("moment").alias("earliest"), F.max("moment").alias("latest")
+    figures, tops = in_parallel(
         df.sparkSession,
-        lambda: reported_statistics(freq.where(F.col("value").isNotNull())),
-        lambda: restore_top_values(modes(freq), df, fields, order_by) if tokens else modes(freq),
+        lambda: reported_statistics(freq, *base_counts(), _any_keyword(), *extent),
+        lambda: restore_top_values(modes(freq), freq, df, order_by) if tokens else modes(freq),
     )
-    figures = join_groups(join_groups(counts, numbers, freq.keys), tops.drop("top_count"), freq.keys)
+    figures = _with_tops(figures, tops, freq)
 
     kind = column_kind(fields)
     is_numeric, is_nested = kind == Kind.NUMERIC.value, kind == Kind.NESTED.value
@@ -89,15 +86,23 @@ def profile(
             "top_value": F.when(has_top, F.col("top_value")),
             "top_count": F.when(has_top, F.col("top_count")),
             "top_pct": F.when(has_top, _top_pct()),
-            **_extent_columns(),
+            **_extent_columns(fields),
         }
     )
-    return freq.named(figures, *PROFILE_COLUMNS).orderBy(*cols(by), "position")
+    ordered = freq.named(figures, *PROFILE_COLUMNS).orderBy(*cols(by), "position")
+    # Knowing how few the rows are, Spark sorts them without sampling and shuffling them first.
+    return ordered if by else ordered.limit(len(fields))
+
+
+def _any_keyword() -> Column:
+    return F.bool_or(has_ordinal_keyword("text")).alias("ordinal")
 
 
-def _can_use_tokens(fields: Sequence[T.StructField], by: Names, order_by: str | None) -> bool:
-    """Tokens do not sort like their texts, so ties need ``order_by``; and only a few may be looked up again."""
-    return order_by is not None and not by and Kind.CATEGORICAL in map(kind_of, fields)
+def _with_tops(figures: DataFrame, tops: DataFrame, freq: Frequencies) -> DataFrame:
+    tops = tops.drop("top_count")
+    if freq.by:
+        return join_groups(figures, tops, freq.keys)
+    return attach(figures, tops, freq.keys, at_most=freq.most_groups)
 
 
 def _schema_columns(df: DataFrame, freq: Frequencies) -> dict[str, Column]:
@@ -112,11 +117,11 @@ def _schema_columns(df: DataFrame, freq: Frequencies) -> dict[str, Column]:
     }
 
 
-def _extent_columns() -> dict[str, Column]:
+def _extent_columns(fields: Sequence[T.StructField]) -> dict[str, Column]:
     earliest, latest = F.col("earliest"), F.col("latest")
     return {
-        "min_time": render_time(earliest),
-        "max_time": render_time(latest),
+        "min_time": render_moment(earliest, fields),
+        "max_time": render_moment(latest, fields),
         "time_span": render_span(earliest, latest),
     }
 
@@ -127,7 +132,7 @@ def _top_pct() -> Column:
 
 def column_counts(df: DataFrame, columns: Names | None = None) -> DataFrame:
     """Each column's storage type and base counts, and ``is_key`` if it alone tells all rows apart."""
-    freq = frequencies(df, fields_of(df, columns))
+    freq = frequencies(df, fields_of(df, columns), tokens=True)
     counts = freq.table.groupBy(*freq.keys).agg(*base_counts()).withColumns(_schema_columns(df, freq))
     is_key = (F.col("row_count") > 0) & F.col("distinct_count").eqNullSafe(F.col("row_count"))
     return freq.named(counts, *COUNT_COLUMNS, is_key.alias("is_key"))
@@ -138,11 +143,15 @@ def categorical_profile(
 ) -> DataFrame:
     """Type, counts and most frequent value of each categorical column. Text compares whole and exactly."""
     fields = fields_of(df, columns, Kind.CATEGORICAL)
-    tokens = _can_use_tokens(fields, by, order_by)
-    freq = frequencies(df, fields, by, order_by, tokens=tokens)
-    figures = tally(freq, ordinal=(F.max, has_ordinal_keyword("text")))
+    if by:
+        freq = frequencies(df, fields, by, order_by)
+        figures = tally(freq, ordinal=(F.max, has_ordinal_keyword("text")))
+    else:
+        freq = frequencies(df, fields, order_by=order_by, tokens=True).staged()
+        counts = freq.table.groupBy(*freq.keys).agg(*base_counts(), _any_keyword())
+        figures = _with_tops(counts, restore_top_values(modes(freq), freq, df, order_by), freq)
     return freq.named(
-        restore_top_values(figures, df, fields, order_by) if tokens else figures,
+        figures,
         "present_count", "missing_count", "distinct_count",
         variable_type(F.lit(Kind.CATEGORICAL.value), F.lit(False), F.col("ordinal")).alias("variable_type"),
         "top_value", "top_count", "mode_count",
@@ -153,25 +162,23 @@ def categorical_profile(
 def temporal_profile(df: DataFrame, columns: Names | None = None, by: Names = ()) -> DataFrame:
     """Extent, span and most frequent moment (the earliest among ties) of each date or time column."""
     freq = frequencies(df, fields_of(df, columns, Kind.TEMPORAL), by)
+    moment = F.col("moment")
     return freq.named(
-        tally(freq, min_time=(F.min, F.col("moment")), max_time=(F.max, F.col("moment"))),
+        tally(freq, F.struct(F.min(moment).alias("top_time")), min_time=(F.min, moment), max_time=(F.max, moment)),
         "present_count", "distinct_count", "min_time", "max_time",
         render_span(F.col("min_time"), F.col("max_time")).alias("time_span"),
-        F.col("moment").alias("top_time"),
-        "top_count",
+        "top_time", "top_count",
         _top_pct().alias("top_pct"),
     )
 
 
 def temporal_extent(df: DataFrame, columns: Names | None = None) -> DataFrame:
     """The earliest and latest moment of each date or time column and their distance, as text."""
+    fields = fields_of(df, columns, Kind.TEMPORAL)
     extremes = scan_columns(
-        df,
-        fields_of(df, columns, Kind.TEMPORAL),
-        earliest=lambda field: F.min(as_moment(field)),
-        latest=lambda field: F.max(as_moment(field)),
+        df, fields, earliest=lambda field: F.min(as_moment(field)), latest=lambda field: F.max(as_moment(field))
     )
-    return extremes.withColumns(_extent_columns()).select("column_name", *_extent_columns())
+    return extremes.select("column_name", *(text.alias(name) for name, text in _extent_columns(fields).items()))
 
 
 def brief_statistics(freq: Frequencies, with_quartiles: bool = True) -> DataFrame:
@@ -199,6 +206,6 @@ def brief_profile(
     These are the base counts, and the extremes, mean and quartiles of the finite numbers. Without
     quartiles the result is one lazy pass over the input.
     """
-    freq = frequencies(df, fields_of(df, columns), by)
+    freq = frequencies(df, fields_of(df, columns), by, tokens=True)
     figures = brief_statistics(freq, with_quartiles)
     return freq.named(figures, *(name for name in figures.columns if name not in freq.keys))

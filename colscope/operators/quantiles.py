@@ -5,9 +5,12 @@ from pyspark.sql import functions as F
 
 from colscope.functions.columns import Kind, Names, as_number, fields_of
 from colscope.functions.numbers import fence_columns, interpolate, is_finite
+from colscope.operators.cells import per_column
 from colscope.operators.frequencies import Frequencies, frequencies
+from colscope.operators.selection import select_quartiles
 from colscope.plans.joins import attach
 from colscope.plans.ordered import running_totals
+from colscope.sources.tables import small_table
 
 FIVE_NUMBERS = ("min_value", "q1", "median", "q3", "max_value")
 
@@ -56,8 +59,29 @@ def quartiles_of_ranked(ranks: DataFrame, keys: Names) -> DataFrame:
 
 
 def quartiles(freq: Frequencies) -> DataFrame:
-    """``value_count``, the five-number summary, ``iqr`` and the fences of each group that has numbers."""
-    return quartiles_of_ranked(ranked(freq, _touches_a_cut(4)), freq.keys)
+    """``value_count``, the five-number summary, ``iqr`` and the fences of each group that has numbers.
+
+    Whole columns are few, and their quartiles are selected. Groups may be any number, and are ranked in slices.
+    """
+    if freq.by:
+        return quartiles_of_ranked(ranked(freq, _touches_a_cut(4)), freq.keys)
+    rows = [(column, *summary) for column, summary in select_quartiles(freq.staged()).items()]
+    schema = ", ".join(["column_no int", "value_count bigint", *(f"{name} double" for name in FIVE_NUMBERS)])
+    return small_table(freq.table.sparkSession, rows, schema).withColumns(fence_columns())
+
+
+def beside_quartiles(freq: Frequencies) -> DataFrame:
+    """The table, with each row given its group's ``q1``, ``median``, ``q3``, ``iqr`` and fences.
+
+    The table is read several times, so it should be staged or cheap to compute.
+    """
+    names = FIVE_NUMBERS[1:-1]
+    if freq.by:
+        return freq.beside(quartiles(freq).select(*freq.keys, *names, *fence_columns()))
+    found = {column: dict(zip(FIVE_NUMBERS, summary[1:])) for column, summary in select_quartiles(freq).items()}
+    summaries = [found.get(column, {}) for column in range(1, len(freq.fields) + 1)]
+    constants = {name: per_column([summary.get(name) for summary in summaries], "double") for name in names}
+    return freq.table.withColumns(constants).withColumns(fence_columns())
 
 
 def quartile_summary(df: DataFrame, columns: Names | None = None, by: Names = ()) -> DataFrame:

@@ -29,7 +29,7 @@ def rollup_summary(df: DataFrame, column: str, distinct: str, hierarchy: Names)
     )
     coarser = stage(with_every_column(coarser, fields).fillna({depth: 0}), columnar=True)
     table = finest.table.drop("first_seen").withColumn(depth, F.lit(len(groups))).unionByName(coarser.table)
-    levels = Frequencies(table, fields, [*hierarchy, "level"], finest.size + coarser.size)
+    levels = Frequencies(table, fields, [*hierarchy, "level"], lambda: finest.size + coarser.size)
 
     summary = brief_statistics(levels.where(F.col("column_no") == 1)).drop("distinct_count")
     counts = brief_statistics(levels.where(F.col("column_no") == 2), with_quartiles=False)

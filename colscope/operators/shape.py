@@ -16,7 +16,7 @@ from colscope.functions.columns import (
 )
 from colscope.functions.labels import shape_labels, skew_label
 from colscope.functions.moments import bounded_mean, shape_columns, summarize, summarize_weighted
-from colscope.functions.numbers import finite, round_columns, rounded
+from colscope.functions.numbers import defined, finite, is_finite, round_columns, rounded
 from colscope.operators.cells import cells, column_name, per_column, with_every_column
 from colscope.operators.frequencies import Frequencies, frequencies
 from colscope.plans.joins import attach
@@ -27,18 +27,23 @@ TRANSFORMS = {"none": lambda number: number, "sqrt": F.sqrt, "log1p": F.log1p}
 POWER_RANGE, POWERS_PER_PASS = (-3.0, 3.0), 21
 
 
-def moment_profile(df: DataFrame, columns: Names | None = None) -> DataFrame:
-    """Extremes, mean, spread and worded shape of each numeric column's finite values, rounded.
+def moment_profile(df: DataFrame, columns: Names | None = None, finite_only: bool = False) -> DataFrame:
+    """Extremes, mean, spread and worded shape of each numeric column, rounded as in its profile.
 
-    These figures need no ordering, so this is a single pass that shuffles one row per task.
+    Infinities are values: the extremes and the mean may be infinite, and spread and shape are then null.
+    ``finite_only`` leaves them out. These figures need no ordering, so one pass shuffles one row per task.
     """
     fields = fields_of(df, columns, Kind.NUMERIC)
     figures = ("min_value", "max_value", "mean", *shape_columns())
+    is_bounded = is_finite(F.col("min_value")) & is_finite(F.col("max_value"))
+    mean = F.when(is_bounded, F.col("mean")).otherwise(defined(F.col("min_value") + F.col("max_value")))
+    moments = {name: F.when(is_bounded, F.col(name)) for name in ("m2", "m3", "m4")}
     return (
         with_every_column(cells(df, fields), fields)
-        .withColumn("value", finite(F.col("value")))
+        .withColumn("value", finite(F.col("value")) if finite_only else F.col("value"))
         .groupBy("column_no")
         .agg(*summarize("value"))
+        .withColumns({"mean": mean, **moments})
         .withColumns(shape_columns())
         .withColumns(shape_labels())
         .withColumns(round_columns(*figures))

@@ -4,22 +4,11 @@ WITH numbers AS (
     FROM (SELECT COLUMNS(* EXCLUDE (l_returnflag, l_linestatus, l_shipdate))::DOUBLE FROM lineitem)
         UNPIVOT INCLUDE NULLS (x FOR column_name IN (COLUMNS(*)))
 ),
-finite AS (SELECT column_name, CASE WHEN isfinite(x) THEN x END AS x FROM numbers),
-placed AS (
-    SELECT column_name, x, quantile_cont(x, 0.25) OVER whole AS q1, nullif(median(x) OVER whole, 'NaN') AS median,
-        quantile_cont(x, 0.75) OVER whole AS q3
-    FROM finite WINDOW whole AS (PARTITION BY column_name)
-),
-centred AS (
-    SELECT *, q1 - 1.5 * (q3 - q1) AS low_fence, q3 + 1.5 * (q3 - q1) AS high_fence,
-        x - median - avg(x - median) OVER (PARTITION BY column_name) AS d
-    FROM placed
-),
+shifted AS (SELECT column_name, x, x - median(x) OVER (PARTITION BY column_name) AS shift FROM numbers),
+centred AS (SELECT column_name, x, shift - avg(shift) OVER (PARTITION BY column_name) AS d FROM shifted),
 stats AS (
-    SELECT column_name, q1, median, q3, q3 - q1 AS iqr, low_fence, high_fence, count(x) AS n,
-        min(x) AS min_value, max(x) AS max_value, max(x) - min(x) AS value_range, nullif(avg(x), 'NaN') AS mean,
-        100 * count(*) FILTER (x NOT BETWEEN low_fence AND high_fence) / nullif(n, 0) AS outlier_pct,
-        bool_and(x = floor(x) AND isfinite(x)) AS all_whole,
+    SELECT column_name, count(x) AS n,
+        min(x) AS min_value, max(x) AS max_value, nullif(max(x) - min(x), 'NaN') AS value_range,
         nullif(sum(d ^ 2) / nullif(n - 1, 0), 'NaN') AS variance, sqrt(variance) AS stddev,
         CASE WHEN variance > 0 THEN avg(d ^ 3) / avg(d ^ 2) ^ 1.5 END AS g1,
         CASE WHEN variance > 0 THEN avg(d ^ 4) / avg(d ^ 2) ^ 2 - 3 END AS g2,

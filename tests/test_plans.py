@@ -16,12 +16,15 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 import colscope
-from colscope.operators.frequencies import frequencies
+from colscope.operators.categories import ordinal_evidence
+from colscope.operators.frequencies import frequencies, observations
+from colscope.operators.profile import brief_profile
+from colscope.operators.selection import select_quartiles
 from colscope.plans.joins import attach
 from colscope.plans.ordered import first_rows, running_totals
 from colscope.plans.settings import BROADCAST_ROWS, SLICE_ROWS, session_options
 from colscope.plans.staging import new_workspace, shared_folder, stage
-from tests.helpers import LARGE_TABLE_PLANS, assert_has, final_plan, keyed, records, table
+from tests.helpers import LARGE_TABLE_PLANS, assert_has, columns_table, final_plan, keyed, records, table
 
 chance = random.Random(7)
 DISTRIBUTIONS = {
@@ -75,6 +78,41 @@ def test_percentiles_match_numpy(spark, groups):
         assert curve == pytest.approx(np.percentile(group, range(101)), rel=1e-9, abs=1e-6)
 
 
+def test_selected_quartiles_match_a_sort(spark):
+    columns = [*DISTRIBUTIONS.values(), [1.0, 1.0, math.nextafter(1, 2), 5e-324, 1e-323], []]
+    rows = columns_table(spark, {f"c{number} double": values for number, values in enumerate(columns)})
+    with session_options(spark, LARGE_TABLE_PLANS):
+        found = select_quartiles(observations(rows, rows.schema.fields))
+    assert len(found) == len(columns) - 1
+    for number, values in enumerate(columns[:-1], 1):
+        assert found[number] == (len(values), min(values), *np.quantile(values, [0.25, 0.5, 0.75]), max(values))
+
+
+def shuffled_bytes(spark, work) -> int:
+    """What the executors write to shuffles while a function runs."""
+
+    def so_far() -> int:
+        context = spark.sparkContext._jsc.sc()
+        context.listenerBus().waitUntilEmpty()
+        return context.statusStore().executorList(True).head().totalShuffleWrite()
+
+    before = so_far()
+    work()
+    return so_far() - before
+
+
+@pytest.mark.parametrize("operator", [colscope.profile, colscope.column_counts, brief_profile, ordinal_evidence])
+def test_long_texts_are_not_shuffled_to_be_counted(spark, operator):
+    noise = "array_join(transform(sequence(1, 300), step -> md5(string(1000 * id + step))), ' ')"
+    texts = spark.range(400).selectExpr(f"concat({noise}, ' high') AS text")
+    assert 0 < shuffled_bytes(spark, lambda: operator(texts).collect()) < 400 * 10_000 / 20
+
+
+def test_the_numeric_profile_shuffles_counts_and_no_values(spark):
+    unique = spark.range(400_000).selectExpr("xxhash64(id) AS x")
+    assert shuffled_bytes(spark, lambda: colscope.numeric_profile(unique).collect()) < 400_000 * 8 / 4
+
+
 def test_the_profile_does_not_depend_on_partitioning_or_slicing(spark):
     rows = spark.range(3000).selectExpr("exp(id % 977 / 100) AS x", "-exp(id % 977 / 100) AS negated")
     whole = keyed(colscope.profile(rows.coalesce(1)), "column_name")
@@ -171,3 +209,12 @@ def test_session_options_are_put_back(spark):
     with session_options(spark, {SLICE_ROWS: "1", "spark.sql.shuffle.partitions": "2"}):
         assert spark.conf.get(SLICE_ROWS) == "1"
     assert (spark.conf.get(SLICE_ROWS, None), spark.conf.get("spark.sql.shuffle.partitions")) == (None, "8")
+
+
+def test_an_option_stays_set_until_the_last_overlapping_block_ends(spark):
+    first, second = (session_options(spark, {SLICE_ROWS: "1"}) for _ in range(2))
+    first.__enter__()
+    with second:
+        first.__exit__(None, None, None)
+        assert spark.conf.get(SLICE_ROWS) == "1"
+    assert spark.conf.get(SLICE_ROWS, None) is None
