@@ -29,14 +29,14 @@ from colscope.operators.outliers import Fences, collect_fences, fence_crossing,
 from colscope.operators.quantiles import quartile_summary
 from colscope.plans.joins import attach
 from colscope.plans.staging import stage
-from colscope.sources.store import publish, publish_all
+from colscope.sources.store import output_table, publish, publish_all
 
 
 def prune_columns(df: DataFrame, output_dir: str) -> DataFrame:
     """Write the table as ``pruned``, without the columns that are too empty or constant.
 
     Returns each column's ``action`` and its ``new_position`` if it is kept. Parquet cannot hold a table
-    without columns, so when none is kept only the decisions are returned.
+    without columns, so when none is kept there is no such table, even if an earlier run wrote one.
     """
 
     def varies(field: T.StructField) -> Column:
@@ -53,6 +53,8 @@ def prune_columns(df: DataFrame, output_dir: str) -> DataFrame:
     kept = [name for name in df.columns if name in to_keep]
     if kept:
         publish(df.select(*cols(kept)), output_dir, "pruned")
+    else:
+        output_table(df.sparkSession, output_dir, "pruned").withdraw()
     positions = {name: position for position, name in enumerate(kept, 1)}
     new_position = per_column([positions.get(name) for name in df.columns], "int")
     return decisions.select("column_name", "missing_pct", "action", new_position.alias("new_position"))

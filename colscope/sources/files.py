@@ -21,3 +21,15 @@ def find_paths(spark: SparkSession, folder: str, pattern: str) -> list[str]:
     """The sorted paths below ``folder`` that match a glob pattern; none if the folder does not exist."""
     glob, file_system = hadoop_path(spark, f"{escape_glob(str(folder).rstrip('/'))}/{pattern}")
     return sorted(status.getPath().toString() for status in file_system.globStatus(glob) or [])
+
+
+def qualified(spark: SparkSession, path: str) -> str:
+    """A path as ``find_paths`` would give it."""
+    java_path, file_system = hadoop_path(spark, path)
+    return file_system.makeQualified(java_path).toString()
+
+
+def folder_bytes(spark: SparkSession, folder: str) -> int:
+    """The size of all files below a folder."""
+    java_path, file_system = hadoop_path(spark, folder)
+    return file_system.getContentSummary(java_path).getLength()

@@ -24,23 +24,36 @@ from colscope.sources.tables import small_table
 MOST_LIVE_COMMITS = 16
 
 # A commit's folder is named by its number, its scope, its label and, after a plus each, the table's keys.
-_COMMIT_NAME = re.compile(r"/(?P<number>\d{10})-(?P<scope>full|part)-(?P<words>[^/]*)$")
+_COMMIT_NAME = re.compile(r"/(?P<number>\d{10})-(?P<scope>full|part|gone|from\d+)-(?P<words>[^/]*)$")
 
 
 @dataclass(frozen=True)
 class Commit:
-    """One finished write. A full commit holds the whole table, and any other a part of it."""
+    """One finished write.
+
+    By its ``scope`` it holds the ``full`` table, a further ``part`` of it, the rows of all commits ``from`` a number
+    on in their place, or the news that the table is ``gone``.
+    """
 
     folder: str
-    is_full: bool
+    number: int
+    scope: str
     label: str
     keys: Names
 
     @classmethod
-    def from_name(cls, name: re.Match) -> "Commit":
-        """Read a folder name that matches ``_COMMIT_NAME``."""
+    def from_folder(cls, folder: str) -> "Commit | None":
+        """Read a folder's name; None if it is not that of a commit."""
+        if not (name := _COMMIT_NAME.search(folder)):
+            return None
         label, *keys = map(unquote, name["words"].split("+"))
-        return cls(name.string, name["scope"] == "full", label, keys)
+        return cls(folder, int(name["number"]), name["scope"], label, keys)
+
+    def replaces(self, earlier: "Commit") -> bool:
+        """Whether the rows of an earlier commit stop counting with this one."""
+        if self.scope == "part":
+            return (earlier.scope, earlier.label) == (self.scope, self.label)
+        return not self.scope.startswith("from") or earlier.number >= int(self.scope.removeprefix("from"))
 
 
 @dataclass(frozen=True)
@@ -58,8 +71,7 @@ class StoredTable:
     def commits(self) -> list[Commit]:
         """All finished writes, oldest first."""
         markers = find_paths(self.spark, self.path, "*/_SUCCESS")
-        names = (_COMMIT_NAME.search(marker.removesuffix("/_SUCCESS")) for marker in markers)
-        return [Commit.from_name(name) for name in names if name]
+        return list(filter(None, (Commit.from_folder(marker.removesuffix("/_SUCCESS")) for marker in markers)))
 
     def labels(self) -> set[str]:
         """The labels that have been written."""
@@ -67,13 +79,10 @@ class StoredTable:
 
     def live_commits(self, before: str | None = None) -> list[Commit]:
         """The writes that make up the table now, or did before a label was first written."""
-        live: dict[str | None, Commit] = {}
+        live: list[Commit] = []
         for commit in takewhile(lambda commit: commit.label != before, self.commits()):
-            if commit.is_full:
-                live = {None: commit}
-            else:
-                live[commit.label] = commit
-        return list(live.values())
+            live = [*(earlier for earlier in live if not commit.replaces(earlier)), commit]
+        return [commit for commit in live if commit.scope != "gone"]
 
     def folders(self) -> list[str]:
         """The Parquet folders that hold the table now, oldest first."""
@@ -95,6 +104,9 @@ class StoredTable:
             if schema is None:
                 raise FileNotFoundError(f"no finished write under {self.path}")
             return small_table(self.spark, [], schema)
+        return self._rows_of(commits, schema)
+
+    def _rows_of(self, commits: list[Commit], schema: T.StructType | str | None) -> DataFrame:
         reader = self.spark.read if schema is None else self.spark.read.schema(schema)
         rows = reader.parquet(*(escape_glob(commit.folder) for commit in commits))
         keys = commits[-1].keys
@@ -108,6 +120,10 @@ class StoredTable:
         """Make these rows the whole table, and return them as written."""
         return self._commit(df, "full", label)
 
+    def withdraw(self) -> None:
+        """Record that there is no such table any more. Its files stay, and count as superseded."""
+        self._commit(self.spark.range(0), "gone", "all")
+
     def append(self, df: DataFrame, label: str) -> DataFrame:
         """Add these rows to the table, and return them as written."""
         return self._commit(df, "part", label)
@@ -120,14 +136,20 @@ class StoredTable:
         if len(self.folders()) > MOST_LIVE_COMMITS:
             self.replace(self.read(schema=df.schema), label)
 
-    def _commit(self, df: DataFrame, scope: str, label: str) -> DataFrame:
-        started = map(_COMMIT_NAME.search, find_paths(self.spark, self.path, "*"))
-        number = max((int(name["number"]) for name in started if name), default=0) + 1
+    def _commit(self, df: DataFrame, scope: str, label: str, **options: str) -> DataFrame:
         words = "+".join(quote(word, safe="") for word in (label, *self.keys))
-        folder = f"{self.path.rstrip('/')}/{number:010d}-{scope}-{words}"
-        df.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true").parquet(folder)
+        folder = f"{self.path.rstrip('/')}/{self._next_number():010d}-{scope}-{words}"
+        df.write.options(**options).option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true").parquet(folder)
+        self._finished(folder)
         return self.spark.read.schema(df.schema).parquet(escape_glob(folder))
 
+    def _next_number(self) -> int:
+        started = filter(None, map(Commit.from_folder, find_paths(self.spark, self.path, "*")))
+        return max((commit.number for commit in started), default=0) + 1
+
+    def _finished(self, folder: str) -> None:
+        """Hear of a finished write. A table that lists its commits whenever it needs them has nothing to note."""
+
 
 def output_table(spark: SparkSession, output_dir: str, name: str, keys: Names = ()) -> StoredTable:
     """The named table in a job's output folder."""

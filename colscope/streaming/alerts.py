@@ -12,6 +12,7 @@ from colscope.plans.joins import attach
 from colscope.sources.store import output_table, publish_all, read_output
 from colscope.streaming.copies import drop_copies
 from colscope.streaming.job import StreamJob
+from colscope.streaming.tables import stream_table
 
 
 def store_fences(history: DataFrame, key: str, column: str, by: Names, fences_dir: str) -> None:
@@ -59,6 +60,6 @@ def outlier_alerts(
         F.when(has_history, own_side).otherwise(overall_side).alias("side"),
         F.when(has_history, group_word).otherwise("all").alias("basis"),
     )
-    table = output_table(spark, output_dir, "alerts")
+    table = stream_table(spark, output_dir, "alerts")
     alerts = drop_copies(judged.where(F.col("side").isNotNull()), key)
     return StreamJob(alerts, "append", table, table.append, large_state=True)

@@ -10,10 +10,11 @@ from colscope.operators.changes import ChangeFeed
 from colscope.plans.joins import look_up
 from colscope.plans.parallel import in_parallel
 from colscope.plans.staging import stage
-from colscope.sources.store import output_table
 from colscope.streaming.job import StreamJob
+from colscope.streaming.tables import stream_table
 
 _VALUE_KEY = ["column_name", "value"]
+_COUNTS = "column_name string, value string, start_freq bigint, end_freq bigint"
 
 
 def _count_values(rows: DataFrame, feed: ChangeFeed, weight: Column) -> DataFrame:
@@ -27,27 +28,27 @@ def maintained_counts(table: DataFrame, changes: DataFrame, feed: ChangeFeed, ou
     """Count the values of ``table`` once, then adjust the counts by each batch of ``changes``.
 
     ``value_counts`` holds each value's ``start_freq`` and ``end_freq``; both are 0 for a value that came and
-    went. Each key's deciding change is kept, deletes included, so an older one that comes late has no
-    effect. Changes with an unknown operation go to ``rejected_changes``. Rows of ``table`` with the same key
-    are copies, and the table must stay as it is while the stream lives.
+    went. Changes with an unknown operation go to ``rejected_changes``. Rows of ``table`` with the same key are
+    copies.
+
+    ``table`` is read once, to seed ``rows``: each key's values and the version of its deciding change, deletes
+    included, so that an older change that comes late has no effect. A batch reads and writes only its own keys
+    and values.
     """
     spark = table.sparkSession
-    counts = output_table(spark, output_dir, "value_counts", _VALUE_KEY)
-    applied = output_table(spark, output_dir, "applied_changes", [feed.key])
-    rejected = output_table(spark, output_dir, "rejected_changes")
-    original = table.select(*cols([feed.key, *feed.values]))
-    start = _count_values(original.distinct(), feed, F.lit(1)).select(
-        *_VALUE_KEY, F.col("freq").alias("start_freq"), F.col("freq").alias("end_freq")
-    )
+    counts = stream_table(spark, output_dir, "value_counts", _VALUE_KEY)
+    rows = stream_table(spark, output_dir, "rows", [feed.key])
+    rejected = stream_table(spark, output_dir, "rejected_changes")
     if not counts.commits():
-        counts.replace(start, "start")
+        no_version = F.lit(None).cast(feed.deciding(changes).schema["_version"].dataType)
+        original = table.select(*cols([feed.key, *feed.values])).distinct()
+        original = original.withColumns({"_version": no_version, "_deleted": F.lit(False)})
+        start = _count_values(rows.replace(original.to(feed.deciding(changes).schema), "start"), feed, F.lit(1))
+        counts.replace(start.selectExpr(*_VALUE_KEY, "freq AS start_freq", "freq AS end_freq"), "start")
 
     def write(batch: DataFrame, label: str) -> None:
         incoming = stage(feed.deciding(batch)).table
-        known = applied.read(before=label, schema=incoming.schema).unionByName(
-            original.withColumn("_deleted", F.lit(False)), allowMissingColumns=True
-        )
-        earlier = look_up(known, incoming, feed.key)
+        earlier = look_up(rows.read(before=label, schema=incoming.schema), incoming, [feed.key])
 
         # An original row has no version, so its state sorts before that of any change.
         state = F.struct("_version", "_deleted", *cols(feed.values))
@@ -61,16 +62,16 @@ def maintained_counts(table: DataFrame, changes: DataFrame, feed: ChangeFeed, ou
         leaving = moves.select("_old.*", F.lit(-1).alias("_step"))
         entering = moves.select("_new.*", F.lit(1).alias("_step"))
         steps = _count_values(leaving.unionByName(entering).where("NOT _deleted"), feed, F.col("_step"))
+        steps = stage(steps.where(F.col("freq") != 0)).table
         adjusted = (
-            steps.where(F.col("freq") != 0)
-            .join(counts.read(before=label, schema=start.schema), _VALUE_KEY, "left")
+            steps.join(look_up(counts.read(before=label, schema=_COUNTS), steps, _VALUE_KEY), _VALUE_KEY, "left")
             .fillna(0, ["start_freq", "end_freq"])
             .select(*_VALUE_KEY, "start_freq", (F.col("end_freq") + F.col("freq")).alias("end_freq"))
         )
         in_parallel(
             spark,
             partial(counts.upsert, adjusted, label),
-            partial(applied.upsert, moves.select(col(feed.key), "_new.*"), label),
+            partial(rows.upsert, moves.select(col(feed.key), "_new.*"), label),
             partial(rejected.append, feed.rejected(batch), label),
         )
 

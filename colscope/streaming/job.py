@@ -8,8 +8,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from colscope.plans.settings import session_options
-from colscope.sources.store import StoredTable
 from colscope.sources.tables import small_table
+from colscope.streaming.tables import StreamTable
 
 # Rows may come any time late, so no watermark ever drops state. RocksDB keeps it off the heap.
 STATE_OPTIONS = {
@@ -34,7 +34,7 @@ class StreamJob:
 
     stream: DataFrame
     output_mode: str
-    table: StoredTable
+    table: StreamTable
     write: Callable[[DataFrame, str], object]
     large_state: bool = False
 

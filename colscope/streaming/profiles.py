@@ -19,20 +19,20 @@ from colscope.functions.moments import shape_columns, summarize
 from colscope.functions.numbers import is_finite, round_columns
 from colscope.operators.missing import count_missing, diagnose, graded
 from colscope.operators.sketches import approx_fences
-from colscope.sources.store import output_table
 from colscope.streaming.copies import drop_copies
 from colscope.streaming.job import StreamJob
+from colscope.streaming.tables import stream_table
 
 
 def _upserting(updates: DataFrame, output_dir: str, name: str, keys: Names, large_state: bool = False) -> StreamJob:
     require_groups(keys)
-    table = output_table(updates.sparkSession, output_dir, name, keys)
+    table = stream_table(updates.sparkSession, output_dir, name, keys)
     return StreamJob(updates, "update", table, table.upsert, large_state)
 
 
 def running_diagnosis(rows: DataFrame, output_dir: str, columns: Names | None = None) -> StreamJob:
     """Publish each column's missingness grade and variable type after every batch. The state is one row."""
-    table = output_table(rows.sparkSession, output_dir, "diagnosis")
+    table = stream_table(rows.sparkSession, output_dir, "diagnosis")
     return StreamJob(diagnose(rows, columns).where(F.col("row_count") > 0), "complete", table, table.replace)
 
 

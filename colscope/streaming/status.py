@@ -9,10 +9,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from colscope.functions.columns import Kind, Names, as_moment, as_number, col, cols, fields_of, require_columns
-from colscope.plans.joins import attach, join_groups
+from colscope.plans.joins import attach, join_groups, look_up
 from colscope.plans.staging import stage
-from colscope.sources.store import output_table
 from colscope.streaming.job import StreamJob
+from colscope.streaming.tables import stream_table
 
 # The fields of a present observation, in the order that decides which is the last.
 _LAST_PRESENT = ("last_present_time", "last_arrival", "last_value")
@@ -22,14 +22,15 @@ def series_status(rows: DataFrame, column: str, by: Names, time: str, arrival: s
     """Upsert the status of each series that a batch has rows for.
 
     ``last_value`` is the present value at ``last_present_time`` that arrived last, the greatest among ties.
-    ``missing_since`` counts the distinct times after it, up to ``last_time``.
+    ``missing_since`` counts the distinct times after it, up to ``last_time``. A batch reads the stored rows of
+    its own series and no others, and writes only their status and its own missing times.
     """
     spark = rows.sparkSession
     (field,) = fields_of(rows, [column], Kind.NUMERIC)
     (time_field,) = fields_of(rows, [time], Kind.TEMPORAL)
     require_columns(rows, [*by, arrival])
-    status = output_table(spark, output_dir, "status", by)
-    lost_times = output_table(spark, output_dir, "lost_times")
+    status = stream_table(spark, output_dir, "status", by)
+    lost_times = stream_table(spark, output_dir, "lost_times", [*by, "lost_time"])
 
     moment, value = as_moment(time_field), as_number(field)
     parts = (F.when(value.isNotNull(), part) for part in (moment, col(arrival), value))
@@ -37,27 +38,26 @@ def series_status(rows: DataFrame, column: str, by: Names, time: str, arrival: s
         *cols(by), moment.alias("last_time"), *(part.alias(name) for part, name in zip(parts, _LAST_PRESENT))
     )
 
+    def still_lost(times: DataFrame, statuses: DataFrame, at_most: int | None = None) -> DataFrame:
+        times = attach(times, statuses.select(*cols(by), "last_present_time"), by, at_most=at_most)
+        is_saved = (F.col("lost_time") <= F.col("last_present_time")).eqNullSafe(True)
+        return times.where(~is_saved).drop("last_present_time")
+
+    def latest(observed: DataFrame) -> DataFrame:
+        figures = F.max("last_time").alias("last_time"), F.max(F.struct(*_LAST_PRESENT)).alias("_last")
+        return observed.groupBy(*cols(by)).agg(*figures).select(*cols(by), "last_time", "_last.*")
+
     def write(batch: DataFrame, label: str) -> None:
-        known = status.read(before=label, schema=batch.schema).withColumn("_changed", F.lit(False))
-        latest = (
-            batch.withColumn("_changed", F.lit(True))
-            .unionByName(known)
-            .groupBy(*cols(by))
-            .agg(
-                F.max("last_time").alias("last_time"),
-                F.max(F.struct(*_LAST_PRESENT)).alias("_last"),
-                F.bool_or("_changed").alias("_changed"),
-            )
-        )
-        changed = stage(latest.where("_changed").select(*cols(by), "last_time", "_last.*"))
+        earlier, touched = status.read(before=label, schema=batch.schema), stage(latest(batch))
+        changed = stage(latest(touched.table.unionByName(look_up(earlier, touched.table, by)))).table
 
-        lost = batch.where(F.col("last_value").isNull()).select(*cols(by), F.col("last_time").alias("lost_time"))
-        lost = lost.unionByName(lost_times.read(before=label, schema=lost.schema))
-        lost = attach(lost, changed.table.select(*cols(by), "last_present_time"), by, at_most=changed.size)
-        saved = (F.col("lost_time") <= F.col("last_present_time")).eqNullSafe(True)
-        lost = lost_times.replace(lost.where(~saved).select(*cols(by), "lost_time").distinct(), label)
+        def without_saved(times: DataFrame) -> DataFrame:
+            return still_lost(times, look_up(earlier, stage(times.select(*cols(by)).distinct()).table, by))
 
+        lost = batch.where(F.col("last_value").isNull()).select(*cols(by), F.col("last_time").alias("lost_time"))
+        lost_times.append(still_lost(lost, changed, touched.size).distinct(), label, keep=without_saved)
+        lost = still_lost(look_up(lost_times.read(schema=lost.schema), changed, by), changed, touched.size)
         stretches = lost.groupBy(*cols(by)).agg(F.count(F.lit(1)).alias("missing_since"))
-        status.upsert(join_groups(changed.table, stretches, by).fillna({"missing_since": 0}), label)
+        status.upsert(join_groups(changed, stretches, by).fillna({"missing_since": 0}), label)
 
     return StreamJob(observations, "append", status, write)

@@ -19,8 +19,10 @@ from colscope.functions.columns import (
     restored_groups,
 )
 from colscope.operators.cells import cells, column_name, is_present
-from colscope.sources.store import output_table
+from colscope.plans.joins import look_up
+from colscope.plans.staging import stage
 from colscope.streaming.job import StreamJob
+from colscope.streaming.tables import stream_table
 
 
 def running_top_values(rows: DataFrame, columns: Names, by: Names, order_by: str, output_dir: str) -> StreamJob:
@@ -31,7 +33,7 @@ def running_top_values(rows: DataFrame, columns: Names, by: Names, order_by: str
     fields = fields_of(rows, columns, Kind.CATEGORICAL)
     require_columns(rows, [order_by])
     keys = [*by, "column_name"]
-    table = output_table(rows.sparkSession, output_dir, "top_values", keys)
+    table = stream_table(rows.sparkSession, output_dir, "top_values", keys)
 
     # Each cell counts under its value and once more under null, which so holds the group's total.
     value, is_total = F.col("top_value"), F.col("top_value").isNull()
@@ -52,7 +54,9 @@ def running_top_values(rows: DataFrame, columns: Names, by: Names, order_by: str
     )
 
     def write(batch: DataFrame, label: str) -> None:
-        holders = table.read(before=label, schema=batch.schema).drop("present_count")
+        batch = stage(batch).table
+        holders = look_up(table.read(before=label, schema=batch.schema), batch.where(is_total), keys)
+        holders = holders.drop("present_count")
         standing = F.struct(-F.col("top_count"), "first_seen", value, "top_count")
         groups = batch.unionByName(holders, allowMissingColumns=True).groupBy(*cols(keys)).agg(
             F.max("present_count").alias("present_count"),
@@ -60,6 +64,6 @@ def running_top_values(rows: DataFrame, columns: Names, by: Names, order_by: str
             F.min(F.when(~is_total, standing)).alias("top"),
         )
         figures = ("present_count", "distinct_count", "top.top_value", "top.top_count", "top.first_seen")
-        table.upsert(groups.where(F.col("present_count").isNotNull()).select(*cols(keys), *figures), label)
+        table.upsert(groups.select(*cols(keys), *figures), label)
 
     return StreamJob(candidates, "update", table, write, large_state=True)

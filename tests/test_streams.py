@@ -11,10 +11,12 @@ from pyspark.errors import StreamingQueryException
 
 from colscope.operators.changes import ChangeFeed
 from colscope.queries import equivalent_sql, shop, streams
+from colscope.sources import store
 from colscope.sources.store import StoredTable, read_output
 from colscope.sources.tables import read_arrivals
 from colscope.streaming.counts import maintained_counts
 from colscope.streaming.status import series_status
+from colscope.streaming.tables import stream_table
 from colscope.streaming.tops import running_top_values
 from tests.helpers import assert_has, assert_near_quantile, assert_same_rows, keyed, records, run_sql, table
 
@@ -46,8 +48,8 @@ def run_in_stages(spark, query, source: Path, streamed: str, folder: Path, monke
     order = random.Random(5).sample(range(len(rows)), len(rows))
     commit = StoredTable._commit
 
-    def commit_and_die(*args):
-        commit(*args)
+    def commit_and_die(*args, **options):
+        commit(*args, **options)
         raise RuntimeError("made-up failure")
 
     for part in range(3):
@@ -130,3 +132,55 @@ def test_an_older_change_does_not_undo_a_delete(spark, tmp_path, output_dir):
         "d": (0, 1),
     }
     assert [row["op"] for row in records(read_output(spark, output_dir, "rejected_changes"))] == ["x"]
+
+
+def bytes_read_and_written(spark, output_dir: str) -> np.ndarray:
+    statistics = spark._jvm.org.apache.hadoop.fs.FileSystem.getAllStatistics()
+    written = sum(path.stat().st_size for path in Path(output_dir).rglob("*.parquet"))
+    return np.array([sum(entry.getBytesRead() for entry in statistics), written])
+
+
+def test_one_change_reads_and_writes_little_of_a_large_table(spark, tmp_path, output_dir):
+    schema, feed = "id bigint, op string, at int, word string", ChangeFeed("id", ["word"], ["at"])
+    original = spark.range(200_000).selectExpr("xxhash64(id) AS id", "md5(string(id)) AS word")
+    job = maintained_counts(original, read_arrivals(spark, str(tmp_path), schema), feed, output_dir)
+    extremes = original.selectExpr("min(id)", "max(id)").first()
+    before = bytes_read_and_written(spark, output_dir)
+    job.write(table(spark, schema, [(key, "U", 1, "new") for key in extremes]), "batch-0")
+    assert (bytes_read_and_written(spark, output_dir) - before < before[1] * np.array([0.15, 0.005])).all()
+    moved = records(job.table.read().where("start_freq <> end_freq"))
+    assert sorted((row["start_freq"], row["end_freq"]) for row in moved) == [(0, 2), (1, 0), (1, 0)]
+
+
+def test_one_reading_reads_and_writes_little_of_a_large_status(spark, tmp_path, output_dir):
+    readings = read_arrivals(spark, str(tmp_path), "meter bigint, at date, arrival int, x double")
+    job = series_status(readings, "x", ["meter"], "at", "arrival", output_dir)
+
+    def missing(meters: int, day: int):
+        rows = spark.range(meters).selectExpr("xxhash64(id) AS meter", f"timestamp_ntz'2024-01-0{day}' AS last_time")
+        return rows.to(job.stream.schema)
+
+    job.write(missing(400_000, 1), "batch-0")
+    before = bytes_read_and_written(spark, output_dir)
+    job.write(missing(1, 2), "batch-1")
+    assert (bytes_read_and_written(spark, output_dir) - before < before[1] * np.array([0.15, 0.005])).all()
+    assert dict(job.table.read().groupBy("missing_since").count().collect()) == {1: 399_999, 2: 1}
+
+
+@pytest.mark.parametrize("keys", [["id"], []])
+def test_many_batches_and_a_restart_list_and_open_few_folders(spark, output_dir, monkeypatch, keys):
+    listings, find_paths = [], store.find_paths
+    monkeypatch.setattr(store, "find_paths", lambda *args: listings.append(args) or find_paths(*args))
+    log = stream_table(spark, output_dir, "log", keys)
+    log.replace(spark.range(100, 50_000), "start")
+    (bulk,) = log.folders()
+    for number in range(20):
+        if number == store.MOST_LIVE_COMMITS - 1:
+            log.append(spark.range(-5, 0, numPartitions=1), f"batch-{number}")
+            log = stream_table(spark, output_dir, "log", keys)
+        log.append(spark.range(number, number + 1, numPartitions=1), f"batch-{number}")
+        assert len(log.folders()) <= store.MOST_LIVE_COMMITS and log.folders()[0] == bulk
+    assert len(listings) == 4
+    first_rows = read_output(spark, output_dir, "log").where("id < 101").collect()
+    assert sorted(row.id for row in first_rows) == [*range(20), 100]
+    assert len(log.superseded()) == store.MOST_LIVE_COMMITS
