@@ -4,67 +4,142 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from colscope.functions.columns import Kind, Names, cols, fields_of, kind_of, require_columns
+from colscope.functions.columns import Kind, Names, cols, fields_of, is_missing, kind_of, require_columns
 from colscope.functions.numbers import FENCE_REACH, array_sum
-from colscope.learning.encoding import learn_encodings
-from colscope.learning.matrix import BlockFunction, FeatureMatrix
+from colscope.learning.encoding import learn_scales, split_fields
+from colscope.learning.levels import LevelEffects, meeting_counts, meetings, with_levels
+from colscope.learning.matrix import BlockFunction, FeatureMatrix, feature_array
 from colscope.operators.outliers import collect_fences, fence_crossing
 from colscope.operators.quantiles import quartile_summary
+from colscope.plans.joins import attach
 from colscope.plans.parallel import in_parallel
 from colscope.plans.settings import with_short_methods
-from colscope.plans.staging import stage
+from colscope.plans.staging import Staged, stage
 
-# Variance added to every feature, so that one rare level or gap cannot dominate a score.
+# Variance added to every feature, so that one rare gap cannot dominate a score.
 NOISE_FLOOR = 0.05
+# However surely one column determines another, this many rows' worth of doubt remain.
+LEAST_DOUBT = 0.001
 
 
 @with_short_methods
-def anomaly_scores(df: DataFrame, keep: Names, columns: Names) -> DataFrame:
+def anomaly_scores(df: DataFrame, keep: Names, columns: Names, nominal: Names = ()) -> DataFrame:
     """Score how badly each row's numbers, categories and gaps fit together.
 
-    ``score`` is the squared Mahalanobis distance from the table's centre, scaled to average 1. Numbers are
-    pulled in to their fences first, so a high score comes from a combination, not from one wild value.
-    ``main_column`` adds most to it, ``is_unusual`` says that it is above the scores' own high fence, and
+    ``score`` is scaled to average 1, and adds two parts. One is the squared Mahalanobis distance over the numbers,
+    every column's gap flag, and what the row's levels let one expect of those. Numbers are pulled in to their fences
+    first, so a high score comes from a combination, not from one wild value. The other is the surprise of the
+    row's levels and of each two of them, from the counts of all levels. Categories are text and the ``nominal``
+    columns.
+
+    ``main_column`` adds most to the score, ``is_unusual`` says that it is above the scores' own high fence, and
     ``inside_fences`` that no check of single columns would have found the row.
     """
     require_columns(df, keep)
-    numeric = [field for field in fields_of(df, columns) if kind_of(field) is Kind.NUMERIC]
-    encodings, fences = in_parallel(
+    fields, (quantities, categories) = fields_of(df, columns), split_fields(df, columns, nominal)
+    if not fields:
+        raise ValueError("expected at least one column to score")
+    numeric = [field for field in quantities if kind_of(field) is Kind.NUMERIC]
+    scales, fences = in_parallel(
         df.sparkSession,
-        lambda: learn_encodings(df, columns, reach=FENCE_REACH),
+        lambda: learn_scales(df, quantities, reach=FENCE_REACH),
         lambda: collect_fences(quartile_summary(df, [field.name for field in numeric])),
     )
-    matrix = FeatureMatrix.encode(df, encodings)
-    shares = matrix.map_blocks(_score_shares(matrix)) if encodings else F.array().cast("array<double>")
-
-    names = F.lit([encoding.field.name for encoding in encodings]).cast("array<string>")
+    gap_flags = F.array(*map(is_missing, fields)).cast("array<double>")
     any_side = F.coalesce(*(fence_crossing(field, fences)[0] for field in numeric), F.lit(None))
-    scored = matrix.table.select(*cols(keep), shares.alias("_shares"), any_side.isNull().alias("inside_fences"))
-    scored = scored.select(
+    rows = with_levels(df, categories).select(
+        F.struct(*cols(keep), any_side.isNull().alias("inside_fences")).alias("_kept"),
+        "_levels",
+        F.concat(feature_array(scales, as_predictors=True), gap_flags).alias("_features"),
+    )
+    rows = stage(rows.withColumn("_row", F.monotonically_increasing_id()), columnar=True).table
+
+    owners = [*(fields.index(scale.field) for scale in scales), *range(len(fields))]
+    places = [fields.index(field) for field in categories]
+    distances, surprises = in_parallel(
+        df.sparkSession, lambda: _with_distances(rows, owners, places), lambda: _level_surprises(rows, places)
+    )
+    shares = F.transform("_shares", lambda share, place: share + F.coalesce(F.col("_surprises")[place], F.lit(0)))
+    strongest = (F.array_position("_shares", F.array_max("_shares")) - 1).cast("int")
+    scored = stage(
+        distances.join(surprises.hint("merge"), "_row", "left")
+        .withColumn("_shares", shares)
+        .select("_kept.*", array_sum(F.col("_shares")).alias("score"), strongest.alias("main_column"))
+    )
+    scaled = scored.table.select(
         *cols(keep),
-        array_sum(F.col("_shares")).alias("score"),
-        F.get(names, (F.array_position("_shares", F.array_max("_shares")) - 1).cast("int")).alias("main_column"),
+        (F.col("score") / (scored.measure(F.avg("score")) or 1.0)).alias("score"),
+        F.get(F.lit([field.name for field in fields]), "main_column").alias("main_column"),
         "inside_fences",
     )
-    scored = stage(scored).table
-    side, _ = fence_crossing(scored.schema["score"], collect_fences(quartile_summary(scored, ["score"])))
-    return scored.withColumn("is_unusual", side.eqNullSafe("high"))
+    side, _ = fence_crossing(scaled.schema["score"], collect_fences(quartile_summary(scaled, ["score"])))
+    return scaled.withColumn("is_unusual", side.eqNullSafe("high"))
 
 
-def _score_shares(matrix: FeatureMatrix) -> BlockFunction:
-    """Learn the covariance in one pass; return the function that splits a block's scores by column."""
-    firsts = [span[0] for span in matrix.spans]
-    owners = np.r_[np.repeat(np.arange(len(firsts)), list(map(len, matrix.spans))), np.arange(len(firsts))]
+def _with_distances(rows: DataFrame, owners: list[int], places: list[int]) -> DataFrame:
+    """Add ``_shares``: each column's part in the row's squared distance. ``owners`` are the features' columns."""
+    effects = LevelEffects.learn(rows, F.col("_features"))
+    features = F.concat("_features", effects.without_own(F.col("_features"))).alias("_features")
+    owners = [*owners, *(places[source] for source, _, _ in effects.relations)]
+    matrix = FeatureMatrix(stage(effects.beside(rows).select("_row", "_kept", features)).table, len(owners))
+    return matrix.table.select("_row", "_kept", matrix.map_blocks(_distance_shares(matrix, owners)).alias("_shares"))
 
-    def with_gap_flags(block: np.ndarray) -> np.ndarray:
-        return np.hstack([block, np.isnan(block[:, firsts])])
 
-    means, covariance = matrix.covariance(with_gap_flags)
+def _distance_shares(matrix: FeatureMatrix, owners: list[int]) -> BlockFunction:
+    """Learn the covariance; return the function that splits a block's squared distances by column."""
+    means, covariance = matrix.covariance()
     precision = np.linalg.inv(covariance + NOISE_FLOOR * np.eye(len(means)))
-    to_columns = np.eye(len(firsts))[owners] / max(np.trace(precision @ covariance), NOISE_FLOOR)
+    to_columns = np.eye(max(owners) + 1)[owners]
 
     def shares(block: np.ndarray) -> np.ndarray:
-        deviations = np.nan_to_num(with_gap_flags(block) - means)
+        deviations = np.nan_to_num(block - means)
         return (deviations * (deviations @ precision)) @ to_columns
 
     return shares
+
+
+def _level_surprises(rows: DataFrame, places: list[int]) -> DataFrame:
+    """``_row`` and the ``_surprises`` of its categories, by their ``places`` among the columns."""
+    # The last context is the same in all rows, and so counts the levels on their own.
+    contexts = F.concat("_levels", F.array(F.lit(0)))
+    counts = meeting_counts(rows, contexts)
+    keys = ["target", "source", "context", "level"]
+    place = F.lit(places).cast("array<int>")[F.col("target")].alias("place")
+    return (
+        attach(meetings(rows, contexts, "_row"), _surprising(counts, len(places)), keys, "inner", weight="count")
+        .groupBy("_row", place)
+        .agg(F.sum("surprise").alias("surprise"))
+        .groupBy("_row")
+        .agg(F.map_from_entries(F.collect_list(F.struct("place", "surprise"))).alias("_surprises"))
+    )
+
+
+def _surprising(counts: Staged, everywhere: int) -> DataFrame:
+    """The meetings with a ``surprise``: twice the logarithm of how much rarer they are than they should be.
+
+    A level on its own should be as frequent as its column's typical level. In a context it should be as frequent as
+    overall. There its share is estimated from the other rows and drawn towards the overall share by a ``doubt``,
+    which is small if rows with the same context mostly have the same level, and endless if they have it by chance.
+    """
+    count, share, rows = F.col("count"), F.col("share"), F.col("rows")
+    is_alone, pair = F.col("source") == everywhere, ["target", "source"]
+    contexts = counts.table.groupBy(*pair, "context").agg(
+        F.sum(count).alias("rows"),
+        F.sum(count * (count - 1.0)).alias("agreements"),
+        F.exp(F.sum(count * F.log(count)) / F.sum(count)).alias("typical"),
+    )
+    contexts = stage(contexts).table
+    rates = contexts.groupBy(*pair).agg(F.try_divide(F.sum("agreements"), F.sum(rows * (rows - 1.0))).alias("rate"))
+    chances = rates.where(is_alone).select("target", F.col("rate").alias("chance"))
+    doubts = rates.join(chances, "target").where("rate > chance")
+    doubts = doubts.select(*pair, F.expr(f"greatest((1 - rate) / (rate - chance), {LEAST_DOUBT}) AS doubt"))
+
+    met = attach(counts.table, contexts, [*pair, "context"], at_most=counts.size, weight="rows")
+    shares = met.where(is_alone).select("level", (count / rows).alias("share"))
+    related = attach(met, doubts, pair, "inner", at_most=everywhere**2)
+    related = attach(related, shares, ["level"], at_most=counts.size, weight="share")
+    shortfall = share * (rows - 1 + F.col("doubt")) / (count - 1 + F.col("doubt") * share)
+    rarities = related.withColumn("rarity", shortfall).unionByName(
+        met.where(is_alone).withColumn("rarity", F.col("typical") / count), allowMissingColumns=True
+    )
+    return rarities.where("rarity > 1.01").select(*counts.table.columns, (2 * F.log("rarity")).alias("surprise"))

@@ -1,28 +1,24 @@
 """Filling the gaps of all columns by chained equations (van Buuren and Groothuis-Oudshoorn, 2011)."""
 
-import logging
-from dataclasses import dataclass, replace
+from collections.abc import Sequence
+from dataclasses import dataclass
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from colscope.functions.columns import Names, col, is_missing
-from colscope.learning.encoding import learn_encodings
-from colscope.learning.matrix import BlockFunction, FeatureMatrix
+from colscope.functions.columns import Names, col, cols, fields_of, is_missing
+from colscope.learning.encoding import Scale, learn_scales, split_fields
+from colscope.learning.levels import LevelEffects, with_levels
+from colscope.learning.matrix import BlockFunction, FeatureMatrix, feature_array
+from colscope.learning.rules import predict_levels
 from colscope.plans.settings import with_short_methods
 from colscope.plans.staging import stage
 
-# Each column is regressed on this many features of other columns: those most correlated with it.
-PREDICTORS = 24
 # The ridge penalty, in rows: as if this many rows had shown no relation at all.
 PRIOR_ROWS = 10.0
 
-log = logging.getLogger(__name__)
-
-# A column's equation: the positions of its own features and of its predictors.
-_Equation = tuple[np.ndarray, np.ndarray]
-
 
 @dataclass(frozen=True)
 class ChainedFills:
@@ -34,91 +30,133 @@ class ChainedFills:
 
 @with_short_methods
 def chained_imputation(
-    df: DataFrame, columns: Names, tolerance: float = 0.02, max_sweeps: int = 25
+    df: DataFrame, columns: Names, nominal: Names = (), tolerance: float = 0.02, max_sweeps: int = 200
 ) -> ChainedFills:
-    """Fill the null and NaN cells of numbers, times and text, each column from the others in turn.
+    """Fill the null and NaN cells of numbers, times and categories, each column from all the others in turn.
 
-    Gaps start at their column's mean. A sweep is one pass over the data: it fits every column's ridge
-    regression on the rows where that column is present, given the fills so far. Sweeps go on until the
-    fills move by less than ``tolerance`` (root mean square), and a warning says if they never do.
+    Numbers and times start at their mean. A sweep is one pass over the data: it fits each one's ridge regression,
+    on the rows where it is present, on all other numbers as filled so far and on the effects of the row's levels.
+    Sweeps go on until the fills move by less than ``tolerance`` (root mean square); after ``max_sweeps`` that is an
+    error. Categories are text and the ``nominal`` columns, such as codes. They are then filled from the settled
+    numbers and from each other, always with a value that occurs in them, however rare.
 
-    Present cells and column types stay as they are; a column without any value cannot be filled. The table
-    gains ``filled_columns``, the names of the cells filled in each row.
+    Present cells and column types stay as they are; a column without any value cannot be filled. The table gains
+    ``filled_columns``, the cells filled in each row, and ``guessed_columns``: those of them that nothing in the row
+    predicted, and that merely got their column's mode.
     """
-    encodings = learn_encodings(df, columns)
-    names = [F.when(is_missing(encoding.field), F.lit(encoding.field.name)) for encoding in encodings]
-    df = df.withColumn("filled_columns", F.array_compact(F.array(*names).cast("array<string>")))
-    if not encodings:
-        return ChainedFills(df, [])
-
-    matrix = FeatureMatrix.encode(df, encodings)
-    training = replace(matrix, table=stage(matrix.table.select("_features")).table)
-    means, covariance = training.covariance(lambda block: block)
-    equations = [(span, _best_predictors(span, covariance)) for span in matrix.spans]
-
-    sweeps: list[list[np.ndarray]] = []
-    changes: list[float] = []
+    quantities, categories = split_fields(df, columns, nominal)
+    scales = learn_scales(df, quantities)
+    rows = with_levels(df, categories).withColumn("_features", feature_array(scales))
+    rows, changes = stage(rows.withColumn("_row", F.monotonically_increasing_id()), columnar=True).table, []
+    if scales:
+        rows, changes = _fill_numbers(rows, scales, tolerance, max_sweeps)
+    fills = {scale.field.name: F.expr(scale.decoded(f"_numbers[{index}]")) for index, scale in enumerate(scales)}
+    guessed = {}
+    if categories:
+        rows = rows.join(predict_levels(FeatureMatrix(rows, len(scales)), categories).hint("merge"), "_row", "left")
+        for number, field in enumerate(categories):
+            fills[field.name] = F.col("_fills")[number]["text"].cast(field.dataType)
+            guessed[field.name] = F.col("_fills")[number]["is_mode"]
+
+    fields = [field for field in fields_of(df, columns) if field.name in fills]
+    updates = {field.name: F.when(is_missing(field), fills[field.name]).otherwise(col(field.name)) for field in fields}
+    was_filled = {name: fills[name].isNotNull() if name in guessed else F.lit(True) for name in fills}
+    lists = {"filled_columns": _gaps_where(fields, was_filled), "guessed_columns": _gaps_where(fields, guessed)}
+    return ChainedFills(stage(rows.withColumns(updates | lists).select(*cols([*df.columns, *lists]))).table, changes)
+
+
+def _gaps_where(fields: Sequence[T.StructField], conditions: dict[str, Column]) -> Column:
+    names = [F.when(is_missing(f) & conditions[f.name], F.lit(f.name)) for f in fields if f.name in conditions]
+    return F.array_compact(F.array(*names).cast("array<string>"))
+
+
+def _fill_numbers(
+    rows: DataFrame, scales: list[Scale], tolerance: float, max_sweeps: int
+) -> tuple[DataFrame, list[float]]:
+    """Sweep until settled. ``_numbers`` then has every feature, and ``_features`` has them within their fences."""
+    effects = LevelEffects.learn(rows, F.col("_features"))
+    features = F.concat("_features", effects.without_own(F.col("_features")))
+    table = stage(effects.beside(rows).withColumn("_features", features).drop("_excess", "_weight"), columnar=True)
+    matrix = FeatureMatrix(table.table, len(scales) + len(effects.relations))
+    chain = _Chain.over(matrix, scales, np.array([target for _, target, _ in effects.relations]))
+
+    sweeps, changes = [chain.sweep(matrix, [])[0]], []
     while True:
-        weights, change = _sweep(training, means, equations, sweeps)
-        changes += [change] if sweeps else []
-        if sweeps and (change < tolerance or len(sweeps) >= max_sweeps):
+        weights, change = chain.sweep(matrix, sweeps)
+        changes.append(change)
+        if change < tolerance:
             break
+        if len(sweeps) >= max_sweeps:
+            raise RuntimeError(f"the fills still moved by {change:.3g} after {len(sweeps)} sweeps")
         sweeps.append(weights)
-    if change >= tolerance:
-        log.warning("the fills still moved by %.3f after %d sweeps", change, len(sweeps))
-
-    completed = matrix.table.withColumn("_features", matrix.map_blocks(_chain(means, equations, sweeps)))
-    fills = {
-        encoding.field.name: F.when(
-            is_missing(encoding.field), F.expr(encoding.decoded([f"_features[{index}]" for index in span]))
-        ).otherwise(col(encoding.field.name))
-        for encoding, span in zip(encodings, matrix.spans)
-    }
-    return ChainedFills(stage(completed.withColumns(fills).drop("_features")).table, changes)
-
-
-def _best_predictors(span: np.ndarray, covariance: np.ndarray) -> np.ndarray:
-    spread = np.sqrt(np.diag(covariance).clip(1e-12))
-    strength = np.abs(covariance[span] / np.outer(spread[span], spread)).max(axis=0)
-    others = np.setdiff1d(np.arange(len(covariance)), span)
-    return others[np.argsort(-strength[others].round(9), kind="stable")[:PREDICTORS]]
-
-
-def _chain(means: np.ndarray, equations: list[_Equation], sweeps: list[list[np.ndarray]]) -> BlockFunction:
-    """The function that fills a block by replaying sweeps, which is cheaper than storing their fills."""
-
-    def fill(block: np.ndarray, so_far: np.ndarray | None = None) -> np.ndarray:
-        gaps = np.isnan(block)
-        filled = np.where(gaps, means if so_far is None else so_far, block)
-        rows_to_fill = [np.flatnonzero(gaps[:, own[0]])[:, None] for own, _ in equations]
-        for sweep in sweeps:
-            for (own, predictors), rows, weights in zip(equations, rows_to_fill, sweep):
-                filled[rows, own] = weights[0] + filled[rows, predictors] @ weights[1:]
-        return filled
-
-    return fill
-
-
-def _sweep(
-    matrix: FeatureMatrix, means: np.ndarray, equations: list[_Equation], sweeps: list[list[np.ndarray]]
-) -> tuple[list[np.ndarray], float]:
-    """The next sweep's weights, intercept first, and how far the last sweep moved the fills."""
-    fill_earlier, fill_last = _chain(means, equations, sweeps[:-1]), _chain(means, equations, sweeps[-1:])
-
-    def statistics(block: np.ndarray) -> np.ndarray:
-        gaps, earlier = np.isnan(block), fill_earlier(block)
-        filled = fill_last(block, earlier)
-        parts = [[((filled - earlier) ** 2).sum(), gaps.sum()]]
-        by_feature = np.vstack([filled.T, np.ones(len(block))])
-        for own, predictors in equations:
-            observed = by_feature[np.r_[-1, predictors, own]] * ~gaps[:, own[0]]
-            parts.append((observed[: -len(own)] @ observed.T).ravel())
-        return np.concatenate(parts)
-
-    sizes = [(1 + len(predictors)) * (1 + len(predictors) + len(own)) for own, predictors in equations]
-    (moved, gap_count), *products = np.split(matrix.sum_blocks(statistics), np.cumsum([2, *sizes[:-1]]))
-    weights = []
-    for (_, predictors), flat in zip(equations, products):
-        gram, targets = np.hsplit(flat.reshape(1 + len(predictors), -1), [1 + len(predictors)])
-        weights.append(np.linalg.solve(gram + np.diag([0.0] + [PRIOR_ROWS] * len(predictors)), targets))
-    return weights, float(np.sqrt(moved / max(gap_count, 1)))
+
+    fill, (low, high), count = chain.filler(sweeps), chain.fences, len(scales)
+
+    def settled(block: np.ndarray) -> np.ndarray:
+        filled = fill(block)
+        return np.hstack([filled[:, :count], filled.clip(low, high)[:, :count]])
+
+    halves = {"_numbers": F.slice("_features", 1, count), "_features": F.slice("_features", count + 1, count)}
+    filled = stage(matrix.table.withColumn("_features", matrix.map_blocks(settled)), columnar=True).table
+    return filled.withColumns(halves), changes
+
+
+@dataclass(frozen=True)
+class _Chain:
+    """Each feature's mean and fences, and for each number with gaps its position and those of its predictors."""
+
+    means: np.ndarray
+    fences: np.ndarray
+    equations: list[tuple[int, np.ndarray]]
+
+    @classmethod
+    def over(cls, matrix: FeatureMatrix, scales: list[Scale], effect_targets: np.ndarray) -> "_Chain":
+        (means, gaps), numbers = matrix.means(), np.arange(len(scales))
+        fences = np.array([*(scale.fences for scale in scales), *[(-np.inf, np.inf)] * len(effect_targets)]).T
+        equations = [
+            (own, np.r_[np.delete(numbers, own), len(scales) + np.flatnonzero(effect_targets == own)])
+            for own in np.flatnonzero(gaps)
+        ]
+        return cls(means, fences, equations)
+
+    def filler(self, sweeps: list[list[np.ndarray]]) -> BlockFunction:
+        """The function that fills a block by replaying sweeps, which is cheaper than storing their fills."""
+        means, (low, high), equations = self.means, self.fences, self.equations
+
+        def fill(block: np.ndarray, so_far: np.ndarray | None = None) -> np.ndarray:
+            gaps = np.isnan(block)
+            filled = np.where(gaps, means if so_far is None else so_far, block)
+            rows_to_fill = [np.flatnonzero(gaps[:, own]) for own, _ in equations]
+            for sweep in sweeps:
+                for (own, predictors), rows, weights in zip(equations, rows_to_fill, sweep):
+                    known = filled[rows[:, None], predictors].clip(low[predictors], high[predictors])
+                    filled[rows, own] = weights[0] + known @ weights[1:]
+            return filled
+
+        return fill
+
+    def sweep(self, matrix: FeatureMatrix, sweeps: list[list[np.ndarray]]) -> tuple[list[np.ndarray], float]:
+        """The next sweep's weights, intercept first, and how far the last sweep moved the fills."""
+        fill_earlier, fill_last = self.filler(sweeps[:-1]), self.filler(sweeps[-1:])
+        (low, high), equations = self.fences, self.equations
+
+        def statistics(block: np.ndarray) -> np.ndarray:
+            gaps, earlier = np.isnan(block), fill_earlier(block)
+            filled = fill_last(block, earlier)
+            parts = [[((filled[gaps] - earlier[gaps]) ** 2).sum(), gaps.sum()]]
+            by_feature = np.vstack([filled.clip(low, high).T, np.ones(len(block))])
+            for own, predictors in equations:
+                is_known = np.isfinite(block[:, own])
+                observed = by_feature[np.r_[-1, predictors]] * is_known
+                targets = observed @ np.where(is_known, block[:, own], 0)
+                parts.append(np.column_stack([observed @ observed.T, targets]).ravel())
+            return np.concatenate(parts)
+
+        sizes = [(1 + len(predictors)) * (2 + len(predictors)) for _, predictors in equations]
+        (moved, gap_count), *products = np.split(matrix.sum_blocks(statistics), np.cumsum([2, *sizes[:-1]]))
+        weights = []
+        for (_, predictors), flat in zip(equations, products):
+            system = flat.reshape(1 + len(predictors), -1)
+            penalty = np.diag([0.0] + [PRIOR_ROWS] * len(predictors))
+            weights.append(np.linalg.solve(system[:, :-1] + penalty, system[:, -1]))
+        return weights, float(np.sqrt(moved / max(gap_count, 1)))

@@ -1,36 +1,28 @@
-"""Turning columns of any type into numbers, with scales and levels taken from their profile.
+"""Turning numbers and times into standardised features, with scales taken from their profile.
 
-Encodings are SQL expressions, so that a saved pipeline carries them and needs nothing but Spark to run.
-Placeholders count as missing here.
+Scales are SQL expressions, so that a saved pipeline carries them and needs nothing but Spark to run.
+Placeholders count as missing here. Categories have no scale; see ``levels``.
 """
 
 import math
-from collections import defaultdict
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Row
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from colscope.functions.columns import Kind, Names, fields_of, kind_of, moment_sql, number_sql, quoted
-from colscope.functions.text import NUMBER_PLACEHOLDER, TEXT_PLACEHOLDERS
+from colscope.functions.text import NUMBER_PLACEHOLDER
 from colscope.functions.times import EPOCH
 from colscope.operators.frequencies import frequencies
 from colscope.operators.quantiles import quartiles
-from colscope.plans.ordered import first_rows
-from colscope.plans.parallel import in_parallel
 
-# A category gets a feature of its own if it fills this share of the rows; rarer ones share one.
-LEVEL_SHARE = 0.02
 # The interquartile range of a standard normal distribution.
 NORMAL_IQR = 1.349
 # A column clearly leans if its quartile skewness (Bowley's) is beyond this.
 CLEAR_LEAN = 0.1
-
-
-def sql_text(text: str) -> str:
-    """Text as a SQL literal, whatever it holds and however the session treats escapes."""
-    return f"CAST(X'{text.encode().hex()}' AS STRING)"
+# The exponential of anything up to this is a finite double.
+LARGEST_LOG = 709.0
 
 
 def sql_number(number: float) -> str:
@@ -38,138 +30,90 @@ def sql_number(number: float) -> str:
     return f"double('{float(number)!r}')"
 
 
+def split_fields(df: DataFrame, columns: Names, nominal: Names = ()) -> tuple[list[T.StructField], list[T.StructField]]:
+    """The quantities among the columns, and the categories: text, and the numbers that ``nominal`` marks as codes."""
+    codes = fields_of(df, nominal)
+    fields = fields_of(df, columns)
+    categories = [field for field in fields if field in codes or isinstance(field.dataType, T.StringType)]
+    return [f for f in fields if f not in categories and kind_of(f) in (Kind.NUMERIC, Kind.TEMPORAL)], categories
+
+
 def _usable(field: T.StructField) -> str:
-    """A cell as a double or as text, and null if it is missing or a placeholder. Times become seconds."""
-    cell = quoted(field.name)
-    if kind_of(field) is Kind.NUMERIC:
-        return f"if(double({cell}) = {NUMBER_PLACEHOLDER}, NULL, {number_sql(field)})"
+    """A cell as a double, and null if it is missing or a placeholder. Times become seconds."""
     if kind_of(field) is Kind.TEMPORAL:
         return f"double(bigint({moment_sql(field)} - {EPOCH}))"
-    placeholders = ", ".join(map(sql_text, TEXT_PLACEHOLDERS))
-    return f"if(lower(trim({cell})) IN ({placeholders}), NULL, {cell})"
+    return f"if(double({quoted(field.name)}) = {NUMBER_PLACEHOLDER}, NULL, {number_sql(field)})"
+
+
+def _between(number: str, bounds: tuple[float, float]) -> str:
+    return f"least(greatest({number}, {sql_number(bounds[0])}), {sql_number(bounds[1])})"
 
 
 @dataclass(frozen=True)
 class Scale:
     """A number or time as one standardised feature, on a logarithmic scale if that is more symmetric.
 
-    Values beyond ``low`` and ``high`` are pulled in, so that no outlier or infinity can sway a model.
+    As a predictor the feature is pulled in to its ``fences``, so that no outlier or infinity can sway a model. As a
+    target it is not. ``extremes`` are its least and greatest finite value.
     """
 
     field: T.StructField
     logarithmic: bool
     centre: float
     spread: float
-    low: float
-    high: float
+    fences: tuple[float, float]
+    extremes: tuple[float, float]
 
     @classmethod
     def from_quartiles(cls, field: T.StructField, summary: Row, reach: float) -> "Scale":
-        """Choose the scale from a five-number summary; bounds lie ``reach`` ranges beyond the quartiles."""
+        """Choose the scale from a five-number summary; fences lie ``reach`` ranges beyond the quartiles."""
 
         def lean(q1: float, median: float, q3: float) -> float:
             return abs(q1 + q3 - 2 * median) / (q3 - q1) if q3 > q1 else 0.0
 
         inner = [summary.q1, summary.median, summary.q3]
-        # A few negative values do not rule out logarithms for a column that clearly leans.
-        can_log = summary.min_value >= 0 or (summary.q1 > 0 and lean(*inner) > CLEAR_LEAN)
+        # A few negative values do not rule out logarithms.
+        can_log = (summary.min_value >= 0 or summary.q1 > 0) and lean(*inner) > CLEAR_LEAN
         logarithmic = can_log and lean(*map(math.log1p, inner)) < lean(*inner)
         five = (max(summary.min_value, 0) if logarithmic else summary.min_value, *inner, summary.max_value)
         least, q1, median, q3, greatest = map(math.log1p, five) if logarithmic else five
+        low, high = least, greatest
         if q3 > q1:
-            least, greatest = max(least, q1 - reach * (q3 - q1)), min(greatest, q3 + reach * (q3 - q1))
+            low, high = max(least, q1 - reach * (q3 - q1)), min(greatest, q3 + reach * (q3 - q1))
         spread = (q3 - q1) / NORMAL_IQR or (greatest - least) or 1.0
-        return cls(field, logarithmic, median, spread, least, greatest)
+        low, high, least, greatest = ((bound - median) / spread for bound in (low, high, least, greatest))
+        return cls(field, logarithmic, median, spread, (low, high), (least, greatest))
 
     @property
-    def prepared(self) -> str:
-        """The standardised cell; null if it is missing."""
+    def standardised(self) -> str:
+        """The cell's feature, however far out; null if it is missing."""
         cell = _usable(self.field)
-        scaled = f"log1p(greatest({cell}, 0D))" if self.logarithmic else cell
-        standard = f"({self._bounded(scaled)} - {sql_number(self.centre)}) / {sql_number(self.spread)}"
-        return f"if({cell} IS NULL, NULL, {standard})"
+        scaled = f"if({cell} < 0, 0D, log1p({cell}))" if self.logarithmic else cell
+        return f"(({scaled} - {sql_number(self.centre)}) / {sql_number(self.spread)})"
 
-    def features(self, cell: str) -> list[str]:
-        """The one feature of a ``prepared`` cell."""
-        return [cell]
+    @property
+    def predictor(self) -> str:
+        """The feature within its fences; null if it is missing."""
+        return f"if({_usable(self.field)} IS NULL, NULL, {_between(self.standardised, self.fences)})"
 
     def number(self, feature: str) -> str:
         """The double that a feature stands for."""
-        scaled = self._bounded(f"{feature} * {sql_number(self.spread)} + {sql_number(self.centre)}")
-        return f"expm1({scaled})" if self.logarithmic else scaled
+        scaled = f"({feature} * {sql_number(self.spread)} + {sql_number(self.centre)})"
+        return f"expm1(least({scaled}, {sql_number(LARGEST_LOG)}))" if self.logarithmic else scaled
 
-    def decoded(self, features: Names) -> str:
-        """The nearest value of the column's own type."""
-        number, data_type = self.number(features[0]), self.field.dataType
+    def decoded(self, feature: str) -> str:
+        """The nearest value of the column's own type. Any but a double stays within the extremes, which surely fit."""
+        data_type = self.field.dataType
+        number = self.number(feature if data_type == T.DoubleType() else _between(feature, self.extremes))
         if isinstance(data_type, (T.DateType, T.TimestampNTZType)):
             number = f"{EPOCH} + INTERVAL '1' SECOND * rint({number})"
         elif isinstance(data_type, (T.IntegralType, T.BooleanType)):
             number = f"rint({number})"
         return f"CAST({number} AS {data_type.simpleString()})"
 
-    def _bounded(self, scaled: str) -> str:
-        return f"least(greatest({scaled}, {sql_number(self.low)}), {sql_number(self.high)})"
-
 
-@dataclass(frozen=True)
-class Levels:
-    """Text as one indicator per frequent level and one for all others. Case and outer spaces are ignored."""
-
-    field: T.StructField
-    levels: tuple[str, ...]
-
-    @property
-    def prepared(self) -> str:
-        """The cell's level from 1, 0 for any other text, and null if it is missing."""
-        known = [f"WHEN lower(trim({sql_text(level)})) THEN {number}" for number, level in enumerate(self.levels, 1)]
-        missing = [f"WHEN {sql_text(placeholder)} THEN NULL" for placeholder in TEXT_PLACEHOLDERS]
-        return f"CASE lower(trim(coalesce({quoted(self.field.name)}, ''))) {' '.join(known + missing)} ELSE 0 END"
-
-    def features(self, cell: str) -> list[str]:
-        """The indicators of a ``prepared`` cell, ending with that of other text; null if the cell is."""
-        return [f"CAST({cell} = {number} AS DOUBLE)" for number in (*range(1, len(self.levels) + 1), 0)]
-
-    def decoded(self, features: Names) -> str:
-        """The frequent level with the highest feature, in its commonest spelling."""
-        scores = f"array({', '.join(features[:-1])})"
-        best = f"CAST(array_position({scores}, array_max({scores})) AS INT)"
-        return f"element_at(array({', '.join(map(sql_text, self.levels))}), {best})"
-
-
-Encoding = Scale | Levels
-
-
-def learn_encodings(df: DataFrame, columns: Names, reach: float = 3.0) -> list[Encoding]:
-    """Profile the columns in one scan and choose their encodings.
-
-    Columns without usable values get none, and neither do those that are not numbers, times or text.
-    """
-    fields = [
-        field
-        for field in fields_of(df, columns)
-        if kind_of(field) in (Kind.NUMERIC, Kind.TEMPORAL) or isinstance(field.dataType, T.StringType)
-    ]
+def learn_scales(df: DataFrame, fields: Sequence[T.StructField], reach: float = 3.0) -> list[Scale]:
+    """Profile numbers and times in one scan and choose their scales. A column without usable values gets none."""
     usable = df.selectExpr(*(f"{_usable(field)} AS {quoted(field.name)}" for field in fields))
-    freq = frequencies(usable, fields_of(usable)).finite().staged()
-
-    totals = freq.table.groupBy("column_no").agg(F.sum("freq").alias("row_count"))
-    folded = (
-        freq.table.where(F.col("text").isNotNull())
-        .groupBy("column_no", F.lower(F.trim("text")))
-        .agg(F.sum("freq").alias("freq"), F.min_by("text", F.struct(-F.col("freq"), "text")).alias("text"))
-    )
-    leaders = first_rows(folded, freq.keys, [-F.col("freq"), F.col("text")], round(1 / LEVEL_SHARE), "rank")
-    frequent = freq.with_table(leaders).beside(totals).where(f"rank = 1 OR freq >= {LEVEL_SHARE} * row_count")
-    summaries, level_rows = in_parallel(df.sparkSession, quartiles(freq).collect, frequent.collect)
-
-    levels = defaultdict(list)
-    for row in sorted(level_rows, key=lambda row: row.rank):
-        levels[row.column_no].append(row.text)
-    encodings: dict[int, Encoding] = {n: Levels(fields[n - 1], tuple(texts)) for n, texts in levels.items()}
-    encodings |= {row.column_no: Scale.from_quartiles(fields[row.column_no - 1], row, reach) for row in summaries}
-    return [encodings[number] for number in sorted(encodings)]
-
-
-def prepared_cells(encodings: list[Encoding]) -> dict[str, str]:
-    """A working name for each encoding's ``prepared`` cell, with the select item that defines it."""
-    return {f"_cell{index}": f"{encoding.prepared} AS _cell{index}" for index, encoding in enumerate(encodings)}
+    summaries = sorted(quartiles(frequencies(usable, fields_of(usable)).finite()).collect())
+    return [Scale.from_quartiles(fields[row.column_no - 1], row, reach) for row in summaries]

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from colscope.functions.columns import Kind, Names, as_number, col, fields_of, is_missing, require_columns
 from colscope.functions.numbers import finite, is_finite
-from colscope.learning.encoding import learn_encodings
+from colscope.learning.encoding import learn_scales, split_fields
 from colscope.learning.lasso import fit_lasso
 from colscope.learning.models import publish_model
 from colscope.plans.ordered import running_totals
@@ -35,19 +35,20 @@ def area_under_curve(scored: DataFrame, outcome: Column, score: Column) -> DataF
 
 @with_short_methods
 def learn_missingness(
-    df: DataFrame, key: str, target: str, predictors: Names, in_training: Column, output_dir: str
+    df: DataFrame, key: str, target: str, predictors: Names, in_training: Column, output_dir: str, nominal: Names = ()
 ) -> DataFrame:
     """Predict from other columns whether ``target`` is missing. If that works, its gaps are not random.
 
     Returns each row's ``in_training``, ``is_missing`` and ``probability``. Writes the model, a ``report`` with
     the area under the ROC curve on the other rows, and ``predictors``: the columns that the model uses, by
-    ``effect``, the standard deviation of what they add to the log-odds.
+    ``effect``, the standard deviation of what they add to the log-odds. ``nominal`` marks numbers that are codes.
     """
     spark = df.sparkSession
     _, field, *_ = fields_of(df, [key, target, *predictors])
     trains, missing = in_training.eqNullSafe(True), is_missing(field)
     training = df.where(trains)
-    formula = fit_lasso(training, learn_encodings(training, predictors), missing.cast("double"), logistic=True)
+    quantities, categories = split_fields(df, predictors, nominal)
+    formula = fit_lasso(training, learn_scales(training, quantities), categories, missing.cast("double"), logistic=True)
     if formula is None:
         model, effects = None, {}
         rows = df.withColumns({"probability": F.lit(None).cast("double"), "_effects": F.array()})
@@ -71,25 +72,27 @@ def learn_missingness(
 
 @with_short_methods
 def learn_imputation(
-    df: DataFrame, target: str, predictors: Names, in_training: Column, output_dir: str
+    df: DataFrame, target: str, predictors: Names, in_training: Column, output_dir: str, nominal: Names = ()
 ) -> DataFrame:
     """Fill a numeric column's gaps with predictions from other columns.
 
     A skewed target is modelled on a logarithmic scale, which aims at its conditional median. Writes the
     model, a ``report`` with its mean absolute error beside the training median's on the other rows, and the
     ``filled`` table, which is returned. That has ``target`` filled, and the columns ``in_training``,
-    ``was_missing`` and ``prediction``.
+    ``was_missing`` and ``prediction``. Predictors are pulled in to their fences, but the target and its predictions
+    are not. ``nominal`` marks numbers that are codes.
     """
     require_columns(df, [target, *predictors])
     (field,) = fields_of(df, [target], Kind.NUMERIC)
     actual = as_number(field)
     trains = (in_training & is_finite(actual)).eqNullSafe(True)
-    encodings = learn_encodings(df.where(trains), [target, *predictors])
+    quantities, categories = split_fields(df, predictors, nominal)
+    scales = learn_scales(df.where(trains), [field, *quantities])
 
     rows = df.withColumns({"in_training": trains, "was_missing": actual.isNull()})
-    if encodings and encodings[0].field == field:
-        scale, *others = encodings
-        formula = fit_lasso(df.where(trains), others, F.expr(scale.prepared), logistic=False)
+    if scales and scales[0].field == field:
+        scale, *others = scales
+        formula = fit_lasso(df.where(trains), others, categories, F.expr(scale.standardised), logistic=False)
         model, median = formula.as_model(prediction=scale.number(formula.sql)), F.expr(scale.number("0D"))
         rows = model.transform(rows)
     else:

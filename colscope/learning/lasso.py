@@ -1,34 +1,39 @@
 """Sparse linear models over columns of any type.
 
-A wide table has many columns that say nothing about the target, and the lasso penalty sets their weights
-to zero. What is left is a short formula, so a fitted model is plain SQL that reads only the columns it needs.
+A wide table has many columns that say nothing about the target, and the lasso penalty sets their weights to zero.
+What is left is a short formula in plain SQL, and a table with the effect of every level of the categories.
 """
 
 import math
+from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.ml import PipelineModel
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import SQLTransformer
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from colscope.learning.encoding import NORMAL_IQR, Encoding, Scale, prepared_cells, sql_number
+from colscope.learning.encoding import NORMAL_IQR, Scale, sql_number
+from colscope.learning.levels import LevelEffects, with_levels
+from colscope.learning.models import FIT_OPTIONS, FormulaModel, require_settled
 from colscope.plans.staging import stage
 
 # The penalty, as a share of the level that would silence every feature that is pure noise.
 PENALTY_SHARE = 0.6
-# The most passes that a logistic fit makes over its rows.
-PASSES = 30
 
 
 @dataclass(frozen=True)
 class LinearFormula:
-    """An intercept and, for each column that matters, the SQL of what it adds, in terms of ``prepared_cells``."""
+    """An intercept and, for each column that matters, the SQL of what it adds.
+
+    That SQL is in terms of the ``cells``, of the ``_levels`` of the ``categories`` and of the arrays of ``levels``.
+    """
 
     cells: dict[str, str]
+    categories: list[str]
+    levels: LevelEffects
     intercept: float
     effects: dict[str, str]
 
@@ -37,49 +42,55 @@ class LinearFormula:
         """The whole sum. It is never null, whatever a row lacks."""
         return f"({' + '.join([sql_number(self.intercept), *self.effects.values()])})"
 
-    def as_model(self, **outputs: str) -> PipelineModel:
-        """A model that adds columns written in terms of this formula, and that Spark alone can save and load."""
-        own = f"* EXCEPT ({', '.join(self.cells)})" if self.cells else "*"
-        added = ", ".join(f"{sql} AS {name}" for name, sql in outputs.items())
-        prepared = f"SELECT {', '.join(['*', *self.cells.values()])} FROM __THIS__"
-        return PipelineModel([SQLTransformer(statement=f"SELECT {own}, {added} FROM ({prepared})")])
+    def as_model(self, **outputs: str) -> FormulaModel:
+        """A model that adds columns written in terms of this formula."""
+        return FormulaModel(self.cells, self.categories, self.levels, outputs)
 
 
-def _terms(encoding: Encoding, cell: str) -> list[str]:
-    """A column's features, flags for a number's lowest and highest quarter, and a flag for a gap."""
-    features = encoding.features(cell)
-    if isinstance(encoding, Scale):
-        features += [f"CAST({sign}{features[0]} > {sql_number(NORMAL_IQR / 2)} AS DOUBLE)" for sign in "-+"]
-    return [*(f"coalesce({feature}, 0D)" for feature in features), f"CAST({cell} IS NULL AS DOUBLE)"]
+def _number_terms(cell: str) -> list[str]:
+    """A number's feature, flags for its lowest and highest quarter, and a flag for a gap."""
+    quarters = [f"CAST({sign}{cell} > {sql_number(NORMAL_IQR / 2)} AS DOUBLE)" for sign in "-+"]
+    return [*(f"coalesce({feature}, 0D)" for feature in (cell, *quarters)), f"CAST({cell} IS NULL AS DOUBLE)"]
 
 
-def fit_lasso(training: DataFrame, encodings: list[Encoding], label: Column, logistic: bool) -> LinearFormula | None:
-    """Regress ``label`` on the encoded columns; None if no row has a label.
+def fit_lasso(
+    training: DataFrame, scales: Sequence[Scale], categories: Sequence[T.StructField], label: Column, logistic: bool
+) -> LinearFormula | None:
+    """Regress ``label`` on numbers and categories; None if no row has a label.
 
     With ``logistic`` the label is 0 or 1 and the formula gives log-odds. The penalty follows the noise in the
-    label and fades as the rows grow, so it needs no tuning.
+    label and fades as the rows grow, so it needs no tuning. A category enters by its level's effect on the label,
+    which for a training row is that of the other rows, and by a flag for a gap.
     """
-    cells = prepared_cells(encodings)
-    prepared = training.select(label.alias("label"), *map(F.expr, cells.values()))
-    rows = stage(prepared.dropna(subset="label"), columnar=True)
-    count, noise = rows.table.agg(F.count("label"), F.stddev_pop("label")).first()
+    cells = {f"_cell{index}": scale.predictor for index, scale in enumerate(scales)}
+    prepared = with_levels(training, categories).select(
+        label.alias("label"), "_levels", *(F.expr(sql).alias(name) for name, sql in cells.items())
+    )
+    rows = stage(prepared.dropna(subset="label"), columnar=True).table
+    count, noise = rows.agg(F.count("label"), F.stddev_pop("label")).first()
     if count == 0:
         return None
 
-    terms = [term for encoding, cell in zip(encodings, cells) for term in _terms(encoding, cell)] or ["0D"]
-    examples = rows.table.select("label", array_to_vector(F.expr(f"array({', '.join(terms)})")).alias("features"))
+    levels = LevelEffects.learn(rows, F.array("label"))
+    terms = [(scale.field.name, term) for scale, cell in zip(scales, cells) for term in _number_terms(cell)]
+    terms += [(field.name, f"CAST(_levels[{source}] IS NULL AS DOUBLE)") for source, field in enumerate(categories)]
+    plain = F.expr(f"array({', '.join(['0D', *(term for _, term in terms)])})")
+    features = array_to_vector(F.concat(plain, levels.without_own(F.array("label")))).alias("features")
+    for place, (source, _, _) in enumerate(levels.relations):
+        terms.append((categories[source].name, f"coalesce(_excess[{place}] / _weight[{place}], 0D)"))
+
     penalty = PENALTY_SHARE * noise * math.sqrt(2 * math.log(len(terms) + 1) / count)
     if logistic:
-        estimator = LogisticRegression(family="binomial", elasticNetParam=1.0, regParam=penalty, maxIter=PASSES)
+        estimator = LogisticRegression(family="binomial", elasticNetParam=1.0, regParam=penalty, **FIT_OPTIONS)
     else:
         # A regression worth having leaves no more than about half of the label's spread as noise.
-        estimator = LinearRegression(elasticNetParam=1.0, regParam=penalty / 2)
-    model = estimator.fit(examples)
-
-    weights = iter(model.coefficients.toArray())
-    used, effects = {}, {}
-    for encoding, cell in zip(encodings, cells):
-        weighted = zip(_terms(encoding, cell), weights)
-        if products := [f"{sql_number(weight)} * {term}" for term, weight in weighted if weight]:
-            used[cell], effects[encoding.field.name] = cells[cell], f"({' + '.join(products)})"
-    return LinearFormula(used, model.intercept, effects)
+        estimator = LinearRegression(elasticNetParam=1.0, regParam=penalty / 2, **FIT_OPTIONS)
+    model = require_settled(estimator.fit(stage(levels.beside(rows).select("label", features)).table))
+
+    products: dict[str, list[str]] = {}
+    for (name, term), weight in zip(terms, model.coefficients.toArray()[1:]):
+        if weight:
+            products.setdefault(name, []).append(f"{sql_number(weight)} * {term}")
+    used = {cell: sql for scale, (cell, sql) in zip(scales, cells.items()) if scale.field.name in products}
+    effects = {name: f"({' + '.join(own)})" for name, own in products.items()}
+    return LinearFormula(used, [field.name for field in categories], levels, model.intercept, effects)

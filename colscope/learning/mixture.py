@@ -15,7 +15,10 @@ LEAST_DISTINCT = 10
 
 # Starting points split the data at these cumulative shares, or put a narrow hump there.
 START_SHARES = (0.001, 0.02, 0.1, 0.25, 0.5, 0.75, 0.9, 0.98, 0.999)
-TRIAL_STEPS, MOST_STEPS, FINALISTS, SETTLED = 100, 20_000, 3, 1e-9
+# Every start gets a trial, and the best few go on until a step gains less than this in mean log likelihood.
+TRIAL_STEPS, FINALISTS, SETTLED = 100, 3, 1e-12
+# A fit that has not settled after this many steps is an error.
+MOST_STEPS = 1_000_000
 
 SCHEMA = "component int, value_count bigint, weight double, log_mean double, log_stddev double"
 
@@ -44,8 +47,9 @@ def mixture_modes(df: DataFrame, column: str) -> DataFrame:
 def _best_fit(shares: np.ndarray, means: np.ndarray, variances: np.ndarray) -> np.ndarray:
     """The rows weight, mean and standard deviation of the likeliest fit, with a column per component."""
 
-    def improve(fit: np.ndarray, steps: int) -> tuple[float, np.ndarray]:
-        for _ in range(steps):
+    def improve(fit: np.ndarray, is_trial: bool) -> tuple[float, np.ndarray]:
+        likelihood = -np.inf
+        for _ in range(TRIAL_STEPS if is_trial else MOST_STEPS):
             weight, centre, spread = fit[:, :, None]
             log_density = np.log(weight / spread) - ((means - centre) ** 2 + variances) / (2 * spread**2)
             log_mixture = np.logaddexp(*log_density)
@@ -53,10 +57,13 @@ def _best_fit(shares: np.ndarray, means: np.ndarray, variances: np.ndarray) -> n
             weight = claimed.sum(axis=1)
             centre = claimed @ means / weight
             variance = (claimed * ((means - centre[:, None]) ** 2 + variances)).sum(axis=1) / weight
-            fit, earlier = np.array([weight, centre, np.maximum(np.sqrt(variance), LEAST_STDDEV)]), fit
-            if np.abs(fit - earlier).max() < SETTLED:
-                break
-        return shares @ log_mixture, fit
+            fit = np.array([weight, centre, np.maximum(np.sqrt(variance), LEAST_STDDEV)])
+            likelihood, earlier = shares @ log_mixture, likelihood
+            if likelihood - earlier < SETTLED:
+                return likelihood, fit
+        if not is_trial:
+            raise RuntimeError(f"the mixture did not settle in {MOST_STEPS} steps")
+        return likelihood, fit
 
     mean = shares @ means
     stddev = max(np.sqrt(shares @ ((means - mean) ** 2 + variances)), LEAST_STDDEV)
@@ -65,5 +72,5 @@ def _best_fit(shares: np.ndarray, means: np.ndarray, variances: np.ndarray) -> n
         lower, at, upper = np.interp([share / 2, share, (1 + share) / 2], np.cumsum(shares), means)
         starts.append([[share, 1 - share], [lower, upper], [stddev / 2, stddev / 2]])
         starts.append([[0.1, 0.9], [at, mean], [LEAST_STDDEV, stddev]])
-    trials = sorted((improve(np.array(start), TRIAL_STEPS) for start in starts), key=lambda trial: -trial[0])
-    return max((improve(fit, MOST_STEPS) for _, fit in trials[:FINALISTS]), key=lambda trial: trial[0])[1]
+    trials = sorted((improve(np.array(start), is_trial=True) for start in starts), key=lambda trial: -trial[0])
+    return max((improve(fit, is_trial=False) for _, fit in trials[:FINALISTS]), key=lambda trial: trial[0])[1]

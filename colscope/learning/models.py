@@ -1,15 +1,60 @@
-"""Saving fitted pipelines, and finding the latest one again."""
+"""Fitted models: making sure that they have settled, saving them, and finding the latest one again."""
 
+import json
 import uuid
+from dataclasses import dataclass
 
-from pyspark.ml import PipelineModel
+from pyspark.ml import Model, PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from colscope.functions.columns import fields_of
+from colscope.learning.levels import LevelEffects, with_levels
+from colscope.sources.files import escape_glob, find_paths
 from colscope.sources.store import publish, read_output
 
+# A fit ends when a pass improves its loss by less than the share ``tol``. ``maxIter`` only guards against no end.
+FIT_OPTIONS = {"tol": 1e-5, "maxIter": 2000}
 
-def publish_model(model: PipelineModel | None, report: DataFrame, output_dir: str) -> None:
+
+def require_settled(model: Model) -> Model:
+    """The model, unless its fit ran out of passes."""
+    if model.summary.totalIterations >= model.getMaxIter():
+        raise RuntimeError(f"the fit did not settle in {model.getMaxIter()} passes")
+    return model
+
+
+@dataclass(frozen=True)
+class FormulaModel:
+    """Adds the columns ``outputs``, whose SQL is in terms of ``cells`` and of the levels of the ``categories``."""
+
+    cells: dict[str, str]
+    categories: list[str]
+    levels: LevelEffects
+    outputs: dict[str, str]
+
+    def transform(self, df: DataFrame) -> DataFrame:
+        """The table with the model's outputs."""
+        rows = self.levels.beside(with_levels(df, fields_of(df, self.categories)))
+        for columns in (self.cells, self.outputs):
+            rows = rows.withColumns({name: F.expr(sql) for name, sql in columns.items()})
+        return rows.drop("_levels", "_excess", "_weight", *self.cells)
+
+    def save(self, path: str) -> None:
+        """Write the formula as JSON and the levels as Parquet, under a new path."""
+        formula = json.dumps([self.cells, self.categories, self.levels.relations, self.outputs])
+        self.levels.table.sparkSession.range(1, numPartitions=1).select(F.lit(formula)).write.text(f"{path}/formula")
+        self.levels.table.write.parquet(f"{path}/levels")
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> "FormulaModel":
+        """Read what ``save`` wrote."""
+        cells, categories, relations, outputs = json.loads(spark.read.text(f"{escape_glob(path)}/formula").first()[0])
+        levels = LevelEffects(spark.read.parquet(f"{escape_glob(path)}/levels"), relations)
+        return cls(cells, categories, levels, outputs)
+
+
+def publish_model(model: PipelineModel | FormulaModel | None, report: DataFrame, output_dir: str) -> None:
     """Save a model under a new path, then write its one-row ``report``, which names that path.
 
     The report is written last, so it never points to a model that was saved in part.
@@ -21,9 +66,9 @@ def publish_model(model: PipelineModel | None, report: DataFrame, output_dir: st
     publish(report.withColumn("model_path", F.lit(path).cast("string")), output_dir, "report")
 
 
-def load_model(spark: SparkSession, output_dir: str) -> PipelineModel:
+def load_model(spark: SparkSession, output_dir: str) -> PipelineModel | FormulaModel:
     """The model of the latest run that wrote to an output folder."""
     path = read_output(spark, output_dir, "report").first().model_path
     if path is None:
         raise FileNotFoundError(f"the latest run in {output_dir} had nothing to train on")
-    return PipelineModel.load(path)
+    return FormulaModel.load(spark, path) if find_paths(spark, path, "formula") else PipelineModel.load(path)

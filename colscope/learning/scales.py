@@ -9,7 +9,7 @@ from pyspark.sql import types as T
 
 from colscope.functions.columns import Kind, Names, as_finite, fields_of
 from colscope.functions.numbers import array_sum, denoised
-from colscope.functions.text import NUMBER_PLACEHOLDER, meaningful
+from colscope.functions.text import NUMBER_PLACEHOLDER, composed, meaningful
 from colscope.operators.cells import cells, column_name, per_column
 from colscope.plans.joins import attach
 from colscope.plans.ordered import running_totals
@@ -25,7 +25,7 @@ def order_levels(df: DataFrame, columns: Names, related: Names) -> DataFrame:
 
     ``score`` is a level's place along it, in standard deviations of the answers. ``fit`` is the share of the
     differences between levels that the direction explains; for a column with three or more levels and no
-    order it stays well below 1. Case and outer spaces are ignored, and placeholders are not levels.
+    order it stays well below 1. Case, outer spaces and Unicode form are ignored, and placeholders are not levels.
     """
     fields, questions = fields_of(df, columns, Kind.CATEGORICAL), fields_of(df, related, Kind.NUMERIC)
     if not fields or not questions:
@@ -52,6 +52,7 @@ def _level_offsets(df: DataFrame, fields: Sequence[T.StructField], questions: Se
         cells(df, fields, F.array(*map(as_finite, questions)).alias("answers"))
         .withColumn("level", meaningful(F.col("text")))
         .where(F.col("level").isNotNull())
+        .withColumn("level", composed(F.col("level")))
         .select("column_no", "level", F.posexplode("answers").alias("question", "answer"))
         .withColumn("answer", F.when(answer != NUMBER_PLACEHOLDER, answer))
         .groupBy("column_no", "level", "question")

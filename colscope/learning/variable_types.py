@@ -1,7 +1,7 @@
 """Learning the types of spreadsheet columns from labelled ones.
 
 The profile's rules take postcodes for numbers, ratings from 1 to 5 for counts, and unknown scales for
-names. A classifier that sees how cells are written, their commonest values and the heading does better.
+names. A classifier that sees how cells are written, their words and the heading does better.
 """
 
 from pyspark.ml import Pipeline, PipelineModel
@@ -13,8 +13,7 @@ from pyspark.sql import functions as F
 from colscope.functions.columns import require_columns
 from colscope.functions.numbers import finite
 from colscope.functions.text import NUMBER_PATTERN, has_ordinal_keyword, matches, meaningful, parsed
-from colscope.learning.models import publish_model
-from colscope.plans.ordered import first_rows
+from colscope.learning.models import FIT_OPTIONS, publish_model, require_settled
 from colscope.plans.staging import stage
 
 TYPES = ("discrete", "continuous", "ordinal", "nominal", "temporal")
@@ -28,10 +27,10 @@ CELL_FORMS = {
     "date": r"[0-9]{1,4}[-/.][0-9]{1,2}[-/.][0-9]{1,4}([ t][0-9:.]+)?",
     "words": r"[^0-9]+",
 }
-# A column's commonest words and those of its heading are hashed into further features.
-COMMON_VALUES, HASHED_FEATURES = 5, 4096
-# The most passes that the fit makes over the training columns.
-PASSES = 40
+# All of a column's words and those of its heading are hashed into this many further features.
+HASHED_FEATURES = 4096
+# Ordered scales seldom have more levels than this.
+SCALE_LEVELS = 5
 
 
 def _measures() -> dict[str, Column]:
@@ -50,8 +49,8 @@ def _measures() -> dict[str, Column]:
         "keywords": share(has_ordinal_keyword("text")),
         "variety": variety,
         "word_variety": variety * forms["words"],
-        "few_values": F.count(text) <= COMMON_VALUES,
-        "many_words": (F.count(text) > COMMON_VALUES).cast("double") * forms["words"],
+        "few_values": F.count(text) <= SCALE_LEVELS,
+        "many_words": (F.count(text) > SCALE_LEVELS).cast("double") * forms["words"],
         "rating_range": (F.min(number) >= 1) & (F.max(number) <= 5) & (forms["whole"] == 1),
         "fixed_width": (F.min(F.length(text)) == F.max(F.length(text))) & (F.max(number) >= 1000),
         "magnitude": F.least(F.log1p(F.coalesce(F.max(F.abs(number)), F.lit(0))) / 10, F.lit(2)),
@@ -68,14 +67,11 @@ def describe_sheet_columns(columns: DataFrame, cells: DataFrame) -> DataFrame:
     measures = _measures()
     measured = values.groupBy("column_id").agg(*(value.cast("double").alias(name) for name, value in measures.items()))
     words = values.where(matches(F.col("text"), CELL_FORMS["words"]))
-    common = (
-        first_rows(words, ["column_id"], [-F.col("freq"), F.col("text")], COMMON_VALUES, "rank")
-        .groupBy("column_id")
-        .agg(F.collect_list(F.concat(F.lit("cell:"), "text")).alias("tokens"))
-    )
+    bucket = F.pmod(F.xxhash64("text"), F.lit(HASHED_FEATURES)).cast("string")
+    hashed = words.groupBy("column_id").agg(F.collect_set(bucket).alias("tokens"))
     heading_words = F.regexp_extract_all(F.lower("heading"), F.lit(r"\p{L}+"), 0)
     tokens = F.flatten(F.array_compact(F.array(F.col("tokens"), heading_words)))
-    described = columns.join(measured, "column_id", "left").join(common, "column_id", "left")
+    described = columns.join(measured, "column_id", "left").join(hashed, "column_id", "left")
     return described.fillna(0.0, list(measures)).withColumn("tokens", tokens)
 
 
@@ -83,10 +79,12 @@ def _fit(training: DataFrame, rows: int) -> PipelineModel:
     stages = [
         HashingTF(inputCol="tokens", outputCol="hashed", numFeatures=HASHED_FEATURES, binary=True),
         VectorAssembler(inputCols=[*_measures(), "hashed"], outputCol="features"),
-        LogisticRegression(family="multinomial", regParam=1 / rows, standardization=False, maxIter=PASSES),
+        LogisticRegression(family="multinomial", regParam=1 / rows, standardization=False, **FIT_OPTIONS),
         IndexToString(inputCol="prediction", outputCol="predicted_type", labels=list(TYPES)),
     ]
-    return Pipeline(stages=stages).fit(training)
+    model = Pipeline(stages=stages).fit(training)
+    require_settled(model.stages[2])
+    return model
 
 
 def learn_variable_types(

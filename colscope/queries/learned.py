@@ -11,6 +11,8 @@ from colscope.sources.tables import read_table, read_tables, small_table
 # Models train on what came before these, and are judged on the rest.
 HELD_OUT_WAVE, HELD_OUT_UPLOADS = 4, "2024-10-01"
 
+# Numbers that name something, and so are categories.
+CODES = ["store_id", "voucher"]
 WORDED_ANSWERS = [f"r{number:02d}" for number in range(1, 9)]
 NUMERIC_ANSWERS = [f"q{number:02d}" for number in range(1, 31)]
 
@@ -41,14 +43,15 @@ def learned_missingness(spark: SparkSession, data_dir: str, output_dir: str | No
     output_dir = output_dir or new_workspace(spark, "income_missingness")
     responses = read_table(spark, data_dir, "survey_responses")
     predictors = _income_predictors(responses)
-    return gaps.learn_missingness(responses, "response_id", "income", predictors, _early_waves(), output_dir)
+    return gaps.learn_missingness(responses, "response_id", "income", predictors, _early_waves(), output_dir, CODES)
 
 
 def learned_imputation(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Fill missing incomes with predictions from the other answers."""
     output_dir = output_dir or new_workspace(spark, "income_imputation")
     responses = read_table(spark, data_dir, "survey_responses")
-    return gaps.learn_imputation(responses, "income", _income_predictors(responses), _early_waves(), output_dir).select(
+    predictors = _income_predictors(responses)
+    return gaps.learn_imputation(responses, "income", predictors, _early_waves(), output_dir, CODES).select(
         "response_id", "in_training", "was_missing",
         F.col("prediction").alias("predicted_income"),
         F.col("income").alias("filled_income"),
@@ -59,7 +62,7 @@ def chained_imputation(spark: SparkSession, data_dir: str, output_dir: str | Non
     """Write the questionnaires with the gaps of all columns ``filled``, and how the ``sweeps`` settled."""
     output_dir = output_dir or new_workspace(spark, "chained_imputation")
     responses = read_table(spark, data_dir, "survey_responses")
-    fills = chained.chained_imputation(responses, _columns_except(responses, "response_id"))
+    fills = chained.chained_imputation(responses, _columns_except(responses, "response_id"), CODES)
     sweeps = small_table(spark, list(enumerate(fills.changes, 1)), "sweep int, change double")
     return publish_all(output_dir, filled=fills.table, sweeps=sweeps)["filled"]
 
@@ -75,7 +78,6 @@ def ordinal_level_order(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def multivariate_outlier_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Score each questionnaire by how unusual its mix of answers and gaps is. Codes and free text stay out."""
+    """Score each questionnaire by how unusual its mix of answers and gaps is."""
     responses = read_table(spark, data_dir, "survey_responses")
-    columns = _columns_except(responses, "response_id", "store_id", "voucher", "postcode", "remark")
-    return anomalies.anomaly_scores(responses, ["response_id"], columns)
+    return anomalies.anomaly_scores(responses, ["response_id"], _columns_except(responses, "response_id"), CODES)

@@ -3,11 +3,13 @@
 import math
 from collections import Counter
 
+import numpy as np
 import pytest
 
 from colscope.operators.sampling import stratified_sample
+from colscope.operators.shape import POWER_RANGE
 from colscope.operators.sketches import approx_profile, frequent_values
-from colscope.queries import estimates
+from colscope.queries import estimates, learned, numbers
 from colscope.sources.store import read_output
 from tests.helpers import assert_has, assert_near_quantile, columns_table, keyed, records, run_sql
 
@@ -114,3 +116,41 @@ def test_the_sampled_profile(spark, data_dir, output_dir):
             assert_near_quantile(store["prices"], {0.5: row["median"]}, slack=0.06)
     weights = [row["sampling_weight"] for row in records(read_output(spark, output_dir, "sample"))]
     assert sum(weights) == pytest.approx(sum(store["size"] for store in stores))
+
+
+def test_the_frequent_values_of_the_purchases_keep_their_bounds(spark, data_dir):
+    found = keyed(estimates.approx_frequent_values(spark, str(data_dir)), "column_name", "value")
+    for name in ("store_id", "buyer_id", "categoria", "comentario"):
+        cells = run_sql(f"SELECT {name} FROM purchases WHERE {name} IS NOT NULL", data_dir)
+        counts = Counter(str(row[name]) for row in cells)
+        present = counts.total()
+        for value, count in counts.items():
+            if row := found.pop((name, value), None):
+                assert count >= 0.003 * present and row["present_count"] == present
+                assert abs(row["freq_estimate"] - count) <= 0.002 * present
+            else:
+                assert count < 0.005 * present
+    assert not found
+
+
+def positive_answers(data_dir, name: str) -> np.ndarray:
+    rows = run_sql(f"SELECT {name}::DOUBLE AS x FROM survey_responses WHERE isfinite(x) AND x > 0", data_dir)
+    return np.array([row["x"] for row in rows])
+
+
+def test_the_powers_found_for_the_questionnaires_leave_the_least_skew(spark, data_dir):
+    rows = records(numbers.symmetrizing_power(spark, str(data_dir)))
+    assert len(rows) == 5
+    for row in rows:
+        values = positive_answers(data_dir, row["column_name"])
+        powers = np.array([row["power"], *np.linspace(*POWER_RANGE, 200)])
+        trials = values ** powers[:, None]
+        skews = np.abs(((trials - trials.mean(axis=1, keepdims=True)) ** 3).mean(axis=1) / trials.std(axis=1) ** 3)
+        assert len(values) == row["value_count"] and skews[0] < skews.min() + 0.002
+
+
+def test_the_humps_of_the_answering_times_add_up_to_the_column(spark, data_dir):
+    humps, logs = records(learned.mixture_modes(spark, str(data_dir))), np.log(positive_answers(data_dir, "duration_s"))
+    weight, mean, stddev = (np.array([row[name] for row in humps]) for name in ("weight", "log_mean", "log_stddev"))
+    assert (weight @ mean, weight @ (mean**2 + stddev**2)) == pytest.approx((logs.mean(), (logs**2).mean()))
+    assert mean[1] - mean[0] > stddev.sum()

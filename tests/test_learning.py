@@ -7,6 +7,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from colscope.learning import mixture, models
 from colscope.learning.anomalies import anomaly_scores
 from colscope.learning.chained import chained_imputation
 from colscope.learning.gaps import learn_imputation, learn_missingness
@@ -140,7 +141,7 @@ def test_chained_fills_recover_hidden_cells(responses):
     hidden = {"age": 0, "born_on": 1, "q01": 2, "r01": 3}
     is_hidden = {name: F.pmod(F.hash("response_id"), F.lit(6)) == turn for name, turn in hidden.items()}
     gappy = responses.withColumns({name: F.when(~is_hidden[name], F.col(name)) for name in hidden})
-    fills = chained_imputation(gappy, gappy.columns[1:])
+    fills = chained_imputation(gappy, gappy.columns[1:], learned.CODES)
     assert fills.changes[-1] < 0.02 < fills.changes[0]
     assert fills.table.dtypes[:-1] == responses.dtypes
 
@@ -196,3 +197,101 @@ def test_odd_combinations_of_ordinary_values_score_highest(spark):
     assert all(row["is_unusual"] and row["inside_fences"] for row in scores[:3])
     assert scores[0]["main_column"] in ("height", "weight")
     assert np.mean([row["score"] for row in scores]) == pytest.approx(1)
+
+
+def test_every_level_of_many_predicts_and_can_be_a_fill(spark):
+    chance = np.random.default_rng(5)
+    few, many, prices = chance.integers(60, size=6000), chance.integers(500, size=6000), chance.normal(size=500)
+    truth = {
+        "town string": [f"town {level}" for level in few],
+        "district string": [f"district {level * 7 % 60}" for level in few],
+        "item string": [f"item {level}" for level in many],
+        "code bigint": (2**60 + many * 3 % 500).tolist(),
+        "price double": prices[many].tolist(),
+        "noise string": [f"noise {level}" for level in chance.integers(40, size=6000)],
+    }
+    hidden = {column: chance.random(6000) < 0.02 for column in truth}
+    given = {column: [None if gap else x for x, gap in zip(truth[column], hidden[column])] for column in truth}
+    rows = columns_table(spark, {"id int": range(6000), **given})
+    filled = keyed(chained_imputation(rows, rows.columns[1:], nominal=["code"]).table, "id")
+
+    def pairs(column):
+        return [(truth[column][key], filled[key][column.split()[0]]) for key in np.flatnonzero(hidden[column])]
+
+    for column in list(truth)[:4]:
+        assert np.mean([actual == fill for actual, fill in pairs(column)]) > 0.95
+    assert np.median([abs(actual - fill) for actual, fill in pairs("price double")]) < 0.02
+    assert {fill for _, fill in pairs("code bigint")} <= set(truth["code bigint"])
+    assert all("noise" in filled[key]["guessed_columns"] for key in np.flatnonzero(hidden["noise string"]))
+    assert sum("town" in row["guessed_columns"] for row in filled.values()) < 8
+
+
+def test_all_columns_predict_and_a_fill_may_lie_in_the_tail(spark):
+    parts = np.random.default_rng(6).uniform(-1, 1, (3000, 48))
+    parts[0] = 1
+    totals = parts.sum(axis=1)
+    columns = {f"part{number} double": parts[:, number] for number in range(48)}
+    rows = columns_table(spark, {"id int": range(3000), "total double": [*[None] * 300, *totals[300:]], **columns})
+    fills = np.array(chained_imputation(rows, rows.columns[1:]).table.orderBy("id").select("total").head(300)).ravel()
+    assert np.sqrt(np.mean((fills - totals[:300]) ** 2)) < 0.05 * totals.std()
+    assert fills[0] == pytest.approx(48, rel=0.02)
+
+
+def test_a_learned_fill_may_lie_far_beyond_the_fences(spark, output_dir):
+    rows = spark.range(2000).selectExpr("id", "if(id % 50 = 0, 'owner', 'staff') AS role")
+    rows = rows.selectExpr("*", "if(id = 0, NULL, if(role = 'owner', 500D, 10D) + id % 7) AS pay")
+    filled = learn_imputation(rows, "pay", ["role"], F.lit(True), output_dir)
+    assert filled.where("id = 0").first().pay == pytest.approx(503, rel=0.05)
+
+
+def test_fits_that_do_not_settle_are_errors(spark, output_dir, monkeypatch):
+    rows = spark.range(200).selectExpr("id", "id + 1.5D AS x", "if(id < 50 OR id % 9 = 0, NULL, 2D * id) AS y")
+    monkeypatch.setitem(models.FIT_OPTIONS, "maxIter", 1)
+    monkeypatch.setattr(mixture, "MOST_STEPS", 1)
+    with pytest.raises(RuntimeError, match="still moved"):
+        chained_imputation(rows, ["x", "y"], max_sweeps=1)
+    with pytest.raises(RuntimeError, match="did not settle"):
+        learn_missingness(rows, "id", "y", ["x"], F.lit(True), output_dir)
+    with pytest.raises(RuntimeError, match="did not settle"):
+        mixture_modes(rows, "x")
+
+
+def test_all_words_of_a_column_reach_the_type_classifier(spark):
+    columns = table(spark, "column_id bigint, heading string", [(1, None)])
+    cells = table(spark, "column_id bigint, cell string", [(1, "w" * size) for size in range(1, 13)])
+    assert len(describe_sheet_columns(columns, cells).first().tokens) == 12
+
+
+def test_an_impossible_pair_stands_out_among_any_number_of_levels(spark):
+    chance = np.random.default_rng(7)
+    levels = zip(chance.integers(60, size=6000), chance.integers(500, size=6000), chance.normal(size=6000))
+    rows = [(number, f"a{few}", f"b{few}", f"c{many}", many, x) for number, (few, many, x) in enumerate(levels)]
+    rows += [(-1, "a1", "b2", "c3", 3, 0.0), (-2, "a1", "b1", "c3", 4, 0.0), (-3, "a1", "b1", "c3", None, 0.0)]
+    pairs = table(spark, "id int, a string, b string, c string, d int, x double", rows)
+    scores = records(anomaly_scores(pairs, ["id"], pairs.columns[1:], nominal=["d"]).orderBy(F.desc("score")))
+    assert {row["id"] for row in scores[:3]} == {-1, -2, -3}
+    assert all(row["main_column"] in {-1: "ab", -2: "cd", -3: "d"}[row["id"]] for row in scores[:3])
+
+
+def test_the_questionnaires_are_filled_with_observed_codes(spark, data_dir, responses, output_dir):
+    given, filled = keyed(responses, "response_id"), records(learned.chained_imputation(spark, data_dir, output_dir))
+    assert sorted(row["response_id"] for row in filled) == sorted(given)
+    for name in ("voucher", "postcode", "remark"):
+        gaps = [row for row in filled if given[row["response_id"]][name] is None]
+        assert gaps and {row[name] for row in gaps} <= {row[name] for row in given.values()} - {None}
+        assert len({row[name] for row in gaps}) > 1 or all(name in row["guessed_columns"] for row in gaps)
+    assert not any("r01" in row["guessed_columns"] for row in filled)
+
+
+def test_the_questionnaires_are_scored_on_every_column(spark, data_dir, responses):
+    scores = keyed(learned.multivariate_outlier_scores(spark, data_dir), "response_id").values()
+    assert len(scores) == responses.count()
+    assert np.mean([row["score"] for row in scores]) == pytest.approx(1) and min(row["score"] for row in scores) > 0
+    assert 0 < sum(row["is_unusual"] and row["inside_fences"] for row in scores) < len(scores) / 10
+    assert {"remark", "income", "occupation"} <= {row["main_column"] for row in scores}
+
+
+def test_both_unicode_forms_of_a_word_are_one_level(spark):
+    answers = table(spark, "word string, a double", [("p\u00e9simo", 1.0), ("Pe\u0301simo", 2.0), ("bueno", 5.0)])
+    levels = keyed(order_levels(answers, ["word"], ["a"]), "level")
+    assert {level: row["level_no"] for level, row in levels.items()} == {"pésimo": 1, "bueno": 2}
