@@ -4,9 +4,11 @@ What remains of a group is always one range of its values. Trimming therefore on
 a frequency table that is computed once.
 """
 
+from collections.abc import Callable, Iterable
+
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -17,10 +19,12 @@ from colscope.operators.quantiles import quartiles_of_ranked, ranked
 from colscope.plans.joins import attach
 from colscope.plans.parallel import union_all
 from colscope.plans.settings import slice_rows
-from colscope.plans.staging import Staged, stage
+from colscope.plans.staging import stage
 
 # The range of a group's remaining values, and their fences.
 LIMITS = ("min_value", "max_value", "low_fence", "high_fence")
+# For up to this many groups, the places that a pass needs are spelled out for the Parquet reader.
+PROBED_GROUPS = 32
 
 
 def trim_outliers(df: DataFrame, column: str, by: Names = ()) -> DataFrame:
@@ -60,28 +64,56 @@ def _is_kept() -> Column:
 def _settle_in_passes(freq: Frequencies) -> DataFrame:
     """Each group's final ``LIMITS`` and ``rounds``.
 
-    Values are ranked once; a pass only shifts the ranks of those that remain. A group leaves the loop as soon
-    as it has no outliers.
+    Values are ranked once and stored in order. A pass needs only the rows at the ranks of the next quartiles and
+    those next to the fences, so the reader can skip all other pages. A group leaves the loop as soon as it has no
+    outliers.
     """
-    keys = freq.keys
-    ranks = stage(ranked(freq), columnar=True).table
+    keys, value, before = freq.keys, F.col("value"), F.col("freq_before")
+    ranks = ranked(freq).withColumns({"group": F.xxhash64(*keys), "freq_through": before + F.col("freq")})
+    ranks = stage(ranks.fillna({"previous": -np.inf}).sortWithinPartitions("group", "value"), columnar=True).table
     has_outliers = F.coalesce(outlier_side(F.col("min_value")), outlier_side(F.col("max_value"))).isNotNull()
+    low = F.greatest(F.col("low_fence") - FENCE_TOLERANCE, "min_value").alias("low")
+    high = F.least(F.col("high_fence") + FENCE_TOLERANCE, "max_value").alias("high")
 
-    def limits_of(remaining: DataFrame) -> Staged:
+    def stored(figures: DataFrame) -> DataFrame:
         # A checkpoint would inherit the plan's size estimate, whose digits multiply with every pass.
-        return stage(quartiles_of_ranked(remaining, keys).select(*keys, *LIMITS), columnar=True)
-
-    passes = [limits_of(ranks)]
-    while unsettled := passes[-1].measure(F.count_if(has_outliers)):
-        rows = attach(ranks, passes[-1].table.where(has_outliers), keys, "inner", at_most=unsettled).where(_is_kept())
-        spans = rows.groupBy(*keys).agg(F.min("freq_before").alias("removed_below"), F.sum("freq").alias("freq_total"))
-        rows = attach(rows.drop("freq_total"), spans, keys, at_most=unsettled)
-        passes.append(limits_of(rows.withColumn("freq_before", F.col("freq_before") - F.col("removed_below"))))
+        return stage(figures, columnar=True).table
+
+    passes = [stored(quartiles_of_ranked(ranks, keys).select(*keys, *LIMITS))]
+    while unsettled := passes[-1].where(has_outliers).count():
+        edges = _probe(ranks, passes[-1].where(has_outliers).select(*keys, low, high), keys, unsettled, _at_the_edges)
+        start = F.min(F.when(value >= F.col("low"), before))
+        stop = F.min(F.when(value > F.col("high"), before).otherwise(F.col("freq_total")))
+        spans = stored(edges.groupBy(*keys).agg(start.alias("start"), (stop - start).alias("kept")))
+        rows = _probe(ranks, spans, keys, unsettled, _at_the_quartiles)
+        rows = rows.withColumns({"freq_before": before - F.col("start"), "freq_total": F.col("kept")})
+        passes.append(stored(quartiles_of_ranked(rows.where("0 <= freq_before AND freq_before < kept"), keys)))
     return union_all(
-        limits.table.where(~has_outliers).withColumn("rounds", F.lit(number)) for number, limits in enumerate(passes)
+        limits.where(~has_outliers).select(*keys, *LIMITS, F.lit(number).alias("rounds"))
+        for number, limits in enumerate(passes)
     )
 
 
+def _probe(
+    ranks: DataFrame, figures: DataFrame, keys: Names, groups: int, places: Callable[[Row], Iterable[str]]
+) -> DataFrame:
+    """Ranked rows beside their group's figures: at least those at the ``places`` that the figures point to."""
+    if groups <= PROBED_GROUPS:
+        listed = figures.withColumn("group", F.xxhash64(*keys)).drop(*keys).collect()
+        ranks = ranks.where(" OR ".join(f"`group` = {row.group} AND ({' OR '.join(places(row))})" for row in listed))
+    return attach(ranks, figures, keys, "inner", at_most=groups)
+
+
+def _at_the_edges(bounds: Row) -> list[str]:
+    low, high = (f"double('{bound!r}')" for bound in (bounds.low, bounds.high))
+    return [f"previous < {low} AND {low} <= value", f"previous <= {high} AND {high} < value"]
+
+
+def _at_the_quartiles(span: Row) -> list[str]:
+    ranks = (span.start + (span.kept - 1) * cut // 4 for cut in range(5))
+    return [f"freq_before <= {rank + 1} AND {rank} < freq_through" for rank in ranks]
+
+
 def _settle_in_one_task(freq: Frequencies) -> DataFrame:
     """The same as ``_settle_in_passes``, for groups that are known to be small."""
     keys = freq.keys
