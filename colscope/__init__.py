@@ -4,6 +4,8 @@ The functions here cover everyday exploration. The subpackages hold the rest: fu
 that write tables, ``streaming`` profiles, ``learning`` models and ready-made ``queries``.
 """
 
+from colscope.jobs.report import report
+from colscope.operators.associations import associations
 from colscope.operators.missing import diagnose, missing_overview, missing_values
 from colscope.operators.modes import numeric_modes, top_values, value_counts
 from colscope.operators.numeric import histograms, numeric_profile, numeric_summary
@@ -16,6 +18,7 @@ from colscope.sources.store import read_output
 
 __all__ = [
     "approx_profile",
+    "associations",
     "build_session",
     "categorical_profile",
     "column_counts",
@@ -30,6 +33,7 @@ __all__ = [
     "percentiles",
     "profile",
     "read_output",
+    "report",
     "temporal_profile",
     "top_values",
     "value_counts",

@@ -1,7 +1,8 @@
-"""Written profiles: a report on one table, and a resumable store of profiles for a folder of tables."""
+"""A report on one table, in memory or written, and a resumable store of profiles for a folder of tables."""
 
 from collections.abc import Iterable
 from functools import partial
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,12 +13,58 @@ from colscope.functions.labels import severity
 from colscope.functions.numbers import rounded_percentage
 from colscope.operators.profile import DEFAULT_MAX_COLUMNS, brief_profile, profile
 from colscope.plans.parallel import in_parallel
-from colscope.sources.store import output_table, publish, publish_all
+from colscope.plans.staging import stage
+from colscope.sources.store import output_table, publish_all
 from colscope.sources.tables import read_path, read_table, table_names
 
 CATALOG_COLUMNS = ("row_count", "missing_count", "distinct_count", "top_count", "min_value", "mean", "max_value")
 
 
+class Report(NamedTuple):
+    """A table's full profile, its missing-cell overview and its column diagnosis. Each has the ``table_name``."""
+
+    profile: DataFrame
+    overview: DataFrame
+    diagnosis: DataFrame
+
+    def summary(self) -> DataFrame:
+        """The diagnosis of each column beside the overview, whose share of gaps is ``table_missing_pct``."""
+        totals = self.overview.drop("column_count").withColumnRenamed("missing_pct", "table_missing_pct")
+        return self.diagnosis.join(F.broadcast(totals), "table_name").orderBy("position")
+
+
+def report(
+    df: DataFrame,
+    name: str = "DataFrame",
+    columns: Names | None = None,
+    *,
+    order_by: str | None = None,
+    max_columns: int = DEFAULT_MAX_COLUMNS,
+    allow_wide: bool = False,
+) -> Report:
+    """Report on any table, saved or not. It is read exactly once: the other two tables come from the profile.
+
+    More than ``max_columns`` columns are an error without ``allow_wide``.
+    """
+    width = len(fields_of(df, columns))
+    if width > max_columns and not allow_wide:
+        raise ValueError(f"{name} has {width} columns; more than {max_columns} need allow_wide")
+    table_name = F.lit(name).alias("table_name")
+    full = stage(profile(df, columns, order_by=order_by, allow_wide=True, read_once=True).select(table_name, "*")).table
+    cell_count, missing_cells = (F.coalesce(F.sum(count), F.lit(0)) for count in ("row_count", "missing_count"))
+    overview = full.agg(
+        table_name,
+        (F.max("row_count") if width else F.lit(df.count()).cast("long")).alias("row_count"),
+        F.lit(width).alias("column_count"),
+        cell_count.alias("cell_count"),
+        missing_cells.alias("missing_cells"),
+        rounded_percentage(missing_cells, cell_count).alias("missing_pct"),
+    )
+    grade = severity(F.col("missing_pct")).alias("severity")
+    diagnosis = full.select("table_name", "column_name", "position", "variable_type", "missing_pct", grade)
+    return Report(full, overview, diagnosis)
+
+
 def check_schema(df: DataFrame, expected: T.StructType) -> None:
     """Raise unless the table has each expected column, with the expected type."""
     for found, wanted in zip(fields_of(df, expected.names), expected):
@@ -37,12 +84,9 @@ def write_report(
     max_columns: int = DEFAULT_MAX_COLUMNS,
     allow_wide: bool = False,
 ) -> DataFrame:
-    """Write a table's ``profile``, missing-cell ``overview`` and column ``diagnosis``.
+    """Write the ``report`` on a stored table as ``profile``, ``overview`` and ``diagnosis``, and return its summary.
 
-    With ``expected``, the report covers those columns in that order, after checking their names and
-    types. The input is scanned once: the other two tables are read off the profile. Returns the written
-    diagnosis beside the overview. A table that is too wide is an error here, so that an empty report
-    never replaces a good one.
+    With ``expected``, the report covers those columns in that order, after checking their names and types.
     """
     table = read_path(spark, input_path, file_format)
     columns: Names = table.columns
@@ -50,24 +94,8 @@ def write_report(
         check_schema(table, expected)
         columns = expected.names
         table = table.select(*cols(columns), *cols([name for name in table.columns if name not in columns]))
-    if len(columns) > max_columns and not allow_wide:
-        raise ValueError(f"{table_name} has {len(columns)} columns; more than {max_columns} need allow_wide")
-
-    name = F.lit(table_name).alias("table_name")
-    full = profile(table, columns, order_by=order_by, allow_wide=True).select(name, "*")
-    full = publish(full, output_dir, "profile")
-    overview = full.groupBy("table_name").agg(
-        F.max("row_count").alias("row_count"),
-        F.lit(len(columns)).alias("column_count"),
-        F.sum("row_count").alias("cell_count"),
-        F.sum("missing_count").alias("missing_cells"),
-        rounded_percentage(F.sum("missing_count"), F.sum("row_count")).alias("missing_pct"),
-    )
-    grade = severity(F.col("missing_pct")).alias("severity")
-    diagnosis = full.select("table_name", "column_name", "position", "variable_type", "missing_pct", grade)
-    written = publish_all(output_dir, overview=overview, diagnosis=diagnosis)
-    totals = written["overview"].drop("column_count").withColumnRenamed("missing_pct", "table_missing_pct")
-    return written["diagnosis"].join(totals, "table_name").orderBy("position")
+    tables = report(table, table_name, columns, order_by=order_by, max_columns=max_columns, allow_wide=allow_wide)
+    return Report(**publish_all(output_dir, **tables._asdict())).summary()
 
 
 def profile_catalog(

@@ -6,7 +6,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from colscope.functions.columns import Kind, fields_of
+from colscope.functions.columns import Kind, fields_of, require_columns
 from colscope.functions.labels import variable_type
 from colscope.functions.text import (
     CLOCK_PATTERN,
@@ -19,6 +19,8 @@ from colscope.functions.text import (
 from colscope.operators.frequencies import frequencies
 from colscope.operators.modes import tally
 from colscope.operators.quantiles import quartiles
+from colscope.plans.joins import attach
+from colscope.plans.staging import stage
 
 
 def profile_sheets(columns: DataFrame, cells: DataFrame) -> DataFrame:
@@ -58,3 +60,34 @@ def profile_sheets(columns: DataFrame, cells: DataFrame) -> DataFrame:
             F.when(F.col("all_numbers"), F.col("median")).alias("median"),
         )
     )
+
+
+def text_formats(cells: DataFrame) -> DataFrame:
+    """Count the formats in which each column's cells are written, to show mixed layouts and stray entries.
+
+    A ``cell_format`` is the whole text with each run of digits as ``9`` and each run of letters and their marks as
+    ``a``. Its ``example`` is its first cell. The commonest format ``is_dominant``, and among ties the one seen
+    first. Null cells are left out.
+    """
+    require_columns(cells, ["column_id", "row_no"])
+    require_columns(cells, ["cell"], Kind.CATEGORICAL)
+    cell_format = F.regexp_replace(F.regexp_replace("cell", r"[\p{L}\p{M}]+", "a"), "[0-9]+", "9")
+    formats = stage(
+        cells.where(F.col("cell").isNotNull())
+        .groupBy("column_id", "cell")
+        .agg(F.count(F.lit(1)).alias("freq"), F.min("row_no").alias("row_no"))
+        .groupBy("column_id", cell_format.alias("cell_format"))
+        .agg(
+            F.sum("freq").alias("freq"),
+            F.count(F.lit(1)).alias("distinct_count"),
+            F.min(F.struct("row_no", "cell")).alias("first"),
+        )
+    ).table
+    standing = F.struct((-F.col("freq")).alias("rarity"), "first.row_no", F.xxhash64("cell_format").alias("lot"))
+    totals = formats.groupBy("column_id").agg(F.sum("freq").alias("cells"), F.min(standing).alias("best"))
+    return attach(formats, totals, ["column_id"], weight="cells").select(
+        "column_id", "cell_format", "freq", "distinct_count",
+        (100.0 * F.col("freq") / F.col("cells")).alias("share_pct"),
+        F.col("first.cell").alias("example"),
+        (standing == F.col("best")).alias("is_dominant"),
+    )

@@ -3,9 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from colscope.jobs.loads import DailyProfile, RunningMoments, quarterly_loads
+from colscope.jobs.recipe import clean_by_recipe, store_recipe
 from colscope.jobs.validation import store_baseline, validate_days
+from colscope.jobs.versions import compare_versions, store_version
 from colscope.operators import drift
-from colscope.plans.staging import new_workspace
+from colscope.plans.staging import new_workspace, stage
 from colscope.queries import shop
 from colscope.sources.tables import read_table
 
@@ -48,3 +50,23 @@ def load_validation(spark: SparkSession, data_dir: str, output_dir: str | None =
     purchases = read_table(spark, data_dir, "purchases")
     store_baseline(purchases.where(shop.in_baseline()), shop.MONITORED, output_dir)
     return validate_days(purchases.where(~shop.in_baseline()), "received_at", output_dir, output_dir)
+
+
+def schema_drift(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Store the profiles of the questionnaire and its relaunch, and list the columns that came, went or changed."""
+    output_dir = output_dir or new_workspace(spark, "schema_drift")
+    versions = ("survey_responses", "survey_relaunch")
+    for version in versions:
+        store_version(read_table(spark, data_dir, version), version, output_dir)
+    return compare_versions(spark, output_dir, *versions)
+
+
+def cleaning_recipe(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Store a cleaning recipe from the baseline period, and clean the later purchases with it."""
+    output_dir = output_dir or new_workspace(spark, "cleaning_recipe")
+    purchases, columns = read_table(spark, data_dir, "purchases"), ["precio", "cantidad", "satisfaccion", "categoria"]
+    baseline = purchases.where(shop.in_baseline()).select("purchase_id", *columns).distinct()
+    store_recipe(baseline, columns, "purchase_id", output_dir)
+    later = stage(purchases.where(~shop.in_baseline()).distinct(), columnar=True).table
+    cleaned = clean_by_recipe(later, "purchase_id", output_dir, output_dir)
+    return cleaned.select("purchase_id", *columns, "filled_columns", "capped_columns")

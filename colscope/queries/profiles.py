@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from colscope.jobs.report import profile_catalog, write_report
-from colscope.operators import nested, numeric, profile, sheets
+from colscope.operators import associations, nested, numeric, profile, sheets
 from colscope.plans.parallel import for_each_table
 from colscope.plans.staging import new_workspace
 from colscope.queries import shop
@@ -83,6 +83,16 @@ def sheet_batch_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return sheets.profile_sheets(columns, read_table(spark, data_dir, "sheet_cells"))
 
 
+def text_formats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The formats in which the cells of every uploaded spreadsheet column are written."""
+    return sheets.text_formats(read_table(spark, data_dir, "sheet_cells"))
+
+
+def column_associations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How strongly each two numeric or text columns of the questionnaires are related."""
+    return associations.associations(read_table(spark, data_dir, "survey_responses"))
+
+
 def catalog_profile_resume(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """The profile store of six tables, from a run that ends after three and one that carries on."""
     output_dir = output_dir or new_workspace(spark, "catalog")

@@ -19,6 +19,7 @@ REQUIRED = {
     "export_lines": ["line_id", "file_name", "line_no", "raw_line"],
     "stores": ["store_id"],
     "survey_responses": ["response_id", "submitted_at", "wave"],
+    "survey_relaunch": ["response_id", "submitted_at", "wave"],
     "meter_readings": ["received_at", "meter_id", "read_at"],
     "deliveries": ["delivery_id"],
     "sheet_columns": ["column_id", "sheet_id", "uploaded_on"],

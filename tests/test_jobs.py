@@ -12,9 +12,11 @@ from colscope.cli import main
 from colscope.jobs import cleaning, ingest
 from colscope.jobs.loads import DailyProfile, RunningMoments
 from colscope.jobs.merge import merge_changes
+from colscope.jobs.recipe import clean_by_recipe, store_recipe
 from colscope.jobs.report import profile_catalog, write_report
 from colscope.jobs.standardize import standardize_values
 from colscope.jobs.validation import store_baseline, validate_days
+from colscope.jobs.versions import compare_versions, store_version
 from colscope.operators.changes import ChangeFeed
 from colscope.operators.imputation import apply_fills
 from colscope.operators.outliers import collect_fences
@@ -182,6 +184,10 @@ def test_pruning_keeps_the_rows_and_types_of_kept_columns(spark, output_dir, wri
     assert read_output(spark, output_dir, "pruned").dtypes == [("a", "tinyint"), ("b", "string")]
     assert written("pruned", "*") == Counter([(1, "x"), (1, "x"), (2, "y"), (None, "y")])
 
+    cleaning.prune_columns(columns_table(spark, {"same int": [1, 1]}), output_dir)
+    with pytest.raises(FileNotFoundError):
+        read_output(spark, output_dir, "pruned")
+
 
 def test_stored_fills_serve_later_data(spark, output_dir, written):
     schema = "id int, shop int, x double, word string"
@@ -233,3 +239,44 @@ def test_days_that_fail_validation_are_held_back_whole(spark, tmp_path, output_d
     assert set(failures) == {(day(3), "x"), (day(4), "word"), (day(5), "x")}
     assert written("accepted", "*") == Counter(row for row in rows if row[0] == day(2))
     assert written("quarantine", "*") == Counter(row for row in rows if row[0] != day(2))
+
+
+def test_versions_are_compared_from_their_stored_profiles(spark, output_dir):
+    store_version(table(spark, "a int, b double, c string, d int", [(1, 1.0, "x", 1)]), "old", output_dir)
+    store_version(table(spark, "mistake int", []), "new", output_dir)
+    store_version(table(spark, "c string, b double, a bigint, D int", [("y", 1.5, 1, 1)]), "new", output_dir)
+    found = keyed(compare_versions(spark, output_dir, "old", "new"), "column_name")
+    assert {name: (row["status"], row["storage_changed"], row["variable_changed"]) for name, row in found.items()} == {
+        "a": ("changed", True, False),
+        "b": ("changed", False, True),
+        "c": ("same", False, False),
+        "d": ("gone", None, None),
+        "D": ("new", None, None),
+    }
+    assert_has(found["a"], old_position=1, new_position=3, old_storage_type="int", new_storage_type="bigint")
+    with pytest.raises(FileNotFoundError, match="newer"):
+        compare_versions(spark, output_dir, "old", "newer")
+
+
+def test_a_stored_recipe_cleans_later_rows_and_logs_every_change(spark, output_dir, written):
+    schema = "id int, x int, word string, none double, other string"
+    baseline = [(1, 1, "B "), (2, 2, "a"), (3, 3, "n/a"), (4, 4, "N/A"), (5, 5, "?"), (6, -999, None)]
+    store_recipe(table(spark, schema, baseline), ["x", "word", "none"], "id", output_dir)
+    later = table(spark, schema, [(7, 99, " New", 1e9, " ?"), (8, -999, None, INF, None), (9, 7, "a", None, "x")])
+    for _ in range(2):
+        cleaned = clean_by_recipe(later, "id", output_dir, output_dir)
+    assert sorted(cleaned.collect()) == [
+        (7, 7.0, "new", 1e9, " ?", [], ["x"]),
+        (8, 3.0, "b", None, None, ["x", "word"], []),
+        (9, 7.0, "a", None, "x", [], []),
+    ]
+    assert sorted(written("changes", "*").elements()) == [
+        (7, "word", " New", "new", "folded"),
+        (7, "x", "99", "7.0", "capped"),
+        (8, "none", "Infinity", None, "blanked"),
+        (8, "word", None, "b", "filled"),
+        (8, "x", "-999", "3.0", "filled"),
+    ]
+    assert written("profile", "stage", "column_name", "max_value") > Counter([("before", "x", 99), ("after", "x", 7)])
+    with pytest.raises(ValueError, match="word"):
+        clean_by_recipe(later.drop("word"), "id", output_dir, output_dir)

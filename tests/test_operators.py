@@ -7,6 +7,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from colscope.operators.associations import associations
 from colscope.operators.categories import ordinal_distribution, spelling_variants
 from colscope.operators.drift import category_drift, distribution_distance, monthly_drift
 from colscope.operators.keys import audit_repeats
@@ -15,7 +16,7 @@ from colscope.operators.numeric import histograms, weighted_summary
 from colscope.operators.outliers import outlier_rows
 from colscope.operators.series import missing_runs, time_coverage
 from colscope.operators.shape import shape_by_group, skew_transforms, symmetrizing_power
-from colscope.operators.sheets import profile_sheets
+from colscope.operators.sheets import profile_sheets, text_formats
 from colscope.operators.trailing import trailing_outliers
 from colscope.operators.trimming import trim_outliers
 from colscope.plans.settings import SLICE_ROWS, session_options
@@ -189,3 +190,33 @@ def test_drift_needs_something_to_compare_with(spark):
     assert_has(months[4], missing_pct_change=None)
     assert_has(records(distribution_distance(rows, F.lit(True)))[0], base_count=3, current_count=0, distance=None)
     assert_has(records(category_drift(rows, F.lit(True)))[0], status="gone", current_share=0, column_distance=0.5)
+
+
+def test_each_pair_of_columns_is_measured_on_its_own_rows(spark):
+    columns = {
+        "x bigint": [10**15 + step for step in (1, 2, 3, 4, 5)],
+        "word string": ["a", "a", "b", "b", None],
+        "y double": [1.0, INF, 1.0, 10.0, 2.0],
+        "mark string": ["u", "v", "v", "v", "u"],
+        "rare int": [None, None, None, None, 7],
+        "day date": [],
+    }
+    found = keyed(associations(columns_table(spark, columns)), "column_a", "column_b")
+    assert len(found) == 10
+    ranks = np.corrcoef([1, 2, 3, 4], [1.5, 1.5, 4, 3])[0, 1]
+    values = np.corrcoef([1, 3, 4, 5], [1, 1, 10, 2])[0, 1]
+    assert_has(found["x", "y"], measure="pearson", pair_count=4, strength=values.round(4), rank_strength=ranks.round(4))
+    assert_has(found["x", "word"], measure="correlation_ratio", strength=round(0.8**0.5, 4), rank_strength=None)
+    assert_has(found["word", "mark"], measure="cramers_v", pair_count=4, strength=round(3**-0.5, 4))
+    assert_has(found["x", "rare"], pair_count=1, strength=None, rank_strength=None)
+    assert_has(found["word", "rare"], measure="correlation_ratio", pair_count=0, strength=None)
+
+
+def test_formats_keep_everything_but_letters_and_digits(spark):
+    texts = ["-12,50", "C\u00f3d. 007", "CO\u0301D. 1", "-12,50", "", None]
+    cells = table(spark, "column_id bigint, row_no int, cell string", [(1, *cell) for cell in enumerate(texts, 1)])
+    assert sorted(text_formats(cells).drop("column_id").collect()) == [
+        ("", 1, 1, 20.0, "", False),
+        ("-9,9", 2, 1, 40.0, "-12,50", True),
+        ("a. 9", 2, 2, 40.0, "C\u00f3d. 007", False),
+    ]

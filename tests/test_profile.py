@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 
 import colscope
 from colscope.functions import labels
-from colscope.operators.profile import PROFILE_COLUMNS
+from colscope.operators.profile import PROFILE_COLUMNS, temporal_extent
+from colscope.operators.shape import moment_profile
 from tests.helpers import assert_has, columns_table, keyed, records, table
 
 NAN, INF = math.nan, math.inf
@@ -80,7 +81,7 @@ CASES = {
     ),
     "instants timestamp": (
         [dt.datetime(2024, 11, 3, hour, 30, tzinfo=dt.UTC) for hour in (5, 6)],
-        dict(distinct_count=2, min_time="2024-11-03 05:30:00", time_span="0 days 01:00:00"),
+        dict(distinct_count=2, min_time="2024-11-03 05:30:00+00:00", time_span="0 days 01:00:00"),
     ),
     "no_times timestamp_ntz": ([], dict(variable_type=labels.TEMPORAL, min_time=None, time_span=None, top_count=0)),
     "lists array<int>": (
@@ -112,7 +113,8 @@ def test_rows_follow_the_columns_of_the_input(cases, case_profiles):
 
 
 def test_cheaper_operators_agree_with_the_profile(cases, case_profiles):
-    for operator in (colscope.diagnose, colscope.missing_values, colscope.column_counts, colscope.numeric_profile):
+    cheaper = (colscope.diagnose, colscope.missing_values, colscope.column_counts, colscope.numeric_profile)
+    for operator in (*cheaper, moment_profile, colscope.categorical_profile, temporal_extent):
         for name, row in keyed(operator(cases), "column_name").items():
             assert_has(case_profiles[name], **{field: row[field] for field in row if field in PROFILE_COLUMNS})
     (summary,) = records(colscope.numeric_summary(cases, "long_tail"))
@@ -138,6 +140,43 @@ def test_long_texts_are_compared_and_returned_whole(spark, operator):
     assert_has(profiles["graded"], distinct_count=3, top_value=start + "y", variable_type=labels.ORDINAL)
 
 
+@pytest.mark.parametrize("order_by", [None, "same"])
+def test_long_and_short_texts_break_ties_alike(spark, order_by):
+    letters = "hgfedcba"
+    columns = {
+        "short": [letter + "x" * 10 for letter in letters],
+        "long": [letter + "x" * 300 for letter in letters],
+        "alike_at_first": ["x" * 300 + letter for letter in letters],
+        "mixed": ["x" * 40 + letter * (300 if letter > "a" else 1) for letter in letters],
+        "outnumbered": ["x" * 300 + letter for letter in "hhgfecca"],
+    }
+    rows = columns_table(spark, {"same int": [1] * 8, **{f"{name} string": texts for name, texts in columns.items()}})
+    tops = dict(colscope.profile(rows, list(columns), order_by=order_by).select("column_name", "top_value").collect())
+    assert tops == {name: min(texts, key=lambda text: (-texts.count(text), text)) for name, texts in columns.items()}
+
+
+def test_one_call_reports_on_an_unsaved_table_from_one_reading(spark):
+    rows_read = spark.sparkContext.accumulator(0)
+
+    def counting(batches):
+        for batch in batches:
+            rows_read.add(batch.num_rows)
+            yield batch
+
+    source = spark.range(4).selectExpr("nullif(id, 0) AS x", "repeat('a', 300) AS note", "timestamp_micros(id) AS at")
+    report = colscope.report(source.mapInArrow(counting, source.schema))
+    profiles, grades = keyed(report.profile, "column_name"), keyed(report.diagnosis, "column_name")
+    assert report.overview.collect() == [("DataFrame", 4, 3, 12, 1, 8.33)]
+    assert_has(grades["x"], table_name="DataFrame", variable_type=labels.DISCRETE, missing_pct=25, severity="MEDIO")
+    assert_has(profiles["note"], top_value="a" * 300)
+    assert_has(profiles["at"], top_value="1970-01-01 00:00:00+00:00", max_time="1970-01-01 00:00:00.000003+00:00")
+    assert rows_read.value == 4
+    with pytest.raises(ValueError, match="allow_wide"):
+        colscope.report(source, "narrow", max_columns=2)
+    with pytest.raises(TypeError, match="Spark DataFrame"):
+        colscope.report([1, 2])
+
+
 def test_any_column_name_will_do(spark):
     names = ["a.b", "% x", "value", "freq", "column_no", "first_seen", "it's `odd`", "text"]
     rows = spark.range(4).select(*((F.col("id") % 2).alias(name) for name in names))

@@ -23,7 +23,7 @@ ROWS_FROM_EMPTY_TABLES = {
     "missing_overview": 6, "column_diagnosis": 69, "variable_types": 26, "disguised_missing": 82,
     "prune_columns": 69, "outlier_summary": 3, "cap_outliers": 2, "csv_load_profile": 5, "repeated_rows_audit": 3,
     "join_key_coverage": 3, "merged_table_profile": 10, "distribution_distance": 3, "approx_profile": 13,
-    "standardize_values": 8,
+    "standardize_values": 8, "column_associations": 2145, "schema_drift": 73,
 }
 
 
