@@ -54,8 +54,8 @@ def summarize_weighted(number: str, weight: str, centre: str) -> list[Column]:
     return [*_count_and_extremes(count, number), *(defined(F.expr(sql)).alias(name) for name, sql in figures.items())]
 
 
-def merge_summaries(summaries: str) -> Column:
-    """Fold an array of summary structs into the summary of all their numbers (Pébay, 2008)."""
+def running_summaries(summaries: str) -> Column:
+    """For an array of summary structs, the summaries of all numbers up to each of them (Pébay, 2008)."""
     count, gap = "(a.value_count + b.value_count)", "(b.mean - a.mean)"
     p, q = f"(a.value_count / {count})", f"(b.value_count / {count})"
     mixing = f"{count} * {p} * {q}"
@@ -69,8 +69,9 @@ def merge_summaries(summaries: str) -> Column:
         'm4', a.m4 + b.m4 + {mixing} * pow({gap}, 4) * (1 - 3 * {p} * {q})
             + 6 * pow({gap}, 2) * ({p} * {p} * b.m2 + {q} * {q} * a.m2) + 4 * {gap} * ({p} * b.m3 - {q} * a.m3)
     )"""
-    merge = f"(a, b) -> CASE WHEN a.value_count = 0 THEN b WHEN b.value_count = 0 THEN a ELSE {merged} END"
-    return F.expr(f"aggregate(slice({summaries}, 2, size({summaries})), {summaries}[0], {merge})")
+    merge = f"a -> CASE WHEN a.value_count = 0 THEN b WHEN b.value_count = 0 THEN a ELSE {merged} END"
+    step = f"(so_far, b) -> concat(so_far, transform(slice(so_far, -1, 1), {merge}))"
+    return F.expr(f"aggregate(slice({summaries}, 2, size({summaries})), slice({summaries}, 1, 1), {step})")
 
 
 def shape_columns() -> dict[str, Column]:

@@ -4,11 +4,11 @@ import datetime as dt
 from collections.abc import Iterator
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from colscope.functions.columns import Kind, Names, as_moment, col, cols, fields_of, finite_sql, require_columns
-from colscope.functions.moments import merge_summaries, shape_columns, summarize
+from colscope.functions.moments import running_summaries, shape_columns, summarize
 from colscope.functions.numbers import round_columns
 from colscope.functions.times import period_start
 from colscope.operators.columnwise import scan_columns
@@ -101,11 +101,13 @@ class RunningMoments:
 
     def history(self) -> DataFrame:
         """For each load and column, the figures of that load and all earlier ones together."""
-        loads_so_far = F.collect_list("summary").over(Window.partitionBy("column_name").orderBy("load_start"))
+        loads = F.sort_array(F.collect_list(F.struct("load_start", "summary"))).alias("loads")
+        so_far = F.arrays_zip("loads.load_start", running_summaries("loads.summary"))
         return (
             self.summaries.read(schema=LOAD_SUMMARIES)
-            .withColumn("loads", loads_so_far)
-            .withColumn("summary", merge_summaries("loads"))
+            .groupBy("column_name")
+            .agg(loads)
+            .select("column_name", F.inline(so_far).alias("load_start", "summary"))
             .select("load_start", "column_name", "summary.*")
             .withColumns(shape_columns())
             .withColumns(round_columns("skewness", "kurtosis"))

@@ -22,23 +22,23 @@ def restore_top_values(tops: DataFrame, freq: Frequencies, df: DataFrame, order_
     first seen are read.
     """
     columns, start = len(freq.fields), F.substring("text", 1, TOKEN_START)
-    tops = stage(tops).table
-    leaders = sorted(tops.select("column_no", F.substring("top_value", 1, TOKEN_START)).collect())
-    starts = [text if len(text or "") == TOKEN_START else None for _, text in leaders]
-    if not any(starts):
+    tops, leader = stage(tops).table, F.col("top_value")
+    is_open = (F.length(leader) >= TOKEN_START) & (is_long(leader) | (F.col("mode_count") > 1))
+    leaders = sorted(tops.select("column_no", F.when(is_open, leader).alias("text"), "mode_count").collect())
+    if not any(row.text for row in leaders):
         return tops
 
-    ranks = tops.select("column_no", F.col("top_count").alias("freq"), "first_seen")
-    rivals = stage(attach(freq.table.where(start == per_column(starts)), ranks, ranks.columns, "left_semi", columns))
-    count, any_long = rivals.measure(F.struct(F.count("text"), F.bool_or(is_long(F.col("text")))))
-    if not any_long:
-        return tops
     if order_by is not None:
-        places = ranks.where(per_column(starts).isNotNull()).select(F.col("first_seen").alias(order_by))
-        df = look_up(df, places, [order_by])
-    texts = cells(df, freq.fields).where(start == per_column(starts))
+        df = look_up(df, tops.where(is_open).select(F.col("first_seen").alias(order_by)), [order_by])
+    starts_alike = start == per_column([row.text and row.text[:TOKEN_START] for row in leaders])
+    texts = cells(df, freq.fields).where(starts_alike)
     texts = texts.select("column_no", token_of("text").alias("text"), F.col("text").alias("whole"))
-    found = attach(texts, rivals.table.select("column_no", "text"), ["column_no", "text"], "left_semi", at_most=count)
+    if any(row.text and row.mode_count > 1 for row in leaders):
+        ranks = tops.select("column_no", F.col("top_count").alias("freq"), "first_seen")
+        rivals = attach(freq.table.where(starts_alike), ranks, ranks.columns, "left_semi", at_most=columns)
+        found = attach(texts, rivals, ["column_no", "text"], "left_semi", weight="freq")
+    else:
+        found = texts.where(F.col("text") == per_column([row.text for row in leaders]))
     winners = found.groupBy("column_no").agg(F.min("whole").alias("whole"))
     restored = attach(tops, winners, ["column_no"], at_most=columns)
     return restored.withColumn("top_value", F.coalesce("whole", "top_value")).drop("whole")

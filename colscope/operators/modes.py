@@ -16,10 +16,10 @@ from colscope.plans.ordered import first_rows
 # Among equally frequent values the first seen wins, and then the smallest.
 TIE_ORDER = ("first_seen", *SLOTS)
 
+Extreme = tuple[Callable[[Column], Column], Column]
 
-def tally(
-    freq: Frequencies, leader: Column | None = None, **extremes: tuple[Callable[[Column], Column], Column]
-) -> DataFrame:
+
+def tally(freq: Frequencies, leader: Column | None = None, **extremes: Extreme) -> DataFrame:
     """Each group's counts, ``top_count``, ``mode_count`` and ``top_value``, in one read of the table.
 
     Values are grouped by their frequency first, which counts the ties for the top without a join.
@@ -48,31 +48,24 @@ def tally(
     return groups.withColumn("top_value", freq.rendered()) if leader is None else groups
 
 
-def modes(freq: Frequencies) -> DataFrame:
-    """Each group's ``top_count``, ``mode_count``, ``top_value`` and worded ``mode_label``.
+def modes(freq: Frequencies, **extremes: Extreme) -> DataFrame:
+    """The figures of ``tally`` and a worded ``mode_label``, from two reads of the table and no sort of it.
 
     Every value of a key column is a mode, so ties are counted first and listed only if they are few.
     """
     freq = freq.staged()
-    tier = present_freq()
-    tiers = freq.table.groupBy(*freq.keys, tier.alias("top_count")).agg(
-        F.count_if(is_present()).alias("mode_count"), F.min("first_seen").alias("first_mode_seen")
-    )
-    peaks = tiers.groupBy(*freq.keys).agg(
-        *(F.max_by(name, "top_count").alias(name) for name in ("top_count", "mode_count", "first_mode_seen"))
-    )
+    peaks = tally(freq, F.struct(F.min("first_seen").alias("first_mode_seen")), **extremes)
     few = F.col("mode_count") <= MOST_LISTED_MODES
     may_lead = F.col("first_seen").eqNullSafe(F.col("first_mode_seen"))
-    tied = freq.beside(peaks).where((tier == F.col("top_count")) & (few | may_lead))
+    tied = freq.beside(peaks).where((present_freq() == F.col("top_count")) & (few | may_lead))
     entry = F.struct(*TIE_ORDER, freq.rendered().alias("label"))
-    groups = tied.groupBy(*freq.keys, "top_count", "mode_count").agg(
+    figures = peaks.drop("first_mode_seen").columns
+    groups = tied.groupBy(*figures).agg(
         F.min(F.struct(*TIE_ORDER)).alias("leader"),
         F.sort_array(F.collect_list(F.when(few, entry))).alias("listed"),
     )
     return groups.select("*", "leader.*").select(
-        *freq.keys,
-        "top_count",
-        "mode_count",
+        *figures,
         "first_seen",
         freq.rendered().alias("top_value"),
         mode_label(F.col("mode_count"), F.col("listed.label")).alias("mode_label"),

@@ -16,10 +16,10 @@ from colscope.operators.cells import column_kind, per_column, render_moment
 from colscope.operators.columnwise import scan_columns
 from colscope.operators.frequencies import Frequencies, base_counts, frequencies
 from colscope.operators.long_text import restore_top_values
-from colscope.operators.modes import modes, tally
+from colscope.operators.modes import Extreme, modes, tally
 from colscope.operators.numeric import reported_statistics
 from colscope.operators.quantiles import quartiles
-from colscope.plans.joins import attach, join_groups
+from colscope.plans.joins import join_groups
 from colscope.plans.parallel import in_parallel
 
 # More columns than this are profiled only with the caller's consent.
@@ -67,13 +67,15 @@ def profile(
 
     tokens = not (read_once or by) and Kind.CATEGORICAL in map(kind_of, fields)
     freq = frequencies(df, fields, by, order_by, tokens=tokens).staged()
-    extent = F.min("moment").alias("earliest"), F.max("moment").alias("latest")
-    figures, tops = in_parallel(
-        df.sparkSession,
-        lambda: reported_statistics(freq, *base_counts(), _any_keyword(), *extent),
-        lambda: restore_top_values(modes(freq), freq, df, order_by) if tokens else modes(freq),
-    )
-    figures = _with_tops(figures, tops, freq)
+
+    def count() -> DataFrame:
+        moment = F.col("moment")
+        counts = modes(freq, ordinal=_any_keyword(), earliest=(F.min, moment), latest=(F.max, moment))
+        return restore_top_values(counts, freq, df, order_by) if tokens else counts
+
+    numeric = freq.where(F.col("value").isNotNull())
+    counts, numbers = in_parallel(df.sparkSession, count, lambda: reported_statistics(numeric))
+    figures = join_groups(counts, numbers if by else F.broadcast(numbers), freq.keys)
 
     kind = column_kind(fields)
     is_numeric, is_nested = kind == Kind.NUMERIC.value, kind == Kind.NESTED.value
@@ -94,15 +96,8 @@ def profile(
     return ordered if by else ordered.limit(len(fields))
 
 
-def _any_keyword() -> Column:
-    return F.bool_or(has_ordinal_keyword("text")).alias("ordinal")
-
-
-def _with_tops(figures: DataFrame, tops: DataFrame, freq: Frequencies) -> DataFrame:
-    tops = tops.drop("top_count")
-    if freq.by:
-        return join_groups(figures, tops, freq.keys)
-    return attach(figures, tops, freq.keys, at_most=freq.most_groups)
+def _any_keyword() -> Extreme:
+    return F.max, has_ordinal_keyword("text")
 
 
 def _schema_columns(df: DataFrame, freq: Frequencies) -> dict[str, Column]:
@@ -145,11 +140,10 @@ def categorical_profile(
     fields = fields_of(df, columns, Kind.CATEGORICAL)
     if by:
         freq = frequencies(df, fields, by, order_by)
-        figures = tally(freq, ordinal=(F.max, has_ordinal_keyword("text")))
+        figures = tally(freq, ordinal=_any_keyword())
     else:
         freq = frequencies(df, fields, order_by=order_by, tokens=True).staged()
-        counts = freq.table.groupBy(*freq.keys).agg(*base_counts(), _any_keyword())
-        figures = _with_tops(counts, restore_top_values(modes(freq), freq, df, order_by), freq)
+        figures = restore_top_values(modes(freq, ordinal=_any_keyword()), freq, df, order_by)
     return freq.named(
         figures,
         "present_count", "missing_count", "distinct_count",

@@ -16,7 +16,7 @@ MOST_HOT_KEYS = 1000
 HOT_KEY_HITS = 100
 # A count does not bound text. Beyond a few rows it is measured, and broadcast only up to this many bytes.
 FEW_TEXTS, BROADCAST_TEXT_BYTES = 1000, 2**26
-# A look-up hands up to this many keys to the reader, if none is longer than this many bytes.
+# A look-up hands up to this many keys to the reader, leaving out those of more bytes than this.
 LISTED_KEYS, LISTED_KEY_BYTES = 1000, 256
 
 _VARIABLE_WIDTH = re.compile("string|binary|array|map|variant")
@@ -88,22 +88,21 @@ def look_up(rows: DataFrame, wanted: DataFrame, keys: Names) -> DataFrame:
     """
     wanted = wanted.select(*cols(keys))
     usable = [key for key in keys if isinstance(rows.schema[key].dataType, (T.IntegralType, T.StringType))]
-    count, *extents = wanted.agg(F.count(F.lit(1)), *map(_extent, usable)).first()
-    extents = {key: extent for key, extent in zip(usable, extents) if (extent.bytes or 0) <= LISTED_KEY_BYTES}
-    listed = wanted.select(*cols(list(extents))).collect() if extents and count <= LISTED_KEYS else None
-    for key, extent in extents.items():
-        if listed is None:
-            may_match = col(key).between(extent.first, extent.last)
+    shortened = wanted.select(*(F.when(~_is_unlisted(rows, key), col(key)).alias(key) for key in usable))
+    listed = shortened.take(LISTED_KEYS + 1)
+    are_few = len(listed) <= LISTED_KEYS
+    for key in usable:
+        if are_few:
+            values = {row[key] for row in listed}
+            may_match, has_others = col(key).isin(values - {None}), None in values
         else:
-            may_match = col(key).isin({row[key] for row in listed} - {None})
-        rows = rows.where(may_match | col(key).isNull() if extent.has_null else may_match)
-    return attach(rows, wanted, keys, "left_semi", at_most=count)
-
-
-def _extent(key: str) -> Column:
-    return F.struct(
-        F.min(col(key)).alias("first"),
-        F.max(col(key)).alias("last"),
-        F.max(F.octet_length(col(key).cast("string"))).alias("bytes"),
-        F.bool_or(col(key).isNull()).alias("has_null"),
-    )
+            *ends, has_others = shortened.agg(F.min(col(key)), F.max(col(key)), F.bool_or(col(key).isNull())).first()
+            may_match = col(key).between(*ends)
+        rows = rows.where(may_match | _is_unlisted(rows, key) if has_others else may_match)
+    return attach(rows, wanted, keys, "left_semi", at_most=len(listed) if are_few else None)
+
+
+def _is_unlisted(rows: DataFrame, key: str) -> Column:
+    if isinstance(rows.schema[key].dataType, T.StringType):
+        return col(key).isNull() | (F.octet_length(col(key)) > LISTED_KEY_BYTES)
+    return col(key).isNull()
