@@ -14,7 +14,7 @@ stats AS (
         CASE WHEN variance > 0 THEN avg(d ^ 4) / avg(d ^ 2) ^ 2 - 3 END AS g2,
         round(if(n > 2, g1 * sqrt(n * (n - 1)) / (n - 2), g1), 11) AS skewness,
         round(if(n > 3, ((n + 1) * g2 + 6) * (n - 1) / ((n - 2) * (n - 3)), g2), 11) AS kurtosis
-    FROM centred GROUP BY column_name, q1, median, q3, low_fence, high_fence
+    FROM centred GROUP BY column_name
 )
 SELECT column_name, n AS value_count,
     round(min_value, 4) AS min_value, round(max_value, 4) AS max_value, round(value_range, 4) AS value_range,
