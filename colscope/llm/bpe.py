@@ -32,11 +32,11 @@ FIRST_REACH = 256
 # Normalising and splitting look no further than this many bytes, except for special tokens and combining marks.
 CONTEXT_BYTES = 16
 # A task remembers the ids of this many words, each of at most this many bytes.
-REMEMBERED_WORDS, REMEMBERED_BYTES = 600_000, 48
+REMEMBERED_WORDS, REMEMBERED_BYTES = 340_000, 48
 
 
 class _WordIds(dict):
-    """The packed ids of the words seen lately."""
+    """The packed ids of words. When it is full, the third that came last goes, since common words come early."""
 
     def __init__(self, tokenizer: Tokenizer):
         super().__init__()
@@ -47,7 +47,8 @@ class _WordIds(dict):
         ids = np.array(encoding.ids, ID_TYPE).tobytes()
         if len(word) <= REMEMBERED_BYTES:
             if len(self) >= REMEMBERED_WORDS:
-                self.clear()
+                for _ in range(REMEMBERED_WORDS // 3):
+                    self.popitem()
             self[word] = ids
         return ids
 

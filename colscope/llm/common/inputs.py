@@ -10,6 +10,10 @@ WORD = r"[^\x20\x09-\x0D]+"
 
 TOKENIZER_DIR = "TOKENIZER_DIR"
 
+# A batch on its way to Python is held several times outside the heap. Spark's own limit of 64 MiB suits narrow
+# rows, which never reach it; texts do, and then cost each core hundreds of megabytes.
+BATCH_BYTES_OPTION, TEXT_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 2**21
+
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
     """The path of a vocabulary file in ``folder``, by default the one that ``TOKENIZER_DIR`` names."""
@@ -24,9 +28,16 @@ def utf8(name: str) -> Column:
     return F.coalesce(F.col(name).cast("string"), F.lit("")).cast("binary").alias(name)
 
 
+def in_small_batches(rows: DataFrame) -> DataFrame:
+    """The same rows, in a session that hands texts to Python in small batches, unless it has its own limit."""
+    if rows.sparkSession.conf.get(BATCH_BYTES_OPTION, None) is None:
+        rows.sparkSession.conf.set(BATCH_BYTES_OPTION, TEXT_BATCH_BYTES)
+    return rows
+
+
 def texts_of(docs: DataFrame) -> DataFrame:
     """Every row's ``doc_id``, and its ``text`` as bytes."""
-    return docs.select(F.col("doc_id").cast("long"), utf8("text"))
+    return in_small_batches(docs).select(F.col("doc_id").cast("long"), utf8("text"))
 
 
 def word_count(text: Column) -> Column:

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from colscope.llm.common.batches import Batches, batch_of, longs, pieces
-from colscope.llm.common.inputs import bounded_sample, utf8
+from colscope.llm.common.inputs import bounded_sample, in_small_batches, utf8
 from colscope.llm.common.words import Words
 from colscope.llm.extraction.blocks import STEPS, Block, leaf_blocks
 from colscope.llm.extraction.lessons import Lesson, marked_lesson, varied_lessons
@@ -101,5 +101,5 @@ def extract_main_text(pages: DataFrame, labeller: BiLstm) -> DataFrame:
                 n_chars=longs(map(len, texts)),
             )
 
-    rows = pages.select(F.col("page_id").cast("long"), F.col("url").cast("string"), utf8("html"))
+    rows = in_small_batches(pages).select(F.col("page_id").cast("long"), F.col("url").cast("string"), utf8("html"))
     return rows.mapInArrow(extract, "page_id long, url string, text string, n_chars long")

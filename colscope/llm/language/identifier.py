@@ -2,21 +2,20 @@
 
 All languages share one fixed vocabulary. Under a language, a text's probability is the sum, over every way to
 spell it with pieces, of the product of their probabilities. No piece spans two words, so that sum is a product
-over words, and each distinct word of a batch is scored once.
+over words, and a task remembers the words that it has scored.
 """
 
-from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from colscope.llm.common.batches import Batches, batch_of, pieces, ranges_by_weight
-from colscope.llm.common.inputs import WORD, draw, utf8
+from colscope.llm.common.inputs import WORD, draw, in_small_batches, utf8
+from colscope.llm.common.words import Words
 from colscope.llm.language.lattice import Lattice, Vocabulary
 from colscope.plans.ordered import first_rows
 from colscope.plans.staging import stage
@@ -30,8 +29,8 @@ MOST_LANGUAGES = 500
 BACKGROUND = 0.1
 # Fitting fails if it has not settled after this many passes.
 MOST_PASSES = 200
-# Texts share their distinct words in batches of this many bytes. A lattice has this many bytes times languages.
-BATCH_BYTES, LATTICE_CELLS = 2**25, 2**18
+# A lattice has this many bytes times languages, and a task remembers this many words times languages.
+LATTICE_CELLS, REMEMBERED_CELLS = 2**17, 2**22
 
 
 @dataclass(frozen=True)
@@ -43,22 +42,37 @@ class LanguageModel:
     log_priors: np.ndarray
     piece_logs: np.ndarray
 
-    def posteriors(self, texts: pa.Array) -> np.ndarray:
-        """The probability of each language, given each text."""
-        words = pc.ascii_split_whitespace(texts.view(pa.string()))
-        coded = words.flatten().dictionary_encode()
-        distinct = coded.dictionary.view(pa.binary())
-        word_logs = np.concatenate(list(self._word_logs(distinct)))
-        word_logs[pc.binary_length(distinct).to_numpy() == 0] = 0
-        codes, starts = coded.indices.to_numpy(), words.offsets.to_numpy()[:-1]
-        logs = self.log_priors + np.column_stack([np.add.reduceat(column[codes], starts) for column in word_logs.T])
+
+class _Scorer:
+    """Scores texts, with a table of fixed size in which each slot holds the latest word that hashed to it."""
+
+    def __init__(self, model: LanguageModel):
+        self.model, slots = model, REMEMBERED_CELLS // (len(model.languages) + 1)
+        self._hashes, self._logs = np.zeros(slots, np.uint64), np.zeros((slots, len(model.languages)), np.float32)
+
+    def posteriors(self, texts: list[bytes]) -> np.ndarray:
+        """The probability of each language, given each text. Every text has a word."""
+        words = Words(texts)
+        slots = (words.hashes % np.uint64(len(self._hashes))).astype(np.int64)
+        word_logs = self._logs.take(slots, axis=0)
+        unknown = np.flatnonzero(self._hashes[slots] != words.hashes)
+        if len(unknown):
+            _, firsts, copies = np.unique(words.hashes[unknown], return_index=True, return_inverse=True)
+            word_logs[unknown] = self._forward(words, unknown[firsts])[copies]
+            self._hashes[slots[unknown]] = words.hashes[unknown]
+            placed = unknown[self._hashes[slots[unknown]] == words.hashes[unknown]]
+            self._logs[slots[placed]] = word_logs[placed]
+        logs = self.model.log_priors + np.add.reduceat(word_logs, words.bounds[:-1], dtype=np.float64)
         odds = np.exp(logs - logs.max(axis=1, keepdims=True))
         return odds / odds.sum(axis=1, keepdims=True)
 
-    def _word_logs(self, words: pa.Array) -> Iterator[np.ndarray]:
-        for start, stop in ranges_by_weight(pc.binary_length(words).to_numpy(), LATTICE_CELLS // len(self.languages)):
-            lattice = Lattice(self.vocabulary, words[start:stop].to_numpy(zero_copy_only=False))
-            yield lattice.log_likelihoods(self.piece_logs[lattice.pieces])
+    def _forward(self, words: Words, chosen: np.ndarray) -> np.ndarray:
+        starts, ends, logs = words.starts[chosen], words.ends[chosen], []
+        spelled = [words.data[start:end] for start, end in zip(starts.tolist(), ends.tolist())]
+        for first, stop in ranges_by_weight(ends - starts, LATTICE_CELLS // len(self.model.languages)):
+            lattice = Lattice(self.model.vocabulary, spelled[first:stop])
+            logs.append(lattice.log_likelihoods(self.model.piece_logs.take(lattice.pieces, axis=0)))
+        return np.concatenate(logs)
 
 
 def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
@@ -70,17 +84,17 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     """
 
     def predict(batches: Batches) -> Batches:
-        names = pa.array([*model.languages, UNDETERMINED], pa.string())
-        for batch in pieces(batches, limit=BATCH_BYTES):
+        names, scorer = pa.array([*model.languages, UNDETERMINED], pa.string()), _Scorer(model)
+        for batch in pieces(batches):
             choices, scores = np.full(len(batch), len(model.languages)), np.zeros(len(batch))
             readable = np.flatnonzero(batch["has_letter"].to_numpy(zero_copy_only=False))
             if model.languages and len(readable):
-                posteriors = model.posteriors(batch["text"].take(readable).cast(pa.binary()))
+                posteriors = scorer.posteriors(batch["text"].take(readable).to_pylist())
                 choices[readable], scores[readable] = posteriors.argmax(axis=1), posteriors.max(axis=1)
             yield batch_of(doc_id=batch["doc_id"], lang_pred=names.take(choices), score=scores)
 
     has_letter = F.coalesce(F.col("text").cast("string").rlike(r"\p{L}"), F.lit(False)).alias("has_letter")
-    rows = docs.select(F.col("doc_id").cast("long"), utf8("text"), has_letter)
+    rows = in_small_batches(docs).select(F.col("doc_id").cast("long"), utf8("text"), has_letter)
     return rows.mapInArrow(predict, "doc_id long, lang_pred string, score double")
 
 

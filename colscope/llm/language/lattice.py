@@ -102,6 +102,6 @@ class Lattice:
         forward = np.zeros((len(self._first_edges), *edge_logs.shape[1:]))
         for first, stop in self._levels:
             edges = slice(self._first_edges[first], self._first_edges[stop])
-            paths = forward[self._tails[edges]] + edge_logs[edges]
+            paths = forward.take(self._tails[edges], axis=0) + edge_logs[edges]
             forward[first:stop] = np.logaddexp.reduceat(paths, self._first_edges[first:stop] - edges.start)
         return forward

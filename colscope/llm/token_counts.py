@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from colscope.llm.bpe import ID_TYPE, Codec
 from colscope.llm.common.batches import Batches, batch_of, longs, pieces
-from colscope.llm.common.inputs import utf8
+from colscope.llm.common.inputs import in_small_batches, utf8
 from colscope.plans.ordered import running_totals
 from colscope.plans.staging import stage
 
@@ -34,7 +34,7 @@ def length_histogram(docs: DataFrame, codec: Codec) -> DataFrame:
             packed = map(codec.encode, batch["text"].to_pylist())
             yield batch_of(n_tokens=longs(len(ids) // ID_TYPE.itemsize for ids in packed))
 
-    lengths = docs.select(utf8("text")).mapInArrow(measure, "n_tokens long")
+    lengths = in_small_batches(docs).select(utf8("text")).mapInArrow(measure, "n_tokens long")
     counts = stage(
         lengths.groupBy("n_tokens").agg(
             F.lit(0).alias("corpus"), F.count(F.lit(1)).alias("documents"), F.sum("n_tokens").alias("tokens")
