@@ -1,10 +1,13 @@
 """What the operators make of their input rows: null texts, repeated ids, words and samples."""
 
 import os
+import re
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from colscope.functions.columns import cols
+
 # A word is a run of anything but ASCII white space. ``bytes.split`` finds the same words.
 WORD = r"[^\x20\x09-\x0D]+"
 
@@ -53,7 +56,9 @@ def one_row_per_id(rows: DataFrame, key: str = "doc_id") -> DataFrame:
     rows = rows.where(F.col(key).isNotNull())
     if not rows.groupBy(key).count().where(F.col("count") > 1).count():
         return rows
-    return rows.groupBy(key).agg(F.max(F.struct("*")).alias("row")).select("row.*")
+    comparable = [name for name, data_type in rows.dtypes if not re.search(r"\bmap<|\bvariant\b", data_type)]
+    greatest = F.max_by(F.struct(*cols(rows.columns)), F.struct(*cols(comparable)))
+    return rows.groupBy(key).agg(greatest.alias("row")).select("row.*")
 
 
 def draw(key: Column, seed: int) -> Column:

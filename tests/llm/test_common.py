@@ -10,7 +10,7 @@ from hypothesis import strategies as st
 
 from colscope.llm.common.batches import groups, pieces
 from colscope.llm.common.components import components
-from colscope.llm.common.inputs import TOKENIZER_DIR, bounded_sample, tokenizer_file
+from colscope.llm.common.inputs import TOKENIZER_DIR, bounded_sample, one_row_per_id, tokenizer_file
 from colscope.llm.common.words import Words, run_hashes
 from tests.helpers import table
 
@@ -50,6 +50,11 @@ def test_a_sample_is_bounded_and_does_not_depend_on_partitions(spark):
     assert bounded_sample(spark.range(50), "id", 50, 0).count() == 50
 
 
+def test_the_greatest_row_of_an_id_stays_with_columns_that_have_no_order(spark):
+    rows = spark.range(5).selectExpr("nullif(id div 2, 2) AS doc_id", "map(id, id) AS extra", "id")
+    assert sorted(one_row_per_id(rows).collect()) == [(0, {1: 1}, 1), (1, {3: 3}, 3)]
+
+
 def test_vocabulary_files_need_a_folder(monkeypatch):
     monkeypatch.delenv(TOKENIZER_DIR, raising=False)
     assert tokenizer_file("a.json", "/folder") == "/folder/a.json"
