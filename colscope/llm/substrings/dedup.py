@@ -40,10 +40,8 @@ def remove_repeats(docs: DataFrame, window: int = 50, group_words: int = 1_000_0
     no rows.
     """
     texts = one_row_per_id(texts_of(docs))
-    spans = _spans(texts, window, group_words)
-    spans = spans.groupBy("doc_id").agg(F.sort_array(F.collect_list(F.array("start", "length"))).alias("spans"))
     return (
-        attach(texts, spans, ["doc_id"])
+        attach(texts, _gaps_between(_spans(texts, window, group_words)), ["doc_id"])
         .mapInArrow(_cut_out, "doc_id long, n_words long, n_removed long, text binary")
         .withColumn("text", F.col("text").cast("string"))
     )
@@ -70,7 +68,7 @@ def _read_subtrees(window: int, batches: Batches) -> Batches:
 
 def _deep_repeats(subtree: pa.RecordBatch, window: int) -> list[tuple[int, int, int, int]]:
     """Each suffix's longest match in an earlier document: a node of its subtree, or else the one in the crown."""
-    columns = subtree.to_pydict()
+    columns = {name: subtree[name].to_numpy(zero_copy_only=False).tolist() for name in ("text", *SPAN_COLUMNS)}
     leaves, spans = build_tree(columns["text"], columns["doc_id"]), []
     for leaf, doc_id, start, length, source_id in zip(leaves, *(columns[name] for name in SPAN_COLUMNS)):
         if (node := leaf.earlier_repeat()) and node.depth > length:
@@ -80,15 +78,24 @@ def _deep_repeats(subtree: pa.RecordBatch, window: int) -> list[tuple[int, int,
     return spans
 
 
+def _gaps_between(spans: DataFrame) -> DataFrame:
+    """For each document with spans, the ranges of words that none covers. The last range has no ``stop``.
+
+    With starts and ends each sorted, a gap lies wherever the n-th end comes before the start after the n-th.
+    """
+    starts = F.sort_array(F.collect_list(F.col("start").cast("int")))
+    ends = F.sort_array(F.collect_list((F.col("start") + F.col("length")).cast("int")))
+    ranges = F.arrays_zip(F.array_prepend(ends, 0).alias("first"), starts.alias("stop"))
+    gaps = F.filter(ranges, lambda gap: gap["stop"].isNull() | (gap["first"] < gap["stop"]))
+    return spans.groupBy("doc_id").agg(gaps.alias("gaps"))
+
+
 def _cut_out(batches: Batches) -> Batches:
     for batch in pieces(batches):
         sizes, removed, texts = [], [], []
-        for text, spans in zip(batch["text"].to_pylist(), batch["spans"].to_pylist()):
-            words, kept, position = text.split(), [], 0
-            for start, length in spans or ():
-                kept += words[position:start]
-                position = max(position, start + length)
-            kept += words[position:]
+        for text, gaps in zip(batch["text"].to_pylist(), batch["gaps"].to_pylist()):
+            words = text.split()
+            kept = words if gaps is None else [word for gap in gaps for word in words[gap["first"] : gap["stop"]]]
             sizes.append(len(words))
             removed.append(len(words) - len(kept))
             texts.append(b" ".join(kept))
