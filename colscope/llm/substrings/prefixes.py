@@ -9,6 +9,7 @@ from dataclasses import dataclass
 from functools import partial
 
 import numpy as np
+import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -24,6 +25,8 @@ NO_DOCUMENT = np.iinfo(np.int64).max
 SAMPLED_WORDS = 2**15
 # The crown is sent to every task. Should it have more nodes than this, the groups are made larger instead.
 MOST_CROWN_NODES = 2**22
+# Most suffixes leave the crown within this many bytes.
+HEAD_BYTES = 32
 
 
 def _prefix_hashes(words: Words) -> np.ndarray:
@@ -39,6 +42,15 @@ def _find(prefixes: np.ndarray, hashes: np.ndarray) -> np.ndarray:
     return np.where(prefixes.take(places, mode="clip") == hashes, places, len(prefixes)) if len(prefixes) else places
 
 
+def _leading_words(prefixes: np.ndarray, suffixes: pa.Array) -> Words:
+    """Enough words of each suffix to leave the crown: its head if that does so before its last word, or else all."""
+    heads = pc.binary_slice(suffixes, 0, HEAD_BYTES)
+    words = Words(heads.to_numpy(zero_copy_only=False))
+    in_crown = _find(prefixes, _prefix_hashes(words)) < len(prefixes)
+    is_enough = np.add.reduceat(in_crown, words.bounds[:-1], dtype=np.int64) < words.counts - 1
+    return Words(pc.if_else(is_enough, heads, suffixes).to_numpy(zero_copy_only=False))
+
+
 @dataclass(frozen=True)
 class Crown:
     """The sorted fingerprints of the crowded prefixes, and the first document that has each; then ``NO_DOCUMENT``."""
@@ -53,7 +65,7 @@ class Crown:
         is finished: it leaves its text behind and has a subtree to itself.
         """
         for batch in pieces(batches):
-            words = Words(batch["text"].to_pylist())
+            words = _leading_words(self.prefixes, batch["text"])
             doc_ids, firsts, hashes = batch["doc_id"].to_numpy(), words.bounds[:-1], _prefix_hashes(words)
             nodes = _find(self.prefixes, hashes)
             depths = np.add.reduceat(nodes < len(self.prefixes), firsts, dtype=np.int64)
@@ -102,7 +114,7 @@ def _weigh_prefixes(batches: Batches) -> Batches:
 def _first_visitors(prefixes: np.ndarray, batches: Batches) -> Batches:
     first_docs = np.full(len(prefixes) + 1, NO_DOCUMENT)
     for batch in pieces(batches):
-        words = Words(batch["text"].to_pylist())
+        words = _leading_words(prefixes, batch["text"])
         np.minimum.at(first_docs, _find(prefixes, _prefix_hashes(words)), batch["doc_id"].to_numpy()[words.owners])
     nodes = np.flatnonzero(first_docs[:-1] != NO_DOCUMENT)
     yield batch_of(node=nodes, doc_id=first_docs[nodes])

@@ -28,6 +28,8 @@ class Node:
 
 def shared_words(first: bytes, second: bytes) -> int:
     """The number of words that two suffixes start with alike. A space follows every word."""
+    if first == second:
+        return first.count(b" ")
     size = min(len(first), len(second))
     difference = int.from_bytes(first[:size]) ^ int.from_bytes(second[:size])
     return first.count(b" ", 0, size - (difference.bit_length() + 7) // 8)
