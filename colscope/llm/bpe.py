@@ -8,11 +8,14 @@ true encoding exactly if each neighbouring pair in it is, so the spliced ids equ
 Ids are packed as little-endian unsigned 32-bit integers, ready for ``numpy.frombuffer(ids, ID_TYPE)``.
 """
 
+import re
+import struct
 import unicodedata
 from collections import Counter
 from functools import cached_property, partial
 from itertools import groupby, pairwise
 from pathlib import Path
+from string import punctuation
 from typing import NamedTuple
 
 import numpy as np
@@ -35,16 +38,47 @@ CONTEXT_BYTES = 16
 REMEMBERED_WORDS, REMEMBERED_BYTES = 340_000, 48
 
 
+class _PlainWords:
+    """Words of Latin letters and perhaps a closing mark, which need no normaliser and no splitter.
+
+    Those two take most of a word's time. So the tokenizer is asked once how it spells each letter within a word,
+    and which marks it sets apart. No word is plain if a special token could hide in one.
+    """
+
+    def __init__(self, tokenizer: Tokenizer):
+        def parts(text: str) -> list[str]:
+            normalizer, splitter = tokenizer.normalizer, tokenizer.pre_tokenizer
+            text = text if normalizer is None else normalizer.normalize_str(text)
+            return [text] if splitter is None else [part for part, _ in splitter.pre_tokenize_str(text)]
+
+        probes = {code: re.fullmatch(r"a(\S+)a", " ".join(parts(f"a{chr(code)}a"))) for code in range(256)}
+        self.spellings = {code: probe[1] for code, probe in probes.items() if probe and chr(code).isalpha()}
+        letters = "".join(map(chr, self.spellings))
+        marks = "".join(mark for mark in punctuation if parts(f"a{mark}") == ["a", *parts(mark)])
+        self.match = re.compile(f"([{letters}]+)([{re.escape(marks)}]?)" if letters and marks else "(?!)").fullmatch
+        if any(self.match(f"a{token.content}") for token in tokenizer.get_added_tokens_decoder().values()):
+            self.match = re.compile("(?!)").fullmatch
+
+
 class _WordIds(dict):
     """The packed ids of words. When it is full, the third that came last goes, since common words come early."""
 
     def __init__(self, tokenizer: Tokenizer):
         super().__init__()
-        self.tokenizer = tokenizer
+        self._tokenizer, self._merge, self._plain = tokenizer, tokenizer.model.tokenize, _PlainWords(tokenizer)
+
+    def _encode(self, word: bytes) -> bytes:
+        text = word.decode(errors="replace")
+        if not (plain := self._plain.match(text)):
+            ids = self._tokenizer.encode(text, add_special_tokens=False).ids
+        elif plain[2]:
+            return self[word[:-1]] + self[word[-1:]]
+        else:
+            ids = [token.id for token in self._merge(text.translate(self._plain.spellings))]
+        return struct.pack(f"<{len(ids)}I", *ids)
 
     def __missing__(self, word: bytes) -> bytes:
-        encoding = self.tokenizer.encode(word.decode(errors="replace"), add_special_tokens=False)
-        ids = np.array(encoding.ids, ID_TYPE).tobytes()
+        ids = self._encode(word)
         if len(word) <= REMEMBERED_BYTES:
             if len(self) >= REMEMBERED_WORDS:
                 for _ in range(REMEMBERED_WORDS // 3):

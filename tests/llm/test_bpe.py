@@ -45,6 +45,14 @@ def test_joined_halves_equal_the_whole(any_codec, seed, size, leaf_chars):
     assert tree_ids(any_codec, text, leaf_chars) == library_ids(any_codec, text)
 
 
+def test_plain_words_take_a_short_cut_to_the_same_ids(any_codec):
+    random, latin = Random(0), [chr(code) for code in range(33, 256)]
+    letters = list(filter(str.isalpha, latin))
+    for _ in range(5000):
+        word = "".join(random.choices(letters, k=random.randrange(6)) + random.choices(latin, k=random.randrange(3)))
+        assert np.frombuffer(any_codec.encode(word.encode()), ID_TYPE).tolist() == library_ids(any_codec, word)
+
+
 @pytest.mark.parametrize("unit", ["a", "ab", "!", " ", "́", "0"])
 def test_windows_grow_over_runs_without_any_break(any_codec, unit):
     text = "e" + unit * 3001 + "z"
