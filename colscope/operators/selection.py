@@ -70,16 +70,19 @@ def _five_numbers(count: int, holders: dict[int, _Range]) -> list[float | None]:
 
 
 def _cut_ranges(numbers: DataFrame, ranges: list[list[_Range]]) -> DataFrame:
-    """The numbers within their column's ascending ``ranges``, with the ``range`` and the ``part`` of it."""
+    """Give each number the ``range`` of its column's ascending ones that it lies in, and the ``part`` of that.
+
+    Other numbers get no part. A filter would be pushed down, and repeat the search for every use of a range.
+    """
     parts = max(min(PARTS_PER_PASS // sum(map(len, ranges)), slice_rows(numbers.sparkSession)), FEWEST_PARTS)
     lows, highs = (per_column([[held[end] for held in own] for own in ranges], "array<double>") for end in (0, 1))
     passed = " + ".join(f"if(value > get(highs, {place}), 1, 0)" for place in range(max(map(len, ranges))))
     return (
-        numbers.withColumns({"lows": lows, "highs": highs})
+        numbers.where(per_column(list(map(bool, ranges)), "boolean"))
+        .withColumns({"lows": lows, "highs": highs})
         .withColumn("range", F.expr(passed))
         .withColumns({"low": F.get("lows", "range"), "high": F.get("highs", "range")})
-        .where("value >= low")
-        .withColumn("part", F.expr(f"floor((value - low) / (high - low) * {parts})"))
+        .withColumn("part", F.expr(f"if(value >= low, floor((value - low) / (high - low) * {parts}), NULL)"))
     )
 
 
@@ -91,15 +94,17 @@ class _Parts(NamedTuple):
     ends: np.ndarray
 
     def holding(self, rank: int, before: int) -> _Range:
+        """The part with the observation of this rank, or just its value if it is the part's first or last."""
         place = np.searchsorted(self.ends, rank - before, side="right")
-        earlier = int(self.ends[place - 1]) if place else 0
-        return _Range(float(self.lows[place]), float(self.highs[place]), before + earlier)
+        first, last = before + (int(self.ends[place - 1]) if place else 0), before + int(self.ends[place]) - 1
+        low, high = float(self.lows[place]), float(self.highs[place])
+        return _Range(high if rank == last else low, low if rank == first else high, first)
 
 
 def _count_parts(numbers: DataFrame) -> dict[tuple[int, int], _Parts]:
     figures = F.min("value").alias("low"), F.max("value").alias("high"), F.sum("freq").alias("freq")
-    counted = numbers.groupBy("column_no", "range", "part").agg(*figures).toArrow().sort_by("part").to_pandas()
+    counted = numbers.groupBy("column_no", "range", "part").agg(*figures).toArrow()
     return {
         (int(column), int(place)): _Parts(own.low.to_numpy(), own.high.to_numpy(), own.freq.to_numpy().cumsum())
-        for (column, place), own in counted.groupby(["column_no", "range"])
+        for (column, place), own in counted.drop_null().sort_by("part").to_pandas().groupby(["column_no", "range"])
     }

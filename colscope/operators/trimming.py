@@ -23,7 +23,7 @@ from colscope.plans.staging import stage
 
 # The range of a group's remaining values, and their fences.
 LIMITS = ("min_value", "max_value", "low_fence", "high_fence")
-# For up to this many groups, the places that a pass needs are spelled out for the Parquet reader.
+# For up to this many groups, a pass's figures are collected, and the places that it needs go to the Parquet reader.
 PROBED_GROUPS = 32
 
 
@@ -43,7 +43,7 @@ def trim_outliers(df: DataFrame, column: str, by: Names = ()) -> DataFrame:
 
     settled = _settle_in_one_task(groups("left_anti"))
     if large.size:
-        settled = settled.unionByName(_settle_in_passes(groups("left_semi")))
+        settled = settled.unionByName(_settle_in_passes(groups("left_semi"), large.size))
 
     kept_weight = F.when(_is_kept(), weight)
     outcome = freq.beside(settled).groupBy(*freq.keys).agg(
@@ -61,7 +61,7 @@ def _is_kept() -> Column:
     return value.between(F.col("min_value"), F.col("max_value")) & outlier_side(value).isNull()
 
 
-def _settle_in_passes(freq: Frequencies) -> DataFrame:
+def _settle_in_passes(freq: Frequencies, unsettled: int) -> DataFrame:
     """Each group's final ``LIMITS`` and ``rounds``.
 
     Values are ranked once and stored in order. A pass needs only the rows at the ranks of the next quartiles and
@@ -76,11 +76,16 @@ def _settle_in_passes(freq: Frequencies) -> DataFrame:
     high = F.least(F.col("high_fence") + FENCE_TOLERANCE, "max_value").alias("high")
 
     def stored(figures: DataFrame) -> DataFrame:
+        if unsettled <= PROBED_GROUPS:
+            return figures.sparkSession.createDataFrame(figures.toArrow(), figures.schema)
         # A checkpoint would inherit the plan's size estimate, whose digits multiply with every pass.
         return stage(figures, columnar=True).table
 
+    def count(figures: DataFrame) -> int:
+        return len(figures.select().collect()) if unsettled <= PROBED_GROUPS else figures.count()
+
     passes = [stored(quartiles_of_ranked(ranks, keys).select(*keys, *LIMITS))]
-    while unsettled := passes[-1].where(has_outliers).count():
+    while unsettled := count(passes[-1].where(has_outliers)):
         edges = _probe(ranks, passes[-1].where(has_outliers).select(*keys, low, high), keys, unsettled, _at_the_edges)
         start = F.min(F.when(value >= F.col("low"), before))
         stop = F.min(F.when(value > F.col("high"), before).otherwise(F.col("freq_total")))

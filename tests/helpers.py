@@ -1,14 +1,14 @@
 """Comparing results, whatever their row order and floating-point noise."""
 
 import math
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 from itertools import zip_longest
 from pathlib import Path
 
 import duckdb
 from pyspark.sql import DataFrame, SparkSession
 
-from colscope.plans.settings import BROADCAST_ROWS, SLICE_ROWS
+from colscope.plans.settings import BROADCAST_ROWS, SLICE_ROWS, session_options
 from colscope.sources.tables import small_table
 
 # Limits so low that small tables get the plans of huge ones: sliced groups and shuffled joins.
@@ -93,3 +93,15 @@ def final_plan(df: DataFrame) -> str:
     """Run a query, and return the physical plan that it ended up with."""
     df.collect()
     return df._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+
+
+def bytes_read(spark: SparkSession, work: Callable[[], object]) -> int:
+    """What Spark reads from files while a function runs. Vectored reads are not counted, so they are turned off."""
+
+    def so_far() -> int:
+        return sum(entry.getBytesRead() for entry in spark._jvm.org.apache.hadoop.fs.FileSystem.getAllStatistics())
+
+    before = so_far()
+    with session_options(spark, {"parquet.hadoop.vectored.io.enabled": "false"}):
+        work()
+    return so_far() - before

@@ -143,7 +143,8 @@ def test_chained_fills_recover_hidden_cells(responses):
     gappy = responses.withColumns({name: F.when(~is_hidden[name], F.col(name)) for name in hidden})
     fills = chained_imputation(gappy, gappy.columns[1:], learned.CODES)
     assert fills.changes[-1] < 0.02 < fills.changes[0]
-    assert fills.table.dtypes[:-1] == responses.dtypes
+    added = [("filled_columns", "array<string>"), ("guessed_columns", "array<string>")]
+    assert fills.table.dtypes == responses.dtypes + added
 
     truth, given, filled = (keyed(df, "response_id") for df in (responses, gappy, fills.table))
     for key, row in given.items():

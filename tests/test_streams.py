@@ -18,7 +18,7 @@ from colscope.streaming.counts import maintained_counts
 from colscope.streaming.status import series_status
 from colscope.streaming.tables import stream_table
 from colscope.streaming.tops import running_top_values
-from tests.helpers import assert_has, assert_near_quantile, assert_same_rows, keyed, records, run_sql, table
+from tests.helpers import assert_has, assert_near_quantile, assert_same_rows, bytes_read, keyed, records, run_sql, table
 
 STREAMED_TABLES = {
     "stream_column_diagnosis": "purchases",
@@ -134,10 +134,15 @@ def test_an_older_change_does_not_undo_a_delete(spark, tmp_path, output_dir):
     assert [row["op"] for row in records(read_output(spark, output_dir, "rejected_changes"))] == ["x"]
 
 
-def bytes_read_and_written(spark, output_dir: str) -> np.ndarray:
-    statistics = spark._jvm.org.apache.hadoop.fs.FileSystem.getAllStatistics()
-    written = sum(path.stat().st_size for path in Path(output_dir).rglob("*.parquet"))
-    return np.array([sum(entry.getBytesRead() for entry in statistics), written])
+def assert_touches_little(spark, output_dir: str, write_batch) -> None:
+    """Check that a batch reads a tenth of what a scan of the stored tables does, and adds next to nothing."""
+    files = list(Path(output_dir).rglob("*.parquet"))
+    size = sum(path.stat().st_size for path in files)
+    stored = [spark.read.parquet(str(folder)) for folder in {path.parent for path in files}]
+    everything = sum(bytes_read(spark, rows.write.format("noop").mode("append").save) for rows in stored)
+    assert everything >= size
+    assert bytes_read(spark, write_batch) < everything / 10
+    assert sum(path.stat().st_size for path in Path(output_dir).rglob("*.parquet")) < 1.005 * size
 
 
 def test_one_change_reads_and_writes_little_of_a_large_table(spark, tmp_path, output_dir):
@@ -145,9 +150,8 @@ def test_one_change_reads_and_writes_little_of_a_large_table(spark, tmp_path, ou
     original = spark.range(200_000).selectExpr("xxhash64(id) AS id", "md5(string(id)) AS word")
     job = maintained_counts(original, read_arrivals(spark, str(tmp_path), schema), feed, output_dir)
     extremes = original.selectExpr("min(id)", "max(id)").first()
-    before = bytes_read_and_written(spark, output_dir)
-    job.write(table(spark, schema, [(key, "U", 1, "new") for key in extremes]), "batch-0")
-    assert (bytes_read_and_written(spark, output_dir) - before < before[1] * np.array([0.15, 0.005])).all()
+    changes = table(spark, schema, [(key, "U", 1, "new") for key in extremes])
+    assert_touches_little(spark, output_dir, lambda: job.write(changes, "batch-0"))
     moved = records(job.table.read().where("start_freq <> end_freq"))
     assert sorted((row["start_freq"], row["end_freq"]) for row in moved) == [(0, 2), (1, 0), (1, 0)]
 
@@ -160,11 +164,9 @@ def test_one_reading_reads_and_writes_little_of_a_large_status(spark, tmp_path,
         rows = spark.range(meters).selectExpr("xxhash64(id) AS meter", f"timestamp_ntz'2024-01-0{day}' AS last_time")
         return rows.to(job.stream.schema)
 
-    job.write(missing(400_000, 1), "batch-0")
-    before = bytes_read_and_written(spark, output_dir)
-    job.write(missing(1, 2), "batch-1")
-    assert (bytes_read_and_written(spark, output_dir) - before < before[1] * np.array([0.15, 0.005])).all()
-    assert dict(job.table.read().groupBy("missing_since").count().collect()) == {1: 399_999, 2: 1}
+    job.write(missing(800_000, 1), "batch-0")
+    assert_touches_little(spark, output_dir, lambda: job.write(missing(1, 2), "batch-1"))
+    assert dict(job.table.read().groupBy("missing_since").count().collect()) == {1: 799_999, 2: 1}
 
 
 @pytest.mark.parametrize("keys", [["id"], []])
