@@ -20,12 +20,12 @@ from colscope.plans.joins import attach
 from colscope.plans.staging import stage
 from colscope.sources.tables import read_table
 
-# A document stays if one language is at least this probable.
-LEAST_LANGUAGE_SCORE = 0.5
+# A document stays if one language is at least this probable. A single sentence is normally enough for that.
+LEAST_LANGUAGE_SCORE = 0.9
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that have no letters, or no language that is likelier than all others together."""
+    """Drop documents that have no letters, or too little text to be sure of their language."""
     docs = one_row_per_id(docs)
     is_rejected = (F.col("lang_pred") == UNDETERMINED) | (F.col("score") < LEAST_LANGUAGE_SCORE)
     return _without(docs, predict_languages(docs).where(is_rejected))
