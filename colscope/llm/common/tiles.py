@@ -1,7 +1,7 @@
 """Comparing all members of a group with each other, in tasks of bounded size.
 
-A group is dealt into blocks, and each pair of blocks is a tile that one task compares. Every pair of members
-meets in exactly one tile, and no pair is ever a row.
+A group is dealt into blocks, and each pair of blocks is a tile that one task compares. A group may have a core,
+whose members need not meet each other. Every other pair belongs to exactly one tile, and no pair is ever a row.
 """
 
 from collections.abc import Callable
@@ -21,8 +21,9 @@ RESULT_ROWS = 10_000
 def map_tiles(members: DataFrame, compare: Callable[[pa.RecordBatch], pa.RecordBatch], schema: str) -> DataFrame:
     """Call ``compare`` on the members of each tile, in the order of their ids.
 
-    ``members`` has ``doc_id``, ``group`` and the group's number of ``blocks``. A tile's rows also have their own
-    ``block``, and the tile's ``low_block`` and ``high_block``.
+    ``members`` has ``doc_id``, ``group``, ``in_core``, the group's number of ``core_blocks``, and that of the
+    ``blocks`` for the rest. A tile's rows also have their own ``block``, which is negative in the core, and the
+    tile's ``low_block`` and ``high_block``.
     """
 
     def compare_all(batches: Batches) -> Batches:
@@ -36,11 +37,15 @@ def map_tiles(members: DataFrame, compare: Callable[[pa.RecordBatch], pa.RecordB
         if results:
             yield pa.concat_batches(results)
 
+    lot, in_core = F.xxhash64("doc_id"), F.col("in_core")
+    block = F.when(in_core, -1 - F.pmod(lot, F.col("core_blocks"))).otherwise(F.pmod(lot, F.col("blocks")))
+    first_other = F.when(in_core, 0).otherwise(-F.col("core_blocks"))
     return (
-        members.withColumn("block", F.pmod(F.xxhash64("doc_id"), F.col("blocks")))
-        .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+        members.where(F.col("blocks") > 0)
+        .withColumn("block", block)
+        .withColumn("other", F.explode(F.sequence(first_other, F.col("blocks") - 1)))
         .withColumns({"low_block": F.least("block", "other"), "high_block": F.greatest("block", "other")})
-        .drop("other", "blocks")
+        .drop("other", "blocks", "core_blocks", "in_core")
         .repartition(*TILE_KEYS)
         .sortWithinPartitions(*TILE_KEYS, "doc_id")
         .mapInArrow(compare_all, schema)

@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from colscope.llm.common.batches import Batches, batch_of, pieces
 from colscope.llm.common.tiles import first_connected, map_tiles
 from colscope.llm.common.words import GOLDEN, mix
+from colscope.llm.near_duplicates.cores import CoreRule, set_cores_apart
 from colscope.plans.joins import attach
 from colscope.plans.parallel import union_all
 from colscope.plans.staging import stage
@@ -31,8 +32,6 @@ PATH_SCHEMA = "path long, doc_id long, parent_size long"
 LEVELS_PER_STEP = 3
 # A bucket is split further only if it is this many times smaller than the one it came from.
 SHRINKAGE = 4
-# The brute force over a large bucket is spread over tasks in blocks of this many sketches.
-BLOCK_SKETCHES = 1024
 
 
 @dataclass(frozen=True)
@@ -41,6 +40,7 @@ class PathSearch:
 
     A pair whose similarity is exactly ``threshold`` is found with probability ``recall`` or more, and more similar
     pairs far more surely. Buckets of up to ``small_bucket`` sets are not split. A sketch has ``tokens`` tokens.
+    The brute force over a large bucket is spread over tasks in blocks of ``block_sketches``.
     """
 
     threshold: float = 0.8
@@ -48,10 +48,13 @@ class PathSearch:
     small_bucket: int = 512
     tokens: int = 128
     seed: int = 0
+    block_sketches: int = 1024
 
     def __post_init__(self) -> None:
         if not (0 < self.threshold <= 1 and 0 < self.recall < 1 and self.small_bucket > 1 and self.tokens > 0):
             raise ValueError("expected 0 < threshold <= 1, 0 < recall < 1, buckets of two or more, and some tokens")
+        if self.block_sketches < 1:
+            raise ValueError("expected at least one sketch per block")
         if not self.least_shared:
             raise ValueError(f"{self.tokens} tokens are too few for this threshold and recall")
 
@@ -102,7 +105,7 @@ class PathSearch:
 
     def _descend(self, batch: pa.RecordBatch, rows: np.ndarray, paths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """A path names a bucket and seeds its choice of places, so all of its members choose alike."""
-        sketches = _unpack(batch)
+        sketches = _unpack(batch["sketch"].to_pylist())
         extra, places = modf(1 / self.threshold)
         for _ in range(LEVELS_PER_STEP):
             has_extra = np.flatnonzero(mix(paths) >> 11 < extra * 2**53)
@@ -113,8 +116,8 @@ class PathSearch:
         return rows, paths.view(np.int64)
 
 
-def _unpack(batch: pa.RecordBatch) -> np.ndarray:
-    return np.frombuffer(b"".join(batch["sketch"].to_pylist()), TOKEN_TYPE).reshape(len(batch), -1)
+def _unpack(sketches: list[bytes]) -> np.ndarray:
+    return np.frombuffer(b"".join(sketches), TOKEN_TYPE).reshape(len(sketches), -1)
 
 
 def candidate_links(sketches: DataFrame, search: PathSearch) -> DataFrame:
@@ -127,11 +130,7 @@ def candidate_links(sketches: DataFrame, search: PathSearch) -> DataFrame:
     while search.recall_after(depths) < search.recall:
         runs = next(more for more in count(1) if search.recall_after(depths + [depth] * more) >= search.recall)
         steps = _split_recursively(sketches, search, range(len(depths), len(depths) + runs))
-        members = union_all(steps).join(sketches, "doc_id")
-        members = members.select(
-            "doc_id", "sketch", F.col("path").alias("group"), F.ceil(F.col("size") / BLOCK_SKETCHES).alias("blocks")
-        )
-        links.append(map_tiles(members, partial(_brute_force, search.least_shared), "doc_id long, other long"))
+        links.append(_search_buckets(union_all(steps), sketches, search))
         depth = LEVELS_PER_STEP * len(steps)
         depths += [depth] * runs
     return union_all(links)
@@ -163,8 +162,32 @@ def _split_recursively(sketches: DataFrame, search: PathSearch, runs: range) ->
         paths = members.where("splits").join(sketches, "doc_id").mapInArrow(search.next_paths, PATH_SCHEMA)
 
 
+def _search_buckets(members: DataFrame, sketches: DataFrame, search: PathSearch) -> DataFrame:
+    """Connect the candidates of each bucket. Those that are connected with its pivot need not meet each other."""
+    least_shared, block = search.least_shared, search.block_sketches
+    members, cores = set_cores_apart(
+        members.select("doc_id", F.col("path").alias("group"), F.ceil(F.col("size") / block).alias("blocks")),
+        sketches.select("doc_id", F.col("sketch").alias("value")),
+        CoreRule(_shared_tokens, lambda values: _first_candidates(least_shared, values) == 0),
+        F.ceil(F.count(F.lit(1)) / block),
+    )
+    links = map_tiles(members.join(sketches, "doc_id"), partial(_brute_force, least_shared), "doc_id long, other long")
+    return links.unionByName(cores.select("doc_id", F.col("pivot").alias("other")))
+
+
+def _shared_tokens(values: list[bytes]) -> np.ndarray:
+    sketches = _unpack(values)
+    return (sketches[:, None] == sketches).sum(axis=2)
+
+
+def _first_candidates(least_shared: int, values: list[bytes]) -> np.ndarray:
+    """For each sketch, the first that a chain of similar sketches leads to."""
+    sketches = _unpack(values)
+    return first_connected(len(values), lambda one, rest: (sketches[rest] == sketches[one]).sum(1) >= least_shared)
+
+
 def _brute_force(least_shared: int, tile: pa.RecordBatch) -> pa.RecordBatch:
     """Link each member of a bucket to the first of those that it is connected with by similar sketches."""
-    ids, sketches = tile["doc_id"].to_numpy(), _unpack(tile)
-    firsts = ids[first_connected(len(ids), lambda one, rest: (sketches[rest] == sketches[one]).sum(1) >= least_shared)]
+    ids = tile["doc_id"].to_numpy()
+    firsts = ids[_first_candidates(least_shared, tile["sketch"].to_pylist())]
     return batch_of(doc_id=ids[ids != firsts], other=firsts[ids != firsts])

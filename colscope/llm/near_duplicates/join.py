@@ -5,7 +5,7 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from colscope.llm.common.batches import Batches, batch_of, binaries, pieces
@@ -14,6 +14,7 @@ from colscope.llm.common.inputs import one_row_per_id, texts_of
 from colscope.llm.common.tiles import first_connected, map_tiles, own_pairs
 from colscope.llm.common.words import Words
 from colscope.llm.near_duplicates.chosen_paths import PathSearch, candidate_links
+from colscope.llm.near_duplicates.cores import CoreRule, set_cores_apart
 from colscope.plans.joins import attach
 from colscope.plans.staging import stage
 
@@ -21,17 +22,25 @@ from colscope.plans.staging import stage
 BLOCK_WORDS = 500_000
 # Shingles in more of a tile's texts than this are counted by matrix products, this many at a time.
 RARE_SHINGLE, PRODUCT_SHINGLES = 16, 1024
+# A core is narrower by this much than it could be, so that rounding never decides a link within it.
+ROUNDING_MARGIN = 1e-9
 
 
 def similarity_classes(
-    docs: DataFrame, shingle_words: int = 5, search: PathSearch = PathSearch(), block_texts: int = 500
+    docs: DataFrame,
+    shingle_words: int = 5,
+    search: PathSearch = PathSearch(),
+    block_texts: int = 500,
+    count_links: bool = True,
 ) -> DataFrame:
     """Join documents whose sets of word shingles have a Jaccard similarity of at least ``search.threshold``.
 
     Returns one row per document: ``doc_id``, ``class_id`` (the smallest id that links lead to, or its own) and
-    ``n_links`` (the other documents that it is similar to, copies included). Every link is verified on the whole
+    ``n_links`` (the other documents that it is similar to, copies included). Every link is proved from the whole
     texts, and each is found with probability ``search.recall`` or more. Pairs never become rows: copies are
-    searched once, and the links of a group of near copies are counted in blocks that spread over the cluster.
+    searched once, the core of a crowd of near copies is compared with one typical member, and all other links are
+    counted in blocks that spread over the cluster. Without ``count_links`` there is no ``n_links``. The classes are
+    the same, and cost less where a crowd is only loosely alike.
 
     Words are compared unchanged. A text with fewer words than a shingle has one shingle of them all, so null and
     empty texts are copies of each other. Rows without an id are left out, and rows that share an id are one
@@ -43,23 +52,28 @@ def similarity_classes(
     documents = _sketch_documents(texts, shingle_words, search)
     originals = documents.where(F.col("doc_id") == F.col("original"))
     neighbourhoods = components(candidate_links(originals.select("doc_id", "sketch"), search))
-    members = _with_blocks(neighbourhoods.join(originals.select("doc_id", "n_words", "copies"), "doc_id"), block_texts)
+    neighbours = neighbourhoods.join(originals.select("doc_id", "n_words", "copies"), "doc_id")
+    members, cores = set_cores_apart(
+        _with_blocks(neighbours, block_texts),
+        texts.select("doc_id", F.col("text").alias("value")),
+        _core_rule(shingle_words, search.threshold, count_links),
+        _blocks_needed(block_texts),
+    )
     verify = partial(_verify, shingle_words, search.threshold)
-    verified = stage(
-        map_tiles(attach(texts, members, ["doc_id"], "inner"), verify, "doc_id long, other long, links long"),
-        columnar=True,
-    ).table
+    tiled = map_tiles(attach(texts, members, ["doc_id"], "inner"), verify, "doc_id long, other long, links long")
+    verified = stage(tiled.unionByName(_links_within(cores)), columnar=True).table
     linked = (
         verified.groupBy("doc_id")
         .agg(F.sum("links").alias("links"))
         .join(components(verified), "doc_id")
         .withColumnRenamed("doc_id", "original")
     )
-    return attach(documents, linked, ["original"]).select(
+    classes = attach(documents, linked, ["original"]).select(
         "doc_id",
         F.coalesce("root", "original").alias("class_id"),
         (F.col("copies") - 1 + F.coalesce("links", F.lit(0))).alias("n_links"),
     )
+    return classes if count_links else classes.drop("n_links")
 
 
 def _sketch_documents(texts: DataFrame, shingle_words: int, search: PathSearch) -> DataFrame:
@@ -89,24 +103,60 @@ def _sketch_documents(texts: DataFrame, shingle_words: int, search: PathSearch)
     return stage(documents, columnar=True).table
 
 
+def _blocks_needed(block_texts: int) -> Column:
+    count = F.count(F.lit(1))
+    return F.least(F.ceil(F.greatest(count / block_texts, F.sum("n_words") / BLOCK_WORDS)), count)
+
+
 def _with_blocks(members: DataFrame, block_texts: int) -> DataFrame:
     """Tell the members of each neighbourhood, a connected set of candidates, how many ``blocks`` it needs."""
     members = stage(members.withColumnRenamed("root", "group"), columnar=True).table
-    blocks = F.ceil(F.greatest(F.count(F.lit(1)) / block_texts, F.sum("n_words") / BLOCK_WORDS))
-    large = members.groupBy("group").agg(F.least(blocks, F.count(F.lit(1))).alias("blocks")).where("blocks > 1")
-    return attach(members, large, ["group"], weight="blocks").fillna({"blocks": 1}).drop("n_words")
+    large = members.groupBy("group").agg(_blocks_needed(block_texts).alias("blocks")).where("blocks > 1")
+    return attach(members, large, ["group"], weight="blocks").fillna({"blocks": 1})
+
+
+def _core_rule(shingle_words: int, threshold: float, count_links: bool) -> CoreRule:
+    """Which texts need not be compared with each other.
+
+    Jaccard distance obeys the triangle inequality, so texts within half the allowed distance of a pivot are all
+    linked. For classes alone, it is enough that a chain of links leads to the pivot.
+    """
+    similarities = partial(_similarities, shingle_words)
+
+    def belongs(texts: list[bytes]) -> np.ndarray:
+        alike = similarities(texts)
+        if count_links:
+            return alike[0] >= min((1 + threshold) / 2 + ROUNDING_MARGIN, 1)
+        return first_connected(len(texts), lambda one, rest: alike[one, rest] >= threshold) == 0
+
+    return CoreRule(similarities, belongs)
+
+
+def _links_within(cores: DataFrame) -> DataFrame:
+    """Each text of a core is linked to the documents of all its other texts."""
+    totals = cores.groupBy("group").agg(F.sum("copies").alias("documents"))
+    return attach(cores, totals, ["group"], weight="documents").select(
+        "doc_id", F.col("pivot").alias("other"), (F.col("documents") - F.col("copies")).alias("links")
+    )
 
 
 def _verify(shingle_words: int, threshold: float, tile: pa.RecordBatch) -> pa.RecordBatch:
     """For each linked text of a tile, the documents that it is linked to, and the first that it is connected with."""
-    sizes, shared = _overlaps(*Words(tile["text"].to_pylist()).shingles(shingle_words))
-    linked = np.triu(shared / (sizes[:, None] + sizes - shared) >= threshold, 1) & own_pairs(tile)
-    linked |= linked.T
+    linked = (_similarities(shingle_words, tile["text"].to_pylist()) >= threshold) & own_pairs(tile)
+    np.fill_diagonal(linked, False)
     ids, links = tile["doc_id"].to_numpy(), linked @ tile["copies"].to_numpy()
     firsts = ids[first_connected(len(ids), lambda one, rest: linked[one, rest])]
     return batch_of(doc_id=ids[links > 0], other=firsts[links > 0], links=links[links > 0])
 
 
+def _similarities(shingle_words: int, texts: list[bytes]) -> np.ndarray:
+    """The Jaccard similarity of every two texts, as a square."""
+    sizes, shared = _overlaps(*Words(texts).shingles(shingle_words))
+    shared = np.triu(shared, 1)
+    shared = shared + shared.T + np.diag(sizes)
+    return shared / (sizes[:, None] + sizes - shared)
+
+
 def _overlaps(owners: np.ndarray, shingles: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The number of distinct shingles of each text, and above the diagonal those that each pair shares."""
     order = np.argsort(shingles, kind="stable")

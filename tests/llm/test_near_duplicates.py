@@ -6,11 +6,15 @@ from random import Random
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
+from colscope.llm.common.batches import batch_of
+from colscope.llm.common.tiles import map_tiles, own_pairs
 from colscope.llm.common.words import Words
 from colscope.llm.near_duplicates import PathSearch, similarity_classes
 from colscope.llm.near_duplicates.chosen_paths import LEVELS_PER_STEP
-from tests.helpers import assert_same_rows, records
+from colscope.llm.near_duplicates.cores import CoreRule, set_cores_apart
+from tests.helpers import assert_same_rows, records, table
 from tests.llm.corpus import by_id, documents, edited, random_words, words_of
 
 
@@ -49,6 +53,39 @@ def test_large_groups_are_split_and_tiled_without_losing_a_link(spark, large_tab
     assert_same_rows(records(found), all_pairs(rows))
 
 
+@pytest.mark.parametrize("count_links", [True, False])
+def test_crowds_that_are_all_core_partly_core_or_a_chain_lose_no_link(spark, count_links):
+    random = Random(3)
+    page, popular, chain = random_words(random, 200), random_words(random, 150), random_words(random, 700)
+    texts = [[*page, f"visitor{number % 70}"] for number in range(80)]
+    texts += [edited(random, popular, random.randrange(7)) for _ in range(120)]
+    texts += [chain[start : start + 100] for start in range(0, 600, 8)]
+    rows = list(enumerate(" ".join(words) for words in random.sample(texts, len(texts))))
+    search = PathSearch(block_sketches=10)
+    found = similarity_classes(documents(spark, rows), search=search, block_texts=12, count_links=count_links)
+    assert ("n_links" in found.columns) == count_links
+    assert_same_rows(records(found), [{name: row[name] for name in found.columns} for row in all_pairs(rows)])
+
+
+def test_a_core_meets_the_rest_of_its_crowd_once_and_never_itself(spark):
+    def equal(values: list[bytes]) -> np.ndarray:
+        return np.array(values)[:, None] == np.array(values)
+
+    def meetings(tile: pa.RecordBatch) -> pa.RecordBatch:
+        one, other = np.nonzero(np.triu(own_pairs(tile), 1))
+        return batch_of(one=tile["doc_id"].take(one), other=tile["doc_id"].take(other))
+
+    strays, small = (0, 7, 150), range(600, 605)
+    rows = [(n, n // 300, 1 if n in small else 30, b"%d" % n if n in strays else b"usual") for n in range(605)]
+    rows = table(spark, "doc_id long, group long, blocks long, value binary", rows)
+    members, values = rows.drop("value"), rows.select("doc_id", "value")
+    rule = CoreRule(equal, lambda values: equal(values)[0])
+    members, cores = set_cores_apart(members, values, rule, F.ceil(F.count(F.lit(1)) / 10))
+    assert sorted(row["doc_id"] for row in records(cores)) == [n for n in range(600) if n not in strays]
+    expected = [pair for pair in combinations(range(300), 2) if set(pair) & set(strays)] + [*combinations(small, 2)]
+    assert sorted(map_tiles(members, meetings, "one long, other long").collect()) == expected
+
+
 @pytest.mark.parametrize("threshold", [0.8, 0.4])
 def test_the_recall_that_stops_the_runs_is_the_recall_that_they_have(threshold):
     random, found = Random(2), []
@@ -65,6 +102,6 @@ def test_the_recall_that_stops_the_runs_is_the_recall_that_they_have(threshold):
 
 def test_no_rows_give_no_rows_and_bad_settings_are_rejected(spark):
     assert records(similarity_classes(documents(spark, []))) == []
-    for settings in ({"threshold": 0}, {"recall": 1}, {"tokens": 2}):
+    for settings in ({"threshold": 0}, {"recall": 1}, {"tokens": 2}, {"block_sketches": 0}):
         with pytest.raises(ValueError):
             PathSearch(**settings)
