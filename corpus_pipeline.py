@@ -40,7 +40,8 @@ def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Of each class of near duplicates, keep the document with the smallest id."""
     docs = one_row_per_id(docs)
-    return _without(docs, similarity_classes(docs).where(F.col("class_id") != F.col("doc_id")))
+    classes = similarity_classes(docs, count_links=False)
+    return _without(docs, classes.where(F.col("class_id") != F.col("doc_id")))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
