@@ -75,9 +75,18 @@ def mix(
 
 def repeating_weights(docs: DataFrame, pattern: Sequence[float]) -> DataFrame:
     """Weights for the sources of the documents: the pattern over and over, by code point and with null last."""
-    number = F.row_number().over(Window.orderBy(F.asc_nulls_last("source"))) - 1
-    weight = F.lit([float(weight) for weight in pattern])[number % len(pattern)]
-    return docs.select("source").distinct().withColumn("weight", weight)
+    sources = docs.select("source").distinct().withColumn("sources", F.lit(1))
+    weight = F.get(F.lit([float(weight) for weight in pattern]), (F.col("sources_before") % len(pattern)).cast("int"))
+    return _in_order(sources, [F.asc_nulls_last("source")], ["sources"]).select("source", weight.alias("weight"))
+
+
+def _in_order(sources: DataFrame, order: Sequence[Column], amounts: Sequence[str]) -> DataFrame:
+    """Give each source a ``place`` that rises in this order, and each amount's sums ``_before`` it and in ``_total``.
+
+    The sort and the sums are spread over tasks, so there may be as many sources as web sites.
+    """
+    placed = stage(sources.orderBy(*order).withColumns({"corpus": F.lit(0), "place": F.monotonically_increasing_id()}))
+    return running_totals(placed.table, placed.size, ["corpus"], "place", amounts)
 
 
 def _targets(sizes: DataFrame, weights: DataFrame, share: float, most_epochs: int) -> DataFrame:
@@ -90,30 +99,24 @@ def _targets(sizes: DataFrame, weights: DataFrame, share: float, most_epochs: in
     weights = weights.where(F.nanvl(F.col("weight").cast("double"), F.lit(0.0)) > 0)
     weights = weights.groupBy("source").agg(F.sum(F.col("weight").cast("double")).alias("weight"))
     limit = F.when(F.col("weight").isNotNull(), most_epochs * F.col("source_size")).otherwise(0)
-    by_room = Window.orderBy(limit / F.col("weight"), "source")
-    everything = by_room.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-
-    def before(value: Column) -> Column:
-        return F.coalesce(F.sum(value).over(by_room.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
-
-    tokens_left = share * F.sum("source_size").over(everything) - before(limit)
-    weight_left = F.sum("weight").over(everything) - before(F.col("weight"))
-    return (
-        join_groups(sources, weights, ["source"])
-        .withColumn("rate", F.try_divide(tokens_left, weight_left))
-        .withColumn("target", F.least(limit.cast("double"), F.max("rate").over(everything) * F.col("weight")))
-        .select("source", "source_size", "documents", "target")
+    sources = _in_order(
+        join_groups(sources, weights, ["source"]).withColumn("limit", limit),
+        [F.col("limit") / F.col("weight"), F.col("source")],
+        ["source_size", "limit", "weight"],
     )
+    tokens_left = share * F.col("source_size_total") - F.col("limit_before")
+    weight_left = F.col("weight_total") - F.col("weight_before")
+    rate = sources.agg(F.max(F.try_divide(tokens_left, weight_left))).first()[0] or 0.0
+    target = F.least(F.col("limit").cast("double"), rate * F.col("weight"))
+    return sources.select("source", "source_size", "documents", target.alias("target"))
 
 
 def _with_blocks(sources: DataFrame, block_size: int) -> DataFrame:
     """Number the sources, and give each its ``quota`` of tokens and its stretch of all the ``blocks``."""
-    by_name = Window.orderBy("source").rowsBetween(Window.unboundedPreceding, 0)
-    return (
-        sources.withColumn("quota", F.round("target").cast("long"))
-        .withColumn("blocks", F.expr(f"(quota + {block_size - 1}) div {block_size}"))
-        .withColumn("first_block", F.sum("blocks").over(by_name) - F.col("blocks"))
-        .withColumn("source_number", F.count(F.lit(1)).over(by_name))
+    sources = sources.withColumn("quota", F.round("target").cast("long"))
+    sources = sources.withColumn("blocks", F.expr(f"(quota + {block_size - 1}) div {block_size}"))
+    return _in_order(sources, [F.col("source")], ["blocks"]).select(
+        *sources.columns, F.col("blocks_before").alias("first_block"), F.col("place").alias("source_number")
     )
 
 

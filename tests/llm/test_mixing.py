@@ -71,6 +71,17 @@ def test_weights_repeat_by_code_point_with_null_last(spark):
     assert dict(repeating_weights(docs, [5, 2, 1]).collect()) == {"Z": 5, "b": 2, "～": 1, "🙂": 5, None: 2}
 
 
+def test_more_sources_than_a_task_may_sort_get_their_weights_and_targets(spark, large_table_plans):
+    random = Random(1)
+    sizes = {f"site{number:03}": random.randrange(1, 500) for number in range(150)}
+    weights = {name: (5, 2, 1)[number % 3] for number, name in enumerate(sizes)}
+    rows = table(spark, SIZES, [(number, *item) for number, item in enumerate(random.sample([*sizes.items()], 150))])
+    mixed = keyed(mix(rows, repeating_weights(rows, [5, 2, 1]), 1.5, 2).documents, "source")
+    targets = shared_out(sizes, weights, 1.5, 2)
+    assert {name: row["target"] for name, row in mixed.items()} == pytest.approx(targets)
+    assert {name: row["taken"] for name, row in mixed.items()} == pytest.approx(targets, abs=0.5)
+
+
 def test_no_rows_give_no_rows(spark):
     mixture = mix(table(spark, SIZES, []), table(spark, WEIGHTS, []))
     assert records(mixture.documents) == records(mixture.schedule) == []
