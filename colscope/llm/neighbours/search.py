@@ -75,7 +75,8 @@ def nearest_neighbours(
 
     Up to ``trial_queries`` of the queries are first searched by brute force. All queries then visit as many leaves
     as those needed to find the share ``recall`` of their true neighbours. A leaf with more than ``block_values``
-    numbers, in its vectors or in its visitors, is spread over several tasks.
+    numbers, in its vectors or in its visitors, is spread over several tasks. Of many equal vectors only those are
+    scored that can win a tie, which changes no result.
 
     Ties go to the smaller ``vec_id``. A query never finds the vector with its own id, and finds all the others if
     there are no more than ``count``. Queries are read as by ``build_index``; unusable ones get no rows.
@@ -83,6 +84,7 @@ def nearest_neighbours(
     if count < 1 or trial_queries < 1 or not 0 < recall <= 1:
         raise ValueError("expected at least one neighbour and one trial query, and 0 < recall <= 1")
     queries = _usable(queries).where(F.size("embedding") == index.dimensions)
+    index = VectorIndex(index.forest, _first_of_equals(index.rows, count + 1))
     leaf_sizes = _leaf_sizes(index.rows, index.forest)
     visits = _visits_for_recall(index, bounded_sample(queries, "vec_id", trial_queries, seed=1), count, recall)
     visitors = _with_leaves(queries, partial(_choose_leaves, index.forest, leaf_sizes, visits, count))
@@ -111,6 +113,23 @@ def _with_leaves(vectors: DataFrame, leaves_of: Callable[[np.ndarray], Iterable]
     return stage(vectors.mapInArrow(add_leaves, schema), columnar=True).table
 
 
+def _first_of_equals(rows: DataFrame, most: int) -> DataFrame:
+    """The rows that have fewer than ``most`` equal vectors with smaller ids.
+
+    Fingerprints are counted first, so only common vectors are shuffled, and of each only a task's first few.
+    """
+    marked = rows.withColumn("fingerprint", F.xxhash64("embedding"))
+    common = stage(marked.groupBy("fingerprint").count().where(F.col("count") > most))
+    if not common.size:
+        return rows
+    rare, copies = (
+        attach(marked, common.table, ["fingerprint"], how, at_most=common.size, weight="count").drop("fingerprint")
+        for how in ("left_anti", "left_semi")
+    )
+    firsts = first_rows(copies, ["embedding"], [F.col("vec_id")], most, "rank").drop("rank")
+    return rare.unionByName(stage(firsts, columnar=True).table)
+
+
 def _by_leaf(rows: DataFrame) -> DataFrame:
     return rows.select("vec_id", "embedding", F.explode("leaves").alias("leaf"))
 

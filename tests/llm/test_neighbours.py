@@ -52,6 +52,13 @@ def test_recall_holds_for_untried_queries_when_a_third_of_the_vectors_are_equal(
     assert neighbour_lists(found)[0] == [3, 6, 9, 12, 15] and neighbour_lists(found)[2985] == [0, 3, 6, 9, 12]
 
 
+@pytest.mark.parametrize("count", [1, 3])
+def test_every_copy_of_a_common_vector_finds_the_first_of_the_others(spark, count):
+    rows = table(spark, SCHEMA, [(number, [1.0, float(number % 2)]) for number in range(20)])
+    lists = neighbour_lists(records(nearest_neighbours(build_index(rows), rows, count)))
+    assert lists == {one: [other for other in range(one % 2, 20, 2) if other != one][:count] for one in range(20)}
+
+
 def test_unusable_vectors_take_no_part_and_few_candidates_are_all_returned(spark):
     usable = [(1, [1.0, 0.0]), (2, [1e300, 1e300]), (3, [1e-300, 1e-300]), (4, [-1.0, 0.0]), (4, [-1.0, 0.0])]
     unusable = [None, [], [0.0, -0.0], [1.0, None], [1.0, math.nan], [1.0, -math.inf], [1.0, 0.0, 0.0]]
