@@ -13,10 +13,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from colscope.llm.common.batches import Batches, batch_of, pieces, ranges_by_weight
+from colscope.llm.common.batches import Batches, batch_of, pieces
 from colscope.llm.common.inputs import WORD, draw, in_small_batches, utf8
 from colscope.llm.common.words import Words
-from colscope.llm.language.lattice import Lattice, Vocabulary
+from colscope.llm.language.lattice import Vocabulary, lattices
 from colscope.plans.ordered import first_rows
 from colscope.plans.staging import stage
 
@@ -67,12 +67,12 @@ class _Scorer:
         return odds / odds.sum(axis=1, keepdims=True)
 
     def _forward(self, words: Words, chosen: np.ndarray) -> np.ndarray:
-        starts, ends, logs = words.starts[chosen], words.ends[chosen], []
-        spelled = [words.data[start:end] for start, end in zip(starts.tolist(), ends.tolist())]
-        for first, stop in ranges_by_weight(ends - starts, LATTICE_CELLS // len(self.model.languages)):
-            lattice = Lattice(self.model.vocabulary, spelled[first:stop])
-            logs.append(lattice.log_likelihoods(self.model.piece_logs.take(lattice.pieces, axis=0)))
-        return np.concatenate(logs)
+        places = zip(words.starts[chosen].tolist(), words.ends[chosen].tolist())
+        spelled = [words.data[start:end] for start, end in places]
+        logs = np.zeros((len(chosen), len(self.model.languages)))
+        for owners, lattice in lattices(self.model.vocabulary, spelled, LATTICE_CELLS // logs.shape[1]):
+            np.add.at(logs, owners, lattice.log_likelihoods(self.model.piece_logs.take(lattice.pieces, axis=0)))
+        return logs
 
 
 def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
@@ -158,9 +158,10 @@ def _expected_counts(vocabulary: Vocabulary, piece_logs: np.ndarray, batches: Ba
     """One task's sums: a cell for each piece and language, and a last one for the log likelihood."""
     sums = np.zeros(piece_logs.size + 1)
     for batch in pieces(batches, "word", LATTICE_CELLS):
-        lattice, counts = Lattice(vocabulary, batch["word"].to_pylist()), batch["count"].to_numpy()
-        cells = lattice.pieces * piece_logs.shape[1] + batch["language"].to_numpy()[lattice.edge_words]
-        uses, word_logs = lattice.expected_uses(piece_logs.ravel()[cells], counts)
-        np.add.at(sums, cells, uses)
-        sums[-1] += word_logs @ counts
+        counts, languages = batch["count"].to_numpy(), batch["language"].to_numpy()
+        for owners, lattice in lattices(vocabulary, batch["word"].to_pylist(), LATTICE_CELLS):
+            cells = lattice.pieces * piece_logs.shape[1] + languages[owners][lattice.edge_words]
+            uses, word_logs = lattice.expected_uses(piece_logs.ravel()[cells], counts[owners])
+            np.add.at(sums, cells, uses)
+            sums[-1] += word_logs @ counts[owners]
     yield batch_of(cell=np.flatnonzero(sums), total=sums[sums != 0])

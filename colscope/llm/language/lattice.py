@@ -1,13 +1,18 @@
 """All ways to spell words with the pieces of a vocabulary, and sums over them, for many words at once."""
 
 import base64
-from collections.abc import Iterable, Sequence
-from itertools import pairwise
+from collections.abc import Iterable, Iterator, Sequence
+from itertools import chain, pairwise
 from pathlib import Path
 
 import numpy as np
 
-from colscope.llm.common.batches import positions_within
+from colscope.llm.common.batches import positions_within, ranges_by_weight
+
+# A word of more bytes than this, such as a paragraph of Chinese, is cut into stretches of about this many.
+LONG_WORD, STRETCH_BYTES = 1024, 64
+# The places for those cuts are looked for in this many bytes at a time.
+SEARCHED_BYTES = 2**15
 
 
 class Vocabulary:
@@ -25,6 +30,7 @@ class Vocabulary:
         self._edges = np.array([256 * nodes[ending[1:]] + ending[0] for ending in endings])
         self._piece_at = np.full(len(endings), -1)
         self._piece_at[[nodes[piece] for piece in self.pieces]] = np.arange(len(self.pieces))
+        self._longest = len(endings[-1])
 
     @classmethod
     def from_rank_file(cls, path: str) -> "Vocabulary":
@@ -53,17 +59,39 @@ class Vocabulary:
         found = np.concatenate(found, axis=1)
         return found.take(np.argsort(found[0], kind="stable"), axis=1)
 
+    def stretches(self, word: bytes) -> list[bytes]:
+        """Cut a word only where no piece lies across, so that its probability is the product of its stretches'."""
+        data, cuts = np.frombuffer(word, np.uint8), []
+        for first in range(1, len(data), SEARCHED_BYTES):
+            lasts = np.arange(first, min(first + SEARCHED_BYTES + self._longest, len(data)))
+            places, lengths, _ = self.endings(data, lasts, lasts + 1)
+            earliest_starts = np.minimum.accumulate((lasts[places] - lengths + 1)[::-1])[::-1][lengths == 1]
+            free = first + np.flatnonzero((earliest_starts == lasts)[:SEARCHED_BYTES])
+            cuts += free[np.diff(free // STRETCH_BYTES, prepend=0) > 0].tolist()
+        return [word[start:stop] for start, stop in pairwise([0, *cuts, len(word)])]
+
+
+def lattices(vocabulary: Vocabulary, words: Iterable[bytes], most_bytes: int) -> Iterator[tuple[np.ndarray, "Lattice"]]:
+    """Lattices of about ``most_bytes`` over words that each get a space before them, long ones in stretches.
+
+    With each lattice come the numbers of the words that its own words are, or are stretches of.
+    """
+    cut = [vocabulary.stretches(b" " + word) if len(word) > LONG_WORD else (b" " + word,) for word in words]
+    owners, stretches = np.repeat(np.arange(len(cut)), list(map(len, cut))), list(chain.from_iterable(cut))
+    for first, stop in ranges_by_weight(np.fromiter(map(len, stretches), np.int64), most_bytes):
+        yield owners[first:stop], Lattice(vocabulary, stretches[first:stop])
+
 
 class Lattice:
-    """The segmentations of some words, each with a space before it.
+    """The segmentations of some words, none of them empty.
 
     A node is a word's first n bytes, and an edge is a piece that leads from one node to a later one. Nodes are
     numbered by n, so one step of array operations advances all words by a byte. The last node is the empty start.
     """
 
     def __init__(self, vocabulary: Vocabulary, words: Sequence[bytes]):
-        data = np.frombuffer(b" " + b" ".join(words), np.uint8)
-        sizes = np.fromiter(map(len, words), np.int64, len(words)) + 1
+        data = np.frombuffer(b"".join(words), np.uint8)
+        sizes = np.fromiter(map(len, words), np.int64, len(words))
         depths = positions_within(sizes) + 1
         lasts = np.argsort(depths, kind="stable")
         depths, node_at = depths[lasts], np.empty_like(lasts)

@@ -8,7 +8,7 @@ import numpy as np
 import pytest
 
 from colscope.llm.language import Vocabulary, fit_languages, identify_languages
-from colscope.llm.language.lattice import Lattice
+from colscope.llm.language.lattice import Lattice, lattices
 from tests.helpers import records, table
 from tests.llm.corpus import documents, with_clashing_columns
 
@@ -31,7 +31,7 @@ def sentence(random: Random, language: str, words: int) -> str:
 
 def test_likelihoods_and_expected_counts_sum_over_all_segmentations():
     probabilities = np.random.default_rng(0).dirichlet(np.ones(len(VOCABULARY)), 2).T
-    lattice, counts = Lattice(VOCABULARY, WORDS), np.arange(1, len(WORDS) + 1)
+    [(_, lattice)], counts = lattices(VOCABULARY, WORDS, 1000), np.arange(1, len(WORDS) + 1)
     totals, uses = [], Counter()
     for word, count in zip(WORDS, counts):
         paths = segmentations(b" " + word)
@@ -47,6 +47,25 @@ def test_likelihoods_and_expected_counts_sum_over_all_segmentations():
     assert found == pytest.approx([uses[piece] for piece in range(len(VOCABULARY))])
 
 
+@pytest.mark.parametrize("searched_bytes", [7, 1000])
+def test_a_long_word_scores_the_same_in_stretches(monkeypatch, searched_bytes):
+    monkeypatch.setattr("colscope.llm.language.lattice.SEARCHED_BYTES", searched_bytes)
+    logs = np.log(np.random.default_rng(0).dirichlet(np.ones(len(VOCABULARY))))
+    word = b"".join(Random(0).choices([b"a", b"b", b"ab", b"ka", "é".encode(), b"ab" * 50], k=300))
+
+    def totals(parts: list[Lattice]) -> np.ndarray:
+        sums = np.zeros(len(VOCABULARY) + 1)
+        for part in parts:
+            np.add.at(sums, part.pieces, part.expected_uses(logs[part.pieces], np.ones(1))[0])
+            sums[-1] += part.log_likelihoods(logs[part.pieces]).sum()
+        return sums
+
+    parts = [lattice for _, lattice in lattices(VOCABULARY, [word], 500)]
+    assert len(parts) >= len(word) // 1000 > 1
+    assert totals(parts) == pytest.approx(totals([Lattice(VOCABULARY, [b" " + word])]), rel=1e-9)
+    assert VOCABULARY.stretches(b"ab" * 1000) == [b"ab" * 1000]
+
+
 def test_whole_texts_decide_and_odd_rows_are_undetermined(spark):
     random = Random(0)
     rows = [(number, sentence(random, language, 20), language) for number, language in enumerate(["aa", "kk"] * 40)]
