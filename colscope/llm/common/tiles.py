@@ -52,6 +52,11 @@ def map_tiles(members: DataFrame, compare: Callable[[pa.RecordBatch], pa.RecordB
     )
 
 
+def without_core(members: DataFrame) -> DataFrame:
+    """Make members with ``doc_id``, ``group`` and ``blocks`` ready for ``map_tiles``, so that all of a group meet."""
+    return members.withColumns({"in_core": F.lit(False), "core_blocks": F.lit(0).cast("long")})
+
+
 def own_pairs(tile: pa.RecordBatch) -> np.ndarray:
     """Which pairs of a tile's members meet in no other tile, as a square of flags."""
     blocks = tile["block"].to_numpy()

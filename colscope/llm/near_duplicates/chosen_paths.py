@@ -3,8 +3,9 @@
 A set is represented by its sketch: tokens sampled by MinHash, which two sets share in proportion to their Jaccard
 similarity. A bucket of sets is split by choosing some places of the sketch and grouping the sets by their token at
 each. With 1 / threshold places on average, a pair at the threshold stays together in one child on average, while
-less similar pairs soon part. Small buckets are searched by brute force. So are those that splitting hardly
-shrinks, since their members are mostly alike. Independent runs are repeated until the recall is high enough.
+less similar pairs soon part. Small buckets are searched by brute force. In a large one that splitting hardly
+shrinks, the members are mostly alike, and all are candidates. Independent runs are repeated until the recall is
+high enough.
 """
 
 from dataclasses import dataclass
@@ -18,9 +19,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from colscope.llm.common.batches import Batches, batch_of, pieces
-from colscope.llm.common.tiles import first_connected, map_tiles
+from colscope.llm.common.tiles import first_connected, map_tiles, without_core
 from colscope.llm.common.words import GOLDEN, mix
-from colscope.llm.near_duplicates.cores import CoreRule, set_cores_apart
+from colscope.llm.near_duplicates.cores import CROWD_BLOCKS
 from colscope.plans.joins import attach
 from colscope.plans.parallel import union_all
 from colscope.plans.staging import stage
@@ -40,7 +41,7 @@ class PathSearch:
 
     A pair whose similarity is exactly ``threshold`` is found with probability ``recall`` or more, and more similar
     pairs far more surely. Buckets of up to ``small_bucket`` sets are not split. A sketch has ``tokens`` tokens.
-    The brute force over a large bucket is spread over tasks in blocks of ``block_sketches``.
+    The brute force over a bucket is spread over tasks in blocks of ``block_sketches``.
     """
 
     threshold: float = 0.8
@@ -147,13 +148,17 @@ def _split_recursively(sketches: DataFrame, search: PathSearch, runs: range) ->
         paths = stage(paths, columnar=True).table
         buckets = stage(
             paths.groupBy("path", "parent_size")
-            .agg(F.count(F.lit(1)).alias("size"), F.bit_xor(F.xxhash64("doc_id")).alias("members"))
+            .agg(
+                F.count(F.lit(1)).alias("size"),
+                F.min("doc_id").alias("first"),
+                F.bit_xor(F.xxhash64("doc_id")).alias("members"),
+            )
             .where(F.col("size") > 1)
             .withColumn("splits", (F.col("size") > search.small_bucket) & shrinks)
             # Most runs find the same few sets together, and one brute force over them is enough.
-            .groupBy("size", "splits", F.when(F.col("splits"), F.col("path")).otherwise(F.col("members")))
+            .groupBy("size", "first", "splits", F.when(F.col("splits"), F.col("path")).otherwise(F.col("members")))
             .agg(F.min("path").alias("path"))
-            .select("path", "size", "splits")
+            .select("path", "size", "first", "splits")
         )
         members = attach(paths, buckets.table, ["path"], "inner", at_most=buckets.size, weight="size")
         steps.append(members.where(~F.col("splits")))
@@ -163,31 +168,17 @@ def _split_recursively(sketches: DataFrame, search: PathSearch, runs: range) ->
 
 
 def _search_buckets(members: DataFrame, sketches: DataFrame, search: PathSearch) -> DataFrame:
-    """Connect the candidates of each bucket. Those that are connected with its pivot need not meet each other."""
-    least_shared, block = search.least_shared, search.block_sketches
-    members, cores = set_cores_apart(
-        members.select("doc_id", F.col("path").alias("group"), F.ceil(F.col("size") / block).alias("blocks")),
-        sketches.select("doc_id", F.col("sketch").alias("value")),
-        CoreRule(_shared_tokens, lambda values: _first_candidates(least_shared, values) == 0),
-        F.ceil(F.count(F.lit(1)) / block),
-    )
-    links = map_tiles(members.join(sketches, "doc_id"), partial(_brute_force, least_shared), "doc_id long, other long")
-    return links.unionByName(cores.select("doc_id", F.col("pivot").alias("other")))
-
-
-def _shared_tokens(values: list[bytes]) -> np.ndarray:
-    sketches = _unpack(values)
-    return (sketches[:, None] == sketches).sum(axis=2)
-
-
-def _first_candidates(least_shared: int, values: list[bytes]) -> np.ndarray:
-    """For each sketch, the first that a chain of similar sketches leads to."""
-    sketches = _unpack(values)
-    return first_connected(len(values), lambda one, rest: (sketches[rest] == sketches[one]).sum(1) >= least_shared)
+    """Connect the candidates of each bucket. A crowd is connected whole, for its texts to decide."""
+    members = members.withColumn("blocks", F.ceil(F.col("size") / search.block_sketches))
+    is_crowd = F.col("blocks") > CROWD_BLOCKS
+    few = without_core(members.where(~is_crowd).select("doc_id", F.col("path").alias("group"), "blocks"))
+    compare = partial(_brute_force, search.least_shared)
+    links = map_tiles(few.join(sketches, "doc_id"), compare, "doc_id long, other long")
+    return links.unionByName(members.where(is_crowd).select("doc_id", F.col("first").alias("other")))
 
 
 def _brute_force(least_shared: int, tile: pa.RecordBatch) -> pa.RecordBatch:
     """Link each member of a bucket to the first of those that it is connected with by similar sketches."""
-    ids = tile["doc_id"].to_numpy()
-    firsts = ids[_first_candidates(least_shared, tile["sketch"].to_pylist())]
+    ids, sketches = tile["doc_id"].to_numpy(), _unpack(tile["sketch"].to_pylist())
+    firsts = ids[first_connected(len(ids), lambda one, rest: (sketches[rest] == sketches[one]).sum(1) >= least_shared)]
     return batch_of(doc_id=ids[ids != firsts], other=firsts[ids != firsts])

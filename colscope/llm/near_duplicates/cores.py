@@ -10,25 +10,27 @@ from collections.abc import Callable
 from dataclasses import dataclass
 
 import numpy as np
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from colscope.llm.common.batches import Batches, batch_of, groups, pieces
+from colscope.llm.common.tiles import without_core
 from colscope.plans.joins import attach
 from colscope.plans.staging import stage
 
 # Up to this many blocks, comparing all pairs is cheaper than looking for a core.
 CROWD_BLOCKS = 4
-# The pivot is the most typical of this many members, and this many at a time are held against it.
-PIVOT_CHOICES, JUDGED_TOGETHER = 64, 256
+# What is typical of a crowd is judged from this many members, and this many at a time are held against its pivot.
+SAMPLED_MEMBERS, JUDGED_TOGETHER = 64, 256
+# Bounds that spare a comparison are this much more cautious than they could be, so that rounding decides no link.
+ROUNDING_MARGIN = 1e-9
 
 
 @dataclass(frozen=True)
 class CoreRule:
-    """How to find a core from the members' values, which are sketches or texts.
+    """How to find a core from the members' texts.
 
-    ``similarities`` gives a square of how alike some values are. ``belongs`` says which of some values are in the
+    ``similarities`` gives a square of how alike some texts are. ``belongs`` says which of some texts are in the
     core, if the first is the pivot's.
     """
 
@@ -38,46 +40,45 @@ class CoreRule:
     def pivots(self, batches: Batches) -> Batches:
         """One pivot for each group, from rows that are sorted by group."""
         for block in groups(batches, ["group"]):
-            typicality = self.similarities(block["value"][:PIVOT_CHOICES].to_pylist()).sum(axis=1)
+            typicality = self.similarities(block["text"][:SAMPLED_MEMBERS].to_pylist()).sum(axis=1)
             best = block.slice(int(typicality.argmax()), 1)
-            yield batch_of(group=best["group"], weight=best["blocks"], pivot=best["doc_id"], pivot_value=best["value"])
+            yield batch_of(group=best["group"], weight=best["blocks"], pivot=best["doc_id"], pivot_text=best["text"])
 
     def cores(self, batches: Batches) -> Batches:
         """The members that belong to a core, from rows in any order that each carry their pivot."""
-        for batch in pieces(batches, "value"):
+        for batch in pieces(batches):
             for crowd in groups([batch.sort_by("group")], ["group"]):
                 for start in range(0, len(crowd), JUDGED_TOGETHER):
                     rows = crowd.slice(start, JUDGED_TOGETHER)
-                    belongs = self.belongs([rows["pivot_value"][0].as_py(), *rows["value"].to_pylist()])
+                    belongs = self.belongs([rows["pivot_text"][0].as_py(), *rows["text"].to_pylist()])
                     yield rows.select(["group", "doc_id", "pivot"]).filter(belongs[1:])
 
 
-def set_cores_apart(
-    members: DataFrame, values: DataFrame, rule: CoreRule, blocks_needed: Column
-) -> tuple[DataFrame, DataFrame]:
-    """Make members ready for ``map_tiles``. Returns all of them, and those in a core with their ``pivot``.
+def one_block_each(rows: DataFrame) -> DataFrame:
+    """One of the ``blocks`` of each ``group``, sorted by group and within it in a repeatable random order."""
+    lot = F.xxhash64("doc_id")
+    return rows.where(F.pmod(lot, F.col("blocks")) == 0).repartition("group").sortWithinPartitions("group", lot)
 
-    ``members`` has ``doc_id``, ``group`` and the ``blocks`` of the whole group, and ``values`` has each document's
-    ``value``. The aggregate ``blocks_needed`` sizes a crowd's core and its rest anew.
+
+def set_cores_apart(members: DataFrame, texts: DataFrame, rule: CoreRule, blocks_needed: Column) -> DataFrame:
+    """Make members ready for ``map_tiles``, and give those in a core their ``pivot``.
+
+    ``members`` has ``doc_id``, ``group`` and the ``blocks`` of the whole group. The aggregate ``blocks_needed``
+    sizes a crowd's core and its rest anew.
     """
     is_crowd = F.col("blocks") > CROWD_BLOCKS
-    others = members.where(~is_crowd).withColumns({"in_core": F.lit(False), "core_blocks": F.lit(0).cast("long")})
+    others = without_core(members.where(~is_crowd)).withColumn("pivot", F.lit(None).cast("long"))
     crowds = stage(members.where(is_crowd), columnar=True)
     if not crowds.size:
-        return others, crowds.table.withColumn("pivot", F.col("doc_id")).limit(0)
-
-    rows = attach(values, crowds.table.select("doc_id", "group", "blocks"), ["doc_id"], "inner", at_most=crowds.size)
-    pivots = (
-        rows.where(F.pmod(F.xxhash64("doc_id"), F.col("blocks")) == 0)
-        .repartition("group")
-        .sortWithinPartitions("group", "doc_id")
-        .mapInArrow(rule.pivots, "group long, weight long, pivot long, pivot_value binary")
-    )
+        return others
+
+    rows = attach(texts, crowds.table.select("doc_id", "group", "blocks"), ["doc_id"], "inner", at_most=crowds.size)
+    pivots = one_block_each(rows).mapInArrow(rule.pivots, "group long, weight long, pivot long, pivot_text binary")
     cores = attach(rows, pivots, ["group"], "inner", weight="weight")
     cores = cores.mapInArrow(rule.cores, "group long, doc_id long, pivot long")
     marked = crowds.table.drop("blocks").join(cores, ["group", "doc_id"], "left")
     marked = stage(marked.withColumn("in_core", F.col("pivot").isNotNull()), columnar=True).table
-    return others.unionByName(_with_shapes(marked.drop("pivot"), blocks_needed)), marked.where("in_core")
+    return others.unionByName(_with_shapes(marked, blocks_needed))
 
 
 def _with_shapes(members: DataFrame, blocks_needed: Column) -> DataFrame:

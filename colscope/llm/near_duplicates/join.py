@@ -14,16 +14,18 @@ from colscope.llm.common.inputs import one_row_per_id, texts_of
 from colscope.llm.common.tiles import first_connected, map_tiles, own_pairs
 from colscope.llm.common.words import Words
 from colscope.llm.near_duplicates.chosen_paths import PathSearch, candidate_links
-from colscope.llm.near_duplicates.cores import CoreRule, set_cores_apart
+from colscope.llm.near_duplicates.cores import CROWD_BLOCKS, ROUNDING_MARGIN, CoreRule, set_cores_apart
+from colscope.llm.near_duplicates.templates import TemplateRule, split_crowds
 from colscope.plans.joins import attach
+from colscope.plans.parallel import union_all
 from colscope.plans.staging import stage
 
 # A block of a large neighbourhood has about this many words at most.
 BLOCK_WORDS = 500_000
 # Shingles in more of a tile's texts than this are counted by matrix products, this many at a time.
 RARE_SHINGLE, PRODUCT_SHINGLES = 16, 1024
-# A core is narrower by this much than it could be, so that rounding never decides a link within it.
-ROUNDING_MARGIN = 1e-9
+# A part of a crowd is split again only if at most this share of the crowd's blocks is left in it.
+LEFT_AFTER_SPLIT = 0.9
 
 
 def similarity_classes(
@@ -38,9 +40,9 @@ def similarity_classes(
     Returns one row per document: ``doc_id``, ``class_id`` (the smallest id that links lead to, or its own) and
     ``n_links`` (the other documents that it is similar to, copies included). Every link is proved from the whole
     texts, and each is found with probability ``search.recall`` or more. Pairs never become rows: copies are
-    searched once, the core of a crowd of near copies is compared with one typical member, and all other links are
-    counted in blocks that spread over the cluster. Without ``count_links`` there is no ``n_links``. The classes are
-    the same, and cost less where a crowd is only loosely alike.
+    searched once, the core of a crowd of near copies is compared with one typical member, a crowd that only shares
+    a template is taken apart, and all other links are counted in blocks that spread over the cluster. Without
+    ``count_links`` there is no ``n_links``. The classes are the same, and cost less where a crowd has many weak links.
 
     Words are compared unchanged. A text with fewer words than a shingle has one shingle of them all, so null and
     empty texts are copies of each other. Rows without an id are left out, and rows that share an id are one
@@ -53,15 +55,17 @@ def similarity_classes(
     originals = documents.where(F.col("doc_id") == F.col("original"))
     neighbourhoods = components(candidate_links(originals.select("doc_id", "sketch"), search))
     neighbours = neighbourhoods.join(originals.select("doc_id", "n_words", "copies"), "doc_id")
-    members, cores = set_cores_apart(
-        _with_blocks(neighbours, block_texts),
-        texts.select("doc_id", F.col("text").alias("value")),
+    members = _thin_crowds(
+        neighbours,
+        texts,
         _core_rule(shingle_words, search.threshold, count_links),
-        _blocks_needed(block_texts),
+        TemplateRule(shingle_words, search.threshold),
+        block_texts,
     )
+    compared = attach(texts, members.drop("pivot"), ["doc_id"], "inner")
     verify = partial(_verify, shingle_words, search.threshold)
-    tiled = map_tiles(attach(texts, members, ["doc_id"], "inner"), verify, "doc_id long, other long, links long")
-    verified = stage(tiled.unionByName(_links_within(cores)), columnar=True).table
+    tiled = map_tiles(compared, verify, "doc_id long, other long, links long")
+    verified = stage(tiled.unionByName(_links_within(members.where("in_core"))), columnar=True).table
     linked = (
         verified.groupBy("doc_id")
         .agg(F.sum("links").alias("links"))
@@ -115,6 +119,27 @@ def _with_blocks(members: DataFrame, block_texts: int) -> DataFrame:
     return attach(members, large, ["group"], weight="blocks").fillna({"blocks": 1})
 
 
+def _thin_crowds(
+    neighbours: DataFrame, texts: DataFrame, cores: CoreRule, templates: TemplateRule, block_texts: int
+) -> DataFrame:
+    """The members of all neighbourhoods, ready for ``map_tiles`` and with few pairs left to compare.
+
+    A crowd that is still one without its core is split, and its parts are treated alike while they get smaller.
+    """
+    settled, neighbours = [], neighbours.withColumn("most_blocks", F.lit(float("inf")))
+    is_loose = (F.col("blocks") > CROWD_BLOCKS) & (F.col("blocks") <= F.col("most_blocks"))
+    while True:
+        members = set_cores_apart(_with_blocks(neighbours, block_texts), texts, cores, _blocks_needed(block_texts))
+        settled.append(members.where(~is_loose).drop("most_blocks"))
+        loose = members.where(is_loose).withColumns(
+            {"most_blocks": LEFT_AFTER_SPLIT * F.col("blocks"), "blocks": F.col("blocks") + F.col("core_blocks")}
+        )
+        if not loose.count():
+            return union_all(settled)
+        parts = split_crowds(loose, texts, templates)
+        neighbours = parts.join(loose.select("doc_id", "n_words", "copies", "most_blocks"), "doc_id")
+
+
 def _core_rule(shingle_words: int, threshold: float, count_links: bool) -> CoreRule:
     """Which texts need not be compared with each other.
 

@@ -14,6 +14,7 @@ from colscope.llm.common.words import Words
 from colscope.llm.near_duplicates import PathSearch, similarity_classes
 from colscope.llm.near_duplicates.chosen_paths import LEVELS_PER_STEP
 from colscope.llm.near_duplicates.cores import CoreRule, set_cores_apart
+from colscope.llm.near_duplicates.templates import TemplateRule, split_crowds
 from tests.helpers import assert_same_rows, records, table
 from tests.llm.corpus import by_id, documents, edited, random_words, words_of
 
@@ -77,15 +78,52 @@ def test_a_core_meets_the_rest_of_its_crowd_once_and_never_itself(spark):
 
     strays, small = (0, 7, 150), range(600, 605)
     rows = [(n, n // 300, 1 if n in small else 30, b"%d" % n if n in strays else b"usual") for n in range(605)]
-    rows = table(spark, "doc_id long, group long, blocks long, value binary", rows)
-    members, values = rows.drop("value"), rows.select("doc_id", "value")
+    rows = table(spark, "doc_id long, group long, blocks long, text binary", rows)
+    members, texts = rows.drop("text"), rows.select("doc_id", "text")
     rule = CoreRule(equal, lambda values: equal(values)[0])
-    members, cores = set_cores_apart(members, values, rule, F.ceil(F.count(F.lit(1)) / 10))
+    members = set_cores_apart(members, texts, rule, F.ceil(F.count(F.lit(1)) / 10))
+    cores = members.where("in_core")
     assert sorted(row["doc_id"] for row in records(cores)) == [n for n in range(600) if n not in strays]
     expected = [pair for pair in combinations(range(300), 2) if set(pair) & set(strays)] + [*combinations(small, 2)]
     assert sorted(map_tiles(members, meetings, "one long, other long").collect()) == expected
 
 
+@pytest.mark.parametrize("threshold", [0.5, 0.6, 0.8, 1])
+@pytest.mark.parametrize("template", [[], [1, 4, 5], range(1, 8)])
+def test_linked_sets_share_a_leading_key_whatever_the_template(threshold, template):
+    rule, keys, leading = TemplateRule(1, threshold), {}, {}
+    for shingles in (chosen for size in range(1, 8) for chosen in combinations(range(1, 8), size)):
+        own, leads = rule.keys_of(np.array(shingles, np.uint64), np.array(template, np.uint64))
+        keys[frozenset(shingles)], leading[frozenset(shingles)] = set(own), set(own[leads])
+    for smaller, larger in combinations(keys, 2):
+        if len(smaller & larger) / len(smaller | larger) >= threshold:
+            assert leading[smaller] & keys[larger]
+    assert all(leading.values())
+
+
+def test_pages_that_only_share_a_template_are_parted(spark):
+    random = Random(4)
+    template = random_words(random, 170)
+    pages = [template + random_words(random, random.randrange(25, 90)) for _ in range(200)]
+    pages += [[*pages[3], "again"], [*pages[9], "again"]]
+    rows = [(number, 0, 5, " ".join(words).encode()) for number, words in enumerate(pages)]
+    rows = table(spark, "doc_id long, group long, blocks long, text binary", rows)
+    parts = split_crowds(rows.drop("text"), rows.select("doc_id", "text"), TemplateRule(5, 0.8))
+    assert dict(parts.select("doc_id", "root").collect()) == {3: 3, 200: 3, 9: 9, 201: 9}
+
+
+def test_crowds_of_several_templates_lose_no_link(spark):
+    random = Random(5)
+    footer, texts = random_words(random, 100), []
+    for pages in (200, 30):
+        template = random_words(random, 25) + footer
+        texts += [random_words(random, random.randrange(8, 50)) + template for _ in range(pages)]
+    texts += [edited(random, words, random.randrange(5)) for words in random.sample(texts, 40)]
+    rows = list(enumerate(" ".join(words) for words in random.sample(texts, len(texts))))
+    found = similarity_classes(documents(spark, rows), search=PathSearch(block_sketches=10), block_texts=8)
+    assert_same_rows(records(found), all_pairs(rows))
+
+
 @pytest.mark.parametrize("threshold", [0.8, 0.4])
 def test_the_recall_that_stops_the_runs_is_the_recall_that_they_have(threshold):
     random, found = Random(2), []
