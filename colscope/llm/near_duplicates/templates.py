@@ -48,9 +48,9 @@ class TemplateRule:
             yield batch_of(group=block["group"][:1], weight=block["blocks"][:1], template=binaries([template]))
 
     def keys(self, batches: Batches) -> Batches:
-        """The keys of all texts, from rows that each carry their template."""
+        """The keys of all texts, from rows that each carry their template; it is null if the sample was empty."""
         for batch in pieces(batches):
-            templates = (np.frombuffer(template.as_py(), np.uint64) for template in batch["template"])
+            templates = (np.frombuffer(template.as_py() or b"", np.uint64) for template in batch["template"])
             keys, leads = zip(*map(self.keys_of, self._sets(batch["text"].to_pylist()), templates))
             owners = np.repeat(np.arange(len(batch)), list(map(len, keys)))
             yield batch_of(
@@ -72,7 +72,7 @@ def split_crowds(crowds: DataFrame, texts: DataFrame, rule: TemplateRule) -> Dat
     """
     rows = attach(texts, crowds.select("doc_id", "group", "blocks"), ["doc_id"], "inner")
     templates = one_block_each(rows).mapInArrow(rule.templates, "group long, weight long, template binary")
-    rows = attach(rows, templates, ["group"], "inner", weight="weight")
+    rows = attach(rows, templates, ["group"], weight="weight")
     keys = stage(rows.mapInArrow(rule.keys, "group long, doc_id long, key long, leads boolean"), columnar=True).table
     shared = (
         keys.groupBy("group", "key")

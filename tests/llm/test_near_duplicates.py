@@ -112,6 +112,13 @@ def test_pages_that_only_share_a_template_are_parted(spark):
     assert dict(parts.select("doc_id", "root").collect()) == {3: 3, 200: 3, 9: 9, 201: 9}
 
 
+def test_a_crowd_whose_sampled_block_is_empty_keeps_its_links(spark):
+    rows = [(number, 0, 10**9, text) for number, text in enumerate([b"a b c d", b"x y", b"a b c d e"])]
+    rows = table(spark, "doc_id long, group long, blocks long, text binary", rows)
+    parts = split_crowds(rows.drop("text"), rows.select("doc_id", "text"), TemplateRule(1, 0.8))
+    assert dict(parts.select("doc_id", "root").collect()) == {0: 0, 2: 0}
+
+
 def test_crowds_of_several_templates_lose_no_link(spark):
     random = Random(5)
     footer, texts = random_words(random, 100), []
