@@ -9,7 +9,7 @@ from pyspark.sql import types as T
 
 from colscope.functions.columns import Kind, kind_of, moment_sql, quoted, text_sql
 from colscope.functions.numbers import is_whole
-from colscope.functions.text import has_fraction
+from colscope.functions.text import as_token, has_fraction
 from colscope.functions.times import UTC_OFFSET, render_time
 
 # A cell is held in the slots that suit its type; a missing cell has null in all of them.
@@ -54,15 +54,20 @@ def _unpack(elements: dict[str, str]) -> dict[str, Column]:
     return {slot: F.expr(f"coalesce({', '.join(choices)})") for slot, choices in sources.items()}
 
 
-def cells(df: DataFrame, fields: Sequence[T.StructField], *carried: Column) -> DataFrame:
+def cells(df: DataFrame, fields: Sequence[T.StructField], *carried: Column, tokens: bool = False) -> DataFrame:
     """One row per cell: the ``carried`` columns of its row, ``column_no`` from 1, and the slots.
 
     As little as possible is done per column before the rows multiply. Spark's generated code then stays short
     enough for the JVM to compile, which on a table of seventy columns is ten times faster.
+
+    With ``tokens``, long texts give way to their tokens. That does happen before the rows multiply: Spark generates
+    no code for it, and would copy the whole row once per cell to hand it over.
     """
+    tokens = tokens and Kind.CATEGORICAL in map(kind_of, fields)
     if len(fields) <= 1:
         slots = (slot.alias(name) for name, slot in _unpack(dict(map(_pack, fields))).items())
-        return df.select(*carried, F.lit(1).alias("column_no"), *slots).where(F.lit(bool(fields)))
+        rows = df.select(*carried, F.lit(1).alias("column_no"), *slots).where(F.lit(bool(fields)))
+        return rows.withColumn("text", as_token(F.col("text"))) if tokens else rows
 
     families: dict[str, dict[int, str]] = {}
     for number, (family, element) in enumerate(map(_pack, fields), 1):
@@ -72,9 +77,11 @@ def cells(df: DataFrame, fields: Sequence[T.StructField], *carried: Column) -> D
         arrays.append(F.expr(f"array({', '.join(members.values())}) AS _{family}"))
         elements[family] = f"get(_{family}, _index - {len(numbers)})"
         numbers += map(str, members)
+    rows = df.select(*carried, *arrays)
+    if tokens:
+        rows = rows.withColumn("_texts", F.transform("_texts", as_token))
     return (
-        df.select(*carried, *arrays)
-        .selectExpr("*", f"posexplode(array({', '.join(numbers)})) AS (_index, column_no)")
+        rows.selectExpr("*", f"posexplode(array({', '.join(numbers)})) AS (_index, column_no)")
         .withColumns(_unpack(elements))
         .drop("_index", *(f"_{family}" for family in families))
     )

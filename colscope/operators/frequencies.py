@@ -25,7 +25,6 @@ from colscope.functions.columns import (
     restored_groups,
 )
 from colscope.functions.numbers import finite
-from colscope.functions.text import token_of
 from colscope.operators.cells import SLOTS, cells, column_name, is_present, render_moment, with_every_column
 from colscope.plans.joins import attach
 from colscope.plans.staging import stage
@@ -130,9 +129,8 @@ def frequencies(
         *aliased_groups(df, by),
         (F.lit(0) if order_by is None else col(order_by)).alias("first_seen"),
         (F.lit(1) if weight is None else col(weight)).cast("long").alias("freq"),
+        tokens=tokens,
     )
-    if tokens and Kind.CATEGORICAL in map(kind_of, fields):
-        rows = rows.withColumn("text", token_of("text"))
     counted = rows.groupBy(*group_aliases(by), "column_no", *SLOTS).agg(
         F.sum("freq").alias("freq"), (F.lit(0) if order_by is None else F.min("first_seen")).alias("first_seen")
     )

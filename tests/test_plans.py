@@ -218,3 +218,11 @@ def test_an_option_stays_set_until_the_last_overlapping_block_ends(spark):
         first.__exit__(None, None, None)
         assert spark.conf.get(SLICE_ROWS) == "1"
     assert spark.conf.get(SLICE_ROWS, None) is None
+
+
+def test_cells_reach_their_counts_without_leaving_generated_code(spark):
+    rows = spark.range(9).selectExpr("id", "repeat(string(id % 3), 300) AS note")
+    counts = frequencies(rows, rows.schema.fields, tokens=True).table
+    steps = final_plan(counts).split("partial_sum")[1].split("Generate")[0].splitlines()[1:]
+    assert steps and all("*(" in step for step in steps)
+    assert [(len(row.text), row.freq) for row in counts.where("text IS NOT NULL").collect()] == [(257, 3)] * 3
