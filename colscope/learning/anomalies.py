@@ -11,7 +11,7 @@ from colscope.learning.levels import LevelEffects, meeting_counts, meetings, wit
 from colscope.learning.matrix import BlockFunction, FeatureMatrix, feature_array
 from colscope.operators.outliers import collect_fences, fence_crossing
 from colscope.operators.quantiles import quartile_summary
-from colscope.plans.joins import attach
+from colscope.plans.joins import attach, split_by_size
 from colscope.plans.parallel import in_parallel
 from colscope.plans.settings import with_short_methods
 from colscope.plans.staging import Staged, stage
@@ -79,9 +79,8 @@ def anomaly_scores(df: DataFrame, keep: Names, columns: Names, nominal: Names =
 def _with_distances(rows: DataFrame, owners: list[int], places: list[int]) -> DataFrame:
     """Add ``_shares``: each column's part in the row's squared distance. ``owners`` are the features' columns."""
     effects = LevelEffects.learn(rows, F.col("_features"))
-    features = F.concat("_features", effects.without_own(F.col("_features"))).alias("_features")
+    matrix = effects.matrix(rows, len(owners))
     owners = [*owners, *(places[source] for source, _, _ in effects.relations)]
-    matrix = FeatureMatrix(stage(effects.beside(rows).select("_row", "_kept", features)).table, len(owners))
     return matrix.table.select("_row", "_kept", matrix.map_blocks(_distance_shares(matrix, owners)).alias("_shares"))
 
 
@@ -102,16 +101,26 @@ def _level_surprises(rows: DataFrame, places: list[int]) -> DataFrame:
     """``_row`` and the ``_surprises`` of its categories, by their ``places`` among the columns."""
     # The last context is the same in all rows, and so counts the levels on their own.
     contexts = F.concat("_levels", F.array(F.lit(0)))
-    counts = meeting_counts(rows, contexts)
-    keys = ["target", "source", "context", "level"]
-    place = F.lit(places).cast("array<int>")[F.col("target")].alias("place")
-    return (
-        attach(meetings(rows, contexts, "_row"), _surprising(counts, len(places)), keys, "inner", weight="count")
-        .groupBy("_row", place)
-        .agg(F.sum("surprise").alias("surprise"))
-        .groupBy("_row")
-        .agg(F.map_from_entries(F.collect_list(F.struct("place", "surprise"))).alias("_surprises"))
-    )
+    surprising = stage(_surprising(meeting_counts(rows, contexts, len(places)), len(places)), columnar=True).table
+    sums = (f"{place}, sum(if(target = {target}, surprise, NULL))" for target, place in enumerate(places))
+    by_place = F.expr(f"map({', '.join(sums)})").cast("map<int,double>").alias("_surprises")
+    return _with_surprise(meetings(rows, contexts, "_row"), surprising, len(places)).groupBy("_row").agg(by_place)
+
+
+def _with_surprise(met: DataFrame, surprising: DataFrame, categories: int) -> DataFrame:
+    """Those of the rows' meetings that are ``surprising``, with their ``surprise``.
+
+    Most pairs of columns have few such meetings, which are broadcast. Only the other pairs' meetings are shuffled.
+    """
+    keys, pair = ["level", "context", "target", "source"], F.col("source") * categories + F.col("target")
+    sizes = dict(surprising.groupBy(pair).count().collect())
+    few, many = split_by_size(met.sparkSession, sizes)
+    size = sum(map(sizes.get, few))
+    found = attach(met.where(pair.isin(few)), surprising.where(pair.isin(few)), keys, "inner", at_most=size)
+    if many:
+        rest = attach(met.where(pair.isin(many)), surprising.where(pair.isin(many)), keys, "inner", weight="count")
+        found = found.unionByName(rest)
+    return found
 
 
 def _surprising(counts: Staged, everywhere: int) -> DataFrame:
@@ -128,13 +137,14 @@ def _surprising(counts: Staged, everywhere: int) -> DataFrame:
         F.sum(count * (count - 1.0)).alias("agreements"),
         F.exp(F.sum(count * F.log(count)) / F.sum(count)).alias("typical"),
     )
-    contexts = stage(contexts).table
+    # A context with one row has no other row to agree with or to be surprised by.
+    contexts = stage(contexts.where(rows > 1), columnar=True).table
     rates = contexts.groupBy(*pair).agg(F.try_divide(F.sum("agreements"), F.sum(rows * (rows - 1.0))).alias("rate"))
     chances = rates.where(is_alone).select("target", F.col("rate").alias("chance"))
     doubts = rates.join(chances, "target").where("rate > chance")
     doubts = doubts.select(*pair, F.expr(f"greatest((1 - rate) / (rate - chance), {LEAST_DOUBT}) AS doubt"))
 
-    met = attach(counts.table, contexts, [*pair, "context"], at_most=counts.size, weight="rows")
+    met = attach(counts.table, contexts, [*pair, "context"], "inner", at_most=counts.size, weight="rows")
     shares = met.where(is_alone).select("level", (count / rows).alias("share"))
     related = attach(met, doubts, pair, "inner", at_most=everywhere**2)
     related = attach(related, shares, ["level"], at_most=counts.size, weight="share")

@@ -6,9 +6,11 @@ outer spaces and Unicode form ignored. Placeholders are no levels.
 """
 
 import json
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -16,7 +18,8 @@ from pyspark.sql import types as T
 from colscope.functions.columns import Kind, as_number, as_text, kind_of
 from colscope.functions.numbers import is_finite
 from colscope.functions.text import NUMBER_PLACEHOLDER, composed, meaningful
-from colscope.plans.joins import attach
+from colscope.learning.matrix import FeatureMatrix
+from colscope.plans.joins import attach, split_by_size
 from colscope.plans.staging import Staged, stage
 from colscope.sources.tables import small_table
 
@@ -43,16 +46,50 @@ def with_levels(df: DataFrame, fields: Sequence[T.StructField]) -> DataFrame:
 
 
 def level_sums(rows: DataFrame, values: Column) -> DataFrame:
-    """Per ``source`` column, ``level`` and ``target`` of an array: the ``count``, ``total`` and ``squares`` of it."""
-    return (
-        rows.select(values.alias("values"), "_levels")
-        .select("values", F.posexplode("_levels").alias("source", "level"))
-        .where(F.col("level").isNotNull())
-        .select("source", "level", F.posexplode("values").alias("target", "value"))
-        .where(is_finite(F.col("value")))
-        .groupBy("source", "level", "target")
-        .agg(F.count("value").alias("count"), F.sum("value").alias("total"), F.expr("sum(value * value) AS squares"))
-    )
+    """Per ``source`` column and ``level``: arrays with the ``count``, ``total`` and ``squares`` of finite ``values``.
+
+    A level travels as one row, however many values there are. Each block of rows is added up before the shuffle.
+    """
+    names = ["count", "total", "squares"]
+
+    def as_batch(sources: np.ndarray, levels: np.ndarray, sums: np.ndarray) -> pa.RecordBatch:
+        offsets = np.arange(len(sums) + 1) * (sums.shape[1] // len(names))
+        arrays = [pa.ListArray.from_arrays(offsets, part.ravel()) for part in np.hsplit(sums, len(names))]
+        return pa.record_batch([pa.array(sources, pa.int32()), pa.array(levels), *arrays], ["source", "level", *names])
+
+    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            cells = batch["_levels"].flatten()
+            numbers, keys, has_level = (
+                flat.to_numpy(zero_copy_only=False).reshape(len(batch), -1).T.copy()
+                for flat in (batch["values"].flatten(), cells.fill_null(0), cells.is_valid())
+            )
+            known = np.isfinite(numbers)
+            numbers[~known] = 0
+            terms = np.vstack([known, numbers, numbers * numbers])
+            for source in np.flatnonzero(has_level.any(axis=1)):
+                levels = np.unique(keys[source, has_level[source]])
+                places = np.where(has_level[source], np.searchsorted(levels, keys[source]), len(levels))
+                sums = np.array([np.bincount(places, term)[: len(levels)] for term in terms]).T
+                yield as_batch(np.full(len(levels), source), levels, sums)
+
+    def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        last = None
+        for batch in batches:
+            sums = np.hstack([batch[name].flatten().to_numpy().reshape(len(batch), -1) for name in names])
+            parts = batch["source"].to_numpy(), batch["level"].to_numpy(), sums
+            # The last level of a batch may go on in the next.
+            sources, levels, sums = map(np.concatenate, zip(last, parts)) if last else parts
+            starts = np.flatnonzero(np.r_[True, (levels[1:] != levels[:-1]) | (sources[1:] != sources[:-1])])
+            merged = sources[starts], levels[starts], np.add.reduceat(sums, starts)
+            last = [part[-1:] for part in merged]
+            yield as_batch(*(part[:-1] for part in merged))
+        if last:
+            yield as_batch(*last)
+
+    schema = ", ".join(["source int", "level bigint", *(f"{name} array<double>" for name in names)])
+    partials = rows.select(values.cast("array<double>").alias("values"), "_levels").mapInArrow(add_up, schema)
+    return partials.repartition("level").sortWithinPartitions("level", "source").mapInArrow(merge, schema)
 
 
 @dataclass(frozen=True)
@@ -73,7 +110,13 @@ class LevelEffects:
         An analysis of variance per column and target tells how much true levels differ. Where that is no more than
         chance explains, all effects are 0 and the relation is left out.
         """
-        sums = stage(level_sums(rows, targets), columnar=True).table
+        sums = (
+            stage(level_sums(rows, targets), columnar=True).table
+            .select("source", "level", "total", "squares", F.posexplode("count").alias("target", "count"))
+            .withColumns({name: F.get(name, "target") for name in ("total", "squares")})
+            .withColumn("count", F.col("count").cast("long"))
+            .where("count > 0")
+        )
         count, total = F.col("count"), F.col("total")
         freedom, spare = F.count(count) - 1, F.sum(count) - F.count(count)
         between = F.try_divide(F.sum(total**2 / count) - F.sum(total) ** 2 / F.sum(count), freedom)
@@ -129,6 +172,55 @@ class LevelEffects:
 
         return F.transform("_excess", effect)
 
+    def matrix(self, rows: DataFrame, width: int) -> FeatureMatrix:
+        """The ``width`` targets in the staged rows' ``_features``, followed by their effects ``without_own``.
+
+        The effects are many times the size of the rows, so they are never stored; each block looks them up. Only
+        columns with too many levels to broadcast are joined to the rows, once.
+        """
+        if not self.relations:
+            return FeatureMatrix(rows, width)
+        sources, wanted, means = map(np.array, zip(*self.relations))
+        counts = self.table.groupBy("source").count().collect()
+        small, large = split_by_size(rows.sparkSession, {own: count * sum(sources == own) for own, count in counts})
+        lookups, inputs = self._lookups(small), ["_features", "_levels"]
+        joined = np.flatnonzero(np.isin(sources, large))
+        if large:
+            rest = LevelEffects(self.table.where(F.col("source").isin(large)), [self.relations[at] for at in joined])
+            rows, inputs = stage(rest.beside(rows), columnar=True).table, [*inputs, "_excess", "_weight"]
+
+        def assemble(features: pa.Array, levels: pa.Array, *beside: pa.Array) -> np.ndarray:
+            cells = levels.flatten()
+            flats = cells.fill_null(0), cells.is_valid(), *(lists.flatten() for lists in (features, *beside))
+            keys, has_level, targets, *parts = (np.asarray(flat).reshape(len(features), -1) for flat in flats)
+            found = [(joined, parts)] if parts else []
+            for source, (known, entries) in lookups.items():
+                lines = known.searchsorted(keys[:, source]) % len(known)
+                lines[~has_level[:, source] | (known[lines] != keys[:, source])] = -1
+                found.append((np.flatnonzero(sources == source), entries.take(lines, axis=1)))
+            block = np.empty((len(targets), width + len(wanted)))
+            block[:, :width] = targets
+            for places, (excess, weight) in found:
+                own = targets.take(wanted[places], axis=1) - means[places]
+                is_counted = np.isfinite(own) & (weight != 1)
+                effects = (excess - np.where(is_counted, own, 0)) / (weight - is_counted)
+                block[:, width + places] = np.where(np.isnan(weight), 0, effects)
+            return block
+
+        return FeatureMatrix(rows, width + len(wanted), inputs, assemble)
+
+    def _lookups(self, sources: list[int]) -> dict[int, tuple[np.ndarray, np.ndarray]]:
+        """Each source's levels in order, and their excesses and weights by relation. A last line is for no level."""
+        listed = self.table.where(F.col("source").isin(sources)).select("source", "level", F.explode("entries"))
+        lookups = {}
+        for source, own in listed.select("source", "level", "key", "value.*").toArrow().to_pandas().groupby("source"):
+            targets = [target for owner, target, _ in self.relations if owner == source]
+            levels, lines = np.unique(own["level"], return_inverse=True)
+            entries = np.full((2, len(levels) + 1, len(targets)), np.nan)
+            entries[:, lines, np.searchsorted(targets, own["key"])] = own[["excess", "weight"]].to_numpy().T
+            lookups[source] = levels, entries
+        return lookups
+
 
 def meetings(rows: DataFrame, contexts: Column, *carried: str) -> DataFrame:
     """One row for each ``level`` of a ``target`` column with each ``context`` of another ``source``.
@@ -143,7 +235,15 @@ def meetings(rows: DataFrame, contexts: Column, *carried: str) -> DataFrame:
     )
 
 
-def meeting_counts(rows: DataFrame, contexts: Column, wanted: Column | None = None) -> Staged:
-    """The ``count`` of each meeting of a present level, or only of those that are ``wanted``."""
-    present = meetings(rows, contexts).where(F.col("level").isNotNull() & F.lit(True if wanted is None else wanted))
-    return stage(present.groupBy("target", "source", "context", "level").count(), columnar=True)
+def meeting_counts(rows: DataFrame, contexts: Column, categories: int, wanted: Column | None = None) -> Staged:
+    """The ``count`` of each meeting of a present level. Of contexts that are no levels, only the ``wanted`` count.
+
+    Two of the ``categories`` meet equally often in both directions, so only one is counted and stored.
+    """
+    is_mutual = F.col("source") < categories
+    present = meetings(rows, contexts).where("level IS NOT NULL AND source > target")
+    if wanted is not None:
+        present = present.where(is_mutual | wanted)
+    counts = stage(present.groupBy("level", "context", "target", "source").count(), columnar=True).table
+    mirrored = counts.where(is_mutual).toDF("context", "level", "source", "target", "count")
+    return Staged(counts.unionByName(mirrored))

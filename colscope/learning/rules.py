@@ -45,7 +45,7 @@ def predict_levels(matrix: FeatureMatrix, fields: Sequence[T.StructField]) -> Da
 
     step_owner = F.expr(f"(source - {len(fields)}) div {len(STEP_WIDTHS)}")
     is_relevant = ~F.col("source").between(len(fields), everywhere - 1) | (step_owner == F.col("target"))
-    rules = _useful_rules(meeting_counts(rows, F.col("_contexts"), is_relevant), everywhere)
+    rules = _useful_rules(meeting_counts(rows, F.col("_contexts"), len(fields), is_relevant), everywhere)
     suggestions = meetings(rows, F.col("_contexts"), "_row").where(F.col("level").isNull() & is_relevant).drop("level")
     is_mode = F.col("source") == everywhere
     best = F.max(F.struct(~is_mode, "certainty", "level"))["level"]
@@ -64,15 +64,15 @@ def _directions(matrix: FeatureMatrix, sources: int) -> np.ndarray:
         products = np.zeros((sources, width + 1, width + 1))
         for batch in batches:
             counts, owners = batch["count"].to_numpy(), batch["source"].to_numpy()
-            sums = np.column_stack([batch["totals"].flatten().to_numpy().reshape(-1, width), counts])
+            sums = np.column_stack([batch["total"].flatten().to_numpy().reshape(-1, width), counts])
             for source in np.unique(owners):
                 own = owners == source
                 products[source] += sums[own].T @ (sums[own] / counts[own, None])
         yield pa.record_batch({"index": np.flatnonzero(products), "value": products[products != 0]})
 
     # A level with one row lies as far out as that row, and would only add noise.
-    levels = level_sums(matrix.table, F.col("_features")).where("count > 1").groupBy("source", "level", "count")
-    levels = levels.agg(F.sort_array(F.collect_list(F.struct("target", "total")))["total"].alias("totals"))
+    levels = level_sums(matrix.table, F.col("_features"))
+    levels = levels.select("source", F.get("count", 0).alias("count"), "total").where("count > 1")
     sums = levels.mapInArrow(scatter, "index bigint, value double").groupBy("index").agg(F.sum("value").alias("value"))
     sums, (_, covariance) = in_parallel(matrix.table.sparkSession, sums.toArrow, matrix.covariance)
 
