@@ -75,9 +75,7 @@ def _fill_numbers(
 ) -> tuple[DataFrame, list[float]]:
     """Sweep until settled. ``_numbers`` then has every feature, and ``_features`` has them within their fences."""
     effects = LevelEffects.learn(rows, F.col("_features"))
-    features = F.concat("_features", effects.without_own(F.col("_features")))
-    table = stage(effects.beside(rows).withColumn("_features", features).drop("_excess", "_weight"), columnar=True)
-    matrix = FeatureMatrix(table.table, len(scales) + len(effects.relations))
+    matrix = effects.matrix(rows, len(scales))
     chain = _Chain.over(matrix, scales, np.array([target for _, target, _ in effects.relations]))
 
     sweeps, changes = [chain.sweep(matrix, [])[0]], []
@@ -94,16 +92,19 @@ def _fill_numbers(
 
     def settled(block: np.ndarray) -> np.ndarray:
         filled = fill(block)
-        return np.hstack([filled[:, :count], filled.clip(low, high)[:, :count]])
+        return np.hstack([filled, filled.clip(low, high)])
 
     halves = {"_numbers": F.slice("_features", 1, count), "_features": F.slice("_features", count + 1, count)}
-    filled = stage(matrix.table.withColumn("_features", matrix.map_blocks(settled)), columnar=True).table
-    return filled.withColumns(halves), changes
+    filled = matrix.table.withColumn("_features", matrix.map_blocks(settled)).drop("_excess", "_weight")
+    return stage(filled, columnar=True).table.withColumns(halves), changes
 
 
 @dataclass(frozen=True)
 class _Chain:
-    """Each feature's mean and fences, and for each number with gaps its position and those of its predictors."""
+    """Each number's mean and fences, and for each one with gaps its position and those of the effects on it.
+
+    The weights of an equation are those of the intercept, of the other numbers and of those effects.
+    """
 
     means: np.ndarray
     fences: np.ndarray
@@ -111,52 +112,57 @@ class _Chain:
 
     @classmethod
     def over(cls, matrix: FeatureMatrix, scales: list[Scale], effect_targets: np.ndarray) -> "_Chain":
-        (means, gaps), numbers = matrix.means(), np.arange(len(scales))
-        fences = np.array([*(scale.fences for scale in scales), *[(-np.inf, np.inf)] * len(effect_targets)]).T
-        equations = [
-            (own, np.r_[np.delete(numbers, own), len(scales) + np.flatnonzero(effect_targets == own)])
-            for own in np.flatnonzero(gaps)
-        ]
-        return cls(means, fences, equations)
+        (means, gaps), count = matrix.means(), len(scales)
+        equations = [(own, count + np.flatnonzero(effect_targets == own)) for own in np.flatnonzero(gaps)]
+        return cls(means[:count], np.array([scale.fences for scale in scales]).T, equations)
 
     def filler(self, sweeps: list[list[np.ndarray]]) -> BlockFunction:
-        """The function that fills a block by replaying sweeps, which is cheaper than storing their fills."""
-        means, (low, high), equations = self.means, self.fences, self.equations
+        """The function that fills a block's numbers by replaying sweeps, which is cheaper than storing their fills."""
+        means, (low, high), equations, count = self.means, self.fences, self.equations, len(self.means)
 
         def fill(block: np.ndarray, so_far: np.ndarray | None = None) -> np.ndarray:
-            gaps = np.isnan(block)
-            filled = np.where(gaps, means if so_far is None else so_far, block)
+            gaps = np.isnan(block[:, :count])
+            filled = np.where(gaps, means if so_far is None else so_far, block[:, :count])
+            inside = filled.clip(low, high)
             rows_to_fill = [np.flatnonzero(gaps[:, own]) for own, _ in equations]
+            their_effects = [block[rows[:, None], effects] for (_, effects), rows in zip(equations, rows_to_fill)]
             for sweep in sweeps:
-                for (own, predictors), rows, weights in zip(equations, rows_to_fill, sweep):
-                    known = filled[rows[:, None], predictors].clip(low[predictors], high[predictors])
-                    filled[rows, own] = weights[0] + known @ weights[1:]
+                for (own, _), rows, effects, weights in zip(equations, rows_to_fill, their_effects, sweep):
+                    from_numbers = inside[rows] @ np.insert(weights[1:count], own, 0)
+                    filled[rows, own] = fills = weights[0] + from_numbers + effects @ weights[count:]
+                    inside[rows, own] = fills.clip(low[own], high[own])
             return filled
 
         return fill
 
     def sweep(self, matrix: FeatureMatrix, sweeps: list[list[np.ndarray]]) -> tuple[list[np.ndarray], float]:
-        """The next sweep's weights, intercept first, and how far the last sweep moved the fills."""
+        """The next sweep's weights, and how far the last sweep moved the fills.
+
+        The products of the numbers are taken once for all equations; each then takes out the rows that it lacks.
+        """
         fill_earlier, fill_last = self.filler(sweeps[:-1]), self.filler(sweeps[-1:])
-        (low, high), equations = self.fences, self.equations
+        (low, high), equations, count = self.fences, self.equations, len(self.means)
 
         def statistics(block: np.ndarray) -> np.ndarray:
-            gaps, earlier = np.isnan(block), fill_earlier(block)
+            gaps, earlier = np.isnan(block[:, :count]), fill_earlier(block)
             filled = fill_last(block, earlier)
             parts = [[((filled[gaps] - earlier[gaps]) ** 2).sum(), gaps.sum()]]
-            by_feature = np.vstack([filled.clip(low, high).T, np.ones(len(block))])
-            for own, predictors in equations:
-                is_known = np.isfinite(block[:, own])
-                observed = by_feature[np.r_[-1, predictors]] * is_known
-                targets = observed @ np.where(is_known, block[:, own], 0)
-                parts.append(np.column_stack([observed @ observed.T, targets]).ravel())
+            shared = np.column_stack([np.ones(len(block)), filled.clip(low, high)])
+            of_all_rows = shared.T @ shared
+            for own, effects in equations:
+                is_unknown, others = ~np.isfinite(block[:, own]), np.delete(np.arange(1 + count), 1 + own)
+                lacking, private = shared[is_unknown], block.take(np.r_[effects, own], axis=1)
+                private[is_unknown] = 0
+                common, mixed = (of_all_rows - lacking.T @ lacking)[others][:, others], (shared.T @ private)[others]
+                parts.append(np.block([[common, mixed], [mixed.T, private.T @ private]])[:-1].ravel())
             return np.concatenate(parts)
 
-        sizes = [(1 + len(predictors)) * (2 + len(predictors)) for _, predictors in equations]
+        widths = [count + len(effects) for _, effects in equations]
+        sizes = [width * (width + 1) for width in widths]
         (moved, gap_count), *products = np.split(matrix.sum_blocks(statistics), np.cumsum([2, *sizes[:-1]]))
         weights = []
-        for (_, predictors), flat in zip(equations, products):
-            system = flat.reshape(1 + len(predictors), -1)
-            penalty = np.diag([0.0] + [PRIOR_ROWS] * len(predictors))
+        for width, flat in zip(widths, products):
+            system = flat.reshape(width, -1)
+            penalty = np.diag([0.0] + [PRIOR_ROWS] * (width - 1))
             weights.append(np.linalg.solve(system[:, :-1] + penalty, system[:, -1]))
         return weights, float(np.sqrt(moved / max(gap_count, 1)))

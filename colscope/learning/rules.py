@@ -25,7 +25,8 @@ STEP_WIDTHS = np.array([1 / 2, 1 / 8, 1 / 64])
 # Variance added to every feature when that direction is sought.
 RIDGE = 0.01
 
-CONTEXT = ["target", "source", "context"]
+# The most telling key is first, because Spark sorts fastest by that one.
+CONTEXT = ["context", "target", "source"]
 
 
 def predict_levels(matrix: FeatureMatrix, fields: Sequence[T.StructField]) -> DataFrame:

@@ -2,8 +2,10 @@
 
 import datetime as dt
 import math
+from pathlib import Path
 
 import numpy as np
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -15,6 +17,7 @@ from colscope.learning.mixture import mixture_modes
 from colscope.learning.models import load_model
 from colscope.learning.scales import order_levels
 from colscope.learning.variable_types import describe_sheet_columns, learn_variable_types
+from colscope.plans.staging import shared_folder
 from colscope.queries import learned
 from colscope.sources.store import read_output
 from colscope.sources.tables import read_table
@@ -296,3 +299,14 @@ def test_both_unicode_forms_of_a_word_are_one_level(spark):
     answers = table(spark, "word string, a double", [("p\u00e9simo", 1.0), ("Pe\u0301simo", 2.0), ("bueno", 5.0)])
     levels = keyed(order_levels(answers, ["word"], ["a"]), "level")
     assert {level: row["level_no"] for level, row in levels.items()} == {"pésimo": 1, "bueno": 2}
+
+
+def test_sweeps_do_not_read_a_stored_effect_per_level_and_number(spark):
+    numbers = [f"if(id % 23 = {number}, NULL, id % 4 + sin(id * {number + 1})) AS x{number}" for number in range(3)]
+    rows = spark.range(400).selectExpr(*numbers, *(f"string(id % {4 * size}) AS group{size}" for size in (1, 2, 3)))
+    folder = Path(shared_folder(spark))
+    earlier = set(folder.rglob("*.parquet"))
+    assert chained_imputation(rows, rows.columns).table.dropna().count() == 400
+    stored = map(pq.read_table, set(folder.rglob("*.parquet")) - earlier)
+    widths = {len(line) for part in stored if "_features" in part.column_names for line in part["_features"]}
+    assert max(widths) <= 2 * len(numbers)
