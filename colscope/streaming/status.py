@@ -23,7 +23,8 @@ def series_status(rows: DataFrame, column: str, by: Names, time: str, arrival: s
 
     ``last_value`` is the present value at ``last_present_time`` that arrived last, the greatest among ties.
     ``missing_since`` counts the distinct times after it, up to ``last_time``. A batch reads the stored rows of
-    its own series and no others, and writes only their status and its own missing times.
+    its own series and no others, and writes only their status and its own missing times. Each of its files holds
+    one range of series, so a look-up skips the others.
     """
     spark = rows.sparkSession
     (field,) = fields_of(rows, [column], Kind.NUMERIC)
@@ -55,9 +56,11 @@ def series_status(rows: DataFrame, column: str, by: Names, time: str, arrival: s
             return still_lost(times, look_up(earlier, stage(times.select(*cols(by)).distinct()).table, by))
 
         lost = batch.where(F.col("last_value").isNull()).select(*cols(by), F.col("last_time").alias("lost_time"))
-        lost_times.append(still_lost(lost, changed, touched.size).distinct(), label, keep=without_saved)
+        newly_lost = still_lost(lost, changed, touched.size).distinct()
+        lost_times.append(newly_lost.repartitionByRange(*cols(lost_times.keys)), label, keep=without_saved)
         lost = still_lost(look_up(lost_times.read(schema=lost.schema), changed, by), changed, touched.size)
         stretches = lost.groupBy(*cols(by)).agg(F.count(F.lit(1)).alias("missing_since"))
-        status.upsert(join_groups(changed, stretches, by).fillna({"missing_since": 0}), label)
+        statuses = join_groups(changed, stretches, by).fillna({"missing_since": 0})
+        status.upsert(statuses.repartitionByRange(*cols(by)), label)
 
     return StreamJob(observations, "append", status, write)
