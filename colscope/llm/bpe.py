@@ -24,6 +24,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
+from tokenizers.models import BPE
 
 from colscope.llm.common.batches import Batches, batch_of, binaries, longs, pieces
 from colscope.llm.common.inputs import texts_of
@@ -101,10 +102,15 @@ class Codec:
 
     @cached_property
     def tokenizer(self) -> Tokenizer:
-        """The library's own tokenizer."""
+        """The library's own tokenizer, without its cache of words.
+
+        That cache stays in the process after the tokenizer is gone, so a Python worker would grow with every task.
+        """
         tokenizer = Tokenizer.from_str(self.definition)
         tokenizer.no_truncation()
         tokenizer.no_padding()
+        if isinstance(tokenizer.model, BPE):
+            tokenizer.model._resize_cache(0)
         return tokenizer
 
     @cached_property

@@ -111,6 +111,7 @@ def fit_languages(
     stops once a pass improves their log likelihood by less than the share ``tolerance``. Priors come from all rows.
     Rows with a null ``lang`` teach nothing, and without any others the model knows no language.
     """
+    labelled = in_small_batches(labelled)
     labelled = labelled.select("doc_id", "text", F.col("lang").cast("string")).where(F.col("lang").isNotNull())
     sizes = dict(sorted(labelled.groupBy("lang").count().take(MOST_LANGUAGES + 1)))
     if len(sizes) > MOST_LANGUAGES:

@@ -1,6 +1,10 @@
 """Encoding by halves gives the ids of the tokenizers library, wherever the cuts fall."""
 
+import mmap
+from multiprocessing import get_context
+from pathlib import Path
 from random import Random
+from string import ascii_lowercase
 
 import numpy as np
 import pytest
@@ -85,3 +89,19 @@ def test_truncation_and_padding_in_the_file_are_not_used(codec, tmp_path):
     tokenizer.enable_padding(length=50)
     tokenizer.save(path := str(tmp_path / "padded.json"))
     assert Codec(path).encode(b"1234 5") == codec.encode(b"1234 5")
+
+
+def resident_bytes_after_each_task(path: str, tasks: int) -> list[int]:
+    random, sizes = Random(0), []
+    text = " ".join("".join(random.choices(ascii_lowercase, k=20)) for _ in range(10_000)).encode()
+    for _ in range(tasks):
+        Codec(path).encode(text)
+        sizes.append(int(Path("/proc/self/statm").read_text().split()[1]) * mmap.PAGESIZE)
+    return sizes
+
+
+@pytest.mark.parametrize("name", ["word_bpe_49k.json", "byte_bpe_50k.json"])
+def test_a_worker_does_not_grow_with_the_tasks_that_it_has_run(name):
+    with get_context("spawn").Pool(1) as worker:
+        sizes = worker.apply(resident_bytes_after_each_task, (tokenizer_file(name), 16))
+    assert sizes[-1] - max(sizes[:5]) < 20 * 2**20

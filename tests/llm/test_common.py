@@ -4,13 +4,14 @@ from random import Random
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
 from colscope.llm.common.batches import groups, pieces
 from colscope.llm.common.components import components
-from colscope.llm.common.inputs import TOKENIZER_DIR, bounded_sample, one_row_per_id, tokenizer_file
+from colscope.llm.common.inputs import TOKENIZER_DIR, bounded_sample, one_row_per_id, texts_of, tokenizer_file
 from colscope.llm.common.words import Words, run_hashes
 from tests.helpers import table
 
@@ -55,6 +56,24 @@ def test_the_greatest_row_of_an_id_stays_with_columns_that_have_no_order(spark):
     assert sorted(one_row_per_id(rows).collect()) == [(0, {1: 1}, 1), (1, {3: 3}, 3)]
 
 
+def test_reading_texts_leaves_no_copy_of_them_outside_the_heap(spark, tmp_path):
+    random, path = Random(0), str(tmp_path / "documents.parquet")
+    texts = [random.randbytes(2**11).hex() for _ in range(2**14)]
+    pq.write_table(pa.table({"doc_id": range(len(texts)), "text": texts}), path, compression="none")
+    direct_bytes = getattr(getattr(spark._jvm.org.apache.spark.metrics, "DirectPoolMemory$"), "MODULE$").getMetricValue
+    before = direct_bytes(None)
+    assert texts_of(spark.newSession().read.parquet(path)).selectExpr("sum(length(text))").first()[0] == 2**26
+    assert direct_bytes(None) - before < 2**25
+
+
+@pytest.mark.parametrize("prefix", ["", "spark.hadoop."])
+def test_a_session_keeps_the_vectored_reads_that_it_asked_for(spark, prefix):
+    session, option = spark.newSession(), "parquet.hadoop.vectored.io.enabled"
+    session.conf.set(prefix + option, "true")
+    texts_of(session.sql("SELECT 1 AS doc_id, 'a' AS text"))
+    assert session.conf.get(option, "true") == "true"
+
+
 def test_vocabulary_files_need_a_folder(monkeypatch):
     monkeypatch.delenv(TOKENIZER_DIR, raising=False)
     assert tokenizer_file("a.json", "/folder") == "/folder/a.json"
