Seed maintained value counts with one shuffle instead of two

Symptom: stream_value_counts_upkeep wrote 100 MB and read 143 MB of shuffle for 0.06 GB of input.
Evidence: Seeding hashed the whole table to drop copies (44 MB), read that twice to find key ranges, and shuffled it again into them (45 MB).
Fix: Shuffle once into key ranges and drop copies in the sort that the write needs anyway; copies of a hot key are still merged before they move. Nothing new is broadcast.
Effect: at 1 GB of input CPU 459 -> 386 s, shuffle 1.53 -> 1.06 GB, spill 0.00 -> 0.00 GB, read 0.40 -> 0.53 GB, longest task 8 -> 8 s, peak JVM execution memory of a task 275 -> 275 MB; at 6 GB of input CPU 1213 -> 1162 s, shuffle 9.21 -> 6.33 GB, spill 0.00 -> 0.00 GB, read 2.39 -> 3.15 GB, longest task 12 -> 15 s, peak JVM execution memory of a task 369 -> 344 MB; with hot keys, at 1 GB of input CPU 436 -> 366 s, shuffle 1.53 -> 1.06 GB, spill 0.00 -> 0.00 GB, read 0.40 -> 0.53 GB, longest task 8 -> 7 s, peak JVM execution memory of a task 275 -> 275 MB.

@@ -62,6 +62,17 @@ def attach(
     return hot.unionByName(join_groups(rows.where(~is_hot), figures.hint("merge"), keys, how))
 
 
+def split_hot(rows: DataFrame, keys: Names) -> tuple[DataFrame, DataFrame]:
+    """The rows of the groups that seem too large for one task, and all others. No group is in both.
+
+    This reads the keys once. If no group is hot, Spark drops the first part from any plan.
+    """
+    key_hash = F.xxhash64(*cols(keys))
+    loads = _sampled_loads(rows.select(key_hash.alias("key_hash")))
+    is_hot = key_hash.isin([row.key_hash for row in loads.orderBy(F.desc("count")).take(MOST_HOT_KEYS)])
+    return rows.where(is_hot), rows.where(~is_hot)
+
+
 def split_by_size(spark: SparkSession, sizes: dict[int, int]) -> tuple[list[int], list[int]]:
     """Of a table's numbered parts, the smallest ones that may be broadcast together, and the others."""
     ascending, limit = sorted(sizes, key=sizes.get), broadcast_rows(spark)

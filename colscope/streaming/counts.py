@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from colscope.functions.columns import as_text, col, cols, fields_of
 from colscope.operators.changes import ChangeFeed
-from colscope.plans.joins import look_up
+from colscope.plans.joins import look_up, split_hot
 from colscope.plans.parallel import in_parallel
 from colscope.plans.staging import stage
 from colscope.streaming.job import StreamJob
@@ -24,6 +24,19 @@ def _count_values(rows: DataFrame, feed: ChangeFeed, weight: Column) -> DataFram
     return values.where(F.col("value").isNotNull()).groupBy(*_VALUE_KEY).agg(F.sum("freq").alias("freq"))
 
 
+def _original_rows(table: DataFrame, feed: ChangeFeed, no_version: Column) -> DataFrame:
+    """The table's distinct rows as they are stored, from a single shuffle.
+
+    The key ranges that a stored table is written in also bring copies together, and the sort that it needs merges
+    them. Only the copies of a hot key are merged before they move.
+    """
+    names = [feed.key, *feed.values]
+    hot, others = split_hot(table.select(*cols(names)), [feed.key])
+    in_ranges = others.unionByName(hot.distinct()).repartitionByRange(col(feed.key))
+    # Spark carries a struct such as the version by sorting. A bare distinct would add two hash tables to each task.
+    return in_ranges.withColumns({"_version": no_version, "_deleted": F.lit(False)}).dropDuplicates(names)
+
+
 def maintained_counts(table: DataFrame, changes: DataFrame, feed: ChangeFeed, output_dir: str) -> StreamJob:
     """Count the values of ``table`` once, then adjust the counts by each batch of ``changes``.
 
@@ -31,7 +44,7 @@ def maintained_counts(table: DataFrame, changes: DataFrame, feed: ChangeFeed, ou
     went. Changes with an unknown operation go to ``rejected_changes``. Rows of ``table`` with the same key are
     copies.
 
-    ``table`` is read once, to seed ``rows``: each key's values and the version of its deciding change, deletes
+    ``table`` is read only to seed ``rows``: each key's values and the version of its deciding change, deletes
     included, so that an older change that comes late has no effect. A batch reads and writes only its own keys
     and values.
     """
@@ -41,8 +54,7 @@ def maintained_counts(table: DataFrame, changes: DataFrame, feed: ChangeFeed, ou
     rejected = stream_table(spark, output_dir, "rejected_changes")
     if not counts.commits():
         no_version = F.lit(None).cast(feed.deciding(changes).schema["_version"].dataType)
-        original = table.select(*cols([feed.key, *feed.values])).distinct()
-        original = original.withColumns({"_version": no_version, "_deleted": F.lit(False)})
+        original = _original_rows(table, feed, no_version)
         start = _count_values(rows.replace(original.to(feed.deciding(changes).schema), "start"), feed, F.lit(1))
         counts.replace(start.selectExpr(*_VALUE_KEY, "freq AS start_freq", "freq AS end_freq"), "start")
 

@@ -95,6 +95,22 @@ def final_plan(df: DataFrame) -> str:
     return df._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
 
 
+def shuffled_rows(df: DataFrame) -> list[int]:
+    """Run a query, and return the number of rows that each of its shuffles moved, from the last to the first."""
+
+    def moved(node) -> list[int]:
+        name, children = node.nodeName(), node.children()
+        if name == "AdaptiveSparkPlan":
+            return moved(node.executedPlan())
+        if name.endswith("QueryStage"):
+            return moved(node.plan())
+        own = [node.metrics().apply("shuffleRecordsWritten").value()] if name == "Exchange" else []
+        return own + [rows for number in range(children.size()) for rows in moved(children.apply(number))]
+
+    df.collect()
+    return moved(df._jdf.queryExecution().executedPlan())
+
+
 def bytes_read(spark: SparkSession, work: Callable[[], object]) -> int:
     """What Spark reads from files while a function runs. Vectored reads are not counted, so they are turned off."""
 

@@ -10,6 +10,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from colscope.operators.changes import ChangeFeed
+from colscope.plans.settings import session_options
 from colscope.queries import equivalent_sql, shop, streams
 from colscope.sources import store
 from colscope.sources.store import StoredTable, read_output
@@ -18,7 +19,18 @@ from colscope.streaming.counts import maintained_counts
 from colscope.streaming.status import series_status
 from colscope.streaming.tables import stream_table
 from colscope.streaming.tops import running_top_values
-from tests.helpers import assert_has, assert_near_quantile, assert_same_rows, bytes_read, keyed, records, run_sql, table
+from tests.helpers import (
+    LARGE_TABLE_PLANS,
+    assert_has,
+    assert_near_quantile,
+    assert_same_rows,
+    bytes_read,
+    keyed,
+    records,
+    run_sql,
+    shuffled_rows,
+    table,
+)
 
 STREAMED_TABLES = {
     "stream_column_diagnosis": "purchases",
@@ -134,6 +146,40 @@ def test_an_older_change_does_not_undo_a_delete(spark, tmp_path, output_dir):
     assert [row["op"] for row in records(read_output(spark, output_dir, "rejected_changes"))] == ["x"]
 
 
+@pytest.mark.parametrize(("hot_copies", "expected"), [(0, [1000]), (5000, [1001, 2])])
+def test_seeding_shuffles_a_row_once_and_merges_hot_copies_first(
+    spark, tmp_path, output_dir, monkeypatch, hot_copies, expected
+):
+    written, commit = [], StoredTable._commit
+
+    def note_and_commit(stored, df, *args, **options):
+        written.append(df)
+        return commit(stored, df, *args, **options)
+
+    monkeypatch.setattr(StoredTable, "_commit", note_and_commit)
+    original = spark.range(-hot_copies, 1000, numPartitions=2).selectExpr("greatest(id, -1) AS id", "'a' AS word")
+    changes = read_arrivals(spark, str(tmp_path), "id bigint, op string, at int, word string")
+    with session_options(spark, LARGE_TABLE_PLANS):
+        maintained_counts(original, changes, ChangeFeed("id", ["word"], ["at"]), output_dir)
+    assert shuffled_rows(written[0]) == expected
+
+
+@pytest.mark.parametrize("options", [{}, LARGE_TABLE_PLANS])
+def test_seeding_counts_each_distinct_row_whatever_its_key(spark, tmp_path, options):
+    rows = [(None, "a", 1.0), (None, "b", None), (1, "a", 0.0), (1, "a", -0.0)] * 30
+    rows += [(2, "", float("nan")), (3, None, None), (4, "a", 1.0), (4, "A", 1.0)] * 2
+    changes = read_arrivals(spark, str(tmp_path), "id int, op string, at int, word string, x double")
+
+    def start_counts(rows: list[tuple], name: str) -> dict[str, int]:
+        original, feed = table(spark, "id int, word string, x double", rows), ChangeFeed("id", ["word", "x"], ["at"])
+        with session_options(spark, options):
+            job = maintained_counts(original, changes, feed, str(tmp_path / name))
+        return {value: row["start_freq"] for value, row in keyed(job.table.read(), "value").items()}
+
+    assert start_counts(rows, "odd") == {"a": 3, "A": 1, "b": 1, "": 1, "0.0": 1, "1.0": 3}
+    assert start_counts([], "empty") == {}
+
+
 def assert_touches_little(spark, output_dir: str, write_batch) -> None:
     """Check that a batch reads a tenth of what a scan of the stored tables does, and adds next to nothing."""
     files = list(Path(output_dir).rglob("*.parquet"))
