@@ -15,7 +15,7 @@ from math import comb, modf
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from colscope.llm.common.batches import Batches, batch_of, pieces
@@ -131,19 +131,23 @@ def candidate_links(sketches: DataFrame, search: PathSearch) -> DataFrame:
     while search.recall_after(depths) < search.recall:
         runs = next(more for more in count(1) if search.recall_after(depths + [depth] * more) >= search.recall)
         steps = _split_recursively(sketches, search, range(len(depths), len(depths) + runs))
-        links.append(_search_buckets(union_all(steps), sketches, search))
+        links.append(_search_buckets(union_all(steps), search))
         depth = LEVELS_PER_STEP * len(steps)
         depths += [depth] * runs
     return union_all(links)
 
 
 def _split_recursively(sketches: DataFrame, search: PathSearch, runs: range) -> list[DataFrame]:
-    """For each step of splitting, the members of the buckets that are left to brute force.
+    """For each step of splitting, the members of the buckets that are left to brute force, with their sketches.
 
-    Buckets are counted from ids alone, so a set that has a bucket to itself costs no more than that.
+    Buckets are counted from ids alone, so a set that has a bucket to itself costs no more than that. Only the first
+    step joins all sketches. Each later one takes them from the buckets that it splits, so the further steps that a
+    larger corpus needs cost no further pass over it.
     """
     paths, steps = sketches.mapInArrow(partial(search.first_paths, runs), PATH_SCHEMA), []
     shrinks = F.coalesce(F.col("size") * SHRINKAGE <= F.col("parent_size"), F.lit(True))
+    # A set may be in several buckets that split. Its row in just one of them passes its sketch on to the next step.
+    passes_on = F.col("path") == F.min(F.when(F.col("splits"), F.col("path"))).over(Window.partitionBy("doc_id"))
     while True:
         paths = stage(paths, columnar=True).table
         buckets = stage(
@@ -161,19 +165,21 @@ def _split_recursively(sketches: DataFrame, search: PathSearch, runs: range) ->
             .select("path", "size", "first", "splits")
         )
         members = attach(paths, buckets.table, ["path"], "inner", at_most=buckets.size, weight="size")
+        members = stage(members.withColumn("passes_on", passes_on).join(sketches, "doc_id"), columnar=True).table
         steps.append(members.where(~F.col("splits")))
         if not buckets.measure(F.bool_or("splits")):
             return steps
-        paths = members.where("splits").join(sketches, "doc_id").mapInArrow(search.next_paths, PATH_SCHEMA)
+        paths = members.where("splits").mapInArrow(search.next_paths, PATH_SCHEMA)
+        sketches = members.where("passes_on").select("doc_id", "sketch")
 
 
-def _search_buckets(members: DataFrame, sketches: DataFrame, search: PathSearch) -> DataFrame:
+def _search_buckets(members: DataFrame, search: PathSearch) -> DataFrame:
     """Connect the candidates of each bucket. A crowd is connected whole, for its texts to decide."""
     members = members.withColumn("blocks", F.ceil(F.col("size") / search.block_sketches))
     is_crowd = F.col("blocks") > CROWD_BLOCKS
-    few = without_core(members.where(~is_crowd).select("doc_id", F.col("path").alias("group"), "blocks"))
+    few = without_core(members.where(~is_crowd).select("doc_id", F.col("path").alias("group"), "blocks", "sketch"))
     compare = partial(_brute_force, search.least_shared)
-    links = map_tiles(few.join(sketches, "doc_id"), compare, "doc_id long, other long")
+    links = map_tiles(few, compare, "doc_id long, other long")
     return links.unionByName(members.where(is_crowd).select("doc_id", F.col("first").alias("other")))
 
 

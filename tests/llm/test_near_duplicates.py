@@ -12,7 +12,7 @@ from colscope.llm.common.batches import batch_of
 from colscope.llm.common.tiles import map_tiles, own_pairs
 from colscope.llm.common.words import Words
 from colscope.llm.near_duplicates import PathSearch, similarity_classes
-from colscope.llm.near_duplicates.chosen_paths import LEVELS_PER_STEP
+from colscope.llm.near_duplicates.chosen_paths import LEVELS_PER_STEP, TOKEN_TYPE, candidate_links
 from colscope.llm.near_duplicates.cores import CoreRule, set_cores_apart
 from colscope.llm.near_duplicates.templates import TemplateRule, split_crowds
 from tests.helpers import assert_same_rows, records, table
@@ -54,6 +54,31 @@ def test_large_groups_are_split_and_tiled_without_losing_a_link(spark, large_tab
     assert_same_rows(records(found), all_pairs(rows))
 
 
+def test_a_further_step_of_splitting_does_not_read_all_sketches_again(spark):
+    search, rows_read = PathSearch(small_bucket=20), spark.sparkContext.accumulator(0)
+
+    def counting(batches):
+        for batch in batches:
+            rows_read.add(len(batch))
+            yield batch
+
+    tokens = np.random.default_rng(6).integers(2**16, size=(200, search.tokens)).astype(TOKEN_TYPE)
+    tokens[:30], tokens[199] = tokens[0], tokens[198]
+    sketches = table(spark, "doc_id long, sketch binary", enumerate(row.tobytes() for row in tokens))
+    links = candidate_links(sketches.mapInArrow(counting, sketches.schema), search)
+    assert set(map(tuple, links.collect())) == {(199, 198), *((number, 0) for number in range(1, 30))}
+    assert rows_read.value == 2 * len(tokens)
+
+
+def test_null_texts_and_repeated_ids_beside_buckets_that_split(spark):
+    random = Random(7)
+    page = random_words(random, 120)
+    rows = [(number, " ".join(edited(random, page, random.randrange(3)))) for number in range(40)]
+    rows += [*rows[:5], (None, rows[0][1]), (6, None), (40, None), (41, ""), (42, "alone")]
+    found = similarity_classes(documents(spark, rows), search=PathSearch(small_bucket=10))
+    assert_same_rows(records(found), all_pairs(rows))
+
+
 @pytest.mark.parametrize("count_links", [True, False])
 def test_crowds_that_are_all_core_partly_core_or_a_chain_lose_no_link(spark, count_links):
     random = Random(3)
