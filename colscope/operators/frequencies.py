Profile many small groups with one shuffle instead of three

Symptom: top_value_by_buyer wrote and read 73 MB of shuffle for 0.05 GB of input.
Evidence: It shuffled by value (29 MB), by frequency (27 MB) and by buyer (16 MB). A buyer has only a few rows, so totals before each shuffle merged little.
Fix: categorical_profile(small_groups=True) shuffles the bare rows by group once and finishes in two sorts. Hot groups keep the old plan and stay spread over tasks; nothing is broadcast.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 222 -> 259 s, shuffle 0.70 -> 0.24 GB, spill 0.00 -> 0.00 GB, read 0.13 -> 0.19 GB, longest task 6 -> 13 s, peak JVM execution memory of a task 235 -> 201 MB; at 6 GB of input CPU 650 -> 580 s, shuffle 4.26 -> 1.43 GB, spill 0.00 -> 0.00 GB, read 0.75 -> 1.91 GB, longest task 12 -> 20 s, peak JVM execution memory of a task 772 -> 671 MB; with hot keys, at 1 GB of input CPU 225 -> 218 s, shuffle 0.60 -> 0.20 GB, spill 0.00 -> 0.00 GB, read 0.12 -> 0.30 GB, longest task 5 -> 9 s, peak JVM execution memory of a task 235 -> 201 MB.

@@ -10,7 +10,7 @@ from collections import defaultdict
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -19,6 +19,7 @@ from colscope.functions.columns import (
     Names,
     aliased_groups,
     col,
+    cols,
     group_aliases,
     kind_of,
     require_columns,
@@ -115,28 +116,39 @@ def frequencies(
     order_by: str | None = None,
     weight: str | None = None,
     tokens: bool = False,
+    whole_groups: bool = False,
 ) -> Frequencies:
     """Count the values of ``fields``, within each group of ``by``.
 
     ``first_seen`` is the least ``order_by`` among a value's rows, and breaks ties between values; without
     it the smaller value wins. With ``weight``, a row counts as that many observations. With ``tokens``, long
-    texts are counted under their tokens.
+    texts are counted under their tokens. With ``whole_groups``, each group moves to one task before it is counted,
+    so that figures per group need no further shuffle; no group should then be large.
     """
     require_columns(df, [name for name in {order_by, weight} if name is not None])
     rows = cells(
-        df,
+        df.repartition(*cols(by)) if whole_groups else df,
         fields,
         *aliased_groups(df, by),
         (F.lit(0) if order_by is None else col(order_by)).alias("first_seen"),
         (F.lit(1) if weight is None else col(weight)).cast("long").alias("freq"),
         tokens=tokens,
     )
+    if whole_groups:
+        return Frequencies(_count_by_sorting(rows, by), fields, by)
     counted = rows.groupBy(*group_aliases(by), "column_no", *SLOTS).agg(
         F.sum("freq").alias("freq"), (F.lit(0) if order_by is None else F.min("first_seen")).alias("first_seen")
     )
     return Frequencies(counted if by else with_every_column(counted, fields), fields, by)
 
 
+def _count_by_sorting(rows: DataFrame, by: Names) -> DataFrame:
+    """Merge equal cells that are in one task already. There an aggregate would hold them twice, in two hash tables."""
+    equal = Window.partitionBy(*group_aliases(by), "column_no", *SLOTS).orderBy(F.asc_nulls_last("first_seen"))
+    total = F.sum("freq").over(equal.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
+    return rows.withColumns({"freq": total, "place": F.row_number().over(equal)}).where("place = 1").drop("place")
+
+
 def observations(df: DataFrame, fields: Sequence[T.StructField]) -> Frequencies:
     """The cells of ``fields`` as a frequency table in which equal values are not merged.
 

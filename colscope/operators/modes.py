@@ -5,7 +5,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from colscope.functions.columns import Kind, Names, fields_of, kind_of
+from colscope.functions.columns import Kind, Names, fields_of, group_aliases, kind_of
 from colscope.functions.labels import MOST_LISTED_MODES, mode_label
 from colscope.functions.numbers import rounded_percentage
 from colscope.operators.cells import SLOTS, is_present
@@ -27,14 +27,17 @@ def tally(freq: Frequencies, leader: Column | None = None, **extremes: Extreme)
     The least ``TIE_ORDER`` of equally frequent values takes a sort; ``leader`` is a cheaper aggregate, a struct
     whose fields then stand in for ``top_value``.
     """
-    tiers = freq.table.groupBy(*freq.keys, present_freq().alias("tier")).agg(
+    # Until it is staged, an only column's number is a constant. As a key it makes Spark sort anew for every aggregate.
+    groups_only = bool(freq.by) and len(freq.fields) == 1 and freq.count_rows is None
+    keys = group_aliases(freq.by) if groups_only else freq.keys
+    tiers = freq.table.groupBy(*keys, present_freq().alias("tier")).agg(
         F.sum("freq").alias("cells"),
         F.count_if(is_present()).alias("members"),
         (F.min(F.struct(*TIE_ORDER)) if leader is None else leader).alias("leader"),
         *(extreme(expression).alias(name) for name, (extreme, expression) in extremes.items()),
     )
     present_count = F.sum(F.col("tier") * F.col("members"))
-    groups = tiers.groupBy(*freq.keys).agg(
+    groups = tiers.groupBy(*keys).agg(
         F.sum("cells").alias("row_count"),
         present_count.alias("present_count"),
         (F.sum("cells") - present_count).alias("missing_count"),
@@ -44,6 +47,8 @@ def tally(freq: Frequencies, leader: Column | None = None, **extremes: Extreme)
         F.max_by("leader", "tier").alias("leader"),
         *(extreme(F.col(name)).alias(name) for name, (extreme, _) in extremes.items()),
     )
+    if groups_only:
+        groups = groups.withColumn("column_no", F.lit(1))
     groups = groups.select("*", "leader.*").drop("leader")
     return groups.withColumn("top_value", freq.rendered()) if leader is None else groups
 

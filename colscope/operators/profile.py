@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from colscope.functions.columns import Kind, Names, as_moment, cols, fields_of, kind_of
+from colscope.functions.columns import Kind, Names, as_moment, cols, fields_of, kind_of, require_columns
 from colscope.functions.labels import variable_type
 from colscope.functions.numbers import finite, rounded_percentage
 from colscope.functions.text import has_ordinal_keyword
@@ -19,8 +19,8 @@ from colscope.operators.long_text import restore_top_values
 from colscope.operators.modes import Extreme, modes, tally
 from colscope.operators.numeric import reported_statistics
 from colscope.operators.quantiles import quartiles
-from colscope.plans.joins import join_groups
-from colscope.plans.parallel import in_parallel
+from colscope.plans.joins import join_groups, split_hot
+from colscope.plans.parallel import in_parallel, union_all
 
 # More columns than this are profiled only with the caller's consent.
 DEFAULT_MAX_COLUMNS = 20
@@ -134,11 +134,27 @@ def column_counts(df: DataFrame, columns: Names | None = None) -> DataFrame:
 
 
 def categorical_profile(
-    df: DataFrame, columns: Names | None = None, by: Names = (), order_by: str | None = None
+    df: DataFrame,
+    columns: Names | None = None,
+    by: Names = (),
+    order_by: str | None = None,
+    *,
+    small_groups: bool = False,
 ) -> DataFrame:
-    """Type, counts and most frequent value of each categorical column. Text compares whole and exactly."""
+    """Type, counts and most frequent value of each categorical column. Text compares whole and exactly.
+
+    ``small_groups`` says that most groups have only a few rows, and changes the plan but not the result. Counting
+    before a shuffle would hardly make such rows fewer, so they are shuffled by group, once instead of three times.
+    Hot groups are found by a scan of the group columns, and stay spread over tasks.
+    """
     fields = fields_of(df, columns, Kind.CATEGORICAL)
-    if by:
+    if by and small_groups:
+        require_columns(df, by)
+        hot, others = split_hot(df, by)
+        freq = frequencies(others, fields, by, order_by, whole_groups=True)
+        hot_freq = frequencies(hot, fields, by, order_by)
+        figures = union_all(tally(part, ordinal=_any_keyword()) for part in (freq, hot_freq))
+    elif by:
         freq = frequencies(df, fields, by, order_by)
         figures = tally(freq, ordinal=_any_keyword())
     else:

@@ -34,7 +34,8 @@ def top_values(spark: SparkSession, data_dir: str) -> DataFrame:
 def top_value_by_buyer(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each known buyer's favourite product group, and how varied their purchases are."""
     purchases = read_table(spark, data_dir, "purchases").where(F.col("buyer_id").isNotNull())
-    return categorical_profile(purchases, ["categoria"], ["buyer_id"], order_by="purchase_id").select(
+    figures = categorical_profile(purchases, ["categoria"], ["buyer_id"], order_by="purchase_id", small_groups=True)
+    return figures.select(
         "buyer_id", "present_count", "distinct_count", "top_value", "top_count", "mode_count",
         percentage(F.col("top_count"), F.col("present_count")).alias("top_pct"),
     )

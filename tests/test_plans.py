@@ -24,7 +24,8 @@ from colscope.plans.joins import attach
 from colscope.plans.ordered import first_rows, running_totals
 from colscope.plans.settings import BROADCAST_ROWS, SLICE_ROWS, session_options
 from colscope.plans.staging import new_workspace, shared_folder, stage
-from tests.helpers import LARGE_TABLE_PLANS, assert_has, columns_table, final_plan, keyed, records, table
+from colscope.queries.values import top_value_by_buyer
+from tests.helpers import LARGE_TABLE_PLANS, assert_has, columns_table, final_plan, keyed, records, shuffled_rows, table
 
 chance = random.Random(7)
 DISTRIBUTIONS = {
@@ -226,3 +227,37 @@ def test_cells_reach_their_counts_without_leaving_generated_code(spark):
     steps = final_plan(counts).split("partial_sum")[1].split("Generate")[0].splitlines()[1:]
     assert steps and all("*(" in step for step in steps)
     assert [(len(row.text), row.freq) for row in counts.where("text IS NOT NULL").collect()] == [(257, 3)] * 3
+
+
+def test_small_buyers_are_shuffled_once_and_a_hot_one_is_counted_where_it_lies(spark, tmp_path):
+    columns = "id AS purchase_id", "if(id % 5 = 0, -1, id DIV 5) AS buyer_id", "string(id % 3) AS categoria"
+    spark.range(5000, numPartitions=2).selectExpr(*columns).write.parquet(str(tmp_path / "purchases.parquet"))
+    buyers = top_value_by_buyer(spark, str(tmp_path))
+    assert shuffled_rows(buyers) == [5000]
+    plan = final_plan(buyers)
+    assert plan.count("Sort [") == 2 and "HashAggregate" not in plan
+    with session_options(spark, LARGE_TABLE_PLANS):
+        with_hot = top_value_by_buyer(spark, str(tmp_path))
+    *hot, small = sorted(shuffled_rows(with_hot))
+    assert small == 4000 and max(hot) <= 6
+    assert keyed(with_hot, "buyer_id") == keyed(buyers, "buyer_id")
+
+
+@pytest.mark.parametrize(
+    ("columns", "by", "order_by"),
+    [(["word"], ["shop"], "id"), (["word", "place"], ["shop"], None), (["word"], ["shop", "a.b"], "id")],
+)
+def test_the_plan_for_small_groups_changes_no_result_on_odd_rows(spark, columns, by, order_by):
+    pick, words = random.Random(8).choice, [None, "", " ", "a", "A", "high"]
+    shops = [None, None, None, None, 0, 0, 0, 0, *range(1, 30)]
+    rows = [
+        (pick([None, *range(9)]), pick(shops), pick([None, 0.0, -0.0, math.nan]), pick(words), pick(words))
+        for _ in range(400)
+    ]
+    rows += [*rows[:100], (1, 99, None, None, None)]
+    odd = table(spark, "id int, shop int, `a.b` double, word string, place string", rows)
+    with session_options(spark, LARGE_TABLE_PLANS):
+        found = colscope.categorical_profile(odd, columns, by, order_by, small_groups=True)
+    expected = colscope.categorical_profile(odd, columns, by, order_by)
+    assert sorted(map(repr, records(found))) == sorted(map(repr, records(expected)))
+    assert records(colscope.categorical_profile(odd.limit(0), columns, by, order_by, small_groups=True)) == []
