@@ -22,7 +22,7 @@ from colscope.llm.common.batches import Batches, batch_of, pieces
 from colscope.llm.common.tiles import first_connected, map_tiles, without_core
 from colscope.llm.common.words import GOLDEN, mix
 from colscope.llm.near_duplicates.cores import CROWD_BLOCKS
-from colscope.plans.joins import attach
+from colscope.plans.joins import attach, split_hot
 from colscope.plans.parallel import union_all
 from colscope.plans.staging import stage
 
@@ -149,6 +149,7 @@ def _split_recursively(sketches: DataFrame, search: PathSearch, runs: range) ->
     # A set may be in several buckets that split. Its row in just one of them passes its sketch on to the next step.
     passes_on = F.col("path") == F.min(F.when(F.col("splits"), F.col("path"))).over(Window.partitionBy("doc_id"))
     while True:
+        paths = _shared_paths(stage(paths, columnar=True).table)
         paths = stage(paths, columnar=True).table
         buckets = stage(
             paths.groupBy("path", "parent_size")
@@ -173,6 +174,17 @@ def _split_recursively(sketches: DataFrame, search: PathSearch, runs: range) ->
         sketches = members.where("passes_on").select("doc_id", "sketch")
 
 
+def _shared_paths(paths: DataFrame) -> DataFrame:
+    """Drop the rows of sets that have a bucket to themselves, which most rows are.
+
+    Totals per task would not make such rows fewer, only wider, so they are shuffled as they are. The rows of hot
+    buckets need no counting, and stay where they are.
+    """
+    hot, others = split_hot(paths, ["path"])
+    counted = others.withColumn("size", F.count(F.lit(1)).over(Window.partitionBy("path")))
+    return counted.where(F.col("size") > 1).drop("size").unionByName(hot)
+
+
 def _search_buckets(members: DataFrame, search: PathSearch) -> DataFrame:
     """Connect the candidates of each bucket. A crowd is connected whole, for its texts to decide."""
     members = members.withColumn("blocks", F.ceil(F.col("size") / search.block_sketches))

@@ -11,11 +11,11 @@ from pyspark.sql import functions as F
 from colscope.llm.common.batches import batch_of
 from colscope.llm.common.tiles import map_tiles, own_pairs
 from colscope.llm.common.words import Words
-from colscope.llm.near_duplicates import PathSearch, similarity_classes
-from colscope.llm.near_duplicates.chosen_paths import LEVELS_PER_STEP, TOKEN_TYPE, candidate_links
+from colscope.llm.near_duplicates import PathSearch, chosen_paths, similarity_classes
+from colscope.llm.near_duplicates.chosen_paths import LEVELS_PER_STEP, PATH_SCHEMA, TOKEN_TYPE, candidate_links
 from colscope.llm.near_duplicates.cores import CoreRule, set_cores_apart
 from colscope.llm.near_duplicates.templates import TemplateRule, split_crowds
-from tests.helpers import assert_same_rows, records, table
+from tests.helpers import assert_same_rows, records, shuffled_rows, table
 from tests.llm.corpus import by_id, documents, edited, random_words, words_of
 
 
@@ -70,6 +70,16 @@ def test_a_further_step_of_splitting_does_not_read_all_sketches_again(spark):
     assert rows_read.value == 2 * len(tokens)
 
 
+def test_lone_sets_leave_after_one_shuffle_that_hot_buckets_stay_out_of(spark, large_table_plans):
+    hot, pairs = [(-1, n, None) for n in range(100)], [(n // 2, n, None) for n in range(20)]
+    lone = [(1000 + n, n, None) for n in range(300)]
+    paths = table(spark, PATH_SCHEMA, hot + pairs + lone).localCheckpoint()
+    shared = chosen_paths._shared_paths(paths)
+    assert shuffled_rows(shared) == [len(pairs + lone)]
+    assert sorted(shared.collect()) == hot + pairs
+    assert chosen_paths._shared_paths(paths.limit(0)).collect() == []
+
+
 def test_null_texts_and_repeated_ids_beside_buckets_that_split(spark):
     random = Random(7)
     page = random_words(random, 120)
